@@ -124,7 +124,9 @@ def summary(warehouse: Warehouse, rules: Rules) -> DataFrame:
         by_rule = constraints.violation_counts(rows, broken, declared.unique)
         cards.append(by_id.union(by_rule).select(_table_name(table), "*"))
     scores = stack(cards).where(F.col("rule_name") != ANY_RULE)
-    return scores.withColumn("passed", F.expr("violations = 0"))
+    return scores.selectExpr(
+        "table_name", "rule_name", "rows_checked", "violations", "violations = 0 AS passed"
+    )
 
 
 def unused_dimension_rows(warehouse: Warehouse) -> DataFrame:

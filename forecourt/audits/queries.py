@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits import feed, integrity
-from forecourt.plans.feed import parse
-from forecourt.plans.queries import parsed_staging
+from forecourt.plans.feed import parse, parsed_staging
 from forecourt.rules import REPORTING_DAY, Rules, warehouse_rules
 from forecourt.schemas import ARRIVALS, STAGING, WAREHOUSE_TABLES
 from forecourt.sources.tables import read_table, stack

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.incremental import catalog, customers, exports, sales, staging
-from forecourt.plans.queries import parsed_staging
+from forecourt.plans.feed import parsed_staging
 from forecourt.rules import REPORTING_DAY
 from forecourt.schemas import ARRIVALS, CUSTOMERS, LINES, SALES, STAGING
 from forecourt.sources.csv_export import read_export, write_export

@@ -1,7 +1,7 @@
 """Each query's result stated once more in plain DuckDB SQL, for tests to compare it with.
 
 A package keeps these statements in its `sql` folder, one file for each query. `$name` in a file
-stands for the shared table expressions in `forecourt/plans/sql/shared/<name>.sql`.
+stands for the text of `forecourt/sql/<name>.sql`, which several statements share.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from string import Template
 
 
 def _expand(text: str) -> str:
-    template, shared = Template(text.strip()), files("forecourt.plans") / "sql" / "shared"
+    template, shared = Template(text.strip()), files("forecourt") / "sql"
     names = template.get_identifiers()
     return template.substitute({n: _expand((shared / f"{n}.sql").read_text("utf-8")) for n in names})
 

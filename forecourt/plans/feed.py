@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import text
@@ -12,6 +12,7 @@ from forecourt.functions.casts import to_day, to_decimal, to_number
 from forecourt.operators.filters import where_computed
 from forecourt.operators.picking import latest
 from forecourt.schemas import MONEY, SENT_ORDER, STAGING
+from forecourt.sources.tables import read_table
 
 MODEL_KEY = ("brand_name", "model_name", "gasoline_consumption")
 NAME = ("first_name", "last_name")
@@ -94,6 +95,11 @@ def parse(feed: DataFrame, *keep: Column | str) -> DataFrame:
     return typed.withColumns(_flags()).drop("_consumption_text", "_has_price", "_has_date")
 
 
+def parsed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table of a folder of tables, parsed, with its ids."""
+    return parse(read_table(spark, data_dir, STAGING), "id")
+
+
 def distinct_purchases(parsed: DataFrame) -> DataFrame:
     """Each purchase that the parsed rows describe, once."""
     return where_computed(parsed, "is_purchase").select(*PURCHASE).distinct()

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans import normalize, refresh
-from forecourt.plans.feed import FIELDS, MODEL_KEY, PURCHASE, apply_arrivals, parse
+from forecourt.plans.feed import FIELDS, MODEL_KEY, PURCHASE, apply_arrivals, parsed_staging
 from forecourt.plans.normalize import with_keys
 from forecourt.rules import REPORTING_DAY
 from forecourt.schemas import ARRIVALS, BRANDS, COLORS, CUSTOMERS, MODELS, SALES, STAGING
@@ -20,11 +20,6 @@ from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 
 
-def parsed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table of a folder, parsed, with its ids."""
-    return parse(read_table(spark, data_dir, STAGING), "id")
-
-
 def _current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_table(spark, data_dir, STAGING)
     return apply_arrivals(staging, read_table(spark, data_dir, ARRIVALS))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans.queries import parsed_staging
+from forecourt.plans.feed import parsed_staging
 from forecourt.reports import buyers, estimates, feed_prices, pack, prices, sales, standard
 from forecourt.rules import REPORTING_DAY
 from forecourt.schemas import STAGING

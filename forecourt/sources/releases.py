@@ -18,10 +18,6 @@ from forecourt.sources import files
 _MARKER = "_PUBLISHED"
 
 
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
-
-
 class Releases:
     """The `release-<number>-<attempt>` folders under one root."""
 
@@ -31,7 +27,7 @@ class Releases:
 
     def published(self) -> list[str]:
         """The published release folders, oldest first."""
-        return [_parent(path) for path in files.find(self.spark, self.root, f"release-*/{_MARKER}")]
+        return [self._release_of(marker) for marker in self._find(_MARKER)]
 
     def last_number(self) -> int:
         """The number of the newest published release, or -1 before the first."""
@@ -39,10 +35,9 @@ class Releases:
         return int(published[-1].rsplit("-", 2)[1]) if published else -1
 
     def outputs(self, pattern: str) -> list[str]:
-        """The folders in published releases whose names match `pattern`, oldest first."""
+        """The folders in published releases whose paths there match `pattern`, oldest first."""
         published = set(self.published())
-        found = files.find(self.spark, self.root, f"release-*/{pattern}") if published else []
-        return [path for path in found if _parent(path) in published]
+        return [path for path in self._find(pattern) if self._release_of(path) in published]
 
     def newest(self, name: str) -> str | None:
         """The most recently published folder called `name`, if there is one."""
@@ -56,3 +51,9 @@ class Releases:
         folder = f"{self.root}/release-{number:010d}-{uuid.uuid4().hex[:8]}"
         yield folder
         files.touch(self.spark, f"{folder}/{_MARKER}")
+
+    def _find(self, pattern: str) -> list[str]:
+        return files.find(self.spark, self.root, f"release-*/{pattern}")
+
+    def _release_of(self, path: str) -> str:
+        return "/".join(path.split("/")[: self.root.count("/") + 2])

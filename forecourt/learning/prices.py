@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +14,19 @@ from forecourt.reports.standard import sold_in
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse import Warehouse
 
-# The log of the share of the list price that was paid; null if the discount does not tell it.
-_LOG_PAID_SHARE = "if(discount >= 0 AND discount < 100, ln(1 - discount / 100), NULL)"
+# The log of the share of a price that its discount leaves; null if the discount does not tell it.
+_LOG_SHARE = "if(discount >= 0 AND discount < 100, ln(1 - discount / 100), NULL)"
+_VARIABLES = ("log_price", "years", "log_share")
 
 # Prices are counted in bands a factor of two wide. A price this many bands from its model's
 # median, or more, is taken for a typing error and teaches nothing.
 _STRAY_BANDS = 3
 
-# The evidence at which a model's own trend (in sales times years squared) and a calendar month's
-# own effect (in sales) are half believed.
+# The evidence at which an estimate is half believed: a model's own trend (in sales times years
+# squared), a calendar month's effect (in sales), and the effect of discounts (in squared logs).
 _TREND_PRIOR = 20.0
 _SEASON_PRIOR = 50.0
+_DISCOUNT_PRIOR = 0.05
 
 # A trend is not followed further than this from the cutoff.
 _YEARS_BACK = 50.0
@@ -37,80 +40,91 @@ def _years_from(cutoff: date) -> Column:
 
 
 def _cells(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Mean time t and mean log list price y of `n` sales, by model, month and price band.
+    """The means of the variables over `n` sales, by model, month, price band and rough discount.
 
-    Stray bands are left out, and dt and dy are measured from the model's own means. A model has a
-    bounded number of cells, so windows over it are safe.
+    Stray bands are left out. d_<variable> is a mean's distance from that of its whole model. A
+    model has a bounded number of cells, so windows over it are safe.
     """
     points = sales.where((F.col("sale_date") < cutoff) & (F.col("price") > 0)).select(
         "model_id",
         F.trunc("sale_date", "month").alias("sale_month"),
-        _years_from(cutoff).alias("t"),
-        F.expr(f"zeroifnull({_LOG_PAID_SHARE}) AS paid"),
-        F.expr(f"ln(price) - zeroifnull({_LOG_PAID_SHARE}) AS y"),
+        F.ln("price").alias("log_price"),
+        _years_from(cutoff).alias("years"),
+        F.expr(f"zeroifnull({_LOG_SHARE}) AS log_share"),
     )
-    cells = points.groupBy("model_id", "sale_month", F.expr("floor(y / ln(2)) AS band")).agg(
-        F.count("*").alias("n"), *(F.avg(name).alias(name) for name in ("t", "y", "paid"))
+    band, rough_discount = F.expr("floor(log_price / ln(2)) AS band"), F.expr("rint(log_share * 8)")
+    cells = points.groupBy("model_id", "sale_month", band, rough_discount.alias("step")).agg(
+        F.count("*").alias("n"), *(F.avg(name).alias(name) for name in _VARIABLES)
     )
     model = "OVER (PARTITION BY model_id)"
     upper_half = f"2 * sum(n) OVER (PARTITION BY model_id ORDER BY band) >= sum(n) {model}"
+    centred = (f"{v} - sum(n * {v}) {model} / sum(n) {model} AS d_{v}" for v in _VARIABLES)
     return (
         cells.withColumn("upper_half", F.expr(upper_half))
         .withColumn("median_band", F.expr(f"min(if(upper_half, band, NULL)) {model}"))
         .where(f"abs(band - median_band) < {_STRAY_BANDS}")
-        .selectExpr("*", *(f"{v} - sum(n * {v}) {model} / sum(n) {model} AS d{v}" for v in "ty"))
+        .selectExpr("model_id", "month(sale_month) AS month", "n", *_VARIABLES, *centred)
     )
 
 
+def _shared_effects(cells: DataFrame) -> tuple[float, float]:
+    """The yearly trend and the discount effect of all models, by ridge regression within models."""
+    products = [f"zeroifnull(sum(n * d_{a} * d_{b}))" for a in _VARIABLES[1:] for b in _VARIABLES]
+    sums = np.reshape(cells.selectExpr(*products).first(), (2, 3))
+    priors = np.diag([1.0, _DISCOUNT_PRIOR])
+    trend, discount_effect = np.linalg.solve(sums[:, 1:] + priors, sums[:, 0] + priors @ [0, 1])
+    return float(trend), float(np.clip(discount_effect, 0, 1))
+
+
 @dataclass(frozen=True)
 class PriceModel:
-    """log list price = a car model's level + its trend * years + the calendar month's effect.
+    """log price = a model's level + its trend * years + season + discount_effect * log share.
 
-    A model that never sold takes its brand's mean level, and failing that the overall one.
+    discount_effect comes out near 1 where prices are net of discount, and near 0 where they are
+    list prices. A model that never sold takes its brand's mean level, or else the overall one.
     """
 
     cutoff: date
     lines: DataFrame
     seasons: DataFrame
-    overall_level: float | None
-    overall_trend: float
-    usual_paid_share: float
+    level: float | None
+    trend: float
+    discount_effect: float
+    usual_log_share: float | None
 
     @classmethod
     def fit(cls, sales: DataFrame, models: DataFrame, cutoff: date) -> PriceModel:
         """Learns from the positively priced `sales` before `cutoff`, reading them once."""
         cells = materialize(_cells(sales, cutoff))
-        trend, mean_y, mean_t, paid = cells.selectExpr(
-            "zeroifnull(sum(n * dt * dy) / (sum(n * dt * dt) + 1))",
-            *(f"sum(n * {name}) / sum(n)" for name in ("y", "t", "paid")),
-        ).first()
-        own_trend = (F.expr("sum(n * dt * dy)") + _TREND_PRIOR * trend) / (
-            F.expr("sum(n * dt * dt)") + _TREND_PRIOR
-        )
-        level = (F.expr("sum(n * y)") - own_trend * F.expr("sum(n * t)")) / F.sum("n")
-        sold = cells.dropna(subset="model_id").groupBy("model_id")
-        lines = models.select("model_id", "brand_id").join(
-            sold.agg(level.alias("level"), own_trend.alias("trend")), "model_id", "full"
-        )
+        trend, discount_effect = _shared_effects(cells)
+        n, years, d_years = F.col("n"), F.col("years"), F.col("d_years")
+        listed = F.col("log_price") - discount_effect * F.col("log_share")
+        unexplained = F.col("d_log_price") - discount_effect * F.col("d_log_share") - trend * d_years
+
+        def level_at_cutoff(slope: Column | float) -> Column:
+            return ((F.sum(n * listed) - slope * F.sum(n * years)) / F.sum(n)).alias("level")
+
+        evidence = F.sum(n * d_years * d_years) + _TREND_PRIOR
+        own_trend = trend + F.sum(n * d_years * unexplained) / evidence
+        sold = cells.groupBy("model_id").agg(level_at_cutoff(own_trend), own_trend.alias("trend"))
+        lines = models.select("model_id", "brand_id").join(sold, "model_id", "full")
         brand_levels = lines.groupBy("brand_id").agg(F.avg("level").alias("brand_level"))
         lines = lookup(lines, brand_levels, ["brand_id"]).selectExpr(
             "model_id", "coalesce(level, brand_level) AS level", "trend"
         )
-        unexplained = F.sum(F.col("n") * (F.col("dy") - F.col("dt") * trend))
-        seasons = cells.groupBy(F.month("sale_month").alias("month")).agg(
-            (unexplained / (F.sum("n") + _SEASON_PRIOR)).alias("season")
-        )
-        overall_level = None if mean_y is None else mean_y - trend * mean_t
-        return cls(cutoff, lines, seasons, overall_level, trend, paid or 0.0)
+        season = F.sum(n * unexplained) / (F.sum(n) + _SEASON_PRIOR)
+        seasons = cells.groupBy("month").agg(season.alias("season"))
+        level, usual = cells.agg(level_at_cutoff(trend), F.expr("sum(n * log_share) / sum(n)")).first()
+        return cls(cutoff, materialize(lines), materialize(seasons), level, trend, discount_effect, usual)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Adds predicted_price, from model, date and discount alone; null if nothing was learned."""
         rows = lookup(sales, self.lines, ["model_id"]).withColumn("month", F.month("sale_date"))
         log_price = (
-            F.coalesce("level", F.lit(self.overall_level))
-            + F.coalesce("trend", F.lit(self.overall_trend)) * _years_from(self.cutoff)
+            F.coalesce("level", F.lit(self.level))
+            + F.coalesce("trend", F.lit(self.trend)) * _years_from(self.cutoff)
             + F.zeroifnull("season")
-            + F.coalesce(F.expr(_LOG_PAID_SHARE), F.lit(self.usual_paid_share))
+            + F.coalesce(F.expr(_LOG_SHARE), F.lit(self.usual_log_share)) * self.discount_effect
         )
         predicted = F.exp(log_price).alias("predicted_price")
         return lookup(rows, self.seasons, ["month"]).select(*sales.columns, predicted)

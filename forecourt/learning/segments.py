@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse import Warehouse
 
+Centres = Sequence[Sequence[float]]
+
 # The axes of a buyer's point. Segments are numbered along the first.
 _AXES = {"paid": "log_price_avg", "bought": "ln(sale_count)", "saved": "discount_avg"}
 
-# k-means runs on a grid with this many cells per standard deviation, each cell weighing as much
-# as its buyers, so that its iterations do not grow with their number.
-_CELLS_PER_DEVIATION = 16
+# k-means runs on a grid of this step, in standard deviations, each cell weighing as much as its
+# buyers, so that its iterations do not grow with their number.
+_GRID_STEP = 1 / 16
+
+# Centres that move less than this, in standard deviations, have settled.
+_SETTLED = 0.02
+_MOST_STEPS = 100
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
@@ -23,22 +33,62 @@ def _standardised(profiles: DataFrame) -> DataFrame:
     spreads = profiles.selectExpr(*(f"(avg({v}), stddev_pop({v}))" for v in _AXES.values())).first()
     return profiles.withColumns(
         {
-            axis: (F.expr(value) - mean) / deviation if (deviation or 0) > 1e-12 else F.lit(0.0)
+            axis: (F.expr(value) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
             for (axis, value), (mean, deviation) in zip(_AXES.items(), spreads)
         }
     )
 
 
-def _centres(points: DataFrame, count: int) -> list[list[float]]:
-    """At most `count` k-means centres, in ascending order."""
-    snapped = (f"rint({axis} * {_CELLS_PER_DEVIATION}) / {_CELLS_PER_DEVIATION} AS {axis}" for axis in _AXES)
+def _squared_distances(centres: Centres) -> Column:
+    def to(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre))
+
+    return F.expr(f"array({', '.join(map(to, centres))})")
+
+
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _means(points: DataFrame, group: Column) -> Centres:
+    means = points.groupBy(group).agg(*(F.avg(axis) for axis in _AXES))
+    return sorted(row[1:] for row in means.collect())
+
+
+def _grid_centres(points: DataFrame, count: int) -> Centres:
+    snapped = (f"rint({axis} / {_GRID_STEP}) * {_GRID_STEP} AS {axis}" for axis in _AXES)
     # Sorting makes the seeded start the same however the sales were partitioned.
     cells = materialize(points.selectExpr(*snapped).groupBy(*_AXES).count().orderBy(*_AXES))
-    if cells.isEmpty():
-        return [[0.0] * len(_AXES)]
     examples = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(cells)
-    fit = KMeans(k=count, weightCol="count", maxIter=100, tol=0.01, seed=0).fit(examples)
-    return sorted(centre.tolist() for centre in fit.clusterCenters())
+    k_means = KMeans(k=count, weightCol="count", maxIter=_MOST_STEPS, tol=_SETTLED / 2, seed=0)
+    # The block solver fails when there are fewer different points than centres.
+    return [centre.tolist() for centre in k_means.setSolver("row").fit(examples).clusterCenters()]
+
+
+def _price_band_centres(points: DataFrame, count: int) -> Centres:
+    cuts = points.approxQuantile("paid", [band / count for band in range(1, count)], 1e-4)
+    return _means(points, sum((F.col("paid") > cut).cast("int") for cut in cuts))
+
+
+def _centres(points: DataFrame, count: int) -> Centres:
+    """The better of two starts, settled by k-means steps on the buyers themselves.
+
+    k-means can end in a poor local optimum. Offering it equal price bands as another start makes
+    sure that it never does worse than that plain segmentation.
+    """
+    starts = run_together(
+        points.sparkSession,
+        lambda: _grid_centres(points, count),
+        lambda: _price_band_centres(points, count),
+    )
+    costs = points.agg(*(F.sum(F.array_min(_squared_distances(start))) for start in starts)).first()
+    centres = sorted(starts[costs.index(min(costs))])
+    for _ in range(_MOST_STEPS):
+        before, centres = centres, _means(points, _nearest(centres))
+        if max(map(math.dist, before, centres)) < _SETTLED:
+            break
+    return centres
 
 
 def segment_customers(warehouse: Warehouse, segments: int = 5) -> DataFrame:
@@ -56,12 +106,7 @@ def segment_customers(warehouse: Warehouse, segments: int = 5) -> DataFrame:
             F.avg("discount").alias("discount_avg"),
         )
     )
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(1))
     points = _standardised(profiles)
-    distances = F.array(
-        *(
-            sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre))
-            for centre in _centres(points, segments)
-        )
-    )
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    return points.select(*profiles.columns, nearest.alias("segment"))
+    return points.select(*profiles.columns, _nearest(_centres(points, segments)).alias("segment"))

@@ -44,7 +44,7 @@ class StreamStore:
 
     def read(self, table: StreamTable) -> DataFrame:
         """The table as of the last finished batch."""
-        return table.merge(read_folders(self.spark, self.folders(table), table))
+        return table.conform(table.merge(read_folders(self.spark, self.folders(table), table)))
 
     def apply(self, job: StreamJob, messages: DataFrame, batch_id: int) -> None:
         """Runs `job` on one batch and publishes all that it wrote under the batch's number.

@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.constraints import first_label, offending_rows
+from forecourt.functions.conditions import all_present, first_label
+from forecourt.operators.constraints import offending_rows
 from forecourt.operators.filters import where_computed
 from forecourt.operators.joins import lookup
 from forecourt.operators.profiling import functional_dependencies, text_profile
-from forecourt.plans.feed import MALFORMED_FLAGS, PURCHASE, REQUIRED_FIELDS, parse
+from forecourt.plans.feed import MALFORMED_FLAGS, MISSING_FIELDS, PURCHASE, parse
 from forecourt.plans.screening import DEPENDENT_FIELDS
 from forecourt.schemas import MONEY_TOTAL, STAGING, TEXT
 from forecourt.sources.scratch import materialize
@@ -36,10 +37,9 @@ def cast_failures(arrivals: DataFrame) -> DataFrame:
     """
     raw = F.struct("gasoline_consumption", "date", "discount").alias("raw")
     malformed = where_computed(parse(arrivals, "arrival_id", "id", raw), "malformed")
-    flags = {column: F.col(flag) for column, flag in MALFORMED_FLAGS.items()}
     raw_texts = " ".join(f"WHEN '{c}' THEN raw.{c}" for c in MALFORMED_FLAGS if c in TEXT_COLUMNS)
     return (
-        offending_rows(malformed, flags, "column_name")
+        offending_rows(malformed, MALFORMED_FLAGS, "column_name")
         .selectExpr(
             "arrival_id",
             "column_name",
@@ -56,50 +56,34 @@ def attribute_conflicts(parsed: DataFrame) -> DataFrame:
 
     Each rival would be a dimension row of its own, and so break a unique key.
     """
-    conflicts = []
+    keys = list(dict.fromkeys(column for key, _ in DEPENDENT_FIELDS.values() for column in key))
+    columns = [*keys, *(column for _, values in DEPENDENT_FIELDS.values() for column in values)]
+    # Each row states one variant of each kind, so that a single scan serves all kinds.
+    statements = []
     for kind, (key, values) in DEPENDENT_FIELDS.items():
-        counted = [f"{column} IS NOT NULL" for column in key]
+        counts = all_present(key)
         if "gasoline_consumption" in values:
-            counted.append("NOT bad_consumption")
-        variants = (
-            where_computed(parsed, " AND ".join(counted))
-            .groupBy(*key, *values)
-            .agg(F.count("*").alias("row_count"))
-        )
-        variants = materialize(variants)
-        disputed = variants.groupBy(*key).count().where("count > 1")
-        rivals = lookup(variants, disputed, key, "left_semi")
-        conflicts.append(rivals.withColumn("kind", F.lit(kind)))
-    return stack(conflicts).select(
-        "kind",
-        "brand_name",
-        "model_name",
-        "phone",
-        "origin_country",
-        "gasoline_consumption",
-        "first_name",
-        "last_name",
-        "row_count",
-    )
+            counts += " AND NOT bad_consumption"
+        fields = ", ".join(c if c in (*key, *values) else f"NULL AS {c}" for c in columns)
+        statements.append(f"(if({counts}, '{kind}', NULL) AS kind, {fields})")
+    stated = parsed.selectExpr(f"inline(array({', '.join(statements)}))").where("kind IS NOT NULL")
+    variants = materialize(stated.groupBy("kind", *columns).agg(F.count("*").alias("row_count")))
+    disputed = variants.groupBy("kind", *keys).count().where("count > 1")
+    return lookup(variants, disputed, ["kind", *keys], "left_semi", null_safe=keys)
 
 
 def row_outcomes(parsed: DataFrame) -> DataFrame:
-    """For each id: loaded, duplicate (of kept_id, the lowest id of its purchase), or why it is lost."""
+    """For each id: loaded, duplicate (of kept_id, its purchase's lowest id), or why it is lost."""
     repeated = (
         where_computed(parsed, "is_purchase")
         .groupBy(*PURCHASE)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    losses = {outcome: F.isnull(field) for outcome, field in REQUIRED_FIELDS.items()}
-    outcomes = losses | {
-        "malformed": F.col("malformed"),
-        "duplicate": F.expr("first_id < id"),
-        "loaded": F.lit(True),
-    }
+    outcomes = {**MISSING_FIELDS, "malformed": "malformed", "duplicate": "first_id < id"}
     return lookup(parsed, materialize(repeated), PURCHASE, null_safe=PURCHASE).select(
         "id",
-        first_label(outcomes).alias("outcome"),
+        F.coalesce(first_label(outcomes), F.lit("loaded")).alias("outcome"),
         F.expr("if(is_purchase, coalesce(first_id, id), NULL) AS kept_id"),
     )
 

@@ -52,7 +52,7 @@ def not_null(warehouse: Warehouse, rules: Rules) -> DataFrame:
     """Every null in a column that must be filled."""
     return stack(
         constraints.offending_rows(
-            warehouse[table], {name: F.isnull(name) for name in declared.not_null}, "column_name"
+            warehouse[table], {c: f"{c} IS NULL" for c in declared.not_null}, "column_name"
         ).select(_table_name(table), "column_name", _row_id(table))
         for table, declared in rules.items()
         if declared.not_null
@@ -60,7 +60,7 @@ def not_null(warehouse: Warehouse, rules: Rules) -> DataFrame:
 
 
 def foreign_keys(warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """Every id that rows refer to and that its parent table lacks, with the number of those rows."""
+    """Every id that rows refer to and its parent table lacks, with the number of those rows."""
     return stack(
         constraints.dangling_references(warehouse[table], warehouse[parent], key).select(
             _table_name(table), F.lit(key).alias("column_name"), "*"
@@ -120,7 +120,7 @@ def summary(warehouse: Warehouse, rules: Rules) -> DataFrame:
         if declared.foreign_keys:
             parents = {key: warehouse[parent] for key, parent in declared.foreign_keys.items()}
             rows = constraints.mark_dangling(rows, parents, "dangling")
-            broken[FOREIGN_KEY] = F.col("dangling")
+            broken[FOREIGN_KEY] = "dangling"
         by_rule = constraints.violation_counts(rows, broken, declared.unique)
         cards.append(by_id.union(by_rule).select(_table_name(table), "*"))
     scores = stack(cards).where(F.col("rule_name") != ANY_RULE)

@@ -86,7 +86,8 @@ def feed_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rival origins, consumptions and names over staging and each different message."""
-    messages = read_table(spark, data_dir, ARRIVALS).drop("sent_at", "id", "price", "date", "discount")
+    unused = ("sent_at", "id", "price", "date", "discount")
+    messages = read_table(spark, data_dir, ARRIVALS).drop(*unused)
     rows = stack([read_table(spark, data_dir, STAGING), messages.distinct()])
     return feed.attribute_conflicts(parse(rows))
 

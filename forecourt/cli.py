@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits import integrity
-from forecourt.incremental import staging
+from forecourt.incremental import daily, staging
 from forecourt.plans.refresh import REJECTED_ROWS, refresh, refresh_with_quarantine
 from forecourt.queries import all_queries
 from forecourt.reports.pack import report_pack
@@ -29,6 +29,7 @@ from forecourt.streaming.store import StreamJob, StreamStore
 from forecourt.warehouse import Warehouse
 
 OK, FAILED = 0, 1
+STREAM_JOBS = ("staging", "normalize", "prices", "health", "alerts")
 
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> Namespace:
@@ -76,6 +77,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK if result.published else FAILED
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add a Parquet table of feed messages to the five tables, without a full refresh."""
+    arrivals = read_path(spark, args.arrivals, ARRIVALS)
+    _emit(daily.load_arrivals(arrivals, _target(spark, args), args.today), args)
+    return OK
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the six standard reports on the five tables."""
     warehouse = Warehouse.in_namespace(_target(spark, args))
@@ -92,6 +100,10 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK if scores.where("NOT passed").isEmpty() else FAILED
 
 
+def _stream_store(spark: SparkSession, args: argparse.Namespace, job: str) -> StreamStore:
+    return StreamStore(spark, f"{args.location}/streams/{job}")
+
+
 def _stream_job(target: Namespace, args: argparse.Namespace) -> StreamJob:
     if args.job == "alerts":
         target.create(CUSTOMERS)
@@ -107,12 +119,21 @@ def _stream_job(target: Namespace, args: argparse.Namespace) -> StreamJob:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Start or resume a stream over an inbox. Its tables lie in <location>/streams/<job>."""
     job = _stream_job(_target(spark, args), args)
-    store = StreamStore(spark, f"{args.location}/streams/{args.job}")
+    store = _stream_store(spark, args, args.job)
     messages = read_inbox(spark, args.inbox, args.files_per_batch)
     store.start(job, messages, args.every).awaitTermination()
     return OK
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the folders that newer ones have replaced. Nothing is deleted."""
+    stores = [_target(spark, args), *(_stream_store(spark, args, job) for job in STREAM_JOBS)]
+    for store in stores:
+        for folder in store.superseded_folders():
+            print(folder)
+    return OK
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made query on a folder of Parquet tables."""
     _emit(all_queries()[args.name](spark, args.data_dir), args)
@@ -140,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_import, place, output).add_argument("folder")
     command(_upsert, place, output).add_argument("arrivals")
+    command(_load, place, output, day).add_argument("arrivals")
+    command(_superseded, place)
 
     options = command(_refresh, place, output, day)
     options.add_argument("--source", help="file or folder with the nine feed columns")
@@ -157,9 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--require-origin", action="store_true", help="refuse a blank origin")
 
     options = command(_stream, place, day)
-    options.add_argument("job", choices=["staging", "normalize", "prices", "health", "alerts"])
+    options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("inbox", help="folder that Parquet files of messages are delivered to")
-    options.add_argument("--every", help="interval such as '5 minutes'; by default, catch up and end")
+    options.add_argument("--every", help="interval such as '5 minutes'; else catch up and end")
     options.add_argument("--files-per-batch", type=int)
 
     options = command(_query, output)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import trim_to_null
+from forecourt.functions.text import first_word, trim_to_null
 
 # Words that stand before a name, words that follow one, and words that mark a business.
 TITLES = ("Dr", "Miss", "Mr", "Mrs", "Ms", "Mx", "Prof", "Rev", "Sir")
@@ -45,6 +45,14 @@ def _found(text: Column, pattern: str, group: int = 1) -> Column:
     return trim_to_null(F.regexp_extract(text, pattern, group))
 
 
+def is_plain(name: Column) -> Column:
+    """Whether a name is just `First Last`, as most are, so that costlier patterns can skip it."""
+    has_addition = first_word(name).isin(*TITLES) | F.substring_index(name, " ", -1).isin(
+        *(word.capitalize() for word in (*TITLES, *SUFFIXES, *BUSINESS_WORDS))
+    )
+    return name.rlike(r"\A\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++\z") & ~has_addition
+
+
 def split_note(name: Column) -> tuple[Column, Column]:
     """A tidied name without a remark that was typed after it, and that remark."""
     return F.regexp_replace(name, _NOTE, "$1"), _found(name, _NOTE, 2)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup, without
-from forecourt.operators.keys import highest_id, number_rows
+from forecourt.operators.joins import lookup
+from forecourt.operators.keys import number_new_rows
 from forecourt.operators.picking import earliest
 from forecourt.plans.normalize import CATALOG_FIELDS, KEY_ORDER, with_brand_id
 from forecourt.schemas import BRANDS, COLORS, MODELS, Table
@@ -34,8 +34,8 @@ def _named(warehouse: Warehouse, table: Table) -> DataFrame:
 def _new_rows(entries: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     key, is_usable = _SOURCES[table]
     offered = entries.where(is_usable).select(*KEY_ORDER[table], "first_id")
-    unknown = without(earliest(offered, key, ["first_id"]), _named(warehouse, table), key)
-    return number_rows(unknown, key, table.id_column, highest_id(warehouse[table], table.id_column))
+    first_offers = earliest(offered, key, ["first_id"])
+    return number_new_rows(first_offers, _named(warehouse, table), key, table.id_column)
 
 
 def merge(parsed: DataFrame, warehouse: Warehouse, target: Namespace) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import dial_digits
 from forecourt.operators.filters import where_computed
-from forecourt.operators.joins import lookup, without
-from forecourt.operators.keys import highest_id, number_rows
+from forecourt.operators.joins import lookup
+from forecourt.operators.keys import number_new_rows
 from forecourt.operators.picking import latest
 from forecourt.operators.sequences import runs
 from forecourt.plans.feed import NAME, parse
@@ -53,8 +53,7 @@ def upsert(customers: DataFrame, arrivals: DataFrame, target: Namespace) -> Data
         renamed = lookup(customers, sent_names, ["phone"]).withColumns(
             {part: F.coalesce(f"sent.{part}", part) for part in NAME}
         )
-        strangers = without(buyers, customers, ["phone"])
-        added = number_rows(strangers, ["phone"], "customer_id", highest_id(customers, "customer_id"))
+        added = number_new_rows(buyers, customers, ["phone"], "customer_id")
         merged = target.replace(CUSTOMERS, renamed.drop("sent").unionByName(added))
 
     before = customers.selectExpr("customer_id AS stored_id", "(first_name, last_name) AS old_name")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.reports.standard import sale_year
+from forecourt.reports.standard import person_name, sale_year
 from forecourt.schemas import DAY, ID, MONEY, MONEY_TOTAL, NUMBER, SALES, TEXT, Table
 from forecourt.sources.releases import Releases
 from forecourt.sources.tables import read_folders
@@ -34,7 +36,7 @@ def flat_sales(warehouse: Warehouse) -> DataFrame:
     rows = warehouse.with_dimensions(warehouse.sales.distinct()).withColumns(
         {
             "auto": F.expr("brand_name || ' ' || model_name || ', ' || color_name"),
-            "person_name": F.expr("coalesce(first_name || ' ' || last_name, first_name, last_name)"),
+            "person_name": F.when(F.coalesce("first_name", "last_name").isNotNull(), person_name()),
             "brand_origin": F.col("origin_country"),
         }
     )
@@ -45,9 +47,9 @@ def write_by_year(sales: DataFrame, target: Releases) -> None:
     """Stores each sale once, in the folder of its year; undated sales get a folder too.
 
     The years that `sales` holds replace their earlier folders, all at once, and other years stay
-    as they are. Rebalancing splits a large year over many files and keeps a small one in one.
+    as they are. Rows are not shuffled by year, so all tasks share in writing a large one.
     """
-    by_year = sales.distinct().select(*SALES.columns, sale_year()).hint("rebalance", "year")
+    by_year = sales.distinct().select(*SALES.columns, sale_year())
     with target.new() as release:
         by_year.write.partitionBy("year").parquet(f"{release}/{SALES_BY_YEAR}")
 
@@ -55,7 +57,7 @@ def write_by_year(sales: DataFrame, target: Releases) -> None:
 def read_by_year(target: Releases, year: int | None = None) -> DataFrame:
     """The sales stored by year: all of them, or one year's without opening another's files."""
     written = target.outputs(f"{SALES_BY_YEAR}/year={'*' if year is None else year}")
-    newest = {folder.rpartition("/")[2]: folder for folder in written}
+    newest = {basename(folder): folder for folder in written}
     return read_folders(target.spark, list(newest.values()), SALES)
 
 

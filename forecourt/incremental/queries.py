@@ -6,13 +6,15 @@ They leave that folder as it is and write to `target`, or to scratch space witho
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.incremental import catalog, customers, exports, sales, staging
+from forecourt.incremental import catalog, customers, daily, exports, sales, staging
 from forecourt.plans.feed import parsed_staging
 from forecourt.rules import REPORTING_DAY
-from forecourt.schemas import ARRIVALS, CUSTOMERS, LINES, SALES, STAGING
+from forecourt.schemas import ARRIVALS, CUSTOMERS, LINES, SALES, STAGING, WAREHOUSE_TABLES
+from forecourt.session import run_together
 from forecourt.sources.csv_export import read_export, write_export
 from forecourt.sources.feed_files import restore_files
 from forecourt.sources.namespace import Namespace
@@ -92,6 +94,15 @@ def append_new_sales(spark: SparkSession, data_dir: str, today: date = REPORTING
     return sales.append_new(read_table(spark, data_dir, ARRIVALS), warehouse, target, today)
 
 
+def load_arrivals(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """Loads arrivals into a scratch copy of all five tables, and tells how much each grew."""
+    warehouse, target = Warehouse.in_folder(spark, data_dir), Namespace.scratch(spark)
+    with target.replacing() as write:
+        copies = (partial(write, table, warehouse[table]) for table in WAREHOUSE_TABLES)
+        run_together(spark, *copies)
+    return daily.load_arrivals(read_table(spark, data_dir, ARRIVALS), target, today)
+
+
 def export_flat_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Exports one flat CSV row for each sale under the folder `target`, and reads them back."""
     releases = Releases(spark, target or new_folder(spark))

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.conditions import first_label
 from forecourt.incremental.staging import without_id
-from forecourt.operators.constraints import first_label
 from forecourt.operators.joins import without
 from forecourt.operators.keys import highest_id, number_rows
-from forecourt.plans.feed import latest_versions, parse
+from forecourt.plans.feed import latest_versions
 from forecourt.plans.normalize import KEY_ORDER, SALE_KEYS, resolve_keys
-from forecourt.plans.screening import own_fault
+from forecourt.plans.screening import check_rows, raw_if_rejected, rejected_rows, sound_rows
 from forecourt.rules import warehouse_rules
 from forecourt.schemas import ARRIVALS, SALES, TEXT, Table
 from forecourt.session import run_together
@@ -25,15 +25,12 @@ REJECTED_SALES = Table("rejected_sales", {**ARRIVALS.types, "reason": TEXT})
 
 
 def _keyed_messages(arrivals: DataFrame, dimensions: Warehouse, today: date | None) -> DataFrame:
-    """Each id's latest message as a sale, or with the `reason` why it is none and its `raw` form."""
+    """Each id's latest message as a sale, or `raw` and with the `reason` why it is none."""
     messages = materialize(latest_versions(arrivals))
-    parsed = parse(messages, F.struct(*ARRIVALS.columns).alias("raw"))
-    parsed = parsed.withColumn("reason", own_fault({SALES: warehouse_rules(today)[SALES]}))
-    unknown = first_label({f"unknown_{key.removesuffix('_id')}": F.isnull(key) for key in SALE_KEYS})
-    keyed = resolve_keys(parsed, dimensions).withColumn("reason", F.coalesce("reason", unknown))
-    return materialize(
-        keyed.selectExpr(*KEY_ORDER[SALES], "reason", "if(reason IS NULL, NULL, raw) AS raw")
-    )
+    checked = check_rows(messages, {SALES: warehouse_rules(today)[SALES]})
+    unknown = first_label({f"unknown_{k.removesuffix('_id')}": f"{k} IS NULL" for k in SALE_KEYS})
+    keyed = resolve_keys(checked, dimensions).withColumn("reason", F.coalesce("reason", unknown))
+    return materialize(keyed.select(*KEY_ORDER[SALES], "reason", raw_if_rejected()))
 
 
 def append_new(
@@ -53,13 +50,12 @@ def append_new(
 
         def append_sales() -> None:
             content = KEY_ORDER[SALES]
-            sales = messages.where("reason IS NULL").select(*content).distinct()
+            sales = sound_rows(messages).select(*content)
             new = number_rows(without(sales, stored, content), content, "sale_id", last_id)
             target.append(SALES, new)
 
         def append_rejects() -> None:
-            rejected = messages.where("reason IS NOT NULL").select("raw.*", "reason")
-            rejected = rejected.unionByName(without_id(arrivals))
+            rejected = rejected_rows(messages).unionByName(without_id(arrivals))
             known = target.read(REJECTED_SALES)
             target.append(REJECTED_SALES, without(rejected, known, ["arrival_id"]))
 

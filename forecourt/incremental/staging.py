@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.filters import where_computed
-from forecourt.operators.joins import lookup, without
-from forecourt.plans.feed import PURCHASE, apply_arrivals, latest_versions, parse
+from forecourt.operators.joins import among, lookup, without
+from forecourt.plans.feed import PURCHASE, latest_versions, parse, untouched_rows
 from forecourt.schemas import ARRIVALS, STAGING, TEXT, Table
 from forecourt.session import run_together
 from forecourt.sources.feed_files import parse_lines, read_lines
@@ -15,6 +15,8 @@ from forecourt.sources.namespace import Namespace
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import stack
 
+# The staging table with a note of what the last merge did to each row.
+MERGED_STAGING = Table(STAGING.name, {**STAGING.types, "outcome": TEXT})
 REJECTED_LINES = Table("rejected_lines", {"file_name": TEXT, "line_text": TEXT, "reason": TEXT})
 REJECTED_MESSAGES = Table("rejected_messages", {**ARRIVALS.types, "reason": TEXT})
 
@@ -24,6 +26,25 @@ def without_id(arrivals: DataFrame) -> DataFrame:
     return arrivals.where("id IS NULL").distinct().withColumn("reason", F.lit("no_id"))
 
 
+def _judge_lines(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records to add to `stored`, and the lines that are rejected."""
+    record = F.struct(*STAGING.columns)
+    readable = lines.where("reason IS NULL")
+    claims = stack([readable, among(stored, readable, ["id"]).withColumn("held", record)])
+    by_id = materialize(
+        claims.groupBy("id").agg(
+            F.min(record).alias("record"),
+            (F.min(record) != F.max(record)).alias("disputed"),
+            F.max("held").alias("held"),
+        )
+    )
+    disputes = materialize(by_id.where("disputed").select("id", "held"))
+    clashing = lookup(readable, disputes, ["id"], "inner").where(~record.eqNullSafe(F.col("held")))
+    rejected = stack([lines.where("reason IS NOT NULL"), clashing.fillna({"reason": "id_clash"})])
+    accepted = by_id.where("NOT disputed AND held IS NULL").select("record.*")
+    return accepted, REJECTED_LINES.conform(rejected)
+
+
 def import_files(folder: str, target: Namespace, line_end: str | None = None) -> DataFrame:
     """Appends the records of the CSV files under `folder` to staging, and returns that table.
 
@@ -32,25 +53,15 @@ def import_files(folder: str, target: Namespace, line_end: str | None = None) ->
     Rejected lines go to REJECTED_LINES. Both appends skip what their table holds, so importing the
     same files again, as after a stop, adds nothing twice.
     """
-    columns = STAGING.columns
     target.create(STAGING, REJECTED_LINES)
     with scratch_scope(target.spark):
         lines = materialize(parse_lines(read_lines(target.spark, folder, line_end)))
-        stored = target.read(STAGING)
-        records = lines.where("reason IS NULL").select(*columns).distinct()
-        fresh = materialize(without(records, stored, columns))
-        claims = stack([fresh.select("id"), stored.select("id")]).groupBy("id").count()
-        disputed = materialize(claims.where("count > 1").select("id"))
-
-        rivals = fresh.join(disputed, "id", "left_semi")
-        clashing = lookup(lines, materialize(rivals), columns, "left_semi", null_safe=columns)
-        rejected = stack([lines.where("reason IS NOT NULL"), clashing.fillna({"reason": "id_clash"})])
-        rejected = REJECTED_LINES.conform(rejected).distinct()
+        accepted, rejected = _judge_lines(lines, target.read(STAGING))
         rejected = without(rejected, target.read(REJECTED_LINES), REJECTED_LINES.columns)
         run_together(
             target.spark,
+            lambda: target.append(STAGING, accepted),
             lambda: target.append(REJECTED_LINES, rejected),
-            lambda: target.append(STAGING, lookup(fresh, disputed, ["id"], "left_anti")),
         )
     return target.read(STAGING)
 
@@ -62,16 +73,17 @@ def upsert(staging: DataFrame, arrivals: DataFrame, target: Namespace) -> DataFr
     table that is being replaced. Returns the stored rows with their `outcome`: inserted, replaced
     or kept.
     """
+    known = staging.selectExpr("id", "'replaced' AS outcome")
+    sent = latest_versions(arrivals).join(known, "id", "left").fillna({"outcome": "inserted"})
+    kept = untouched_rows(staging, arrivals).withColumn("outcome", F.lit("kept"))
+    target.create(STAGING)
     with target.replacing() as write:
         merged, _ = run_together(
             target.spark,
-            lambda: write(STAGING, apply_arrivals(staging, arrivals)),
+            lambda: write(MERGED_STAGING, stack([kept, sent])),
             lambda: write(REJECTED_MESSAGES, without_id(arrivals)),
         )
-    was_there = staging.select("id", F.lit("replaced").alias("outcome"))
-    touched = arrivals.select("id").distinct().join(was_there, "id", "left")
-    outcomes = touched.fillna({"outcome": "inserted"})
-    return merged.join(outcomes, "id", "left").fillna({"outcome": "kept"})
+    return merged
 
 
 def refresh_changes(staging: DataFrame, arrivals: DataFrame) -> DataFrame:

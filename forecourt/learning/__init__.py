@@ -1 +1 @@
-"""Models learned from past sales. Each is fitted on aggregates, so its size does not grow with them."""
+"""Models learned from past sales. Each is fitted on aggregates that do not grow with them."""

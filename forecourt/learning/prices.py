@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.reports.standard import sold_in
+from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse import Warehouse
 
@@ -99,7 +100,8 @@ class PriceModel:
         trend, discount_effect = _shared_effects(cells)
         n, years, d_years = F.col("n"), F.col("years"), F.col("d_years")
         listed = F.col("log_price") - discount_effect * F.col("log_share")
-        unexplained = F.col("d_log_price") - discount_effect * F.col("d_log_share") - trend * d_years
+        d_listed = F.col("d_log_price") - discount_effect * F.col("d_log_share")
+        unexplained = d_listed - trend * d_years
 
         def level_at_cutoff(slope: Column | float) -> Column:
             return ((F.sum(n * listed) - slope * F.sum(n * years)) / F.sum(n)).alias("level")
@@ -114,11 +116,17 @@ class PriceModel:
         )
         season = F.sum(n * unexplained) / (F.sum(n) + _SEASON_PRIOR)
         seasons = cells.groupBy("month").agg(season.alias("season"))
-        level, usual = cells.agg(level_at_cutoff(trend), F.expr("sum(n * log_share) / sum(n)")).first()
-        return cls(cutoff, materialize(lines), materialize(seasons), level, trend, discount_effect, usual)
+        overall = cells.agg(level_at_cutoff(trend), F.expr("sum(n * log_share) / sum(n)"))
+        lines, seasons, (level, usual) = run_together(
+            cells.sparkSession,
+            lambda: materialize(lines),
+            lambda: materialize(seasons),
+            overall.first,
+        )
+        return cls(cutoff, lines, seasons, level, trend, discount_effect, usual)
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Adds predicted_price, from model, date and discount alone; null if nothing was learned."""
+        """Adds predicted_price, from model, date and discount; null if nothing was learned."""
         rows = lookup(sales, self.lines, ["model_id"]).withColumn("month", F.month("sale_date"))
         log_price = (
             F.coalesce("level", F.lit(self.level))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import stack
 from forecourt.warehouse import Warehouse
 
 # A purchase counts half as much for every three years of age, down to a thousandth.
@@ -81,7 +80,8 @@ def _shelves(owned: DataFrame) -> DataFrame:
     loyalty = max(same_brand - by_chance, 0.0) / max(1 - same_brand, 0.01)
 
     every_class = F.explode(F.array(*(F.lit(c).cast("int") for c in [*classes, None])))
-    offers = chosen.groupBy("model_id", "brand_id").agg(share).withColumn("price_class", every_class)
+    models = chosen.groupBy("model_id", "brand_id").agg(share)
+    offers = models.withColumn("price_class", every_class)
     offers = lookup(offers, chosen.drop("brand_id"), ["model_id", "price_class"]).selectExpr(
         "price_class",
         "model_id",
@@ -111,10 +111,12 @@ def recommend_models(warehouse: Warehouse, cutoff: date, places: int = 5) -> Dat
         "brand_id IS NOT NULL AS is_brand_shelf",
         "size(filter(brands, brand -> brand = brand_id)) AS cars",
     )
-    unowned = f"""filter(slice(ranked, 1, size(models) + {places:d}),
-                         offer -> NOT array_contains(models, offer.model_id))"""
+    # `slice` would copy the whole shelf for every visit.
+    leading = f"""transform(sequence(0, least(size(ranked), size(models) + {places:d}) - 1),
+                            at -> ranked[at])"""
+    unowned = f"filter({leading}, offer -> NOT array_contains(models, offer.model_id))"
     scored = f"""transform(slice({unowned}, 1, {places:d}),
-                           offer -> (offer.rank * (1 + cars * pull) AS rank, offer.model_id AS id))"""
+                           o -> (o.rank * (1 + cars * pull) AS rank, o.model_id AS id))"""
     best = f"slice(array_distinct(sort_array(flatten(collect_list(scored))).id), 1, {places:d})"
     return (
         lookup(visits, _shelves(owned), _SHELF, "inner", null_safe=_SHELF)

@@ -27,6 +27,9 @@ from forecourt.warehouse import Warehouse
 # The digits of a phone that tell its country or area, which a buyer's new phone tends to keep.
 _AREA_DIGITS = 3
 
+# Tastes run in families and towns, so no brand counts as rarer than this.
+_LEAST_BRAND_SHARE = 0.01
+
 
 def _ties(holdings: DataFrame, signature: Sequence[str], holder: str) -> DataFrame:
     """(holder, first): ties the holders of each shared signature to the smallest of them."""
@@ -95,17 +98,30 @@ def _same_phone_ties(records: DataFrame) -> DataFrame:
         "phone": F.expr("if(one_given AND one_family, array(''), NULL)"),
     }
     holdings = stack(
-        sharing.select("customer_id", "digits", F.lit(kind).alias("kind"), F.explode(keys).alias("key"))
+        sharing.withColumn("kind", F.lit(kind)).withColumn("key", F.explode(keys))
         for kind, keys in signatures.items()
     )
     return _ties(holdings, ["digits", "kind", "key"], "customer_id")
 
 
-def _with_share(rows: DataFrame, population: DataFrame, column: str, size: int) -> DataFrame:
-    """Multiplies `chance` by the share of `size` customers who have the row's value of `column`."""
-    counts = population.groupBy(column).count()
-    found = lookup(rows, counts, [column], "inner", keys_like=population)
-    return found.withColumn("chance", F.col("chance") * F.col("count") / size).drop("count")
+def _with_share(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """Adds <column>_share: the rows with this row's value, as a share of `size` customers."""
+    shares = rows.groupBy(column).agg((F.count("*") / size).alias(f"{column}_share"))
+    return lookup(rows, materialize(shares), [column], "inner")
+
+
+def _family_keys(named: DataFrame) -> DataFrame:
+    """For each family name: its `keys` that can tie records, each with its number of bearers.
+
+    Those are the name itself, and the typo keys that another spelling has too.
+    """
+    spellings = named.groupBy("family").count()
+    keyed = materialize(spellings.withColumn("key", F.explode(typo_keys(F.col("family")))))
+    keys = keyed.groupBy("key").agg(
+        F.sum("count").alias("bearers"), F.expr("count(*) > 1 OR bool_or(key = family) AS useful")
+    )
+    useful = lookup(keyed, keys.where("useful"), ["key"], "inner")
+    return useful.groupBy("family").agg(F.expr("collect_list((key, bearers)) AS keys"))
 
 
 def _rare_name_ties(records: DataFrame, warehouse: Warehouse, max_chance: float) -> DataFrame:
@@ -115,23 +131,28 @@ def _rare_name_ties(records: DataFrame, warehouse: Warehouse, max_chance: float)
     It grows with the table, so that a common name never ties namesakes.
     """
     named = records.dropna().withColumn("area", F.left("digits", F.lit(_AREA_DIGITS)))
-    size = named.count()
-    spelt = named.withColumn("key", F.explode(typo_keys(F.col("family")))).select(
-        "customer_id", "given", "area", F.xxhash64("key").alias("key")
-    )
-    signature = ["key", "given", "area"]
-    groups = materialize(spelt.groupBy(*signature).agg(F.count("*").alias("holders")))
-    bearers = groups.groupBy("key").agg(F.sum("holders").alias("bearers"))
-    shared = lookup(groups.where("holders > 1"), bearers, ["key"], "inner")
-    shared = shared.selectExpr(*signature, "double(bearers - 1) AS chance")
-    shared = _with_share(_with_share(shared, named, "given", size), named, "area", size)
-    namesakes = materialize(lookup(spelt, materialize(shared), signature, "inner"))
-
+    size = max(named.count(), 1)
     bought = lookup(warehouse.sales, warehouse.models, ["model_id"], "inner")
-    bought = materialize(bought.select("customer_id", "brand_id").dropna().distinct())
-    by_brand = _with_share(namesakes.join(bought, "customer_id"), bought, "brand_id", size)
-    holdings = stack([namesakes, by_brand]).where(F.col("chance") <= max_chance)
-    return _ties(holdings.withColumn("brand", F.struct("brand_id")), [*signature, "brand"], "customer_id")
+    bought = bought.select("customer_id", "brand_id").dropna().distinct()
+    family_keys, weighed, bought = run_together(
+        records.sparkSession,
+        lambda: _family_keys(named),
+        lambda: _with_share(_with_share(named, "given", size), "area", size),
+        lambda: _with_share(materialize(bought), "brand_id", size),
+    )
+    by_name = materialize(
+        lookup(weighed, family_keys, ["family"], "inner", keys_like=named)
+        .selectExpr("*", "given_share * area_share AS share", "inline(keys)")
+        .selectExpr("customer_id", "key", "given", "area", "(bearers - 1) * share AS chance")
+        .where(f"chance > 0 AND chance <= {max_chance / _LEAST_BRAND_SHARE}")
+    )
+    brand_share = F.greatest("brand_id_share", F.lit(_LEAST_BRAND_SHARE))
+    by_brand = by_name.join(bought, "customer_id")
+    by_brand = by_brand.withColumn("chance", F.col("chance") * brand_share)
+    holdings = stack([by_name, by_brand]).where(F.col("chance") <= max_chance)
+    signature = F.concat_ws(" ", "key", "given", "area", "brand_id")
+    holdings = holdings.select("customer_id", signature.alias("key"))
+    return _ties(materialize(holdings), ["key"], "customer_id")
 
 
 def match_customers(warehouse: Warehouse, max_chance: float = 0.005) -> DataFrame:
@@ -145,9 +166,11 @@ def match_customers(warehouse: Warehouse, max_chance: float = 0.005) -> DataFram
     records = materialize(_records(warehouse.customers))
     by_phone, by_name = run_together(
         records.sparkSession,
-        lambda: _same_phone_ties(records).withColumn("same_phone", F.lit(True)),
-        lambda: _rare_name_ties(records, warehouse, max_chance).withColumn("rare_name", F.lit(True)),
+        lambda: _same_phone_ties(records),
+        lambda: _rare_name_ties(records, warehouse, max_chance),
     )
+    by_phone = by_phone.withColumn("same_phone", F.lit(True))
+    by_name = by_name.withColumn("rare_name", F.lit(True))
     ties = materialize(stack([by_phone, by_name]).distinct())
     evidence = ties.groupBy("customer_id").agg(
         F.bool_or("same_phone").alias("same_phone"), F.bool_or("rare_name").alias("rare_name")

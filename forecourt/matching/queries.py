@@ -24,7 +24,10 @@ def repair_packed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging, arrivals = (
         read_table(spark, data_dir, table).selectExpr(
-            f"'{table.full_name}' AS table_name", f"{table.id_column} AS row_id", "auto", "person_name"
+            f"'{table.full_name}' AS table_name",
+            f"{table.id_column} AS row_id",
+            "auto",
+            "person_name",
         )
         for table in (STAGING, ARRIVALS)
     )

@@ -16,7 +16,6 @@ from forecourt.functions.text import (
     split_name,
     trim_to_null,
 )
-from forecourt.operators.constraints import any_of
 from forecourt.operators.joins import lookup
 from forecourt.operators.picking import latest
 from forecourt.sources.scratch import materialize
@@ -34,6 +33,9 @@ NAME_PARTS = (
     "name_repaired",
 )
 
+# What commas or semicolons cut an `auto` text into.
+_PIECES = ("car", "color", "extras")
+
 
 def _tidy(column: str) -> Column:
     """A text with plain single spaces; null if it is blank or spells null in any case."""
@@ -83,9 +85,9 @@ def repair_cars(autos: DataFrame, warehouse: Warehouse) -> DataFrame:
     brands = _spellings(warehouse.brands, ["brand_name"])
     colors = _spellings(warehouse.colors, ["color_name"], lower_case=True)
 
-    pieces = F.split(_tidy("auto"), "[,;]", 3)
+    pieces = F.split(_tidy("auto"), "[,;]", len(_PIECES))
     rows = autos.withColumns(
-        {name: trim_to_null(F.get(pieces, at)) for at, name in enumerate(("car", "color", "extras"))}
+        {name: trim_to_null(F.get(pieces, at)) for at, name in enumerate(_PIECES)}
     )
     rows = lookup(rows, _known_ends(rows.where("color IS NULL"), colors, "tail"), ["car"])
     uncolored = F.expr("left(car, length(car) - if(color IS NULL, zeroifnull(length(tail)), 0))")
@@ -106,22 +108,24 @@ def repair_cars(autos: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def with_name_parts(rows: DataFrame) -> DataFrame:
     """Adds the NAME_PARTS of person_name. A business has a business_name and no personal names."""
+    written = F.col("person_name")
     name, note = names.split_note(F.col("_name"))
     parsed = (
-        rows.withColumn("_name", _tidy("person_name"))
+        rows.withColumn("_plain", F.when(names.is_plain(written), written))
+        .withColumn("_name", F.when(F.isnull("_plain"), _tidy("person_name")))
         .withColumns({"_name": name, "note": note})
         .withColumns(names.additions(F.col("_name")))
         .withColumn("business_name", F.expr("if(is_business, _name, NULL)"))
         .withColumn("_name", F.when(~F.col("is_business"), names.bare_name(F.col("_name"))))
-        .withColumns(split_name(F.col("_name")))
+        .withColumns(split_name(F.coalesce("_plain", "_name")))
         .withColumn("last_name", trim_to_null(F.col("last_name")))
-        .withColumn("name_repaired", _differs_from(split_name(F.col("person_name"))))
+        .withColumn("name_repaired", _differs_from(split_name(written)))
     )
     return parsed.select(*rows.columns, *NAME_PARTS)
 
 
 def _differs_from(literal: Mapping[str, Column]) -> Column:
-    return any_of(~value.eqNullSafe(F.col(name)) for name, value in literal.items())
+    return F.array(*literal) != F.array(*literal.values())
 
 
 def repair(feed: DataFrame, warehouse: Warehouse) -> DataFrame:

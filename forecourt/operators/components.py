@@ -47,5 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(steps):
         roots = _relabel(leaders, "leader", roots)
     roots = materialize(roots)
-    groups = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(roots, groups, ["leader"], "inner").drop("leader")

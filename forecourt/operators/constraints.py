@@ -1,19 +1,18 @@
 """Declared table constraints, checked as set operations because Parquet enforces none.
 
 As in SQL, a check is broken only where it is false: a null passes, and so does a unique or
-foreign key with a null part.
+foreign key with a null part. Conditions are SQL text, so rules can be declared without a session.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.conditions import all_present, any_of
 from forecourt.operators.joins import lookup
 from forecourt.schemas import Table
 
@@ -29,7 +28,7 @@ ANY_RULE = "any_rule"
 
 @dataclass(frozen=True)
 class Constraints:
-    """What one table's rows must keep. `checks` maps rule names to SQL conditions."""
+    """What one table's rows must keep. `checks` maps rule names to conditions that must hold."""
 
     not_null: Sequence[str] = ()
     unique: Sequence[str] = ()
@@ -37,57 +36,45 @@ class Constraints:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
 
-    def broken_checks(self) -> dict[str, Column]:
-        """For each named check, whether a row breaks it."""
-        return {name: F.expr(f"({holds}) IS FALSE") for name, holds in self.checks.items()}
+    def broken_checks(self) -> dict[str, str]:
+        """For each named check, the condition that a row breaks it."""
+        return {name: f"({holds}) IS FALSE" for name, holds in self.checks.items()}
 
-    def broken_row_rules(self) -> dict[str, Column]:
-        """For each rule that a row keeps or breaks on its own, whether it breaks it."""
+    def broken_row_rules(self) -> dict[str, str]:
+        """For each rule that a row keeps or breaks on its own, the condition that it breaks it."""
         broken = {}
         if self.not_null:
-            broken[NOT_NULL] = any_of(F.isnull(column) for column in self.not_null)
+            broken[NOT_NULL] = f"NOT {all_present(self.not_null)}"
         if self.max_lengths:
             broken[MAX_LENGTH] = _any_overlong(self.max_lengths)
         return broken | self.broken_checks()
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one condition is."""
-    return reduce(operator.or_, conditions)
-
-
-def first_label(conditions: Mapping[str, Column]) -> Column:
-    """The label of the first condition that is true; null if none is."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
-
-
-def stored_length(column: str) -> Column:
+def _stored_length(column: str) -> str:
     """A text's length in code points, without the trailing spaces that a VARCHAR would cut."""
-    return F.length(F.rtrim(column))
+    return f"length(rtrim({column}))"
 
 
-def _any_overlong(limits: Mapping[str, int]) -> Column:
-    return any_of(stored_length(column) > most for column, most in limits.items()).eqNullSafe(True)
+def _any_overlong(limits: Mapping[str, int]) -> str:
+    return any_of(f"{_stored_length(column)} > {most}" for column, most in limits.items())
 
 
-def offending_rows(rows: DataFrame, broken: Mapping[str, Column], label: str) -> DataFrame:
+def offending_rows(rows: DataFrame, broken: Mapping[str, str], label: str) -> DataFrame:
     """Each row once for every condition of `broken` that it meets, named in the column `label`."""
-    labels = F.array(*(F.when(condition, name) for name, condition in broken.items()))
-    return rows.where(any_of(broken.values())).withColumn(label, F.explode(F.array_compact(labels)))
+    labels = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in broken.items())
+    offenders = rows.where(any_of(broken.values()))
+    return offenders.withColumn(label, F.expr(f"explode(array_compact(array({labels})))"))
 
 
 def overlong_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Each row once for every text over its limit, with column_name, actual_length, max_length."""
-    measured = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            stored_length(column).alias("actual_length"),
-            F.lit(most).alias("max_length"),
-        )
+    measured = ", ".join(
+        f"('{column}' AS column_name, {_stored_length(column)} AS actual_length,"
+        f" {most} AS max_length)"
         for column, most in limits.items()
-    ]
-    suspects = rows.where(_any_overlong(limits))
-    return suspects.select("*", F.inline(F.array(*measured))).where("actual_length > max_length")
+    )
+    offenders = rows.where(_any_overlong(limits)).selectExpr("*", f"inline(array({measured}))")
+    return offenders.where("actual_length > max_length")
 
 
 def faulty_primary_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -98,7 +85,7 @@ def faulty_primary_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def rows_sharing_key(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """The rows whose `key` another row has too, with the key's first_id and row_count."""
-    keyed = rows.select(id_column, *key).dropna(subset=list(key))
+    keyed = rows.select(id_column, *key).where(all_present(key))
     groups = keyed.groupBy(*key).agg(
         F.min(id_column).alias("first_id"), F.count("*").alias("row_count")
     )
@@ -107,37 +94,38 @@ def rows_sharing_key(rows: DataFrame, key: Sequence[str], id_column: str) -> Dat
 
 def dangling_references(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """(missing_id, row_count) for each value of `key` in `children` that `parents` lacks."""
-    referred = children.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))
+    referred = children.where(all_present([key])).groupBy(key).agg(F.count("*").alias("row_count"))
     return referred.join(parents, key, "left_anti").withColumnRenamed(key, "missing_id")
 
 
 def mark_dangling(rows: DataFrame, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
     """Adds `flag`: whether any of a row's references, by column name, lacks its parent row."""
-    rows = rows.withColumn(flag, F.lit(False))
+    marked = rows.withColumn(flag, F.lit(False))
     for key, parent in parents.items():
-        rows = lookup(rows, parent.select(key, F.lit(True).alias("_found")), [key])
+        # An audit cannot take for granted that the parent's key is unique.
+        ids = parent.select(key).distinct().withColumn("_found", F.lit(True))
         dangling = F.expr(f"{flag} OR ({key} IS NOT NULL AND _found IS NULL)")
-        rows = rows.withColumn(flag, dangling).drop("_found")
-    return rows
+        marked = lookup(marked, ids, [key], keys_like=rows)
+        marked = marked.withColumn(flag, dangling).drop("_found")
+    return marked
 
 
 def violation_counts(
-    rows: DataFrame, broken: Mapping[str, Column], key: Sequence[str] = (), key_rule: str = UNIQUE
+    rows: DataFrame, broken: Mapping[str, str], key: Sequence[str] = (), key_rule: str = UNIQUE
 ) -> DataFrame:
-    """(rule_name, rows_checked, violations) for every rule and for ANY_RULE, in one pass.
+    """(rows_checked, rule_name, violations) for every rule and for ANY_RULE, in one pass.
 
-    `broken` tells for each rule whether a row breaks it. If a `key` is given, all rows that share
-    it break `key_rule`; a null in it passes UNIQUE and breaks PRIMARY_KEY.
+    `broken` gives for each rule the condition that a row breaks it. If a `key` is given, all rows
+    that share it break `key_rule`; a null in it passes UNIQUE and breaks PRIMARY_KEY.
     """
-    broken = {**broken, ANY_RULE: any_of([F.lit(False), *broken.values()])}
+    broken = {**broken, ANY_RULE: any_of(broken.values())}
     groups = rows.groupBy(*key).agg(
-        F.count("*").alias("rows_checked"),
-        *(F.count_if(condition).alias(rule) for rule, condition in broken.items()),
+        F.expr("count(*) AS rows_checked"),
+        *(F.expr(f"count_if({condition}) AS {rule}") for rule, condition in broken.items()),
     )
     totals = {rule: rule for rule in broken}
     if key:
-        has_null = " OR ".join(f"{column} IS NULL" for column in key)
-        clashes = f"if({has_null}, {key_rule == PRIMARY_KEY}, rows_checked > 1)"
+        clashes = f"if({all_present(key)}, rows_checked > 1, {key_rule == PRIMARY_KEY})"
         totals[key_rule] = f"if({clashes}, rows_checked, 0)"
         totals[ANY_RULE] = f"if({clashes}, rows_checked, {ANY_RULE})"
     summed = groups.selectExpr(

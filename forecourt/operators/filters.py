@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Like `rows.where(condition)`, but computes the columns of the condition only once.
 
     Spark pushes a filter below the projection that defines its columns, and copies their
     expressions for every mention. For parsed feed fields that prunes nothing and doubles the
     work. Exploding a one-element array or a null keeps the same rows and stays where it is.
     """
-    if isinstance(condition, str):
-        condition = F.expr(condition)
-    kept = F.explode(F.when(condition, F.array(F.lit(True))))
-    return rows.withColumn("_kept", kept).drop("_kept")
+    return rows.selectExpr("*", f"explode(if({condition}, array(0), NULL)) AS _kept").drop("_kept")

@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizing import is_small
+from forecourt.operators.sizing import is_small, shuffle_tasks
 
 # Hot keys are looked for in a sample. They only decide how rows are spread over tasks, so a key
 # that is missed is joined all the same, and holds under a thousandth of the rows or few of them.
@@ -37,16 +37,17 @@ def lookup(
     to read.
     """
     if is_small(dimension):
-        return _join(rows, F.broadcast(dimension), on, how, null_safe)
+        return join_on(rows, F.broadcast(dimension), on, how, null_safe)
     hot = _hot_key_hashes(rows if keys_like is None else keys_like, on)
     if not hot:
-        return _join(rows, dimension, on, how, null_safe)
-    return _join(*_salted(rows, dimension, on, hot), [*on, _SALT], how, null_safe).drop(_SALT)
+        return join_on(rows, dimension, on, how, null_safe)
+    return join_on(*_salted(rows, dimension, on, hot), [*on, _SALT], how, null_safe).drop(_SALT)
 
 
-def _join(
+def join_on(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, null_safe: Collection[str]
 ) -> DataFrame:
+    """A plain join on equally named columns, where null matches null in those of `null_safe`."""
     theirs = {key: f"_their_{key}" for key in on}
     matches = (f"`{key}` {'<=>' if key in null_safe else '='} `{theirs[key]}`" for key in on)
     joined = rows.join(other.withColumnsRenamed(theirs), F.expr(" AND ".join(matches)), how)
@@ -67,8 +68,8 @@ def _salted(
     The salt comes from the input partition. Unlike a random one it is the same when a lost task
     runs again, and unlike a hash of the row it also spreads identical copies.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(*hot)
+    salts = shuffle_tasks(rows)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})")
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(all_salts))
@@ -83,12 +84,16 @@ def among(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def without(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of `batch`, which differ in the columns `on`, that `stored` lacks; nulls are equal.
+    """Each different row of `batch` whose columns `on` no stored row has; nulls equal each other.
 
-    A plain anti join would shuffle a large stored table however small the batch is. Neither side
-    of this one has a key twice, so it needs no salt.
+    Rows of the batch that agree in `on` must be copies. A small batch first filters the stored
+    table in place. What is left of both meets in one aggregation, which unlike an anti join takes
+    a single shuffle and folds a hot key on either side before it.
     """
     held = stored.select(*on)
     if is_small(batch) and not is_small(held):
         held = among(held, batch, on)
-    return _join(batch, held.distinct(), on, "left_anti", null_safe=on)
+    others = (F.any_value(c, True).alias(c) for c in batch.columns if c not in on)
+    both = batch.unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+    keys = both.groupBy(*on).agg(F.count("_held").alias("_held"), *others)
+    return keys.where("_held = 0").select(*batch.columns)

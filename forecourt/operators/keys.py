@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import without
 from forecourt.operators.sizing import is_small
 from forecourt.sources.scratch import materialize
 
@@ -43,3 +44,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
 def highest_id(stored: DataFrame, name: str) -> int:
     """The greatest stored id, and at least 0: the number that new rows are numbered after."""
     return max(stored.agg(F.max(name)).first()[0] or 0, 0)
+
+
+def number_new_rows(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], name: str
+) -> DataFrame:
+    """The rows of `batch` whose `key` is not stored yet, with ids above all stored ones."""
+    return number_rows(without(batch, stored, key), key, name, highest_id(stored, name))

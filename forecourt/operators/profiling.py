@@ -12,7 +12,7 @@ from forecourt.sources.tables import literal_rows, stack
 
 
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each text column: its nulls, blanks, spelt nulls, padded and different values, and length.
+    """For each text column: its null, blank, padded and different values, and the longest.
 
     Values are counted first, so the tests run once for each different value, not for each row.
     """
@@ -50,11 +50,17 @@ def functional_dependencies(rows: DataFrame, families: Sequence[Sequence[str]])
     columns = [column for family in families for column in family]
     # Null becomes the empty text, and every real value gets a mark to stay apart from it.
     texts = rows.selectExpr(*(f"coalesce('=' || string({c}), '') AS {c}" for c in columns))
-    extremes = [F.expr(f"{end}({c}) AS {end}_{c}") for c in columns for end in ("min", "max")]
     parts = []
     for family in families:
-        spans = texts.groupBy(*family).agg(*extremes)
-        parts.append(spans.unpivot(spans.columns[len(family) :], family, "determinant", "value"))
+        extremes = (
+            F.expr(f"{c if c in family else f'{end}({c})'} AS {end}_{c}")
+            for c in columns
+            for end in ("min", "max")
+        )
+        # Extremes of texts are found by sorting, which is far quicker with a number in front.
+        spans = texts.groupBy(F.xxhash64(*family), *family).agg(*extremes)
+        ends = spans.columns[len(family) + 1 :]
+        parts.append(spans.unpivot(ends, family, "determinant", "value"))
     # One empty value for each column keeps it in the result for an empty table.
     placeholders = [(column, "") for column in columns]
     parts.append(literal_rows(rows.sparkSession, placeholders, "determinant string, value string"))
@@ -63,13 +69,17 @@ def functional_dependencies(rows: DataFrame, families: Sequence[Sequence[str]])
     conflicts = (F.expr(f"count_if(value <> '' AND {c}) AS {c}") for c in columns)
     return (
         stack(parts)
-        .groupBy("determinant", "value")
+        .groupBy(F.xxhash64("value"), "determinant", "value")
         .agg(*varies)
         .groupBy("determinant")
         .agg(F.expr("count_if(value <> '') AS value_count"), *conflicts)
         .unpivot(["determinant", "value_count"], columns, "dependent", "conflict_count")
         .where("determinant <> dependent")
         .selectExpr(
-            "determinant", "dependent", "value_count", "conflict_count", "conflict_count = 0 AS holds"
+            "determinant",
+            "dependent",
+            "value_count",
+            "conflict_count",
+            "conflict_count = 0 AS holds",
         )
     )

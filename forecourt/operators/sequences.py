@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import join_on
+from forecourt.operators.sizing import shuffle_tasks
 from forecourt.sources.scratch import materialize
 
 
@@ -24,6 +26,7 @@ class Sequences:
     order: Sequence[str]
     ranged: DataFrame
     cut_keys: DataFrame
+    one_range_per_task: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -31,49 +34,59 @@ class Sequences:
 
         Range bounds are sampled and could differ in a second run, so the cut is stored at once.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        ranged = materialize(ranged).withColumn("_key", F.struct(*keys))
-        ends = ranged.groupBy("_range").agg(F.array(F.min("_key"), F.max("_key")).alias("ends"))
-        cut_keys = ends.select("_range", F.explode(F.array_distinct("ends")).alias("_key"))
-        return cls(keys, order, ranged, cut_keys)
+        ranged = materialize(
+            rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+        )
+        ends = F.array_distinct(F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys))))
+        cut_keys = ranged.groupBy("_range").agg(ends.alias("ends"))
+        return cls(keys, order, ranged, cut_keys.select("_range", F.inline("ends")))
 
     @property
     def rows(self) -> DataFrame:
-        return self.ranged.drop("_range", "_key")
+        return self.ranged.drop("_range")
 
     def with_previous(self, name: str, value: Column) -> Sequences:
         """Adds `name`: the `value` of the key's previous row, or null in its first."""
         last = F.max_by(value, F.struct(*self.order))
-        carried = F.lag("_summary").over(Window.partitionBy("_key").orderBy("_range"))
-        is_first = F.row_number().over(self._window) == 1
-        previous = F.when(is_first, F.col("_carried")).otherwise(F.lag(value).over(self._window))
-        return self._with(name, previous, last, carried)
+        is_first = F.row_number().over(self._in_range) == 1
+        previous = F.when(is_first, F.col("_carried")).otherwise(F.lag(value).over(self._in_range))
+        return self._with(name, previous, last, F.lag("_summary").over(self._over_ranges))
 
     def with_running_count(self, name: str, condition: Column) -> Sequences:
         """Adds `name`: how many of the key's rows, up to and with this one, meet `condition`."""
         count = F.count_if(condition)
-        through = F.sum("_summary").over(Window.partitionBy("_key").orderBy("_range"))
-        total = count.over(self._window) + F.zeroifnull("_carried")
-        return self._with(name, total, count, through - F.col("_summary"))
+        so_far = count.over(self._in_range.rowsBetween(Window.unboundedPreceding, 0))
+        earlier = F.sum("_summary").over(self._over_ranges) - F.col("_summary")
+        return self._with(name, so_far + F.zeroifnull("_carried"), count, earlier)
 
     @property
-    def _window(self) -> WindowSpec:
+    def _in_range(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_range").orderBy(*self.order)
 
+    @property
+    def _over_ranges(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_range")
+
     def _with(self, name: str, result: Column, summary: Column, carried: Column) -> Sequences:
         """Adds `result`, which may use `_carried`: a window over each range's `_summary` of a key.
 
         Only the first and the last key of a range can lie in another range as well, so both
         tables that are broadcast here hold at most two rows for each task.
         """
+        piece = [*self.keys, "_range"]
         carries = (
-            self.ranged.join(F.broadcast(self.cut_keys), ["_range", "_key"], "left_semi")
-            .groupBy("_range", "_key")
+            join_on(self.ranged, F.broadcast(self.cut_keys), piece, "left_semi", self.keys)
+            .groupBy(*piece)
             .agg(summary.alias("_summary"))
-            .select("_range", "_key", carried.alias("_carried"))
+            .select(*piece, carried.alias("_carried"))
         )
-        ranged = self.ranged.join(F.broadcast(carries), ["_range", "_key"], "left")
-        return replace(self, ranged=ranged.withColumn(name, result).drop("_carried"))
+        ranged = self.ranged
+        if not self.one_range_per_task:
+            # Hashing could send several ranges of a hot key to the same task.
+            ranged = ranged.repartitionById(shuffle_tasks(ranged), "_range")
+        ranged = join_on(ranged, F.broadcast(carries), piece, "left", self.keys)
+        ranged = ranged.withColumn(name, result).drop("_carried")
+        return replace(self, ranged=ranged, one_range_per_task=True)
 
 
 def runs(

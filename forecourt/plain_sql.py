@@ -13,7 +13,8 @@ from string import Template
 def _expand(text: str) -> str:
     template, shared = Template(text.strip()), files("forecourt") / "sql"
     names = template.get_identifiers()
-    return template.substitute({n: _expand((shared / f"{n}.sql").read_text("utf-8")) for n in names})
+    parts = {name: _expand((shared / f"{name}.sql").read_text("utf-8")) for name in names}
+    return template.substitute(parts)
 
 
 def plain_sql(package: str, query: str) -> str:

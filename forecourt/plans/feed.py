@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import text
 from forecourt.functions.casts import to_day, to_decimal, to_number
+from forecourt.functions.conditions import any_of
 from forecourt.operators.filters import where_computed
 from forecourt.operators.picking import latest
 from forecourt.schemas import MONEY, SENT_ORDER, STAGING
@@ -22,12 +23,12 @@ MEASURES = ("price", "discount", "sale_date")
 PURCHASE = (*MODEL_KEY, "color_name", "phone", *MEASURES)
 FIELDS = (*PURCHASE, "origin_country", *NAME)
 
-# What a row lacks, by the field without which it yields no sale.
-REQUIRED_FIELDS = {
-    "no_brand": "brand_name",
-    "no_model": "model_name",
-    "no_color": "color_name",
-    "no_phone": "phone",
+# The ways in which a parsed row can be incomplete, and so yield no sale.
+MISSING_FIELDS = {
+    "no_brand": "brand_name IS NULL",
+    "no_model": "model_name IS NULL",
+    "no_color": "color_name IS NULL",
+    "no_phone": "phone IS NULL",
 }
 
 # The flag that marks a malformed value, by feed column.
@@ -70,7 +71,7 @@ def _flags() -> dict[str, Column]:
     }
     bad_measure = bad["bad_price"] | bad["bad_date"] | bad["bad_discount"]
     malformed = bad["bad_consumption"] | bad_measure
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS.values()))
+    complete = ~F.expr(any_of(MISSING_FIELDS.values()))
     return bad | {
         "bad_measure": bad_measure,
         "malformed": malformed,
@@ -110,7 +111,11 @@ def latest_versions(arrivals: DataFrame) -> DataFrame:
     return latest(arrivals.where("id IS NOT NULL"), ["id"], SENT_ORDER)
 
 
+def untouched_rows(staging: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The staging rows that no message corrects."""
+    return staging.join(arrivals.select("id").distinct(), "id", "left_anti")
+
+
 def apply_arrivals(staging: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The staging rows once each id's latest message has replaced or added that id's row."""
-    untouched = staging.join(arrivals.select("id").distinct(), "id", "left_anti")
-    return untouched.unionByName(latest_versions(arrivals).select(*STAGING.columns))
+    return untouched_rows(staging, arrivals).unionByName(STAGING.conform(latest_versions(arrivals)))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.conditions import all_present
 from forecourt.operators.filters import where_computed
 from forecourt.operators.joins import lookup
 from forecourt.operators.keys import number_rows
@@ -96,7 +97,7 @@ def resolve_keys(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     rows = rows.withColumn("model_id", F.expr("if(bad_consumption, NULL, model_id)"))
     rows = lookup(rows, colors, ["color_name"], keys_like=parsed)
     rows = lookup(rows, customers, ["phone"], keys_like=parsed)
-    return rows.withColumn("matched", F.expr(" AND ".join(f"{k} IS NOT NULL" for k in SALE_KEYS)))
+    return rows.withColumn("matched", F.expr(all_present(SALE_KEYS)))
 
 
 def sale_rows(parsed: DataFrame, dimensions: Warehouse, *extra: str) -> DataFrame:

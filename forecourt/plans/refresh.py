@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from forecourt.operators.constraints import ANY_RULE, any_of, violation_counts
-from forecourt.operators.filters import where_computed
-from forecourt.plans.feed import PURCHASE, parse
+from forecourt.functions.conditions import any_of
+from forecourt.operators.constraints import ANY_RULE, violation_counts
+from forecourt.plans.feed import parse
 from forecourt.plans.normalize import Draft
-from forecourt.plans.screening import screen
+from forecourt.plans.screening import rejected_rows, screen, sound_rows
 from forecourt.rules import Rules, warehouse_rules
 from forecourt.schemas import DIMENSIONS, MODELS, SALES, STAGING, TEXT, WAREHOUSE_TABLES, Table
 from forecourt.session import run_together
@@ -27,6 +26,10 @@ log = logging.getLogger(__name__)
 
 # The rule that a feed row breaks when the load needs one of its values and cannot type it.
 CAST = "cast"
+_UNTYPABLE = {
+    MODELS: "model_name IS NOT NULL AND bad_consumption",
+    SALES: "complete AND bad_measure",
+}
 
 REJECTED_ROWS = Table("rejected_rows", {**STAGING.types, "reason": TEXT})
 
@@ -71,14 +74,9 @@ def _findings(table: Table, counts: DataFrame) -> DataFrame:
     return counts.selectExpr(f"'{table.name}' AS table_name", "rule_name", "violations")
 
 
-def _cast_findings(table: Table, untypable: DataFrame) -> DataFrame:
-    counts = untypable.selectExpr(f"'{CAST}' AS rule_name", "sum(row_count) AS violations")
-    return _findings(table, counts)
-
-
-def _check_dimensions(draft: Draft, rules: Rules) -> list[Row]:
-    untypable = draft.entries.where("model_name IS NOT NULL AND bad_consumption")
-    findings = [_cast_findings(MODELS, draft.of_loaded_brands(untypable))]
+def _check(draft: Draft, rules: Rules) -> list[Row]:
+    """(table_name, rule_name, violations) for each broken rule, and for ANY_RULE, in one job."""
+    findings = []
     for table in DIMENSIONS:
         rows = draft.rows(table)
         if table is MODELS:
@@ -86,19 +84,17 @@ def _check_dimensions(draft: Draft, rules: Rules) -> list[Row]:
             rows = rows.withColumnRenamed("brand_name", "brand_id")
         counts = violation_counts(rows, rules[table].broken_row_rules(), rules[table].unique)
         findings.append(_findings(table, counts))
-    return stack(findings).collect()
-
 
-def _check_sales(draft: Draft, rules: Rules) -> list[Row]:
-    """Sales have no unique key, so only rows with a fault need to be shuffled to be counted."""
+    # Sales have no unique key, so only those with a fault need to be shuffled to be counted.
     broken = rules[SALES].broken_row_rules()
-    is_faulty = F.col("complete") & any_of([F.col("bad_measure"), *broken.values()])
-    faulty = where_computed(draft.parsed, is_faulty).groupBy(*PURCHASE, "bad_measure", "malformed")
-    faulty = draft.of_loaded_brands(materialize(faulty.agg(F.count("*").alias("row_count"))))
-    counts = violation_counts(faulty.where("NOT malformed"), broken)
-    return stack(
-        [_findings(SALES, counts), _cast_findings(SALES, faulty.where("bad_measure"))]
-    ).collect()
+    faulty = draft.rows(SALES).where(any_of(broken.values()))
+    findings.append(_findings(SALES, violation_counts(faulty, broken)))
+
+    for table, is_untypable in _UNTYPABLE.items():
+        rows = draft.of_loaded_brands(draft.parsed.where(is_untypable))
+        counts = rows.selectExpr(f"'{CAST}' AS rule_name", "count(*) AS violations")
+        findings.append(_findings(table, counts))
+    return stack(findings).where("violations > 0").collect()
 
 
 def refresh(
@@ -115,11 +111,9 @@ def refresh(
     """
     rules = warehouse_rules(today, require_origin)
     target.create(*WAREHOUSE_TABLES)
-    draft = Draft.of(parse(feed), require_origin)
-    on_dimensions, on_sales = run_together(
-        target.spark, lambda: _check_dimensions(draft, rules), lambda: _check_sales(draft, rules)
-    )
-    found = [finding for finding in on_dimensions + on_sales if finding.violations]
+    # Parsing once also makes sure that the rows which are loaded are those which were checked.
+    draft = Draft.of(materialize(parse(feed)), require_origin)
+    found = _check(draft, rules)
     violations = {(table, rule): count for table, rule, count in found if rule != ANY_RULE}
     bad_rows = {table: count for table, rule, count in found if rule == ANY_RULE}
     if violations:
@@ -141,10 +135,9 @@ def refresh_with_quarantine(
     """
     with scratch_scope(target.spark), target.replacing() as write:
         rows = screen(feed, warehouse_rules(today))
-        rejected = rows.where("reason IS NOT NULL").select("raw.*", "reason")
         stored, _ = run_together(
             target.spark,
-            lambda: Draft.of(rows.where("reason IS NULL")).store(write),
-            lambda: write(REJECTED_ROWS, rejected),
+            lambda: Draft.of(sound_rows(rows)).store(write),
+            lambda: write(REJECTED_ROWS, rejected_rows(rows)),
         )
     return Warehouse.of(stored)

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.constraints import first_label
+from forecourt.functions.conditions import first_label
 from forecourt.operators.joins import lookup
 from forecourt.operators.picking import most_frequent
-from forecourt.plans.feed import MALFORMED_FLAGS, NAME, REQUIRED_FIELDS, parse
+from forecourt.operators.sizing import is_small
+from forecourt.plans.feed import MALFORMED_FLAGS, MISSING_FIELDS, NAME, parse
 from forecourt.rules import Rules
-from forecourt.schemas import STAGING
 from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
 
@@ -26,19 +26,34 @@ DEPENDENT_FIELDS = {
 }
 
 
-def own_fault(rules: Rules) -> Column:
-    """The first thing wrong with a parsed row taken on its own; null if nothing is.
+def check_rows(feed: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """The parsed feed with the `raw` row and `reason`: the first fault that it has on its own.
 
     That is a missing field (no_color), a malformed one (bad_date), or a length limit or check of
-    `rules` (sales.chk_price_positive).
+    `rules` (sales.chk_price_positive). A sound row's reason is null.
     """
-    faults = {reason: F.isnull(field) for reason, field in REQUIRED_FIELDS.items()}
-    faults |= {flag: F.col(flag) for flag in MALFORMED_FLAGS.values()}
+    faults = MISSING_FIELDS | {flag: flag for flag in MALFORMED_FLAGS.values()}
     for table, constraints in rules.items():
         # A complete row fills every NOT NULL column, some of them with keys it does not have yet.
         broken = replace(constraints, not_null=()).broken_row_rules()
         faults |= {f"{table.name}.{rule}": condition for rule, condition in broken.items()}
-    return first_label(faults)
+    parsed = parse(feed, *keep, F.struct(*feed.columns).alias("raw"))
+    return parsed.withColumn("reason", first_label(faults))
+
+
+def raw_if_rejected() -> Column:
+    """`raw` for checked rows that have a reason, so that only those need to be stored twice."""
+    return F.expr("if(reason IS NULL, NULL, raw) AS raw")
+
+
+def sound_rows(checked: DataFrame) -> DataFrame:
+    """The checked rows that may be loaded."""
+    return checked.where("reason IS NULL")
+
+
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The checked rows that may not, as they came, with their reason."""
+    return checked.where("reason IS NOT NULL").select("raw.*", "reason")
 
 
 def _winners(voters: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -48,15 +63,14 @@ def _winners(voters: DataFrame, key: Sequence[str], values: Sequence[str]) -> Da
 
 
 def screen(feed: DataFrame, rules: Rules) -> DataFrame:
-    """The parsed feed with `reason`, null for a row that may load, and `raw` for one that may not.
+    """Like `check_rows`, but also gives a reason to rows that contradict the others.
 
     Rows with a fault of their own go first. The rest vote, all at once, on each brand's origin,
     each model's consumption and each phone's name, and a row that loses a vote goes too. What
     remains keeps every rule, the unique keys included.
     """
-    parsed = parse(feed, F.struct(*STAGING.columns).alias("raw"))
-    rows = checked = materialize(parsed.withColumn("reason", own_fault(rules)))
-    voters = checked.where("reason IS NULL")
+    rows = checked = materialize(check_rows(feed, rules))
+    voters = sound_rows(checked)
     votes = (partial(_winners, voters, *fields) for fields in DEPENDENT_FIELDS.values())
     results = run_together(feed.sparkSession, *votes)
 
@@ -64,4 +78,6 @@ def screen(feed: DataFrame, rules: Rules) -> DataFrame:
         outvoted = F.when(F.struct(*values) != F.col("_winner"), f"{kind}_outvoted")
         rows = lookup(rows, winners, key, keys_like=checked)
         rows = rows.withColumn("reason", F.coalesce("reason", outvoted)).drop("_winner")
-    return materialize(rows.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw"))))
+    rows = rows.withColumn("raw", raw_if_rejected())
+    # The result is read several times. Broadcast lookups are cheap to repeat; shuffles are not.
+    return rows if all(map(is_small, results)) else materialize(rows)

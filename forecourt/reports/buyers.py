@@ -1,4 +1,4 @@
-"""What buyers do over time. A sale that was written twice counts once."""
+"""What buyers do: what they own, how often they return and which brand they choose next."""
 
 from __future__ import annotations
 
@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import percentage
 from forecourt.operators.sequences import Sequences
+from forecourt.reports.standard import car_name, person_name
 from forecourt.schemas import MONEY_TOTAL
 from forecourt.warehouse import Warehouse
 
 
+def car_counts(warehouse: Warehouse) -> DataFrame:
+    """How many of each car each customer bought, every stored row counting.
+
+    This holds all that the standard list of cars does, and still fits where a fleet's list would
+    outgrow the 2 GiB that one text can have.
+    """
+    bought = warehouse.with_car(warehouse.sales.groupBy("customer_id", "model_id").count())
+    return (
+        bought.join(warehouse.customers, "customer_id")
+        .groupBy("customer_id", person_name(), car_name())
+        .agg(F.sum("count").alias("car_count"))
+        .where("car IS NOT NULL")
+    )
+
+
 def purchase_summary(warehouse: Warehouse) -> DataFrame:
     """For each customer, with or without sales: counts, spending, dates and the longest pause.
 
-    Pauses are read from a customer's set of different sale days, which the calendar bounds
-    however many cars a fleet buys.
+    A sale that was written twice counts once. Pauses are read from a customer's set of different
+    sale days, which the calendar bounds however many cars a fleet buys.
     """
     totals = (
         warehouse.distinct_sales("customer_id", "model_id", "price", "sale_date")
@@ -43,8 +59,8 @@ def purchase_summary(warehouse: Warehouse) -> DataFrame:
 def brand_switching(warehouse: Warehouse) -> DataFrame:
     """Counts moves from the brand of a sale to the brand of the same buyer's next sale.
 
-    Sales run by date, then sale_id. share_pct is a move's share of all moves from its brand, so
-    where both brands are the same it is that brand's loyalty.
+    Sales count once each, and run by date, then sale_id. share_pct is a move's share of all moves
+    from its brand, so where both brands are the same it is that brand's loyalty.
     """
     dated = warehouse.distinct_sales("customer_id", "model_id", "sale_date")
     sales = warehouse.with_car(dated).select("customer_id", "sale_date", "sale_id", "brand_name")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import undo_discount
@@ -22,10 +22,10 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def _distinct_estimate(condition: str, fields: Sequence[str]) -> Column:
+def _fingerprint(condition: str, fields: Sequence[str]) -> str:
     # The hash skips nulls, so it is also told which fields are null.
-    fingerprint = F.xxhash64(*fields, *(F.isnull(field) for field in fields))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.expr(condition), fingerprint), _HLL_BITS))
+    hashed = ", ".join(f"{field}, isnull({field})" for field in fields)
+    return f"if({condition}, xxhash64({hashed}), NULL)"
 
 
 def table_sizes(parsed: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def table_sizes(parsed: DataFrame) -> DataFrame:
         CUSTOMERS: ("phone IS NOT NULL", KEY_ORDER[CUSTOMERS]),
         SALES: ("is_purchase", PURCHASE),
     }
-    sizes = parsed.agg(
-        *(_distinct_estimate(*source).alias(table.name) for table, source in sources.items())
+    hashes = parsed.selectExpr(*(f"{_fingerprint(*s)} AS {t.name}" for t, s in sources.items()))
+    sizes = hashes.agg(
+        *(F.hll_sketch_estimate(F.hll_sketch_agg(c, _HLL_BITS)).alias(c) for c in hashes.columns)
     )
     return sizes.unpivot([], None, "table_name", "row_estimate")
 

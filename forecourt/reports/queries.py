@@ -125,6 +125,11 @@ def mix_adjusted_price_index(
     return prices.mix_adjusted_index(Warehouse.in_folder(spark, data_dir), today)
 
 
+def car_counts_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each car each customer bought."""
+    return buyers.car_counts(Warehouse.in_folder(spark, data_dir))
+
+
 def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases: how many, how much, when, and the longest pause."""
     return buyers.purchase_summary(Warehouse.in_folder(spark, data_dir))

@@ -30,6 +30,16 @@ def sold_in(year: int) -> Column:
     return F.col("sale_date").between(date(year, 1, 1), date(year, 12, 31))
 
 
+def car_name() -> Column:
+    """Brand and model as the column `car`; null if either is."""
+    return F.concat("brand_name", F.lit(" "), "model_name").alias("car")
+
+
+def person_name() -> Column:
+    """Those of first and last name that are not null, as the column `person`."""
+    return F.concat_ws(" ", "first_name", "last_name").alias("person")
+
+
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Sorts ascending with nulls last, where Spark would put them first."""
     return rows.orderBy(*(F.asc_nulls_last(column) for column in columns))
@@ -86,16 +96,14 @@ def cars_by_customer(warehouse: Warehouse) -> DataFrame:
     """
     bought = warehouse.with_car(warehouse.sales.groupBy("customer_id", "model_id").count())
     garages = (
-        bought.withColumn("car", F.concat("brand_name", F.lit(" "), "model_name"))
+        bought.select("customer_id", car_name(), "count")
         .groupBy("customer_id")
         .agg(
             F.expr("collect_list(struct(car, count)) FILTER (WHERE car IS NOT NULL) AS counts"),
             F.expr("sum(if(car IS NULL, 0, count)) AS car_count"),
         )
     )
-    people = warehouse.customers.select(
-        "customer_id", F.concat_ws(" ", "first_name", "last_name").alias("person")
-    )
+    people = warehouse.customers.select("customer_id", person_name())
     runs = "transform(sort_array(counts), c -> repeat(c.car || ', ', int(c.count - 1)) || c.car)"
     return sorted_by(garages.join(people, "customer_id"), "person", "customer_id").selectExpr(
         "customer_id",

@@ -10,15 +10,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One refresh, or one batch of a stream, generates more classes than the usual 100. Keeping
+    # them saves compiling and warming them up again the next time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Starts a session without the web UI. Sizing is left to `settings` or to spark-submit."""
+    """Starts a session. Sizing is left to `settings` or to spark-submit."""
     builder = SparkSession.builder.appName("forecourt")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

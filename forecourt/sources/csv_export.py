@@ -23,7 +23,7 @@ _DIALECT = {
 
 
 def write_export(rows: DataFrame, table: Table, target: Releases) -> str:
-    """Publishes `rows` as a folder of CSV files in place of the last export; returns that folder."""
+    """Publishes `rows` as a folder of CSV files in place of the last export, and returns it."""
     with target.new() as release:
         folder = f"{release}/{table.name}"
         table.conform(rows).write.options(**_DIALECT).csv(folder)

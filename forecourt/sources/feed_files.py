@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.casts import to_integer, to_number
-from forecourt.operators.constraints import first_label
+from forecourt.functions.conditions import first_label
 from forecourt.schemas import STAGING
 from forecourt.sources import files
 
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Writes archived (file_name, line_text) rows out as text files, one subfolder for each name."""
+    """Writes archived (file_name, line_text) rows as text files, one subfolder for each name."""
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
@@ -69,10 +69,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     reason = first_label(
         {
-            "bad_quoting": F.array_join("_fields", ",") != line,
-            "wrong_field_count": F.size("_fields") != len(STAGING.columns),
-            "bad_id": F.isnull("id"),
-            "bad_price": F.expr("price IS NULL AND _has_price"),
+            "bad_quoting": "array_join(_fields, ',') <> line_text",
+            "wrong_field_count": f"size(_fields) <> {len(STAGING.columns)}",
+            "bad_id": "id IS NULL",
+            "bad_price": "price IS NULL AND _has_price",
         }
     )
     return typed.select(*lines.columns, *STAGING.columns, reason.alias("reason"))

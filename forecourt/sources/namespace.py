@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,12 @@ class Namespace:
         with self.replacing() as write:
             return write(table, rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The published table folders that newer ones replaced, for their owner to clear away."""
+        folders = self.releases.outputs("[^_.]*")
+        current = {basename(folder): folder for folder in folders}
+        return [folder for folder in folders if folder not in current.values()]
+
     def _point(self, table: Table, folder: str) -> None:
         """Makes the table's name stand for the files in `folder`."""
         name, location = self.qualified_name(table), _literal(folder)

@@ -24,8 +24,7 @@ def replay(arrivals: DataFrame, folder: str, batches: int) -> DataFrame:
     This is how a new stream catches up on history. Messages keep their order of receipt.
     """
     spark = arrivals.sparkSession
-    files_per_batch = max(arrivals.rdd.getNumPartitions(), 1)
-    rows_per_file = math.ceil(arrivals.count() / (batches * files_per_batch))
+    rows_per_file = math.ceil(arrivals.count() / batches)
     arrivals.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     delivered = len(files.find(spark, folder, "*.parquet"))
     return read_inbox(spark, folder, math.ceil(delivered / batches))

@@ -19,7 +19,8 @@ _FAULT_COUNTS = {"incomplete_count": COUNT, "malformed_count": COUNT, "late_coun
 # Each message once, with what it added to its day's fault counts.
 SEEN_MESSAGES = StreamTable("seen_messages", {"arrival_id": ID, "sent_day": DAY, **_FAULT_COUNTS})
 DAILY_HEALTH = StreamTable(
-    "daily_health", {"sent_day": DAY, "message_count": COUNT, "repeat_count": COUNT, **_FAULT_COUNTS}
+    "daily_health",
+    {"sent_day": DAY, "message_count": COUNT, "repeat_count": COUNT, **_FAULT_COUNTS},
 )
 PHONE_ALERTS = StreamTable(
     "phone_alerts", {"phone": TEXT, "first_name": TEXT, "last_name": TEXT, "customer_id": ID}
@@ -39,12 +40,13 @@ def update_health(messages: DataFrame, batch: Batch, late_after_days: int = 30)
         "int(malformed) AS malformed_count",
         f"if(datediff(date(sent_at), sale_date) > {late_after_days:d}, 1, 0) AS late_count",
     )
-    unseen = without(deliveries.distinct(), batch.earlier_rows(SEEN_MESSAGES), ["arrival_id"])
+    unseen = without(deliveries, batch.earlier_rows(SEEN_MESSAGES), ["arrival_id"])
+    first_seen = batch.add(SEEN_MESSAGES, unseen)
     # Every delivery is booked as a repeat, and a message's first one is booked back.
     bookings = [
         batch.earlier_rows(DAILY_HEALTH),
         deliveries.selectExpr("sent_day", "1 AS repeat_count"),
-        batch.add(SEEN_MESSAGES, unseen).selectExpr("*", "1 AS message_count", "-1 AS repeat_count"),
+        first_seen.selectExpr("*", "1 AS message_count", "-1 AS repeat_count"),
     ]
     totals = (F.sum(name).alias(name) for name in DAILY_HEALTH.columns if name != "sent_day")
     batch.replace(DAILY_HEALTH, stack(bookings).groupBy("sent_day").agg(*totals))

@@ -7,15 +7,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from forecourt.operators.joins import among, lookup, without
-from forecourt.operators.keys import highest_id, number_rows
+from forecourt.operators.joins import among, lookup
+from forecourt.operators.keys import number_new_rows
 from forecourt.operators.picking import earliest
-from forecourt.plans.feed import FIELDS, parse
+from forecourt.plans.feed import FIELDS
 from forecourt.plans.normalize import KEY_ORDER
-from forecourt.plans.screening import own_fault
+from forecourt.plans.screening import check_rows, raw_if_rejected, rejected_rows, sound_rows
 from forecourt.rules import warehouse_rules
 from forecourt.schemas import (
     ARRIVALS,
@@ -77,7 +76,7 @@ def _grow(batch: Batch, table: Table, accepted: DataFrame) -> DataFrame:
     earlier = batch.earlier_rows(stored).select(*key, id_column)
 
     known = offered.join(among(earlier, accepted, key).distinct(), key)
-    new = number_rows(without(offered, earlier, key), key, id_column, highest_id(earlier, id_column))
+    new = number_new_rows(offered, earlier, key, id_column)
     return batch.add(stored, known.unionByName(new)).select(*key, id_column)
 
 
@@ -89,13 +88,9 @@ def normalize_feed(messages: DataFrame, batch: Batch, today: date | None = None)
     that comes late can change them, but never the key's id. Dimensions and sales are published
     together, so no stored sale refers to a missing row.
     """
-    parsed = parse(messages, *SENT_ORDER, F.struct(*ARRIVALS.columns).alias("raw"))
-    checked = parsed.withColumn("reason", own_fault(warehouse_rules(today)))
-    checked = materialize(
-        checked.selectExpr(*SENT_ORDER, *FIELDS, "reason", "if(reason IS NULL, NULL, raw) AS raw")
-    )
-    accepted = checked.where("reason IS NULL")
-    rejected = checked.where("reason IS NOT NULL").select("raw.*", "reason")
+    checked = check_rows(messages, warehouse_rules(today), *SENT_ORDER)
+    checked = materialize(checked.select(*SENT_ORDER, *FIELDS, "reason", raw_if_rejected()))
+    accepted = sound_rows(checked)
 
     def grow_brands_and_models() -> DataFrame:
         brands = _grow(batch, BRANDS, accepted)
@@ -106,12 +101,11 @@ def normalize_feed(messages: DataFrame, batch: Batch, today: date | None = None)
         grow_brands_and_models,
         lambda: _grow(batch, COLORS, accepted),
         lambda: _grow(batch, CUSTOMERS, accepted),
-        lambda: batch.add(REJECTED_MESSAGES, rejected),
+        lambda: batch.add(REJECTED_MESSAGES, rejected_rows(checked)),
     )
 
     sales = accepted
     for table, ids in zip((MODELS, COLORS, CUSTOMERS), dimensions):
         sales = lookup(sales, ids, _NATURAL_KEYS[table], keys_like=accepted)
     content, earlier = KEY_ORDER[SALES], batch.earlier_rows(_STORED[SALES])
-    new = without(sales.select(*content).distinct(), earlier, content)
-    batch.add(_STORED[SALES], number_rows(new, content, "sale_id", highest_id(earlier, "sale_id")))
+    batch.add(_STORED[SALES], number_new_rows(sales.select(*content), earlier, content, "sale_id"))

@@ -58,7 +58,8 @@ BRAND_YEAR_PRICES = StreamTable(
 def _entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Enters each message that is later than its id's standing version, and withdraws that one."""
     purchase = F.when(F.col("is_purchase"), F.struct(*PURCHASE)).alias("purchase")
-    incoming = parse(latest_versions(messages), "id", *SENT_ORDER).select("id", *SENT_ORDER, purchase)
+    parsed = parse(latest_versions(messages), "id", *SENT_ORDER)
+    incoming = parsed.select("id", *SENT_ORDER, purchase)
     standing = latest(among(ledger, messages, ["id"]).select(*_VERSION), ["id"], SENT_ORDER)
 
     def entry(rows: DataFrame, weight: int, name: str) -> DataFrame:
@@ -74,14 +75,18 @@ def _entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _changed_purchases(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """The purchases that gain their first describing row (change 1) or lose their last (-1)."""
-    touched = entries.where("purchase IS NOT NULL").select("purchase", "weight")
-    before = among(ledger, touched, ["purchase"]).selectExpr("purchase", "weight", "weight AS earlier")
+    digest = F.xxhash64("purchase").alias("digest")
+    touched, before = (
+        rows.dropna(subset="purchase").select("purchase.*", "weight", digest)
+        for rows in (entries, ledger)
+    )
+    # The digest only narrows the ledger down. What it lets through by chance shows no change.
+    before = among(before, touched, ["digest"]).withColumn("earlier", F.col("weight"))
     return (
         stack([touched, before])
-        .groupBy("purchase")
+        .groupBy(*PURCHASE)
         .agg(F.expr("int(sum(weight) > 0) - int(coalesce(sum(earlier), 0) > 0) AS change"))
         .where("change <> 0")
-        .select("purchase.*", "change")
     )
 
 

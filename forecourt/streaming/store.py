@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from posixpath import basename, splitext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +14,9 @@ from forecourt.sources.releases import Releases
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import read_folders
 
-_WHOLE = "whole"
+# A batch that compacts writes both kinds of folder, and its whole copy has to sort last.
 _CHANGES = "changes"
+_WHOLE = "whole"
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,9 +40,18 @@ class StreamStore:
 
     def folders(self, table: Table) -> list[str]:
         """The table's last whole copy, if it has one, and the changes published since."""
-        folders = self.releases.outputs(f"{table.name}.*")
-        wholes = [index for index, folder in enumerate(folders) if folder.endswith(_WHOLE)]
-        return folders[max(wholes, default=0) :]
+        return self._history(table.name)[1]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that a later whole copy has replaced, for their owner to clear away."""
+        names = {splitext(basename(path))[0] for path in self.releases.outputs(f"*.{_WHOLE}")}
+        return sorted(folder for name in names for folder in self._history(name)[0])
+
+    def _history(self, name: str) -> tuple[list[str], list[str]]:
+        """A table's published folders, split just before its last whole copy."""
+        folders = self.releases.outputs(f"{name}.*")
+        cut = max((at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)), default=0)
+        return folders[:cut], folders[cut:]
 
     def read(self, table: StreamTable) -> DataFrame:
         """The table as of the last finished batch."""
@@ -59,7 +70,9 @@ class StreamStore:
             with scratch_scope(self.spark), self.releases.new(batch_id) as release:
                 job(messages, Batch(self, release))
 
-    def start(self, job: StreamJob, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, job: StreamJob, messages: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Starts or resumes `job`: at the interval `every`, or else until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

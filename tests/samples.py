@@ -96,7 +96,10 @@ _FORMS = {
         ["Ann Lee", " Ann  Lee ", "Bob Ray", "Dr. Kim Park"],
         [None, "", " ", "Zoe", "null", "Ann\tLee", "Ann\xa0Lee", "Ann " + "e" * 51, "𠀋 𠀋"],
     ),
-    "name part": (["Ann", "Lee", "Bob", "Ray"], [None, "", "  ", "\t", "null", "x" * 51, 'a"\n,\\']),
+    "name part": (
+        ["Ann", "Lee", "Bob", "Ray"],
+        [None, "", "  ", "\t", "null", "x" * 51, 'a"\n,\\'],
+    ),
     "phone": (
         [f"+1-555-{number}" for number in range(25)] + ["+1-555-0"] * 12,
         [None, "", " ", "null", " null ", "NULL", " +1-555-1", "001.555.1x9", "0x1", "9" * 26],
@@ -113,7 +116,7 @@ _FORMS = {
     ),
     "stored discount": (
         [0.0, 5.0, 20.0, 33.3],
-        [None, -0.0, -5.0, 100.0, 99.99999999999, 100.01, 0.0000005, 12.3456785, math.nan, math.inf],
+        [None, -0.0, -5.0, 100.0, 99.99999999999, 100.01, 5e-7, 12.3456785, math.nan, math.inf],
     ),
     "stored date": (
         [date(2022, 1, 15), *(date(2021, 1, 1) + timedelta(47 * step) for step in range(31))],
@@ -144,8 +147,10 @@ def odd_tables(seed=0):
     def csv_line(row):
         texts = ["" if value is None else str(value).replace("\n", "") for value in row]
         quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
-        line = ",".join(q if "," in t or chance.random() < 0.3 else t for t, q in zip(texts, quoted))
-        broken = [None, "", " ", HEADER, line[:-9], line + ",", line + '"', " +" + line, "9" * 19 + line]
+        fields = [q if "," in t or chance.random() < 0.3 else t for t, q in zip(texts, quoted)]
+        line = ",".join(fields)
+        broken = [None, "", " ", HEADER, line[:-9], line + ",", line + '"']
+        broken += [" +" + line, "9" * 19 + line]
         return chance.choice(broken) if chance.random() < 0.2 else line
 
     def with_copies(rows):
@@ -171,7 +176,8 @@ def odd_tables(seed=0):
         ],
         COLORS: [(n, sometimes_null(pick("color", 0.5))) for n in range(9)],
         CUSTOMERS: [
-            (n, pick("name part", 0.3), pick("name part", 0.3), pick("phone", 0.3)) for n in range(60)
+            (n, pick("name part", 0.3), pick("name part", 0.3), pick("phone", 0.3))
+            for n in range(60)
         ],
         SALES: with_copies(
             [(n, some_id(30), some_id(55), some_id(7), *map(pick, measures)) for n in range(900)]

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 import duckdb
 
+from forecourt.audits import integrity
+from forecourt.rules import warehouse_rules
 from forecourt.schemas import WAREHOUSE_TABLES
 from forecourt.sources.tables import literal_rows
 from forecourt.warehouse import Warehouse
-from tests.samples import ALL_TABLES
+from tests.samples import ALL_TABLES, TODAY
 
 
 @contextmanager
@@ -59,10 +61,14 @@ def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     extra, missing = list(actual - expected), list(expected - actual)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, as {extra[:3]}; {len(missing)} missing, as {missing[:3]}"
     )
 
 
+def assert_keeps_every_rule(warehouse):
+    assert tuples(integrity.summary(warehouse, warehouse_rules(TODAY)).where("NOT passed")) == []
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as database:

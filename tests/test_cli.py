@@ -29,7 +29,8 @@ def test_from_files_to_reports(spark, tmp_path, capsys):
     assert "22000.01" in run("report")[1]
 
     run("stream", "alerts", inbox)
-    assert StreamStore(spark, str(tmp_path / "tables/streams/alerts")).read(PHONE_ALERTS).count() == 1
+    alerts = StreamStore(spark, str(tmp_path / "tables/streams/alerts")).read(PHONE_ALERTS)
+    assert alerts.count() == 1
 
     assert "inserted" in run("upsert", inbox)[1]
     status, output = run("refresh")
@@ -37,6 +38,12 @@ def test_from_files_to_reports(spark, tmp_path, capsys):
     status, output = run("refresh", "--quarantine")
     assert status == 0 and "customer_outvoted" in output
 
+    assert "rows_added" in run("load", inbox)[1]
+    assert run("audit")[0] == 0
+    in_use = spark.table("from_files.sales").inputFiles()[0]
+    superseded = [folder for folder in run("superseded")[1].split() if folder.endswith("/sales")]
+    assert len(superseded) == 1 and superseded[0].split("/")[-2] not in in_use
+
 
 def test_a_query_writes_its_whole_result(spark, tmp_path, dealer_dir):
     assert main(["query", "avg_price_by_month", dealer_dir, "--output", str(tmp_path / "out")]) == 0

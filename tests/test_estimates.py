@@ -39,7 +39,8 @@ def test_buyers_by_brand_and_year(spark, data_dir):
                count(DISTINCT customer_id) OVER (PARTITION BY brand_name, year(sale_date)),
                count(DISTINCT customer_id) OVER (PARTITION BY brand_name ORDER BY year(sale_date))
         FROM {SOLD} WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL"""
-    exact = {row[:2]: pytest.approx(row[2:], rel=0.03, abs=1) for row in sql_rows(data_dir, statement)}
+    counts = sql_rows(data_dir, statement)
+    exact = {row[:2]: pytest.approx(row[2:], rel=0.03, abs=1) for row in counts}
     estimates = tuples(queries.approx_buyers_by_brand_year(spark, data_dir))
     assert {row[:2]: row[2:] for row in estimates} == exact
 

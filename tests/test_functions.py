@@ -102,7 +102,8 @@ def test_days_are_real_and_whole(spark, either_mode):
 @pytest.mark.parametrize("target", [MONEY, MONEY_TOTAL], ids=str)
 def test_doubles_round_at_15_digits_and_then_to_cents(spark, either_mode, target):
     chance = random.Random(1)
-    values = [0.0, 5e-324, 99999999.994, 99999999.995, 1.234567890123456e23, 1e300, math.inf, math.nan]
+    values = [0.0, 5e-324, 99999999.994, 99999999.995, 1.234567890123456e23]
+    values += [1e300, math.inf, math.nan]
     for _ in range(400):
         tie = chance.choice([1, -1]) * (chance.randrange(10 ** chance.randint(1, 14)) + 0.5) / 100
         values += [tie, math.nextafter(tie, 0), tie * (1 - 3e-14), tie * chance.random()]

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from forecourt.incremental import catalog, customers, exports, sales, staging
+from forecourt.incremental import catalog, customers, daily, exports, sales, staging
 from forecourt.plans.feed import parse
 from forecourt.schemas import ARRIVALS, BRANDS, COLORS, CUSTOMERS, MODELS, SALES, STAGING
 from forecourt.sources.feed_files import HEADER
 from forecourt.sources.releases import Releases
+from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 from tests.samples import TODAY, feed_row, message, sale
-from tests.support import assert_same_rows, table_of, warehouse_of
+from tests.support import assert_keeps_every_rule, assert_same_rows, table_of, warehouse_of
 
 
 def test_an_import_keeps_the_primary_key(spark, target, tmp_path, either_size):
@@ -61,7 +62,8 @@ def test_a_purchase_is_removed_only_with_its_last_row(spark):
         message(2, 1, id=3, phone=None),
         message(3, 1, id=4, price=7.001, person_name="New Name"),
     ]
-    changes = staging.refresh_changes(table_of(spark, STAGING, stored), table_of(spark, ARRIVALS, sent))
+    arrivals = table_of(spark, ARRIVALS, sent)
+    changes = staging.refresh_changes(table_of(spark, STAGING, stored), arrivals)
     assert_same_rows(changes.select("change_type", "price"), [("added", 6), ("removed", 5)])
 
 
@@ -97,7 +99,8 @@ def test_a_name_that_returns_starts_a_new_version(spark, target):
 
 
 def test_merged_customers_hand_their_sales_to_the_survivor(spark, target):
-    people = [(1, "A", "B", "+1-55"), (2, "C", "D", "00155x3"), (3, "E", "F", "-"), (4, "G", "H", "-")]
+    phones = ["+1-55", "00155x3", "-", "-"]
+    people = [(n, f"First{n}", f"Last{n}", phone) for n, phone in enumerate(phones, 1)]
     sold = [sale(n, customer=buyer) for n, buyer in enumerate([2, 1, 4, None, 99])]
     customers.merge_duplicates(warehouse_of(spark, customers=people, sales=sold + sold[:1]), target)
     assert_same_rows(target.read(CUSTOMERS), [people[0], *people[2:]])
@@ -154,6 +157,13 @@ def test_a_sale_is_appended_once(spark, target):
         assert_same_rows(target.read(sales.REJECTED_SALES), rejected)
 
 
+def test_an_incremental_load_keeps_every_rule_and_is_done_once(spark, target, odd_dir):
+    arrivals = read_table(spark, odd_dir, ARRIVALS)
+    assert all(row.rows_added for row in daily.load_arrivals(arrivals, target, TODAY).collect())
+    assert not any(row.rows_added for row in daily.load_arrivals(arrivals, target, TODAY).collect())
+    assert_keeps_every_rule(Warehouse.in_namespace(target))
+
+
 def test_rewriting_one_year_leaves_the_others_untouched(spark, tmp_path):
     target = Releases(spark, str(tmp_path))
     rows = [sale(1, day=date(2021, 5, 5)), sale(2, day=None), sale(3)]

@@ -98,26 +98,30 @@ def test_repeat_buyers_are_ranked_and_calibrated(spark, dealer_dir):
     rows = sorted(tuples(queries.predict_repeat_buyers(spark, dealer_dir)))
     assert [row[:2] for row in rows] == list(zip(truth.id, truth.prior))
     scores = pd.Series([row[2] for row in rows])
-    assert area_under_curve(scores, truth.returned) > area_under_curve(truth.prior, truth.returned) - 0.02
+    by_purchases = area_under_curve(truth.prior, truth.returned)
+    assert area_under_curve(scores, truth.returned) > by_purchases - 0.02
     assert scores.mean() == pytest.approx(truth.returned.mean(), abs=0.05)
 
 
 @pytest.mark.parametrize("years", [[2023], [2020], [2020, 2023]], ids=str)
 def test_repeat_buyers_without_two_outcomes_to_learn_from(spark, years):
     sales = [sale(year, day=date(year, 1, 1)) for year in years]
-    ((_, prior, probability),) = tuples(predict_repeat_buyers(warehouse_of(spark, sales=sales), 2024))
+    scores = predict_repeat_buyers(warehouse_of(spark, sales=sales), 2024)
+    ((_, prior, probability),) = tuples(scores)
     assert prior == len(years) and 0 < probability < 1
 
 
 def test_later_and_undated_sales_teach_nothing(spark, odd_dir):
     whole = Warehouse.in_folder(spark, odd_dir)
-    past = Warehouse.of({SALES: whole.sales.where(F.col("sale_date") < CUTOFF), MODELS: whole.models})
+    earlier = whole.sales.where(F.col("sale_date") < CUTOFF)
+    past = Warehouse.of({SALES: earlier, MODELS: whole.models})
     assert_same_rows(predict_repeat_buyers(whole, 2024), predict_repeat_buyers(past, 2024))
     assert_same_rows(recommend_models(whole, CUTOFF), recommend_models(past, CUTOFF))
 
 
 def models_by_buyer(data_dir, period):
-    statement = f"""SELECT customer_id, list(model_id) FROM car_sales JOIN car_models USING (model_id)
+    statement = f"""SELECT customer_id, list(model_id)
+                    FROM car_sales JOIN car_models USING (model_id)
                     WHERE customer_id IS NOT NULL AND year(sale_date) {period} GROUP BY 1"""
     return {buyer: set(models) for buyer, models in sql_rows(data_dir, statement)}
 
@@ -141,7 +145,7 @@ def test_every_buyer_is_offered_five_new_models(spark, odd_dir, either_size):
 
 def test_a_buyer_with_few_candidates_is_offered_all_of_them(spark):
     models = [(1, "a", 1, None), (2, "b", None, None), (3, "unsold", 1, None)]
-    sales = [sale(1, model=1), sale(2, model=2, price=None), sale(3, model=2, customer=2, price=None)]
+    sales = [sale(1), sale(2, model=2, price=None), sale(3, model=2, customer=2, price=None)]
     offers = recommend_models(warehouse_of(spark, models=models, sales=sales), CUTOFF)
     assert tuples(offers) == [(2, 1, 1)]
 

@@ -22,7 +22,7 @@ def repaired_cars(spark, autos, warehouse):
 def test_cars_are_read_with_the_catalogs_help(spark, either_size):
     warehouse = warehouse_of(
         spark,
-        brands=[(1, "aster", None), (2, "Aster ", None), (3, "North Star", None), (4, "North", None)],
+        brands=[(n, b, None) for n, b in enumerate(["aster", "Aster ", "North Star", "North"], 1)],
         models=[(1, "City", 2, None), (2, "Sport GT", 3, None), (3, None, 3, None)],
         colors=[(1, "Blue"), (2, "blue"), (3, "dark blue"), (4, ""), (5, None)],
     )
@@ -106,7 +106,8 @@ def test_one_phone_ties_spellings_but_not_relatives(spark, either_size):
         (10, None, None, None): 10,
         (11, None, None, None): 11,
     }
-    assert persons(warehouse_of(spark, customers=people)) == {row[0]: p for row, p in people.items()}
+    expected = {row[0]: person for row, person in people.items()}
+    assert persons(warehouse_of(spark, customers=people)) == expected
 
 
 def test_a_new_phone_needs_a_rare_name_or_a_rare_brand(spark, dealer_dir):
@@ -119,7 +120,8 @@ def test_a_new_phone_needs_a_rare_name_or_a_rare_brand(spark, dealer_dir):
     found = persons(
         Warehouse.of({t: background[t].union(table_of(spark, t, r)) for t, r in additions.items()})
     )
-    assert {n: person for n, person in found.items() if person < 0 and n != person} == {-1: -2, -43: -44}
+    merged = {record: person for record, person in found.items() if record != person < 0}
+    assert merged == {-1: -2, -43: -44}
 
 
 def test_customers_registered_again_are_found(spark, dealer_dir):
@@ -132,7 +134,7 @@ def test_customers_registered_again_are_found(spark, dealer_dir):
         name = chance.choice([(first, last[:at] + last[at + 1 :]), ("Dr.", f"{first} {last}")])
         copies.append((-customer_id, *name, "00" + phone.replace("-", " ")))
     customers = warehouse.customers.union(table_of(spark, CUSTOMERS, copies))
-    found = persons(Warehouse.of({CUSTOMERS: customers, SALES: warehouse.sales, MODELS: warehouse.models}))
+    found = persons(Warehouse(lambda table: customers if table is CUSTOMERS else warehouse[table]))
     assert all(found[row[0]] == found[-row[0]] for row in originals)
     assert len({found[row[0]] for row in originals}) >= 198
 

@@ -34,7 +34,8 @@ def events():
     """(key, time, value) in time order. Half have the key 0, and some a null key or value."""
     chance = random.Random(2)
     keys = [0] * 12 + [None, *range(1, 12)]
-    return [(chance.choice(keys), time, chance.choice(["a", "a", "b", None])) for time in range(900)]
+    values = ["a", "a", "b", None]
+    return [(chance.choice(keys), time, chance.choice(values)) for time in range(900)]
 
 
 def shuffled(spark, rows, schema):
@@ -98,7 +99,8 @@ def test_new_ids_are_positive(spark):
 
 
 def test_a_picked_row_keeps_its_nulls(spark, events):
-    rows, groups = shuffled(spark, events, "key int, time int, value string"), by_key(events).values()
+    rows = shuffled(spark, events, "key int, time int, value string")
+    groups = by_key(events).values()
     assert_same_rows(latest(rows, ["key"], ["time"]), [group[-1] for group in groups])
     assert_same_rows(earliest(rows, ["key"], ["time"]), [group[0] for group in groups])
 
@@ -191,5 +193,5 @@ def test_one_typo_leaves_a_shared_key(spark):
 def test_a_null_key_breaks_only_a_primary_key(spark, rule, clashing, any_rule):
     rows = [(1, -1), (1, 1), (2, -1), (3, None), (None, 1), (None, 1)]
     frame = literal_rows(spark, rows, "key int, v int")
-    counts = violation_counts(frame, {"negative": F.col("v") < 0}, ["key"], rule)
+    counts = violation_counts(frame, {"negative": "v < 0"}, ["key"], rule)
     assert_same_rows(counts, [(6, "negative", 2), (6, rule, clashing), (6, "any_rule", any_rule)])

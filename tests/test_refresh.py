@@ -6,18 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from forecourt.audits import integrity
 from forecourt.plans import normalize
 from forecourt.plans.feed import apply_arrivals
 from forecourt.plans.refresh import REJECTED_ROWS, refresh, refresh_with_quarantine
 from forecourt.reports import standard
 from forecourt.reports.pack import refresh_and_report
-from forecourt.rules import warehouse_rules
 from forecourt.schemas import ARRIVALS, STAGING, WAREHOUSE_TABLES
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 from tests.samples import SMALL_FEED, TODAY, feed_row
-from tests.support import assert_same_rows, bag, table_of, tuples
+from tests.support import assert_keeps_every_rule, assert_same_rows, bag, table_of, tuples
 
 
 def run(target, rows, **options):
@@ -33,19 +31,16 @@ def printed(report):
     return [" ".join(map(str, row)) for row in report.collect()]
 
 
-def assert_keeps_every_rule(target):
-    scores = integrity.summary(Warehouse.in_namespace(target), warehouse_rules(TODAY))
-    assert tuples(scores.where("NOT passed")) == []
-
-
 def test_tables_and_reports(target, either_size):
     result = run(target, SMALL_FEED)
     assert [row.row_count for row in result.summary().collect()] == [3, 6, 5, 7, 7]
-    assert_keeps_every_rule(target)
+    assert_keeps_every_rule(Warehouse.in_namespace(target))
 
     warehouse = Warehouse.in_namespace(target)
-    assert_same_rows(warehouse.brands, [(1, "Aster", "Japan"), (2, "Nomad", None), (3, "Volta", "USA")])
-    assert_same_rows(warehouse.colors, list(enumerate(["black", "blue", "green", "red", "white"], 1)))
+    brands = [(1, "Aster", "Japan"), (2, "Nomad", None), (3, "Volta", "USA")]
+    assert_same_rows(warehouse.brands, brands)
+    colors = ["black", "blue", "green", "red", "white"]
+    assert_same_rows(warehouse.colors, list(enumerate(colors, 1)))
     assert tuples(warehouse.customers.where("phone = '001-03'"))[0][1:3] == ("Dr.", "Kim Park")
     assert printed(standard.missing_consumption_pct(warehouse)) == ["33.33"]
     assert printed(standard.avg_price_by_brand_year(warehouse)) == [
@@ -93,7 +88,7 @@ def test_known_origins_and_discounted_means(target):
         ({"auto": " Aster City, red"}, "brands", "chk_brand_name_not_empty", 1),
         ({"auto": "Aster City, " + "r" * 21}, "colors", "max_length", 1),
         ({"gasoline_consumption": "7.0"}, "models", "unique", 2),
-        ({"auto": "Aster Z, red", "gasoline_consumption": "0"}, "models", "chk_gasoline_positive", 1),
+        ({"auto": "Aster Z", "gasoline_consumption": "0"}, "models", "chk_gasoline_positive", 1),
         ({"gasoline_consumption": "6,5"}, "models", "cast", 1),
         ({"person_name": None}, "customers", "chk_name_present", 1),
         ({"person_name": "Zoe"}, "customers", "chk_names_not_empty", 1),
@@ -189,7 +184,7 @@ def test_what_quarantine_keeps_would_pass_a_strict_refresh(spark, target, odd_di
     feed = apply_arrivals(read_table(spark, odd_dir, STAGING), read_table(spark, odd_dir, ARRIVALS))
     refresh_with_quarantine(table_of(spark, STAGING, SMALL_FEED), target, TODAY)
     refresh_with_quarantine(feed, target, TODAY)
-    assert_keeps_every_rule(target)
+    assert_keeps_every_rule(Warehouse.in_namespace(target))
     loaded, rejected = contents(target), target.read(REJECTED_ROWS).drop("reason")
 
     kept = feed.join(rejected, "id", "left_anti")

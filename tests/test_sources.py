@@ -30,7 +30,8 @@ def first_file(rows):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert first_file(materialize(spark.range(3))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert first_file(materialize(spark.range(3))).is_relative_to(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -95,7 +96,8 @@ def test_another_catalog_finds_the_stored_rows_under_an_awkward_path(spark, tmp_
 
 
 def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path):
-    texts = [None, "", " a ", "null", "\\N", '"', '""', "a,b", "\\", 'a\\"', "a\r\nb", "\n", "#", "𠀋"]
+    texts = [None, "", " a ", "null", "\\N", '"', '""', "a,b"]
+    texts += ["\\", 'a\\"', "a\r\nb", "\n", "#", "𠀋"]
     numbers = [None, math.nan, math.inf, -math.inf, 1e-300, 0.1 + 0.2, 5.0] * 2
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)] * 4
     rows = [
@@ -133,7 +135,8 @@ def test_each_bad_line_has_its_reason(spark):
         "1,,,NaN,,,,,": "bad_price",
         "1,,,,,,,,": None,
     }
-    lines = literal_rows(spark, [(line,) for line in [*reasons, "", None, HEADER]], "line_text string")
+    texts = [*reasons, "", None, HEADER]
+    lines = literal_rows(spark, [(text,) for text in texts], "line_text string")
     assert dict(tuples(parse_lines(lines).select("line_text", "reason"))) == reasons
 
 

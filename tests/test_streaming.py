@@ -8,10 +8,8 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt.audits import integrity
 from forecourt.plain_sql import plain_sql
 from forecourt.plans.feed import FIELDS
-from forecourt.rules import warehouse_rules
 from forecourt.schemas import ARRIVALS, CUSTOMERS
 from forecourt.sources.tables import read_table
 from forecourt.streaming import monitors, normalize, prices, staging
@@ -19,7 +17,7 @@ from forecourt.streaming.inbox import read_inbox, replay
 from forecourt.streaming.queries import stream_normalize_feed
 from forecourt.streaming.store import StreamStore
 from tests.samples import TODAY, message, write_parquet
-from tests.support import assert_same_rows, sql_rows, table_of, tuples
+from tests.support import assert_keeps_every_rule, assert_same_rows, sql_rows, table_of, tuples
 
 
 class Stream:
@@ -59,14 +57,17 @@ def test_a_replay_gives_every_message_in_several_batches(spark, tmp_path, odd_di
 
 
 def test_an_earlier_message_never_wins_by_coming_late(stream):
-    newest, other, nameless = message(5, 9, price=None), message(6, 1, id=13), message(7, 1, id=None)
+    newest, other = message(5, 9, price=None), message(6, 1, id=13)
+    nameless = message(7, 1, id=None)
     stream.deliver(staging.upsert_staging, message(1, 2), nameless)
     stream.deliver(staging.upsert_staging, newest)
     stream.deliver(staging.upsert_staging, message(4, 9), other, nameless)
     stream.deliver(staging.upsert_staging, message(9, 8))
     assert_same_rows(stream.store.read(staging.CURRENT_ROWS), [newest, other])
     assert tuples(stream.store.read(staging.REJECTED_MESSAGES)) == [(*nameless, "no_id")]
-    assert len(stream.store.folders(staging.CURRENT_ROWS)) == 2
+    in_use = stream.store.folders(staging.CURRENT_ROWS)
+    superseded = [folder for folder in stream.store.superseded_folders() if "/staging." in folder]
+    assert (len(in_use), len(superseded), len({*in_use, *superseded})) == (2, 3, 5)
 
 
 def test_a_batch_counts_once_whenever_the_job_stops(stream):
@@ -134,7 +135,7 @@ def test_a_late_message_changes_attributes_but_no_id(stream):
     assert_same_rows(warehouse.colors, [(1, "red"), (2, "blue")])
     assert_same_rows(warehouse.customers, [(1, "Zoe", "Oak", "+33-0199"), (2, "Zoe", "Elm", "+0")])
     assert_same_rows(warehouse.sales, [first_sale, (2, 2, 2, 2, *first_sale[4:])])
-    assert integrity.summary(warehouse, warehouse_rules(TODAY)).where("NOT passed").isEmpty()
+    assert_keeps_every_rule(warehouse)
     rejected = stream.store.read(staging.REJECTED_MESSAGES)
     assert tuples(rejected) == [(*faulty, "sales.chk_price_positive")]
 

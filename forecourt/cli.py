@@ -14,8 +14,7 @@ from forecourt.audits import integrity
 from forecourt.incremental import daily, staging
 from forecourt.plans.refresh import REJECTED_ROWS, refresh, refresh_with_quarantine
 from forecourt.queries import all_queries
-from forecourt.reports.pack import report_pack
-from forecourt.reports.standard import REPORT_YEAR, USA_PREFIX
+from forecourt.reports.standard import REPORT_YEAR, USA_PREFIX, all_reports
 from forecourt.rules import warehouse_rules
 from forecourt.schemas import ARRIVALS, CUSTOMERS, STAGING
 from forecourt.session import build_session
@@ -36,9 +35,9 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Namespace:
     return Namespace(spark, args.namespace, args.location)
 
 
-def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
+def _emit(rows: DataFrame, args: argparse.Namespace, subfolder: str = "") -> None:
     if args.output:
-        rows.write.parquet(args.output)
+        rows.write.parquet(f"{args.output}/{subfolder}")
     else:
         rows.show(args.show, truncate=60)
 
@@ -87,7 +86,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the six standard reports on the five tables."""
     warehouse = Warehouse.in_namespace(_target(spark, args))
-    _emit(report_pack(warehouse, args.discounted, args.year, args.prefix), args)
+    for name, rows in all_reports(warehouse, args.discounted, args.year, args.prefix).items():
+        print(name)
+        _emit(rows, args, name)
     return OK
 
 

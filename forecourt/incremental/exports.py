@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from posixpath import basename
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +54,8 @@ def write_by_year(sales: DataFrame, target: Releases) -> None:
 
 def read_by_year(target: Releases, year: int | None = None) -> DataFrame:
     """The sales stored by year: all of them, or one year's without opening another's files."""
-    written = target.outputs(f"{SALES_BY_YEAR}/year={'*' if year is None else year}")
-    newest = {basename(folder): folder for folder in written}
-    return read_folders(target.spark, list(newest.values()), SALES)
+    folders = target.current(f"{SALES_BY_YEAR}/year={'*' if year is None else year}")
+    return read_folders(target.spark, folders, SALES)
 
 
 def yearly_totals(sales: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from forecourt.reports.standard import sold_in
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse import Warehouse
 
-_FEATURES = ("sales", "recent_sales", "years_idle", "years_known")
+# The features, each with the size of effect that its log is expected to have. Scaling them by it
+# lets the number of purchases lead where buyers are few, and the others join in with evidence.
+_FEATURES = {"sales": 1.0, "recent_sales": 0.1, "years_idle": 0.1, "years_known": 0.1}
 _RECENT_YEARS = 2
 
 # Training rounds the logs of the features to this many steps per unit. Buyers who then look alike
@@ -35,7 +37,10 @@ def _history(year: int) -> Column:
 
 def _fitted_log_odds(buyers: DataFrame) -> Column:
     """Regresses `returned` on the history `before`, and applies the fit to the history `now`."""
-    rounded = (F.expr(f"rint(ln(1 + before.{f}) * {_STEPS}) / {_STEPS} AS {f}") for f in _FEATURES)
+    rounded = (
+        (F.rint(F.log1p(f"before.{name}") * _STEPS) / _STEPS * scale).alias(name)
+        for name, scale in _FEATURES.items()
+    )
     label = F.expr("double(returned) AS label")
     cells = materialize(buyers.where("before.sales > 0").groupBy(label, *rounded).count())
     outcomes = dict(cells.groupBy("label").sum("count").collect())
@@ -45,8 +50,13 @@ def _fitted_log_odds(buyers: DataFrame) -> Column:
         return F.ln(F.col("now.sales") * odds)
 
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(cells)
-    fit = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
-    terms = (F.log1p(f"now.{f}") * float(weight) for f, weight in zip(_FEATURES, fit.coefficients))
+    penalty = 1 / sum(outcomes.values())
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
+    fit = regression.fit(examples)
+    terms = (
+        F.log1p(f"now.{name}") * float(scale * weight)
+        for (name, scale), weight in zip(_FEATURES.items(), fit.coefficients)
+    )
     return sum(terms, F.lit(fit.intercept))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_on
-from forecourt.operators.sizing import shuffle_tasks
 from forecourt.sources.scratch import materialize
 
 
@@ -82,8 +81,8 @@ class Sequences:
         )
         ranged = self.ranged
         if not self.one_range_per_task:
-            # Hashing could send several ranges of a hot key to the same task.
-            ranged = ranged.repartitionById(shuffle_tasks(ranged), "_range")
+            # Each range is stored as one file. Hashing could send several to the same task.
+            ranged = ranged.repartitionById(len(ranged.inputFiles()), "_range")
         ranged = join_on(ranged, F.broadcast(carries), piece, "left", self.keys)
         ranged = ranged.withColumn(name, result).drop("_carried")
         return replace(self, ranged=ranged, one_range_per_task=True)

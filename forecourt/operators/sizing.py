@@ -19,8 +19,3 @@ def is_small(rows: DataFrame) -> bool:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
     return sum(sizes) <= limit
-
-
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle of `rows`."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -27,12 +27,25 @@ REPORT_PACK = Table(
     },
 )
 
+# For each report, which of its columns fills which column of the pack.
+_LAYOUTS = {
+    "missing_consumption_pct": {"amount": "nulls_percentage_gasoline_consumption"},
+    "avg_price_by_brand_year": {"label": "brand_name", "year": "year", "amount": "price_avg"},
+    "avg_price_by_month": {"year": "year", "month": "month", "amount": "price_avg"},
+    "cars_by_customer": {"label": "person", "amount": "car_count", "cars": "cars"},
+    "list_price_range_by_origin": {
+        "label": "brand_origin",
+        "amount": "price_max",
+        "amount_min": "price_min",
+    },
+    "customers_by_phone_prefix": {"amount": "persons_from_usa_count"},
+}
+
 # The report number of the single row that stands for a refused refresh.
 REFUSED = 0
 
 
 def _section(number: int, rows: DataFrame, **sources: str) -> DataFrame:
-    """Lays out a report in the pack's columns; `sources` names its column for each that it uses."""
     sources["report"] = str(number)
     return rows.selectExpr(
         *(
@@ -42,29 +55,10 @@ def _section(number: int, rows: DataFrame, **sources: str) -> DataFrame:
     )
 
 
-def report_pack(
-    warehouse: Warehouse,
-    discounted: bool = False,
-    year: int = standard.REPORT_YEAR,
-    prefix: str = standard.USA_PREFIX,
-) -> DataFrame:
+def report_pack(warehouse: Warehouse, discounted: bool = False) -> DataFrame:
     """The rows of the six standard reports, numbered 1 to 6, with unused columns null."""
-    electric = standard.missing_consumption_pct(warehouse)
-    by_brand = standard.avg_price_by_brand_year(warehouse, discounted)
-    by_month = standard.avg_price_by_month(warehouse, year, discounted)
-    garages = standard.cars_by_customer(warehouse)
-    ranges = standard.list_price_range_by_origin(warehouse)
-    callers = standard.customers_by_phone_prefix(warehouse, prefix)
-    return stack(
-        [
-            _section(1, electric, amount="nulls_percentage_gasoline_consumption"),
-            _section(2, by_brand, label="brand_name", year="year", amount="price_avg"),
-            _section(3, by_month, year="year", month="month", amount="price_avg"),
-            _section(4, garages, label="person", amount="car_count", cars="cars"),
-            _section(5, ranges, label="brand_origin", amount="price_max", amount_min="price_min"),
-            _section(6, callers, amount="persons_from_usa_count"),
-        ]
-    )
+    reports = enumerate(standard.all_reports(warehouse, discounted).items(), 1)
+    return stack(_section(number, rows, **_LAYOUTS[name]) for number, (name, rows) in reports)
 
 
 def refresh_and_report(

@@ -137,3 +137,20 @@ def customers_by_phone_prefix(warehouse: Warehouse, prefix: str = USA_PREFIX) ->
     """The number of customers, with or without sales, whose stored phone starts with `prefix`."""
     matching = warehouse.customers.where(F.col("phone").startswith(prefix))
     return matching.agg(F.count("*").alias("persons_from_usa_count"))
+
+
+def all_reports(
+    warehouse: Warehouse,
+    discounted: bool = False,
+    year: int = REPORT_YEAR,
+    prefix: str = USA_PREFIX,
+) -> dict[str, DataFrame]:
+    """The six reports by name, in their customary order."""
+    return {
+        "missing_consumption_pct": missing_consumption_pct(warehouse),
+        "avg_price_by_brand_year": avg_price_by_brand_year(warehouse, discounted),
+        "avg_price_by_month": avg_price_by_month(warehouse, year, discounted),
+        "cars_by_customer": cars_by_customer(warehouse),
+        "list_price_range_by_origin": list_price_range_by_origin(warehouse),
+        "customers_by_phone_prefix": customers_by_phone_prefix(warehouse, prefix),
+    }

@@ -32,10 +32,10 @@ def write_export(rows: DataFrame, table: Table, target: Releases) -> str:
 
 def read_export(table: Table, target: Releases) -> DataFrame:
     """Reads the current export with its declared schema."""
-    folder = target.newest(table.name)
-    if folder is None:
+    folders = target.current(table.name)
+    if not folders:
         raise FileNotFoundError(f"{target.root} holds no export of {table.name}")
     # Spark turns every text equal to `nullValue` into a null, by default the quoted empty one.
     # With a token that no text equals, only fields with nothing in them are null.
     options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
-    return target.spark.read.schema(table.schema).options(**options).csv(folder)
+    return target.spark.read.schema(table.schema).options(**options).csv(folders)

@@ -25,7 +25,8 @@ _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """(file_name, line_text) for all files under `folder`. Any usual line end does by default.
 
-    A file's name is its path below `folder`, so it stays the same when the folder is moved.
+    A file's name is its path below `folder`, so it stays the same when the folder is moved. The
+    parts that `restore_files` writes go by the name of the file that they were.
     """
     lines = spark.read.schema("line_text string").text(
         folder, lineSep=line_end, recursiveFileLookup=True
@@ -33,7 +34,8 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     # The path is URI-encoded, where a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     below_folder = F.substr(path, F.lit(len(files.qualified(spark, folder)) + 2))
-    return lines.select(below_folder.alias("file_name"), "line_text")
+    name = F.regexp_replace(below_folder, r"\Afile_name=([^/]*)/.*", "$1")
+    return lines.select(name.alias("file_name"), "line_text")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

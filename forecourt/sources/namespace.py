@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,7 @@ class Namespace:
     def create(self, *tables: Table) -> None:
         """Creates the namespace and the tables where they are missing. Stored rows survive."""
         for table in tables:
-            folder = self.releases.newest(table.name) or f"{self.releases.root}/{table.name}"
+            [folder] = self.releases.current(table.name) or [f"{self.releases.root}/{table.name}"]
             self._point(table, folder)
 
     def read(self, table: Table) -> DataFrame:
@@ -92,15 +93,25 @@ class Namespace:
 
     def superseded_folders(self) -> list[str]:
         """The published table folders that newer ones replaced, for their owner to clear away."""
-        folders = self.releases.outputs("[^_.]*")
-        current = {basename(folder): folder for folder in folders}
-        return [folder for folder in folders if folder not in current.values()]
+        return self.releases.superseded("[^_.]*")
+
+    def _folder_in_catalog(self, table: Table) -> str | None:
+        """Where the catalog has the table, if it has it. One that lies elsewhere is not ours."""
+        name = self.qualified_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+        folder = files.qualified(self.spark, unquote(details["location"]))
+        if not folder.startswith(f"{self.releases.root}/"):
+            raise ValueError(f"{name} exists at {folder}, outside {self.releases.root}")
+        return folder
 
     def _point(self, table: Table, folder: str) -> None:
         """Makes the table's name stand for the files in `folder`."""
         name, location = self.qualified_name(table), _literal(folder)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        if known := self._folder_in_catalog(table):
+            if known != folder:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
         columns = ", ".join(
             f"{_identifier(column)} {kind.simpleString()}"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,13 @@ class Releases:
         published = set(self.published())
         return [path for path in self._find(pattern) if self._release_of(path) in published]
 
-    def newest(self, name: str) -> str | None:
-        """The most recently published folder called `name`, if there is one."""
-        return next(reversed(self.outputs(name)), None)
+    def current(self, pattern: str) -> list[str]:
+        """Of the `outputs` that match `pattern`, the most recently published one of each name."""
+        return list({basename(folder): folder for folder in self.outputs(pattern)}.values())
+
+    def superseded(self, pattern: str) -> list[str]:
+        """The `outputs` that are no longer current, for their owner to clear away."""
+        return sorted(set(self.outputs(pattern)) - set(self.current(pattern)))
 
     @contextmanager
     def new(self, number: int | None = None) -> Iterator[str]:

@@ -16,7 +16,7 @@ from forecourt.incremental.exports import FLAT_SALES
 from forecourt.schemas import BRANDS, COLORS, SALES, STAGING
 from forecourt.session import run_together
 from forecourt.sources.csv_export import read_export, write_export
-from forecourt.sources.feed_files import HEADER, parse_lines, read_lines
+from forecourt.sources.feed_files import HEADER, parse_lines, read_lines, restore_files
 from forecourt.sources.namespace import Namespace
 from forecourt.sources.releases import Releases
 from forecourt.sources.scratch import materialize, scratch_scope, shared_folder
@@ -95,6 +95,13 @@ def test_another_catalog_finds_the_stored_rows_under_an_awkward_path(spark, tmp_
     assert_same_rows(second.read(COLORS), [(1, "red"), (2, "blue")])
 
 
+def test_a_table_that_lies_elsewhere_is_not_taken_over(spark, target, tmp_path):
+    target.append(COLORS, table_of(spark, COLORS, [(1, "red")]))
+    with pytest.raises(ValueError, match="outside"):
+        Namespace(spark, target.name, str(tmp_path / "mistyped")).create(COLORS)
+    assert tuples(target.read(COLORS)) == [(1, "red")]
+
+
 def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path):
     texts = [None, "", " a ", "null", "\\N", '"', '""', "a,b"]
     texts += ["\\", 'a\\"', "a\r\nb", "\n", "#", "𠀋"]
@@ -146,3 +153,9 @@ def test_files_are_named_by_their_path_in_the_folder(spark, tmp_path):
     (folder / "north" / "a+b 5%.csv").write_bytes(b"one\r\ntwo\n")
     name = "north/a+b 5%.csv"
     assert_same_rows(read_lines(spark, str(folder)), [(name, "one"), (name, "two")])
+
+
+def test_restored_files_keep_their_names(spark, tmp_path):
+    lines, folder = [("a.csv", "one"), ("b.csv", "t\rwo")], str(tmp_path / "files")
+    restore_files(literal_rows(spark, lines, "file_name string, line_text string"), folder)
+    assert_same_rows(read_lines(spark, folder, line_end="\n"), lines)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,11 +34,18 @@ _DISCOUNT_PRIOR = 0.05
 _YEARS_BACK = 50.0
 _YEARS_AHEAD = 3.0
 
+# The prices that the sales table can hold.
+_PRICE_RANGE = (0.01, 99_999_999.99)
+
+
+def _clamped(value: Column, lowest: float, highest: float) -> Column:
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
 
 def _years_from(cutoff: date) -> Column:
     """A sale's time in years after `cutoff`, and 0 without a date."""
     years = F.zeroifnull(F.datediff("sale_date", F.lit(cutoff)) / 365.25)
-    return F.greatest(F.least(years, F.lit(_YEARS_AHEAD)), F.lit(-_YEARS_BACK))
+    return _clamped(years, -_YEARS_BACK, _YEARS_AHEAD)
 
 
 def _cells(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -134,7 +142,8 @@ class PriceModel:
             + F.zeroifnull("season")
             + F.coalesce(F.expr(_LOG_SHARE), F.lit(self.usual_log_share)) * self.discount_effect
         )
-        predicted = F.exp(log_price).alias("predicted_price")
+        price = F.exp(_clamped(log_price, *map(math.log, _PRICE_RANGE)))
+        predicted = F.when(log_price.isNotNull(), price).alias("predicted_price")
         return lookup(rows, self.seasons, ["month"]).select(*sales.columns, predicted)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from forecourt.operators.medians import lower_median
 from forecourt.reports.standard import sale_year
 from forecourt.schemas import MONEY_TOTAL
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import literal_rows
 from forecourt.warehouse import Warehouse
 
 # Sales whose price before discount can be told.
@@ -64,30 +68,52 @@ def outliers(warehouse: Warehouse, factor: int = 3, min_sales: int = 5) -> DataF
     return lookup(sales, trusted, peers, "inner").where(is_far)
 
 
+def _sweep(models: DataFrame, effects: Mapping[int, float]) -> DataFrame:
+    """Each month's sale_count and effect, after fitting the models to the months' old `effects`."""
+    effect_of = F.map_from_arrays(
+        F.lit(np.fromiter(effects, np.int32)), F.lit(np.fromiter(effects.values(), np.float64))
+    )
+    explained = F.aggregate(
+        "cells",
+        F.lit(0.0),
+        lambda total, cell: total + cell.sold * F.zeroifnull(effect_of[cell.first_day]),
+    )
+    model_effect = (F.col("all_logs") - explained) / F.col("all_sold")
+    fitted = models.withColumn("model_effect", model_effect)
+    cells = fitted.select("model_effect", F.inline("cells"))
+    return cells.groupBy("first_day").agg(
+        F.expr("sum(sold) AS sale_count"),
+        F.expr("sum(logs - sold * model_effect) / sum(sold) AS effect"),
+    )
+
+
 def mix_adjusted_index(warehouse: Warehouse, today: date, sweeps: int = 10) -> DataFrame:
     """A monthly price index, 100 in the first month, that compares each model with itself.
 
     The log of a price is fitted as a model effect plus a month effect. Each of the `sweeps` sets
     the model effects, then the month effects, to the mean of what the other leaves unexplained.
-    Only sums by model and month enter those means, so sales are read once, and the sweeps run on
-    a table whose size the catalog and the calendar bound.
+    Only sums by model and month enter those means, so sales are read once. Between sweeps just one
+    number for each calendar month is collected.
     """
     sales = warehouse.distinct_sales("model_id", "price", "sale_date").where(
         F.expr("model_id IS NOT NULL AND price > 0") & (F.col("sale_date") <= today)
     )
-    cells = sales.groupBy("model_id", F.trunc("sale_date", "month").alias("sale_month")).agg(
-        F.count("*").alias("sold"), F.sum(F.ln("price")).alias("logs"), F.lit(0.0).alias("effect")
+    first_day = F.unix_date(F.trunc("sale_date", "month")).alias("first_day")
+    cells = sales.groupBy("model_id", first_day).agg(
+        F.count("*").alias("sold"), F.sum(F.ln("price")).alias("logs")
     )
-    for fitted in ("model_id", "sale_month") * sweeps:
-        over = f"OVER (PARTITION BY {fitted})"
-        effect = F.expr(f"sum(logs - sold * effect) {over} / sum(sold) {over}")
-        cells = cells.withColumn("effect", effect)
-
-    months = cells.groupBy("sale_month").agg(
-        F.sum("sold").alias("sale_count"), F.max("effect").alias("effect")
-    )
-    # The series has one entry for each calendar month, so it fits in one row.
-    series = months.agg(F.sort_array(F.collect_list(F.struct(*months.columns))).alias("months"))
-    return series.selectExpr("get(months, 0).effect AS base", "inline(months)").selectExpr(
-        "sale_month", "sale_count", "100 * exp(effect - base) AS price_index"
+    models = materialize(
+        cells.groupBy("model_id").agg(
+            F.sum("sold").alias("all_sold"),
+            F.sum("logs").alias("all_logs"),
+            F.collect_list(F.struct("first_day", "sold", "logs")).alias("cells"),
+        )
     )
+    effects: dict[int, float] = {}
+    for _ in range(sweeps):
+        months = sorted(_sweep(models, effects).collect())
+        effects = {month.first_day: month.effect for month in months}
+
+    index = [(day, sold, 100 * math.exp(effect - months[0].effect)) for day, sold, effect in months]
+    rows = literal_rows(models.sparkSession, index, "day int, sale_count long, price_index double")
+    return rows.selectExpr("date_from_unix_date(day) AS sale_month", "sale_count", "price_index")

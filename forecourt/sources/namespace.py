@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import Table
 from forecourt.sources import files
-from forecourt.sources.releases import Releases
+from forecourt.sources.releases import ANY_OUTPUT, Releases
 from forecourt.sources.scratch import new_folder
 
 # Stores rows as a table and returns the stored rows.
@@ -92,8 +92,8 @@ class Namespace:
             return write(table, rows)
 
     def superseded_folders(self) -> list[str]:
-        """The published table folders that newer ones replaced, for their owner to clear away."""
-        return self.releases.superseded("[^_.]*")
+        """The folders that no table needs any longer, for their owner to clear away."""
+        return self.releases.unused(self.releases.current(ANY_OUTPUT))
 
     def _folder_in_catalog(self, table: Table) -> str | None:
         """Where the catalog has the table, if it has it. One that lies elsewhere is not ours."""

@@ -8,7 +8,7 @@ without a marker, which readers ignore. A root takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from posixpath import basename
 
@@ -18,6 +18,9 @@ from forecourt.sources import files
 
 _MARKER = "_PUBLISHED"
 
+# Matches all that a job wrote into a release, but not the marker.
+ANY_OUTPUT = "[^_.]*"
+
 
 class Releases:
     """The `release-<number>-<attempt>` folders under one root."""
@@ -44,9 +47,17 @@ class Releases:
         """Of the `outputs` that match `pattern`, the most recently published one of each name."""
         return list({basename(folder): folder for folder in self.outputs(pattern)}.values())
 
-    def superseded(self, pattern: str) -> list[str]:
-        """The `outputs` that are no longer current, for their owner to clear away."""
-        return sorted(set(self.outputs(pattern)) - set(self.current(pattern)))
+    def unused(self, in_use: Collection[str]) -> list[str]:
+        """What may be cleared away if only the outputs `in_use` are needed. Nothing is deleted.
+
+        That is each older release without such an output, failed attempts included, and the other
+        outputs of the remaining ones. A release that may still be being written is left out.
+        """
+        last = max(self.published(), default="")
+        needed = {last, *map(self._release_of, in_use)}
+        older = [path for path in files.find(self.spark, self.root, "release-*") if path < last]
+        outputs = [path for path in self.outputs(ANY_OUTPUT) if self._release_of(path) in needed]
+        return sorted({*older, *outputs} - {*needed, *in_use})
 
     @contextmanager
     def new(self, number: int | None = None) -> Iterator[str]:

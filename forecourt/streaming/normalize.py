@@ -7,10 +7,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from forecourt.operators.joins import among, lookup
-from forecourt.operators.keys import number_new_rows
+from forecourt.operators.keys import highest_id, number_new_rows, number_rows
 from forecourt.operators.picking import earliest
 from forecourt.plans.feed import FIELDS
 from forecourt.plans.normalize import KEY_ORDER
@@ -29,6 +30,7 @@ from forecourt.schemas import (
 )
 from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import stack
 from forecourt.streaming.staging import REJECTED_MESSAGES
 from forecourt.streaming.store import Batch, StreamStore, StreamTable
 from forecourt.warehouse import Warehouse
@@ -69,15 +71,20 @@ def read_warehouse(store: StreamStore) -> Warehouse:
 
 
 def _grow(batch: Batch, table: Table, accepted: DataFrame) -> DataFrame:
-    """Adds the batch's earliest row for each key of a dimension; returns those keys with ids."""
+    """Adds the earliest row of each key that the batch has to a dimension; returns their ids."""
     stored, key, id_column = _STORED[table], _NATURAL_KEYS[table], table.id_column
-    offered = accepted.select(*(column for column in stored.columns if column != id_column))
-    offered = earliest(offered, key, SENT_ORDER)
-    earlier = batch.earlier_rows(stored).select(*key, id_column)
-
-    known = offered.join(among(earlier, accepted, key).distinct(), key)
-    new = number_new_rows(offered, earlier, key, id_column)
-    return batch.add(stored, known.unionByName(new)).select(*key, id_column)
+    earlier = batch.earlier_rows(stored)
+    details = F.struct(*(column for column in stored.columns if column not in (id_column, *key)))
+    first_sent = F.min_by(details, F.struct(*SENT_ORDER))
+    rows = (
+        stack([accepted, among(earlier, accepted, key)])
+        .groupBy(*key)
+        .agg(F.max(id_column).alias(id_column), first_sent.alias("details"))
+        .select(*key, id_column, "details.*")
+    )
+    is_new = F.isnull(id_column)
+    new = number_rows(rows.where(is_new), key, id_column, highest_id(earlier, id_column))
+    return batch.add(stored, rows.where(~is_new).unionByName(new)).select(*key, id_column)
 
 
 def normalize_feed(messages: DataFrame, batch: Batch, today: date | None = None) -> None:

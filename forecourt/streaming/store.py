@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.schemas import Table
-from forecourt.sources.releases import Releases
+from forecourt.sources.releases import ANY_OUTPUT, Releases
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import read_folders
 
@@ -38,24 +38,24 @@ class StreamStore:
         self.releases = Releases(spark, location)
         self.compact_after = compact_after
 
-    def folders(self, table: Table) -> list[str]:
-        """The table's last whole copy, if it has one, and the changes published since."""
-        return self._history(table.name)[1]
+    def folders(self, name: str) -> list[str]:
+        """A table's last whole copy, if it has one, and the changes published since."""
+        folders = self.releases.outputs(f"{name}.*")
+        wholes = [at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)]
+        return folders[max(wholes, default=0) :]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a later whole copy has replaced, for their owner to clear away."""
-        names = {splitext(basename(path))[0] for path in self.releases.outputs(f"*.{_WHOLE}")}
-        return sorted(folder for name in names for folder in self._history(name)[0])
+        """The folders that no table needs any longer, for their owner to clear away."""
+        names = {splitext(basename(path))[0] for path in self.releases.outputs(ANY_OUTPUT)}
+        return self.releases.unused([folder for name in names for folder in self.folders(name)])
 
-    def _history(self, name: str) -> tuple[list[str], list[str]]:
-        """A table's published folders, split just before its last whole copy."""
-        folders = self.releases.outputs(f"{name}.*")
-        cut = max((at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)), default=0)
-        return folders[:cut], folders[cut:]
+    def unmerged(self, table: StreamTable) -> DataFrame:
+        """The stored rows before `merge`, so that a job can filter them without a shuffle."""
+        return read_folders(self.spark, self.folders(table.name), table)
 
     def read(self, table: StreamTable) -> DataFrame:
         """The table as of the last finished batch."""
-        return table.conform(table.merge(read_folders(self.spark, self.folders(table), table)))
+        return table.conform(table.merge(self.unmerged(table)))
 
     def apply(self, job: StreamJob, messages: DataFrame, batch_id: int) -> None:
         """Runs `job` on one batch and publishes all that it wrote under the batch's number.
@@ -91,13 +91,13 @@ class Batch:
     release: str
 
     def earlier_rows(self, table: StreamTable) -> DataFrame:
-        """The stored rows before `merge`, so that a job can filter them without a shuffle."""
-        return read_folders(self.store.spark, self.store.folders(table), table)
+        """What earlier batches added to the table, not merged."""
+        return self.store.unmerged(table)
 
     def add(self, table: StreamTable, rows: DataFrame) -> DataFrame:
         """Merges `rows` into the table, and returns them as stored."""
         changes = self._write(table, rows, _CHANGES)
-        if len(self.store.folders(table)) >= self.store.compact_after:
+        if len(self.store.folders(table.name)) >= self.store.compact_after:
             self.replace(table, table.merge(self.earlier_rows(table).unionByName(changes)))
         return changes
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 
 from forecourt.cli import main
 from forecourt.schemas import ARRIVALS, STAGING
@@ -40,9 +41,11 @@ def test_from_files_to_reports(spark, tmp_path, capsys):
 
     assert "rows_added" in run("load", inbox)[1]
     assert run("audit")[0] == 0
-    in_use = spark.table("from_files.sales").inputFiles()[0]
-    superseded = [folder for folder in run("superseded")[1].split() if folder.endswith("/sales")]
-    assert len(superseded) == 1 and superseded[0].split("/")[-2] not in in_use
+
+    report, superseded = run("report"), run("superseded")[1].split()
+    for folder in superseded:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert superseded and run("report") == report
 
 
 def test_a_query_writes_its_whole_result(spark, tmp_path, dealer_dir):

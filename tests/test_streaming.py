@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from functools import partial
 
@@ -63,11 +64,12 @@ def test_an_earlier_message_never_wins_by_coming_late(stream):
     stream.deliver(staging.upsert_staging, newest)
     stream.deliver(staging.upsert_staging, message(4, 9), other, nameless)
     stream.deliver(staging.upsert_staging, message(9, 8))
+    superseded = stream.store.superseded_folders()
+    assert len(superseded) == 4 and len(stream.store.folders("staging")) == 2
+    for folder in superseded:
+        shutil.rmtree(folder.removeprefix("file:"))
     assert_same_rows(stream.store.read(staging.CURRENT_ROWS), [newest, other])
     assert tuples(stream.store.read(staging.REJECTED_MESSAGES)) == [(*nameless, "no_id")]
-    in_use = stream.store.folders(staging.CURRENT_ROWS)
-    superseded = [folder for folder in stream.store.superseded_folders() if "/staging." in folder]
-    assert (len(in_use), len(superseded), len({*in_use, *superseded})) == (2, 3, 5)
 
 
 def test_a_batch_counts_once_whenever_the_job_stops(stream):

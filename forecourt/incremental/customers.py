@@ -11,7 +11,7 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.keys import number_new_rows
 from forecourt.operators.picking import latest
 from forecourt.operators.sequences import runs
-from forecourt.plans.feed import NAME, parse
+from forecourt.plans.feed import HAS_BUYER, NAME, parse
 from forecourt.rules import warehouse_rules
 from forecourt.schemas import COUNT, CUSTOMERS, MOMENT, SALES, SENT_ORDER, TEXT, Table
 from forecourt.session import run_together
@@ -32,9 +32,6 @@ NAME_HISTORY = Table(
     },
 )
 
-# Parsed rows that tell both who bought and how to reach them.
-HAS_BUYER = "phone IS NOT NULL AND first_name <> '' AND last_name <> ''"
-
 
 def upsert(customers: DataFrame, arrivals: DataFrame, target: Namespace) -> DataFrame:
     """Stores `customers` with each arriving phone's latest name that fits the table.

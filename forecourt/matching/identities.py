@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import dial_digits
-from forecourt.incremental.customers import HAS_BUYER
 from forecourt.matching.repair import with_name_parts
 from forecourt.operators.components import connected_components
 from forecourt.operators.filters import where_computed
 from forecourt.operators.joins import lookup
 from forecourt.operators.similarity import typo_keys
-from forecourt.plans.feed import NAME
+from forecourt.plans.feed import HAS_BUYER, NAME
 from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import stack
@@ -32,7 +31,7 @@ _LEAST_BRAND_SHARE = 0.01
 
 
 def _ties(holdings: DataFrame, signature: Sequence[str], holder: str) -> DataFrame:
-    """(holder, first): ties the holders of each shared signature to the smallest of them."""
+    """Pairs each holder of a shared signature with first_holder, the smallest of its holders."""
     shared = (
         holdings.groupBy(*signature)
         .agg(F.min(holder).alias("first_holder"), F.max(holder).alias("last_holder"))
@@ -86,9 +85,7 @@ def _same_phone_ties(records: DataFrame) -> DataFrame:
     Relatives share a phone and a family name. So a record that lacks a name part is tied only if
     the phone's other records all have one value for that part.
     """
-    spans = (
-        F.expr(f"min({part}) <=> max({part}) AS one_{part}") for part in ("given", "family")
-    )
+    spans = (F.expr(f"min({part}) <=> max({part}) AS one_{part}") for part in ("given", "family"))
     phones = records.dropna(subset="digits").groupBy("digits").agg(F.count("*").alias("n"), *spans)
     sharing = materialize(lookup(records, phones.where("n > 1"), ["digits"], "inner"))
     signatures = {

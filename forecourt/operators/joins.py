@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.sizing import is_small
 
-# Hot keys are looked for in a sample. They only decide how rows are spread over tasks, so a key
-# that is missed is joined all the same, and holds under a thousandth of the rows or few of them.
+# Hot keys are the most frequent ones in a sample. They only decide how rows are spread over tasks,
+# and a key that is not among them is joined all the same.
 _SAMPLED_SHARE = 0.01
 _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1000
@@ -69,7 +69,9 @@ def _salted(
     runs again, and unlike a hash of the row it also spreads identical copies.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})")
+    # Equal values of different types hash differently, so both sides hash in the same types.
+    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    is_hot = F.expr(f"xxhash64({', '.join(typed)}) IN ({', '.join(f'{value}L' for value in hot)})")
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(all_salts))

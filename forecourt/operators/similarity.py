@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _pieces(texts: DataFrame, count: int, places: Iterable[tuple[int, int, int]]) -> DataFrame:
+    """Each text once for every (number, longer, shift) of `places`, with a hashed `piece`.
+
+    That is what would be piece `number` of `count` in an original that this text is `longer` than,
+    had edits moved it by `shift`.
+    """
+    [text] = texts.columns
+    tried = texts.selectExpr(text, f"inline(array({', '.join(map(str, places))}))")
+    size = F.length(text) - F.col("longer")
+    start, end = (F.floor(size * (F.col("number") + cut) / count).cast("int") for cut in (0, 1))
+    piece = F.xxhash64(size, "number", F.substr(text, start + F.col("shift") + 1, end - start))
+    return tried.toDF(text, "number", "longer", "shift").select(text, piece.alias("piece"))
+
+
 def near_pairs(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
     """(text, known, distance) for all pairs within `max_distance` edits; both have one column.
 
@@ -13,30 +30,17 @@ def near_pairs(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFra
     and move it by no more than their number (Li, Deng, Wang and Feng, Pass-Join, VLDB 2012). So a
     text looks up a fixed number of its substrings, and only what it finds is compared in full.
     """
-    count = max_distance + 1
-
-    def piece(text: str, length: str, number: int, shift: int) -> str:
-        start, end = (f"int(({length}) * {cut} div {count})" for cut in (number, number + 1))
-        part = f"substr({text}, {start} + {1 + shift}, {end} - {start})"
-        return f"xxhash64({length}, {number}, {part})"
-
-    edits = range(-max_distance, max_distance + 1)
-    pieces = [piece("known", "length(known)", number, 0) for number in range(count)]
+    count, edits = max_distance + 1, range(-max_distance, max_distance + 1)
+    in_place = [(number, 0, 0) for number in range(count)]
     # Some whole piece has at most as many edits on each side of it as it has pieces there.
-    probes = [
-        piece("text", f"length(text) - ({longer})", number, shift)
-        for number in range(count)
-        for longer in edits
-        for shift in edits
+    moved = [
+        (number, longer, shift)
+        for number, longer, shift in product(range(count), edits, edits)
         if abs(shift) <= number and abs(longer - shift) <= max_distance - number
     ]
-
-    def keyed(rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
-        return rows.toDF(name).selectExpr(name, f"explode(array({', '.join(keys)})) AS piece")
-
     return (
-        keyed(texts, "text", probes)
-        .join(keyed(known, "known", pieces), "piece")
+        _pieces(texts.toDF("text"), count, moved)
+        .join(_pieces(known.toDF("known"), count, in_place), "piece")
         .select("text", "known", F.levenshtein("text", "known", max_distance).alias("distance"))
         .where("distance >= 0")
         .distinct()

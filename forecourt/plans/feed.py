@@ -31,6 +31,9 @@ MISSING_FIELDS = {
     "no_phone": "phone IS NULL",
 }
 
+# Parsed rows that give a buyer's full name and phone.
+HAS_BUYER = "phone IS NOT NULL AND first_name <> '' AND last_name <> ''"
+
 # The flag that marks a malformed value, by feed column.
 MALFORMED_FLAGS = {
     "gasoline_consumption": "bad_consumption",

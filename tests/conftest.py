@@ -7,18 +7,10 @@ import uuid
 
 import pytest
 
-from forecourt.operators.sizing import SMALL_TABLE_SETTING
 from forecourt.session import build_session
 from forecourt.sources.namespace import Namespace
 from tests import samples
-from tests.support import settings
-
-# Makes small tables take the plans of large ones: nothing is broadcast or left to one task.
-AS_IF_LARGE = {
-    SMALL_TABLE_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")

@@ -59,7 +59,7 @@ def test_a_small_result_of_a_large_table_is_large_until_it_is_stored(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_join(spark, either_size, how):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 4, nullif(id % 700, 8)) AS key")
-    dimension = spark.range(0, 600, 2).selectExpr("nullif(id, 2) AS key", "-id AS value")
+    dimension = spark.range(0, 600, 2).selectExpr("int(nullif(id, 2)) AS key", "-id AS value")
     found = lookup(rows, dimension, ["key"], how)
     assert_same_rows(found, rows.join(dimension, "key", how).select(found.columns))
 

@@ -1,39 +1,45 @@
-"""Every query that has a plain SQL statement gives that statement's columns and rows."""
+"""Every query that has a plain SQL statement gives that statement's columns and rows.
+
+Each runs on a dealer's tables, on empty ones, and on odd rows with the plans for large tables.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from forecourt.plain_sql import plain_sql
 from forecourt.queries import PACKAGES, queries_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
-STATED = [
-    pytest.param(query, plain_sql(package, name), id=name)
+STATED = {
+    name: (query, plain_sql(package, name))
     for package in PACKAGES
     for name, query in queries_of(package).items()
     if (files(f"forecourt.{package}") / "sql" / f"{name}.sql").is_file()
-]
-
-pytestmark = pytest.mark.parametrize(("query", "statement"), STATED)
+}
 
 
-def check(spark, query, statement, data_dir):
+def compare(spark, data_dir, query, statement):
     columns, expected = run_sql(data_dir, statement)
     result = query(spark, data_dir)
     assert result.columns == columns
     assert_same_rows(result, expected)
 
 
-def test_on_a_dealers_tables(spark, query, statement, dealer_dir):
-    check(spark, query, statement, dealer_dir)
-
-
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, query, statement, odd_dir, as_if_large):
-    check(spark, query, statement, odd_dir)
+@pytest.fixture(scope="module", params=["dealer_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """Runs the selected comparisons on one folder side by side, as each alone leaves cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    plans = AS_IF_LARGE if request.param == "odd_dir" else {}
+    with settings(spark, plans), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, spark, data_dir, *STATED[name]) for name in names}
 
 
-def test_on_empty_tables(spark, query, statement, empty_dir):
-    check(spark, query, statement, empty_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -32,17 +32,26 @@ _TITLE = rf"(?i)(?<![^ ])((?:{'|'.join(TITLES)})(?:\.|(?= )))"
 _SUFFIX = rf"(?i)[ ,]++((?:{'|'.join(SUFFIXES)})\.?)(?![^ ,])"
 _NICKNAME = r'"([^"]++)"'
 _BUSINESS = rf"(?i) (?:{'|'.join(BUSINESS_WORDS)})\.?(?![^ ,])"
-# Three or more lower-case words at the end of a text that starts with a capital.
-_NOTE = r"\A(\p{Lu}.*?)((?: \p{Ll}++){3,}+)\z"
+# Three or more lower-case words that end the text, after a word with a capital.
+_NOTE = r"\p{Lu}[^ ]*+ (\p{Ll}++(?: \p{Ll}++){2,}+)\z"
+# `Last, First`, or `FirstLast` run together.
+_MISJOINED = r"\A(?:([^,]++), ?([^,]++)|(\p{Lu}\p{Ll}{2,}+)(\p{Lu}[^ ]++))\z"
+# Any run of white space but a single plain space.
+_ODD_SPACE = r"[\s\p{Z}](?:[\s\p{Z}]++|(?<! ))"
+
+
+def _replace_rare(text: Column, pattern: str, replacement: str) -> Column:
+    # Testing first is several times quicker where there is nothing to replace.
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
 def tidy_spaces(text: Column) -> Column:
     """The text with each run of white space of any kind as one space, trimmed; null if empty."""
-    return trim_to_null(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
+    return trim_to_null(_replace_rare(text, _ODD_SPACE, " "))
 
 
-def _found(text: Column, pattern: str, group: int = 1) -> Column:
-    return trim_to_null(F.regexp_extract(text, pattern, group))
+def _found(text: Column, pattern: str) -> Column:
+    return trim_to_null(F.regexp_extract(text, pattern, 1))
 
 
 def is_plain(name: Column) -> Column:
@@ -53,9 +62,9 @@ def is_plain(name: Column) -> Column:
     return name.rlike(r"\A\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++\z") & ~has_addition
 
 
-def split_note(name: Column) -> tuple[Column, Column]:
-    """A tidied name without a remark that was typed after it, and that remark."""
-    return F.regexp_replace(name, _NOTE, "$1"), _found(name, _NOTE, 2)
+def note(name: Column) -> Column:
+    """A remark that was typed after a tidied name."""
+    return _found(name, _NOTE)
 
 
 def additions(name: Column) -> dict[str, Column]:
@@ -68,9 +77,11 @@ def additions(name: Column) -> dict[str, Column]:
     }
 
 
-def bare_name(name: Column) -> Column:
-    """A tidied name without its additions, as `First Last` also if `Last, First` or `FirstLast`."""
-    for pattern in (_NICKNAME, _SUFFIX, _TITLE):
-        name = F.regexp_replace(name, pattern, "")
-    name = tidy_spaces(F.regexp_replace(name, r"\A([^,]++),([^,]++)\z", "$2 $1"))
-    return F.regexp_replace(name, r"\A(\p{Lu}\p{Ll}{2,}+)(\p{Lu}[^ ]++)\z", "$1 $2")
+def without_additions(name: Column) -> Column:
+    """A tidied name without its titles, nicknames and suffixes."""
+    return trim_to_null(_replace_rare(name, f" ?{_NICKNAME}|{_SUFFIX}|{_TITLE} ?", ""))
+
+
+def in_usual_order(name: Column) -> Column:
+    """A name as `First Last`, also if it was written `Last, First` or `FirstLast`."""
+    return _replace_rare(name, _MISJOINED, "$2$3 $1$4")

@@ -108,16 +108,17 @@ def repair_cars(autos: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def with_name_parts(rows: DataFrame) -> DataFrame:
     """Adds the NAME_PARTS of person_name. A business has a business_name and no personal names."""
-    written = F.col("person_name")
-    name, note = names.split_note(F.col("_name"))
+    written, name = F.col("person_name"), F.col("_name")
     parsed = (
         rows.withColumn("_plain", F.when(names.is_plain(written), written))
         .withColumn("_name", F.when(F.isnull("_plain"), _tidy("person_name")))
-        .withColumns({"_name": name, "note": note})
-        .withColumns(names.additions(F.col("_name")))
+        .withColumn("note", names.note(name))
+        .withColumn("_name", F.expr("rtrim(left(_name, length(_name) - zeroifnull(length(note))))"))
+        .withColumns(names.additions(name))
         .withColumn("business_name", F.expr("if(is_business, _name, NULL)"))
-        .withColumn("_name", F.when(~F.col("is_business"), names.bare_name(F.col("_name"))))
-        .withColumns(split_name(F.coalesce("_plain", "_name")))
+        .withColumn("_name", F.when(~F.col("is_business"), names.without_additions(name)))
+        .withColumn("_name", F.coalesce("_plain", names.in_usual_order(name)))
+        .withColumns(split_name(name))
         .withColumn("last_name", trim_to_null(F.col("last_name")))
         .withColumn("name_repaired", _differs_from(split_name(written)))
     )

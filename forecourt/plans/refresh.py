@@ -107,7 +107,8 @@ def refresh(
     five tables are replaced together, with keys that restart at 1. A refusal, an error or a stop
     leaves the published tables as they were.
 
-    `require_origin` loads only brands with a stated origin, and refuses a blank one.
+    `require_origin` loads only brands with a stated origin, and refuses a blank one. A parsed copy
+    of the feed stays in scratch space until the caller's `scratch_scope` or the application ends.
     """
     rules = warehouse_rules(today, require_origin)
     target.create(*WAREHOUSE_TABLES)
@@ -131,7 +132,7 @@ def refresh_with_quarantine(
     """Rebuilds the warehouse from the sound rows of `feed`, instead of refusing all of it.
 
     Every other row goes to REJECTED_ROWS with its raw values and a reason. The five tables and
-    the rejected rows are replaced together, so they always account for one whole feed.
+    the rejected rows are replaced together, and between them account for the whole feed.
     """
     with scratch_scope(target.spark), target.replacing() as write:
         rows = screen(feed, warehouse_rules(today))

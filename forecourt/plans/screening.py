@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.conditions import first_label
 from forecourt.operators.joins import lookup
 from forecourt.operators.picking import most_frequent
-from forecourt.operators.sizing import is_small
 from forecourt.plans.feed import MALFORMED_FLAGS, MISSING_FIELDS, NAME, parse
 from forecourt.rules import Rules
 from forecourt.session import run_together
@@ -78,6 +77,4 @@ def screen(feed: DataFrame, rules: Rules) -> DataFrame:
         outvoted = F.when(F.struct(*values) != F.col("_winner"), f"{kind}_outvoted")
         rows = lookup(rows, winners, key, keys_like=checked)
         rows = rows.withColumn("reason", F.coalesce("reason", outvoted)).drop("_winner")
-    rows = rows.withColumn("raw", raw_if_rejected())
-    # The result is read several times. Broadcast lookups are cheap to repeat; shuffles are not.
-    return rows if all(map(is_small, results)) else materialize(rows)
+    return materialize(rows.withColumn("raw", raw_if_rejected()))

@@ -104,7 +104,9 @@ def cars_by_customer(warehouse: Warehouse) -> DataFrame:
         )
     )
     people = warehouse.customers.select("customer_id", person_name())
-    runs = "transform(sort_array(counts), c -> repeat(c.car || ', ', int(c.count - 1)) || c.car)"
+    # A count beyond 32 bits must fail as a text that is too long, not wrap round to a short one.
+    repeats = f"int(least(c.count - 1, {2**31 - 1}))"
+    runs = f"transform(sort_array(counts), c -> repeat(c.car || ', ', {repeats}) || c.car)"
     return sorted_by(garages.join(people, "customer_id"), "person", "customer_id").selectExpr(
         "customer_id",
         "person",

@@ -31,32 +31,33 @@ def _named(warehouse: Warehouse, table: Table) -> DataFrame:
     return lookup(warehouse.models, warehouse.brands.drop("origin_country"), ["brand_id"])
 
 
-def _new_rows(entries: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    key, is_usable = _SOURCES[table]
-    offered = entries.where(is_usable).select(*KEY_ORDER[table], "first_id")
-    first_offers = earliest(offered, key, ["first_id"])
-    return number_new_rows(first_offers, _named(warehouse, table), key, table.id_column)
-
-
-def merge(parsed: DataFrame, warehouse: Warehouse, target: Namespace) -> DataFrame:
+def merge(
+    parsed: DataFrame, warehouse: Warehouse, target: Namespace, *sales: DataFrame
+) -> DataFrame:
     """Stores the three dimensions with the names added that only the feed has; returns those.
 
-    Stored rows and ids stay as they are, and new ids run on above them. Where feed rows disagree
-    on a new brand's origin or a new model's consumption, the row with the lowest id decides.
+    Stored rows and ids stay as they are. New ids run on above them, and above all that models and
+    any given `sales` refer to. Where feed rows disagree on a new brand's origin or a new model's
+    consumption, the row with the lowest id decides.
     """
     with scratch_scope(target.spark), target.replacing() as write:
         entries = materialize(parsed.groupBy(*CATALOG_FIELDS).agg(F.min("id").alias("first_id")))
 
-        def extend(table: Table) -> DataFrame:
-            return write(table, stack([warehouse[table], _new_rows(entries, warehouse, table)]))
+        def new_rows(table: Table, *referrers: DataFrame) -> DataFrame:
+            key, is_usable = _SOURCES[table]
+            offers = entries.where(is_usable).select(*KEY_ORDER[table], "first_id")
+            first_offers, stored = earliest(offers, key, ["first_id"]), _named(warehouse, table)
+            return number_new_rows(first_offers, stored, key, table.id_column, *referrers)
+
+        def extend(table: Table, rows: DataFrame) -> DataFrame:
+            return write(table, stack([warehouse[table], rows]))
 
         def extend_brands_and_models() -> tuple[DataFrame, DataFrame]:
-            brands = extend(BRANDS)
-            models = with_brand_id(_new_rows(entries, warehouse, MODELS), brands)
-            return brands, write(MODELS, stack([warehouse.models, models]))
+            brands = extend(BRANDS, new_rows(BRANDS, warehouse.models))
+            return brands, extend(MODELS, with_brand_id(new_rows(MODELS, *sales), brands))
 
         (brands, models), colors = run_together(
-            target.spark, extend_brands_and_models, lambda: extend(COLORS)
+            target.spark, extend_brands_and_models, lambda: extend(COLORS, new_rows(COLORS, *sales))
         )
 
     merged = Warehouse.of({BRANDS: brands, MODELS: models, COLORS: colors})

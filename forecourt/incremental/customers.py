@@ -33,12 +33,14 @@ NAME_HISTORY = Table(
 )
 
 
-def upsert(customers: DataFrame, arrivals: DataFrame, target: Namespace) -> DataFrame:
+def upsert(
+    customers: DataFrame, arrivals: DataFrame, target: Namespace, *sales: DataFrame
+) -> DataFrame:
     """Stores `customers` with each arriving phone's latest name that fits the table.
 
-    Stored rows keep their ids, and an unknown phone becomes a customer with an id above them all.
-    Returns the stored rows with stored_id, null for a new one, and their `outcome`: inserted,
-    updated or kept.
+    Stored rows keep their ids. An unknown phone becomes a customer with an id above them, and
+    above all that any given `sales` refer to. Returns the stored rows with stored_id, null for a
+    new one, and their `outcome`: inserted, updated or kept.
     """
     limits = warehouse_rules()[CUSTOMERS].max_lengths
     usable = [HAS_BUYER, *(f"length({column}) <= {most}" for column, most in limits.items())]
@@ -50,7 +52,7 @@ def upsert(customers: DataFrame, arrivals: DataFrame, target: Namespace) -> Data
         renamed = lookup(customers, sent_names, ["phone"]).withColumns(
             {part: F.coalesce(f"sent.{part}", part) for part in NAME}
         )
-        added = number_new_rows(buyers, customers, ["phone"], "customer_id")
+        added = number_new_rows(buyers, customers, ["phone"], "customer_id", *sales)
         merged = target.replace(CUSTOMERS, renamed.drop("sent").unionByName(added))
 
     before = customers.selectExpr("customer_id AS stored_id", "(first_name, last_name) AS old_name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import without
 from forecourt.operators.sizing import is_small
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import stack
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -47,7 +48,12 @@ def highest_id(stored: DataFrame, name: str) -> int:
 
 
 def number_new_rows(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], name: str
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], name: str, *referrers: DataFrame
 ) -> DataFrame:
-    """The rows of `batch` whose `key` is not stored yet, with ids above all stored ones."""
-    return number_rows(without(batch, stored, key), key, name, highest_id(stored, name))
+    """The rows of `batch` whose `key` is not stored yet, with ids above all stored ones.
+
+    The ids also lie above all that `referrers` hold, so that a reference to a lost row does not
+    come to mean a new one.
+    """
+    taken = stack(table.select(name) for table in (stored, *referrers))
+    return number_rows(without(batch, stored, key), key, name, highest_id(taken, name))

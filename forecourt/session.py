@@ -36,7 +36,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A job on a small table would otherwise leave the cluster idle. The actions keep the caller's
     job group and scratch scope, and all have ended before a failure of one is raised.
     """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    # Each action needs its own copy of the job properties, as Spark keeps query ids in them.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]

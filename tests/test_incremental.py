@@ -164,6 +164,14 @@ def test_an_incremental_load_keeps_every_rule_and_is_done_once(spark, target, od
     assert_keeps_every_rule(Warehouse.in_namespace(target))
 
 
+def test_a_new_row_does_not_take_the_id_of_a_lost_one(spark, target):
+    target.append(MODELS, table_of(spark, MODELS, [(1, "Orphan", 1, None)]))
+    target.append(SALES, table_of(spark, SALES, [sale(1, model=2, customer=1, color=1)]))
+    daily.load_arrivals(table_of(spark, ARRIVALS, [message(1, 1)]), target, TODAY)
+    assert_same_rows(target.read(BRANDS), [(2, "Aster", "Japan")])
+    assert_same_rows(target.read(SALES).select(SALES.columns[:4]), [(1, 2, 1, 1), (2, 3, 2, 2)])
+
+
 def test_rewriting_one_year_leaves_the_others_untouched(spark, tmp_path):
     target = Releases(spark, str(tmp_path))
     rows = [sale(1, day=date(2021, 5, 5)), sale(2, day=None), sale(3)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -48,6 +49,19 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_actions_that_run_together_inherit_job_properties_but_do_not_share_them(spark):
+    context, both_have_set = spark.sparkContext, threading.Barrier(2)
+
+    def action(name):
+        context.setLocalProperty("own", name)
+        both_have_set.wait(timeout=30)
+        return context.getLocalProperty("own"), context.getLocalProperty("inherited")
+
+    context.setLocalProperty("inherited", "yes")
+    seen = run_together(spark, lambda: action("a"), lambda: action("b"))
+    assert seen == [("a", "yes"), ("b", "yes")]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_feed_reads_the_same_in_every_format(spark, tmp_path, file_format):
     table_of(spark, STAGING, SMALL_FEED).write.format(file_format).save(str(tmp_path / "feed"))

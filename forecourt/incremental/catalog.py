@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,32 +34,34 @@ def _named(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def merge(
-    parsed: DataFrame, warehouse: Warehouse, target: Namespace, *sales: DataFrame
+    parsed: DataFrame, warehouse: Warehouse, target: Namespace, referrers: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Stores the three dimensions with the names added that only the feed has; returns those.
 
     Stored rows and ids stay as they are. New ids run on above them, and above all that models and
-    any given `sales` refer to. Where feed rows disagree on a new brand's origin or a new model's
-    consumption, the row with the lowest id decides.
+    `referrers`, such as the sales, hold. Where feed rows disagree on a new brand's origin or a new
+    model's consumption, the row with the lowest id decides.
     """
     with scratch_scope(target.spark), target.replacing() as write:
         entries = materialize(parsed.groupBy(*CATALOG_FIELDS).agg(F.min("id").alias("first_id")))
 
-        def new_rows(table: Table, *referrers: DataFrame) -> DataFrame:
+        def new_rows(table: Table, users: Sequence[DataFrame]) -> DataFrame:
             key, is_usable = _SOURCES[table]
             offers = entries.where(is_usable).select(*KEY_ORDER[table], "first_id")
             first_offers, stored = earliest(offers, key, ["first_id"]), _named(warehouse, table)
-            return number_new_rows(first_offers, stored, key, table.id_column, *referrers)
+            return number_new_rows(first_offers, stored, key, table.id_column, users)
 
         def extend(table: Table, rows: DataFrame) -> DataFrame:
             return write(table, stack([warehouse[table], rows]))
 
         def extend_brands_and_models() -> tuple[DataFrame, DataFrame]:
-            brands = extend(BRANDS, new_rows(BRANDS, warehouse.models))
-            return brands, extend(MODELS, with_brand_id(new_rows(MODELS, *sales), brands))
+            brands = extend(BRANDS, new_rows(BRANDS, [warehouse.models]))
+            return brands, extend(MODELS, with_brand_id(new_rows(MODELS, referrers), brands))
 
         (brands, models), colors = run_together(
-            target.spark, extend_brands_and_models, lambda: extend(COLORS, new_rows(COLORS, *sales))
+            target.spark,
+            extend_brands_and_models,
+            lambda: extend(COLORS, new_rows(COLORS, referrers)),
         )
 
     merged = Warehouse.of({BRANDS: brands, MODELS: models, COLORS: colors})

@@ -35,8 +35,8 @@ def load_arrivals(arrivals: DataFrame, target: Namespace, today: date | None = N
     checked = check_rows(latest_versions(arrivals), warehouse_rules(today))
     with scratch_scope(target.spark):
         sound = materialize(where_computed(checked, "reason IS NULL").select("raw.*"))
-        catalog.merge(parse(sound, "id"), warehouse, target, warehouse.sales)
-        customers.upsert(warehouse.customers, sound, target, warehouse.sales)
+        catalog.merge(parse(sound, "id"), warehouse, target, [warehouse.sales])
+        customers.upsert(warehouse.customers, sound, target, [warehouse.sales])
     sales.append_new(arrivals, Warehouse(target.read), target, today)
 
     counts = zip(WAREHOUSE_TABLES, before, _row_counts(target))

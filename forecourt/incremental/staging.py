@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.filters import where_computed
-from forecourt.operators.joins import among, lookup, without
+from forecourt.operators.joins import lookup, narrowed, without
 from forecourt.plans.feed import PURCHASE, latest_versions, parse, untouched_rows
 from forecourt.schemas import ARRIVALS, STAGING, TEXT, Table
 from forecourt.session import run_together
@@ -30,7 +30,7 @@ def _judge_lines(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFr
     """The records to add to `stored`, and the lines that are rejected."""
     record = F.struct(*STAGING.columns)
     readable = lines.where("reason IS NULL")
-    claims = stack([readable, among(stored, readable, ["id"]).withColumn("held", record)])
+    claims = stack([readable, narrowed(stored, readable, ["id"]).withColumn("held", record)])
     by_id = materialize(
         claims.groupBy("id").agg(
             F.min(record).alias("record"),

@@ -1,4 +1,4 @@
-"""Joining many rows to a dimension that has at most one row for each key."""
+"""Joining many rows to a dimension, and a batch of rows to a much larger stored table."""
 
 from __future__ import annotations
 
@@ -17,6 +17,10 @@ _MAX_HOT_KEYS = 1000
 
 _SALT = "_salt"
 
+# A Bloom filter of 2^20 words of 64 bits lets 1% of other keys through when it holds 5 million.
+_FILTER_WORD_BITS = 20
+_BITS_PER_KEY = 3
+
 
 def lookup(
     rows: DataFrame,
@@ -28,8 +32,8 @@ def lookup(
 ) -> DataFrame:
     """Adds the other columns of `dimension` to each of `rows`, matching on the columns `on`.
 
-    `how` is left, inner, left_semi or left_anti. A null key matches nothing, except in the
-    `null_safe` columns, where it matches a null.
+    The dimension has at most one row for each key. `how` is left, inner, left_semi or left_anti.
+    A null key matches nothing, except in the `null_safe` columns, where it matches a null.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, and
     the rows of each hot key, such as a fleet buyer, are spread over all tasks. Those keys are
@@ -54,8 +58,14 @@ def join_on(
     return joined.drop(*theirs.values())
 
 
+def _key_hash(like: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the keys in the types that they have in `like`, so that any table's agree."""
+    typed = (f"try_cast(`{key}` AS {like.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(typed)})"
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    sampled = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLED_SHARE, seed=0)
+    sampled = rows.selectExpr(f"{_key_hash(rows, keys)} AS key_hash").sample(_SAMPLED_SHARE, seed=0)
     frequent = sampled.groupBy("key_hash").count().where(f"count >= {_MIN_SIGHTINGS}")
     return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
@@ -69,32 +79,38 @@ def _salted(
     runs again, and unlike a hash of the row it also spreads identical copies.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal values of different types hash differently, so both sides hash in the same types.
-    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    is_hot = F.expr(f"xxhash64({', '.join(typed)}) IN ({', '.join(f'{value}L' for value in hot)})")
+    is_hot = F.expr(f"{_key_hash(rows, keys)} IN ({', '.join(f'{value}L' for value in hot)})")
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(all_salts))
 
 
-def among(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The `stored` rows that equal a row of `batch` in the columns `on`; nulls equal each other.
+def narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All `stored` rows that equal a row of `batch` in the columns `on`, and some of the others.
 
-    A small batch filters the stored table where it lies, however large that is.
+    The batch's keys are broadcast as a Bloom filter, whose size is fixed however many they are, so
+    a large stored table is thinned out where it lies, before any shuffle.
     """
-    return lookup(stored, batch.select(*on).distinct(), on, "left_semi", null_safe=on)
+    if is_small(stored):
+        return stored
+    key_hash = _key_hash(stored, on)
+    word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)
+    )
+    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    probes = stored.selectExpr("*", f"{word} AS _word", f"{bits} AS _bits")
+    found = probes.join(F.broadcast(words), "_word").where("_set & _bits = _bits")
+    return found.select(*stored.columns)
 
 
 def without(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each different row of `batch` whose columns `on` no stored row has; nulls equal each other.
 
-    Rows of the batch that agree in `on` must be copies. A small batch first filters the stored
-    table in place. What is left of both meets in one aggregation, which unlike an anti join takes
-    a single shuffle and folds a hot key on either side before it.
+    Rows of the batch that agree in `on` must be copies. The batch and the narrowed stored rows meet
+    in one aggregation, which unlike an anti join folds a hot key on either side before the shuffle.
     """
-    held = stored.select(*on)
-    if is_small(batch) and not is_small(held):
-        held = among(held, batch, on)
+    held = narrowed(stored.select(*on), batch, on)
     others = (F.any_value(c, True).alias(c) for c in batch.columns if c not in on)
     both = batch.unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
     keys = both.groupBy(*on).agg(F.count("_held").alias("_held"), *others)

@@ -48,7 +48,11 @@ def highest_id(stored: DataFrame, name: str) -> int:
 
 
 def number_new_rows(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], name: str, *referrers: DataFrame
+    batch: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    name: str,
+    referrers: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """The rows of `batch` whose `key` is not stored yet, with ids above all stored ones.
 

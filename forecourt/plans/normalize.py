@@ -62,8 +62,8 @@ def customer_rows(parsed: DataFrame) -> DataFrame:
 
 
 def catalog_entries(parsed: DataFrame) -> DataFrame:
-    """The feed's different cars with their row_count: one scan for brands, models and colors."""
-    return materialize(parsed.groupBy(*CATALOG_FIELDS).agg(F.count("*").alias("row_count")))
+    """The feed's different cars, so that one scan serves brands, models and colors."""
+    return materialize(parsed.select(*CATALOG_FIELDS).distinct())
 
 
 def with_keys(table: Table, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.filters import where_computed
-from forecourt.operators.joins import among, lookup, without
+from forecourt.operators.joins import lookup, narrowed, without
 from forecourt.plans.feed import NAME, parse
 from forecourt.plans.normalize import lowest_ids
 from forecourt.schemas import COUNT, DAY, ID, TEXT
@@ -60,7 +60,7 @@ def alert_phone_conflicts(messages: DataFrame, batch: Batch, customers: DataFram
     buyer = ["phone", *NAME]
     buyers = where_computed(parse(messages), "phone IS NOT NULL").select(*buyer).distinct()
     buyers = materialize(buyers)
-    holders = among(customers, buyers, ["phone"])
+    holders = narrowed(customers, buyers, ["phone"])
     unheard = without(without(buyers, holders, buyer), batch.earlier_rows(PHONE_ALERTS), buyer)
     owners = lowest_ids(holders, ["phone"], "customer_id")
     batch.add(PHONE_ALERTS, lookup(unheard, owners, ["phone"], "inner", keys_like=buyers))

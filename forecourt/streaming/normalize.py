@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from forecourt.operators.joins import among, lookup
+from forecourt.operators.joins import lookup, narrowed
 from forecourt.operators.keys import highest_id, number_new_rows, number_rows
 from forecourt.operators.picking import earliest
 from forecourt.plans.feed import FIELDS
@@ -75,11 +75,15 @@ def _grow(batch: Batch, table: Table, accepted: DataFrame) -> DataFrame:
     stored, key, id_column = _STORED[table], _NATURAL_KEYS[table], table.id_column
     earlier = batch.earlier_rows(stored)
     details = F.struct(*(column for column in stored.columns if column not in (id_column, *key)))
-    first_sent = F.min_by(details, F.struct(*SENT_ORDER))
     rows = (
-        stack([accepted, among(earlier, accepted, key)])
+        stack([accepted, narrowed(earlier, accepted, key)])
         .groupBy(*key)
-        .agg(F.max(id_column).alias(id_column), first_sent.alias("details"))
+        .agg(
+            F.max(id_column).alias(id_column),
+            F.min_by(details, F.struct(*SENT_ORDER)).alias("details"),
+            F.bool_or(F.isnull(id_column)).alias("in_batch"),
+        )
+        .where("in_batch")
         .select(*key, id_column, "details.*")
     )
     is_new = F.isnull(id_column)

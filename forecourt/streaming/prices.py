@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forecourt.functions.money import mean_price
-from forecourt.operators.joins import among
+from forecourt.operators.joins import narrowed
 from forecourt.operators.picking import latest
 from forecourt.plans.feed import PURCHASE, latest_versions, parse
 from forecourt.schemas import (
@@ -60,7 +60,7 @@ def _entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     purchase = F.when(F.col("is_purchase"), F.struct(*PURCHASE)).alias("purchase")
     parsed = parse(latest_versions(messages), "id", *SENT_ORDER)
     incoming = parsed.select("id", *SENT_ORDER, purchase)
-    standing = latest(among(ledger, messages, ["id"]).select(*_VERSION), ["id"], SENT_ORDER)
+    standing = latest(narrowed(ledger, messages, ["id"]).select(*_VERSION), ["id"], SENT_ORDER)
 
     def entry(rows: DataFrame, weight: int, name: str) -> DataFrame:
         return rows.select("id", F.struct(*_VERSION, F.lit(weight).alias("weight")).alias(name))
@@ -75,13 +75,12 @@ def _entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _changed_purchases(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """The purchases that gain their first describing row (change 1) or lose their last (-1)."""
-    digest = F.xxhash64("purchase").alias("digest")
     touched, before = (
-        rows.dropna(subset="purchase").select("purchase.*", "weight", digest)
+        rows.where("purchase IS NOT NULL").select("purchase.*", "weight")
         for rows in (entries, ledger)
     )
-    # The digest only narrows the ledger down. What it lets through by chance shows no change.
-    before = among(before, touched, ["digest"]).withColumn("earlier", F.col("weight"))
+    # An untouched purchase that gets through shows no change.
+    before = narrowed(before, touched, PURCHASE).withColumn("earlier", F.col("weight"))
     return (
         stack([touched, before])
         .groupBy(*PURCHASE)

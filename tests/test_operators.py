@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_components
 from forecourt.operators.constraints import PRIMARY_KEY, UNIQUE, violation_counts
-from forecourt.operators.joins import among, lookup, without
+from forecourt.operators.joins import lookup, narrowed, without
 from forecourt.operators.keys import highest_id, number_rows
 from forecourt.operators.medians import lower_median
 from forecourt.operators.picking import earliest, latest, most_frequent
@@ -78,12 +78,18 @@ def test_nulls_match_only_where_asked(spark, either_size):
     assert_same_rows(found, [(1, None, "x"), (None, None, None), (1, 2, None)])
 
 
-def test_a_small_batch_against_a_large_table(spark):
+def test_a_batch_without_the_stored_rows(spark, either_size):
     stored = spark.range(50_000).selectExpr("nullif(id % 100, 0) AS key")
-    batch = literal_rows(spark, [(None,), (5,), (100,)], "key long")
-    with settings(spark, {SMALL_TABLE_SETTING: "10000"}):
-        assert tuples(without(batch, stored, ["key"])) == [(100,)]
-        assert among(stored, batch, ["key"]).count() == 1000
+    batch = literal_rows(spark, [(None, 1), (5, 2), (100, None), (100, None)], "key int, v int")
+    assert tuples(without(batch, stored, ["key"])) == [(100, None)]
+
+
+def test_narrowing_keeps_every_match_and_little_else(spark, as_if_large):
+    stored = spark.range(1_000_000).selectExpr("nullif(id, 0) AS key", "0.0D AS zero")
+    batch = stored.where("key % 10 = 0 OR key IS NULL").selectExpr("int(key)", "-zero AS zero")
+    kept = narrowed(stored, batch, ["key", "zero"])
+    assert kept.where("key % 10 = 0 OR key IS NULL").count() == 100_000
+    assert kept.count() < 101_000
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

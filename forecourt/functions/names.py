@@ -32,8 +32,8 @@ _TITLE = rf"(?i)(?<![^ ])((?:{'|'.join(TITLES)})(?:\.|(?= )))"
 _SUFFIX = rf"(?i)[ ,]++((?:{'|'.join(SUFFIXES)})\.?)(?![^ ,])"
 _NICKNAME = r'"([^"]++)"'
 _BUSINESS = rf"(?i) (?:{'|'.join(BUSINESS_WORDS)})\.?(?![^ ,])"
-# Three or more lower-case words that end the text, after a word with a capital.
-_NOTE = r"\p{Lu}[^ ]*+ (\p{Ll}++(?: \p{Ll}++){2,}+)\z"
+# Three or more lower-case words that end the text, after a capitalised one.
+_NOTE = r"(?<![^ ])\p{Lu}[^ ]*+ (\p{Ll}++(?: \p{Ll}++){2,}+)\z"
 # `Last, First`, or `FirstLast` run together.
 _MISJOINED = r"\A(?:([^,]++), ?([^,]++)|(\p{Lu}\p{Ll}{2,}+)(\p{Lu}[^ ]++))\z"
 # Any run of white space but a single plain space.

@@ -6,7 +6,6 @@ They leave that folder as it is and write to `target`, or to scratch space witho
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,6 @@ from forecourt.incremental import catalog, customers, daily, exports, sales, sta
 from forecourt.plans.feed import parsed_staging
 from forecourt.rules import REPORTING_DAY
 from forecourt.schemas import ARRIVALS, CUSTOMERS, LINES, SALES, STAGING, WAREHOUSE_TABLES
-from forecourt.session import run_together
 from forecourt.sources.csv_export import read_export, write_export
 from forecourt.sources.feed_files import restore_files
 from forecourt.sources.namespace import Namespace
@@ -87,19 +85,21 @@ def merge_catalog(spark: SparkSession, data_dir: str, target: Namespace | None =
     )
 
 
-def append_new_sales(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """Appends the arriving sales to a scratch copy of the stored ones, and gives the new rows."""
-    warehouse, target = Warehouse.in_folder(spark, data_dir), Namespace.scratch(spark)
-    target.replace(SALES, warehouse.sales)
+def append_new_sales(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Appends the arriving sales to a copy of the stored ones, and gives the new rows."""
+    warehouse, target = Warehouse.in_folder(spark, data_dir), target or Namespace.scratch(spark)
+    target.start_from({SALES: warehouse.sales})
     return sales.append_new(read_table(spark, data_dir, ARRIVALS), warehouse, target, today)
 
 
-def load_arrivals(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """Loads arrivals into a scratch copy of all five tables, and tells how much each grew."""
-    warehouse, target = Warehouse.in_folder(spark, data_dir), Namespace.scratch(spark)
-    with target.replacing() as write:
-        copies = (partial(write, table, warehouse[table]) for table in WAREHOUSE_TABLES)
-        run_together(spark, *copies)
+def load_arrivals(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Loads arrivals into a copy of all five tables, and tells how much each grew."""
+    target = target or Namespace.scratch(spark)
+    target.start_from({table: read_table(spark, data_dir, table) for table in WAREHOUSE_TABLES})
     return daily.load_arrivals(read_table(spark, data_dir, ARRIVALS), target, today)
 
 

@@ -26,7 +26,7 @@ def without_id(arrivals: DataFrame) -> DataFrame:
     return arrivals.where("id IS NULL").distinct().withColumn("reason", F.lit("no_id"))
 
 
-def _judge_lines(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sort_out(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records to add to `stored`, and the lines that are rejected."""
     record = F.struct(*STAGING.columns)
     readable = lines.where("reason IS NULL")
@@ -56,7 +56,7 @@ def import_files(folder: str, target: Namespace, line_end: str | None = None) ->
     target.create(STAGING, REJECTED_LINES)
     with scratch_scope(target.spark):
         lines = materialize(parse_lines(read_lines(target.spark, folder, line_end)))
-        accepted, rejected = _judge_lines(lines, target.read(STAGING))
+        accepted, rejected = _sort_out(lines, target.read(STAGING))
         rejected = without(rejected, target.read(REJECTED_LINES), REJECTED_LINES.columns)
         run_together(
             target.spark,

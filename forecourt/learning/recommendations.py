@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
@@ -93,6 +93,31 @@ def _shelves(owned: DataFrame) -> DataFrame:
     return shelves.select(*_SHELF, "ranked", F.zeroifnull(loyalty / F.col("share")).alias("pull"))
 
 
+def _visits(owned: DataFrame) -> DataFrame:
+    """Each buyer, with their `models`, at the shelf of all models and at those of their brands."""
+    garages = owned.groupBy("customer_id", "price_class").agg(
+        F.collect_list("model_id").alias("models"), F.collect_list("brand_id").alias("brands")
+    )
+    shelves = F.array_append(F.array_distinct("brands"), F.lit(None).cast("long"))
+    return garages.withColumn("brand_id", F.explode(shelves)).withColumns(
+        {
+            "is_brand_shelf": F.isnotnull("brand_id"),
+            "cars_of_brand": F.size(F.filter("brands", lambda brand: brand == F.col("brand_id"))),
+        }
+    )
+
+
+def _offers(places: int) -> Column:
+    """The first `places` unowned models on a visited shelf, each with a rank; lower is better."""
+    depth = F.least(F.size("ranked"), F.size("models") + places)
+    leading = F.transform(F.sequence(F.lit(0), depth - 1), lambda at: F.get("ranked", at))
+    unowned = F.filter(leading, lambda offer: ~F.array_contains("models", offer.model_id))
+    factor = 1 + F.col("cars_of_brand") * F.col("pull")
+    return F.transform(
+        F.slice(unowned, 1, places), lambda offer: offer.withField("rank", offer.rank * factor)
+    )
+
+
 def recommend_models(warehouse: Warehouse, cutoff: date, places: int = 5) -> DataFrame:
     """For each buyer before `cutoff`, the best `places` models then sold that the buyer lacks.
 
@@ -101,28 +126,12 @@ def recommend_models(warehouse: Warehouse, cutoff: date, places: int = 5) -> Dat
     own brands and on the shelf of all models.
     """
     owned = materialize(_ownerships(warehouse, cutoff))
-    garages = owned.groupBy("customer_id", "price_class").agg(
-        F.collect_list("model_id").alias("models"), F.collect_list("brand_id").alias("brands")
-    )
-    visits = garages.selectExpr(
-        "*", "explode(array_append(array_distinct(brands), bigint(NULL))) AS brand_id"
-    ).selectExpr(
-        "*",
-        "brand_id IS NOT NULL AS is_brand_shelf",
-        "size(filter(brands, brand -> brand = brand_id)) AS cars",
-    )
-    # `slice` would copy the whole shelf for every visit.
-    leading = f"""transform(sequence(0, least(size(ranked), size(models) + {places:d}) - 1),
-                            at -> ranked[at])"""
-    unowned = f"filter({leading}, offer -> NOT array_contains(models, offer.model_id))"
-    scored = f"""transform(slice({unowned}, 1, {places:d}),
-                           o -> (o.rank * (1 + cars * pull) AS rank, o.model_id AS id))"""
-    best = f"slice(array_distinct(sort_array(flatten(collect_list(scored))).id), 1, {places:d})"
+    by_rank = F.sort_array(F.flatten(F.collect_list("offers")))
     return (
-        lookup(visits, _shelves(owned), _SHELF, "inner", null_safe=_SHELF)
-        .withColumn("scored", F.expr(scored))
+        lookup(_visits(owned), _shelves(owned), _SHELF, "inner", null_safe=_SHELF)
+        .withColumn("offers", _offers(places))
         .groupBy("customer_id", "price_class")
-        .agg(F.expr(best).alias("best"))
+        .agg(F.slice(F.array_distinct(by_rank.model_id), 1, places).alias("best"))
         .selectExpr("customer_id", "posexplode(best) AS (position, model_id)")
         .selectExpr("customer_id", "position + 1 AS place", "model_id")
     )

@@ -65,11 +65,14 @@ def _with_spelling(rows: DataFrame, column: str, spellings: DataFrame) -> DataFr
 
 def _known_ends(rows: DataFrame, spellings: DataFrame, end: str) -> DataFrame:
     """For each `car` text, the most words at its head or tail that make a known name."""
-    word_counts = F.sequence(F.lit(1), F.regexp_count("car", F.lit(" ")) + 1)
+    # More words than the longest known name has characters cannot spell a known name.
+    longest = spellings.agg(F.max(F.length("match_key"))).first()[0] or 1
+    most_words = F.least(F.regexp_count("car", F.lit(" ")) + 1, F.lit(longest))
     words = f"substring_index(car, ' ', {'count' if end == 'head' else '-count'}) AS {end}"
     cars = rows.select("car").dropna().distinct()
-    tried = cars.withColumn("count", F.explode(word_counts)).selectExpr("car", words)
-    return latest(_with_spelling(tried, end, spellings).dropna(), ["car"], [F.length(end)])
+    tried = cars.withColumn("count", F.explode(F.sequence(F.lit(1), most_words)))
+    found = _with_spelling(tried.selectExpr("car", words), end, spellings).dropna()
+    return latest(found, ["car"], [F.length(end)])
 
 
 def repair_cars(autos: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -47,14 +47,16 @@ def near_pairs(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFra
     )
 
 
-def typo_keys(text: Column) -> Column:
+def typo_keys(text: Column, longest: int = 200) -> Column:
     """The text and its forms with one character left out.
 
     Two texts that differ by one added, lost or changed character, or by two swapped neighbours,
-    share at least one of these keys.
+    share at least one of these keys. Their size grows with the square of the length, so a text of
+    more than `longest` characters has only itself as a key.
     """
 
     def leave_out(position: Column) -> Column:
         return F.overlay(text, F.lit(""), position, F.lit(1))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), leave_out))
+    forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), leave_out))
+    return F.when(F.length(text) > longest, F.array(text)).otherwise(forms)

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # One refresh, or one batch of a stream, generates more classes than the usual 100. Keeping
     # them saves compiling and warming them up again the next time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A megabyte of shuffled ids is many rows, so small shuffles are still worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Noting the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import Table
+from forecourt.session import run_together
 from forecourt.sources import files
 from forecourt.sources.releases import ANY_OUTPUT, Releases
 from forecourt.sources.scratch import new_folder
@@ -91,6 +93,12 @@ class Namespace:
         with self.replacing() as write:
             return write(table, rows)
 
+    def start_from(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Publishes copies of `tables` as the first release, unless there is a release already."""
+        if not self.releases.published():
+            with self.replacing() as write:
+                run_together(self.spark, *(partial(write, *entry) for entry in tables.items()))
+
     def superseded_folders(self) -> list[str]:
         """The folders that no table needs any longer, for their owner to clear away."""
         return self.releases.unused(self.releases.current(ANY_OUTPUT))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import ARRIVALS
 from forecourt.sources import files
+from forecourt.sources.releases import Releases
 
 
 def read_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,13 +19,18 @@ def read_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return reader.parquet(folder)
 
 
-def replay(arrivals: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Delivers a stored table of messages to a new inbox, and streams it in about `batches`.
+def replay(arrivals: DataFrame, location: str, batches: int) -> DataFrame:
+    """Delivers a stored table of messages to an inbox, and streams it in about `batches`.
 
-    This is how a new stream catches up on history. Messages keep their order of receipt.
+    This is how a new stream catches up on history. The inbox under `location` is filled only once,
+    so a stream that was stopped finds the same files again.
     """
     spark = arrivals.sparkSession
-    rows_per_file = math.ceil(arrivals.count() / batches)
-    arrivals.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    delivered = len(files.find(spark, folder, "*.parquet"))
-    return read_inbox(spark, folder, math.ceil(delivered / batches))
+    deliveries = Releases(spark, location)
+    if not deliveries.published():
+        rows_per_file = math.ceil(arrivals.count() / batches)
+        with deliveries.new() as release:
+            arrivals.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{release}/inbox")
+    [inbox] = deliveries.current("inbox")
+    delivered = len(files.find(spark, inbox, "*.parquet"))
+    return read_inbox(spark, inbox, math.ceil(delivered / batches))

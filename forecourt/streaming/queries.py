@@ -1,4 +1,7 @@
-"""The streams as ready-made queries: each replays a folder's feed_arrivals and gives its result."""
+"""The streams as ready-made queries: each replays a folder's feed_arrivals and gives its result.
+
+They work in scratch space, or in the folder `target`, where a later call resumes the stream.
+"""
 
 from __future__ import annotations
 
@@ -20,42 +23,51 @@ from forecourt.streaming.store import StreamJob, StreamStore
 REPLAY_BATCHES = 3
 
 
-def _caught_up(spark: SparkSession, data_dir: str, job: StreamJob) -> StreamStore:
-    """Runs `job` over all stored arrivals, in scratch space, and returns its tables."""
-    folder = new_folder(spark)
-    messages = replay(read_table(spark, data_dir, ARRIVALS), f"{folder}/inbox", REPLAY_BATCHES)
+def _caught_up(
+    spark: SparkSession, data_dir: str, target: str | None, job: StreamJob
+) -> StreamStore:
+    """Runs `job` over all stored arrivals that it has not seen yet, and returns its tables."""
+    folder = target or new_folder(spark)
+    messages = replay(read_table(spark, data_dir, ARRIVALS), f"{folder}/replay", REPLAY_BATCHES)
     store = StreamStore(spark, f"{folder}/store")
     store.start(job, messages).awaitTermination()
     return store
 
 
-def stream_upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_staging(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The staging table that the stream leaves: each id's latest message."""
-    store = _caught_up(spark, data_dir, staging.upsert_staging)
+    store = _caught_up(spark, data_dir, target, staging.upsert_staging)
     return store.read(staging.CURRENT_ROWS).select(*STAGING.columns, "arrival_id", "sent_at")
 
 
 def stream_normalize_feed(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+    spark: SparkSession, data_dir: str, target: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """The sales that the stream leaves in five normalised tables, joined to their dimensions."""
-    store = _caught_up(spark, data_dir, partial(normalize.normalize_feed, today=today))
+    store = _caught_up(spark, data_dir, target, partial(normalize.normalize_feed, today=today))
     warehouse = normalize.read_warehouse(store)
     return warehouse.with_dimensions(warehouse.sales).select("sale_id", *SALE_KEYS, *FIELDS)
 
 
-def stream_avg_price_by_brand_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_avg_price_by_brand_year(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The mean price for each brand and year, after all corrections in the stream."""
-    report = _caught_up(spark, data_dir, prices.update_prices).read(prices.BRAND_YEAR_PRICES)
+    store = _caught_up(spark, data_dir, target, prices.update_prices)
+    report = store.read(prices.BRAND_YEAR_PRICES)
     return report.select("brand_name", "year", "sale_count", "price_avg")
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stream's messages, repeats and faults for each day."""
-    return _caught_up(spark, data_dir, monitors.update_health).read(monitors.DAILY_HEALTH)
+    return _caught_up(spark, data_dir, target, monitors.update_health).read(monitors.DAILY_HEALTH)
 
 
-def stream_phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_phone_conflicts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """One alert for each new name under which a stored customer's phone arrives."""
     job = partial(monitors.alert_phone_conflicts, customers=read_table(spark, data_dir, CUSTOMERS))
-    return _caught_up(spark, data_dir, job).read(monitors.PHONE_ALERTS)
+    return _caught_up(spark, data_dir, target, job).read(monitors.PHONE_ALERTS)

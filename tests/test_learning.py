@@ -143,6 +143,12 @@ def test_every_buyer_is_offered_five_new_models(spark, odd_dir, either_size):
         assert len(set(offers[buyer])) == len(offers[buyer]) == min(5, len(sold - models))
 
 
+def test_the_best_five_lead_a_ranking_of_all_models(spark, odd_dir):
+    warehouse = Warehouse.in_folder(spark, odd_dir)
+    ranking = recommend_models(warehouse, CUTOFF, places=warehouse.models.count())
+    assert_same_rows(recommend_models(warehouse, CUTOFF), ranking.where("place <= 5"))
+
+
 def test_a_buyer_with_few_candidates_is_offered_all_of_them(spark):
     models = [(1, "a", 1, None), (2, "b", None, None), (3, "unsold", 1, None)]
     sales = [sale(1), sale(2, model=2, price=None), sale(3, model=2, customer=2, price=None)]

@@ -1,8 +1,11 @@
-"""Repair of packed fields and matching of customers. All names and typos are made up."""
+"""Catalog suggestions, repairs and customer matching. All names and typos are made up."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import pytest
 
 from forecourt.matching import queries
 from forecourt.matching.identities import match_customers
@@ -11,7 +14,28 @@ from forecourt.schemas import CUSTOMERS, MODELS, SALES
 from forecourt.sources.tables import literal_rows
 from forecourt.warehouse import Warehouse
 from tests.samples import sale
-from tests.support import assert_same_rows, sql_rows, table_of, tuples, warehouse_of
+from tests.support import assert_same_rows, edit_distance, sql_rows, table_of, tuples, warehouse_of
+
+
+@pytest.mark.parametrize("tables", ["dealer_dir", "odd_dir", "empty_dir"])
+def test_suggestions_equal_a_search_of_the_whole_catalog(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    catalog = "SELECT brand_name || ' ' || model_name FROM car_models NATURAL JOIN car_brands"
+    known = {name for (name,) in sql_rows(data_dir, catalog)} - {None}
+    arriving = Counter()
+    for _, auto in sql_rows(data_dir, "SELECT DISTINCT arrival_id, auto FROM feed_arrivals"):
+        brand = (auto or "null").split(" ")[0]
+        if brand != "null" and (model := auto.split(",")[0][len(brand) + 1 :].strip(" ")):
+            arriving[f"{brand} {model}"] += 1
+
+    def nearest(name):
+        # Each edit adds at most one new character and takes at most one away.
+        possible = (other for other in known if len(set(name) ^ set(other)) <= 4)
+        distance, other = min(((edit_distance(name, o), o) for o in possible), default=(3, None))
+        return (other, distance) if distance <= 2 else (None, None)
+
+    expected = [(name, n, *nearest(name)) for name, n in arriving.items() if name not in known]
+    assert_same_rows(queries.suggest_catalog_matches(spark, data_dir), expected)
 
 
 def repaired_cars(spark, autos, warehouse):
@@ -88,6 +112,17 @@ def test_every_row_and_message_is_repaired_once(spark, odd_dir, empty_dir):
     assert queries.repair_packed_fields(spark, empty_dir).isEmpty()
 
 
+def test_very_long_texts_are_read_whole(spark):
+    words, shout = " ".join(["word"] * 100_000), "A" * 300_000
+    people = [(n, "Ann", shout, "1") for n in (1, 2)]
+    warehouse = warehouse_of(spark, brands=[(1, "North Star", None)], customers=people)
+    row = (f"North Star {words}", f"Ann {shout} {words}")
+    feed = literal_rows(spark, [row], "auto string, person_name string")
+    parts = repair(feed, warehouse).select("brand_name", "model_name", "last_name", "note")
+    assert tuples(parts) == [("North Star", words, shout, words)]
+    assert persons(warehouse) == {1: 1, 2: 1}
+
+
 def persons(warehouse):
     return {row.customer_id: row.person_id for row in match_customers(warehouse).collect()}
 

@@ -21,7 +21,7 @@ from forecourt.operators.similarity import near_pairs, typo_keys
 from forecourt.operators.sizing import SMALL_TABLE_SETTING, is_small
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import literal_rows
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, edit_distance, settings, tuples
 
 
 def largest_task_share(rows):
@@ -169,15 +169,6 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert_same_rows(connected_components(literal_rows(spark, edges, "x int, y int")), expected)
 
 
-def edit_distance(a, b):
-    costs = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, costs = costs, [i]
-        for j, y in enumerate(b, 1):
-            costs.append(min(above[j] + 1, costs[-1] + 1, above[j - 1] + (x != y)))
-    return costs[-1]
-
-
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_near_pairs_miss_nothing(spark, limit):
     chance = random.Random(6)

@@ -99,6 +99,13 @@ def test_tables_are_replaced_together_or_not_at_all(spark, target):
     assert tuples(target.read(BRANDS)) == [(1, "Aster", None)]
 
 
+def test_a_namespace_starts_from_a_copy_only_once(spark, target):
+    for added in (2, 3):
+        target.start_from({COLORS: table_of(spark, COLORS, [(1, "red")])})
+        target.append(COLORS, table_of(spark, COLORS, [(added, "blue")]))
+    assert_same_rows(target.read(COLORS), [(1, "red"), (2, "blue"), (3, "blue")])
+
+
 def test_another_catalog_finds_the_stored_rows_under_an_awkward_path(spark, tmp_path):
     location = str(tmp_path / "dealer's tables é")
     first = Namespace(spark, "first_catalog", location)

@@ -15,7 +15,7 @@ from forecourt.schemas import ARRIVALS, CUSTOMERS
 from forecourt.sources.tables import read_table
 from forecourt.streaming import monitors, normalize, prices, staging
 from forecourt.streaming.inbox import read_inbox, replay
-from forecourt.streaming.queries import stream_normalize_feed
+from forecourt.streaming.queries import stream_feed_health, stream_normalize_feed
 from forecourt.streaming.store import StreamStore
 from tests.samples import TODAY, message, write_parquet
 from tests.support import assert_keeps_every_rule, assert_same_rows, sql_rows, table_of, tuples
@@ -57,6 +57,12 @@ def test_a_replay_gives_every_message_in_several_batches(spark, tmp_path, odd_di
     assert_same_rows(sum(batches, []), arrivals)
 
 
+def test_a_replay_into_the_same_folder_counts_nothing_twice(spark, tmp_path, odd_dir):
+    expected = sql_rows(odd_dir, plain_sql("streaming", "stream_feed_health"))
+    for _ in range(2):
+        assert_same_rows(stream_feed_health(spark, odd_dir, str(tmp_path)), expected)
+
+
 def test_an_earlier_message_never_wins_by_coming_late(stream):
     newest, other = message(5, 9, price=None), message(6, 1, id=13)
     nameless = message(7, 1, id=None)

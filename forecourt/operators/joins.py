@@ -17,6 +17,10 @@ _MAX_HOT_KEYS = 1000
 
 _SALT = "_salt"
 
+# A hash join saves sorting the large side but cannot spill. It is chosen only where this many
+# tasks' shares of the dimension together pass the size check.
+_HASH_JOIN_HEADROOM = 4
+
 # A Bloom filter of 2^20 words of 64 bits lets 1% of other keys through when it holds 5 million.
 _FILTER_WORD_BITS = 20
 _BITS_PER_KEY = 3
@@ -42,10 +46,13 @@ def lookup(
     """
     if is_small(dimension):
         return join_on(rows, F.broadcast(dimension), on, how, null_safe)
-    hot = _hot_key_hashes(rows if keys_like is None else keys_like, on)
-    if not hot:
-        return join_on(rows, dimension, on, how, null_safe)
-    return join_on(*_salted(rows, dimension, on, hot), [*on, _SALT], how, null_safe).drop(_SALT)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot := _hot_key_hashes(rows if keys_like is None else keys_like, on):
+        rows, dimension = _salted(rows, dimension, on, hot, tasks)
+        on = [*on, _SALT]
+    if is_small(dimension, share=_HASH_JOIN_HEADROOM / tasks):
+        dimension = dimension.hint("shuffle_hash")
+    return join_on(rows, dimension, on, how, null_safe).drop(_SALT)
 
 
 def join_on(
@@ -71,14 +78,13 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def _salted(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence[int]
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence[int], salts: int
 ) -> tuple[DataFrame, DataFrame]:
     """Gives the rows of hot keys one of many salts, and their dimension rows every salt.
 
     The salt comes from the input partition. Unlike a random one it is the same when a lost task
     runs again, and unlike a hash of the row it also spreads identical copies.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.expr(f"{_key_hash(rows, keys)} IN ({', '.join(f'{value}L' for value in hot)})")
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

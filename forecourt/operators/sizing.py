@@ -1,4 +1,4 @@
-"""The one size check behind every broadcast and every single-task shortcut."""
+"""The one size check behind every in-memory join and every single-task shortcut."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ SMALL_TABLE_SETTING = "spark.forecourt.smallTableBytes"
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that `rows` is computed from are, together, within the size limit.
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether all the files that `rows` is computed from, or that `share` of them, fit the limit.
 
     No credit is given for filters or grouping, so a small result of a large table counts as large
     until it is materialised. A source of unknown size is large. The bound holds for plans that do
@@ -18,4 +18,4 @@ def is_small(rows: DataFrame) -> bool:
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return sum(sizes) <= limit
+    return sum(sizes) * share <= limit

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 
@@ -86,6 +87,12 @@ def edit_distance(a, b):
     return costs[-1]
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as database:

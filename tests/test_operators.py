@@ -21,7 +21,7 @@ from forecourt.operators.similarity import near_pairs, typo_keys
 from forecourt.operators.sizing import SMALL_TABLE_SETTING, is_small
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import literal_rows
-from tests.support import assert_same_rows, edit_distance, settings, tuples
+from tests.support import assert_same_rows, edit_distance, plan_of, settings, tuples
 
 
 def largest_task_share(rows):
@@ -71,6 +71,19 @@ def test_a_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large):
     assert largest_task_share(lookup(rows, dimension, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [(80_000, "BroadcastHashJoin"), (40_000, "ShuffledHashJoin"), (30_000, "SortMergeJoin")],
+)
+def test_the_size_of_a_dimension_decides_the_join(spark, as_if_large, limit, join):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    dimension = spark.range(10_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {SMALL_TABLE_SETTING: str(limit)}):
+        found = lookup(rows, dimension, ["key"])
+    assert join in plan_of(found)
+    assert_same_rows(found, rows.join(dimension, "key", "left"))
+
+
 def test_nulls_match_only_where_asked(spark, either_size):
     rows = literal_rows(spark, [(1, None), (None, None), (1, 2)], "a int, b int")
     dimension = literal_rows(spark, [(1, None, "x"), (None, None, "y")], "a int, b int, v string")

@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.queries import all_queries
+from tests.support import plan_of
 
 QUERIES = all_queries()
 
 
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        rows.explain()
-    return output.getvalue()
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -38,7 +31,7 @@ def test_no_python_no_all_pairs_and_no_sort_in_one_task(
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, path):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        plans.append(plan_of(writer._df))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)

@@ -22,7 +22,8 @@ faults AS (
     UNION SELECT table_name, row_id, 'not_null' FROM missing_values
     UNION SELECT table_name, row_id, 'max_length' FROM long_values
     UNION SELECT table_name, row_id, 'foreign_key' FROM dangling
-    UNION SELECT table_name, key_value, 'primary_key' FROM stored_keys GROUP BY ALL HAVING count(*) > 1
+    UNION SELECT table_name, key_value, 'primary_key' FROM stored_keys
+        GROUP BY ALL HAVING count(*) > 1
 )
 SELECT d.table_name, d.rule_name, count(key_value) AS rows_checked, count(row_id) AS violations,
        violations = 0 AS passed

@@ -5,12 +5,15 @@ attributes AS (
 ),
 cells AS (
     FROM (SELECT id, brand_name AS brand,
-                 CASE WHEN model_name IS NOT NULL THEN to_json([brand_name, model_name])::TEXT END AS car,
+                 CASE WHEN model_name IS NOT NULL
+                     THEN to_json([brand_name, model_name])::TEXT END AS car,
                  color_name AS color, (gasoline_consumption + 0.0)::TEXT AS consumption,
                  origin_country AS origin, phone,
-                 CASE WHEN person_name IS NOT NULL THEN to_json([first_name, last_name])::TEXT END AS name
+                 CASE WHEN person_name IS NOT NULL
+                     THEN to_json([first_name, last_name])::TEXT END AS name
           FROM parsed)
-    UNPIVOT INCLUDE NULLS (value FOR attribute IN (brand, car, color, consumption, origin, phone, name))
+    UNPIVOT INCLUDE NULLS (value FOR attribute IN
+        (brand, car, color, consumption, origin, phone, name))
 ),
 spread AS (
     SELECT a.attribute AS determinant, b.attribute AS dependent, a.value,

@@ -14,7 +14,8 @@ keyed AS (
     GROUP BY id, price, discount, sale_date
 )
 SELECT (SELECT greatest(max(sale_id), 0) FROM car_sales)
-           + row_number() OVER (ORDER BY sale_date, model_id, customer_id, color_id, price, discount)
+           + row_number()
+               OVER (ORDER BY sale_date, model_id, customer_id, color_id, price, discount)
            AS sale_id,
        *
 FROM (FROM keyed EXCEPT SELECT * EXCLUDE (sale_id) FROM car_sales)

@@ -3,7 +3,8 @@ $parsed,
 islands AS (
     SELECT phone, first_name, last_name, sent_at,
            row_number() OVER (PARTITION BY phone ORDER BY sent_at, arrival_id) AS place,
-           row_number() OVER (PARTITION BY phone, first_name, last_name ORDER BY sent_at, arrival_id)
+           row_number()
+               OVER (PARTITION BY phone, first_name, last_name ORDER BY sent_at, arrival_id)
                AS place_in_name
     FROM parsed WHERE phone IS NOT NULL AND first_name <> '' AND last_name <> ''
 )

@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT list_transform(
                regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-               lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE nullif(f, '') END
+               lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"')
+                   ELSE nullif(f, '') END
            ) AS f
     FROM feed_lines
     WHERE regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){9}')

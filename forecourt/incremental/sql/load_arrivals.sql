@@ -29,7 +29,8 @@ new_sales AS (
       AND (price > 0 AND discount BETWEEN 0 AND 100 AND sale_date <= DATE '2025-12-31') IS NOT FALSE
       AND NOT EXISTS (
           FROM car_sales s
-          WHERE s.model_id = m.model_id AND s.color_id = c.color_id AND s.customer_id = b.customer_id
+          WHERE s.model_id = m.model_id AND s.color_id = c.color_id
+              AND s.customer_id = b.customer_id
             AND (s.price, s.discount, s.sale_date)
                 IS NOT DISTINCT FROM (p.price, p.discount, p.sale_date))
 )

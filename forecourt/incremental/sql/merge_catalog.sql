@@ -2,7 +2,8 @@ WITH feed AS (FROM feed_staging),
 $parsed,
 added AS (
     SELECT 'car_brands' AS table_name,
-           (SELECT max(brand_id) FROM (FROM car_brands UNION ALL BY NAME FROM car_models)) AS last_id,
+           (SELECT max(brand_id) FROM (FROM car_brands UNION ALL BY NAME FROM car_models))
+               AS last_id,
            brand_name, first(origin_country ORDER BY id) AS origin_country
     FROM parsed ANTI JOIN car_brands USING (brand_name)
     WHERE brand_name IS NOT NULL GROUP BY brand_name

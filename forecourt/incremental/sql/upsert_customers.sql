@@ -14,6 +14,7 @@ SELECT customer_id, customer_id AS stored_id,
             THEN 'updated' ELSE 'kept' END AS outcome
 FROM car_customers c LEFT JOIN buyers b ON b.phone = c.phone
 UNION ALL
-SELECT (SELECT greatest(max(customer_id), 0) FROM car_customers) + row_number() OVER (ORDER BY phone),
+SELECT (SELECT greatest(max(customer_id), 0) FROM car_customers)
+    + row_number() OVER (ORDER BY phone),
        NULL, first_name, last_name, phone, 'inserted'
 FROM buyers ANTI JOIN car_customers USING (phone)

@@ -7,7 +7,8 @@ shades AS (
     QUALIFY row_number() OVER (PARTITION BY year, model_id ORDER BY count(*) DESC, color_name) = 1
 ),
 ranked AS (
-    SELECT year, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, model_id)::INT AS place,
+    SELECT year,
+           row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, model_id)::INT AS place,
            model_id, brand_name, model_name, count(*) AS sale_count
     FROM sold WHERE year IS NOT NULL
     GROUP BY year, model_id, brand_name, model_name

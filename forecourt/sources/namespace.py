@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -66,8 +67,11 @@ class Namespace:
         null stays null.
         """
         self.create(table)
-        insert = f"INSERT INTO {self.qualified_name(table)} BY NAME SELECT * FROM {{rows}}"
-        self.spark.sql(insert, rows=rows)
+        # Hadoop commits all finished task files under a job's attempt number, also those that a
+        # killed job left there. A number of its own keeps this append from taking them in.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbelow(2**31)}'"
+        insert = f"INSERT INTO {self.qualified_name(table)} WITH ({attempt}) BY NAME"
+        self.spark.sql(insert + " SELECT * FROM {rows}", rows=rows)
 
     @contextmanager
     def replacing(self) -> Iterator[TableWriter]:
@@ -120,6 +124,8 @@ class Namespace:
         if known := self._folder_in_catalog(table):
             if known != folder:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            # Another session may have appended since this one last listed the files.
+            self.spark.catalog.refreshTable(name)
             return
         columns = ", ".join(
             f"{_identifier(column)} {kind.simpleString()}"

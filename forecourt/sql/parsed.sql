@@ -4,7 +4,8 @@ typed AS (
         feed.* EXCLUDE (gasoline_consumption, price, phone, discount),
         feed AS raw,
         nullif(regexp_extract(auto, '^[^ ]*'), 'null') AS brand_name,
-        nullif(trim(regexp_extract(auto, '^[^,]*')[length(brand_name) + 2:], ' '), '') AS model_name,
+        nullif(trim(regexp_extract(auto, '^[^,]*')[length(brand_name) + 2:], ' '), '')
+            AS model_name,
         nullif(trim(string_split(auto, ', ')[2], ' '), '') AS color_name,
         regexp_extract(person_name, '^ *([^ ]*)', 1) AS first_name,
         trim(regexp_replace(person_name, '^ *[^ ]*', ''), ' ') AS last_name,

@@ -22,7 +22,7 @@ from forecourt.sources.namespace import Namespace
 from forecourt.sources.releases import Releases
 from forecourt.sources.scratch import materialize, scratch_scope, shared_folder
 from forecourt.sources.tables import literal_rows, read_path
-from tests.samples import SMALL_FEED
+from tests.samples import SMALL_FEED, write_parquet
 from tests.support import assert_same_rows, table_of, tuples
 
 
@@ -79,6 +79,16 @@ def test_an_omitted_discount_is_zero_and_an_explicit_null_stays(spark, target):
     )
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, target):
+    target.append(COLORS, table_of(spark, COLORS, [(1, "red")]))
+    stored = first_file(target.read(COLORS))
+    finished_task = stored.parent / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    write_parquet(finished_task / "part-00000-killed.parquet", COLORS, [(2, "blue")])
+    target.append(COLORS, table_of(spark, COLORS, [(2, "blue")]))
+    assert_same_rows(target.read(COLORS), [(1, "red"), (2, "blue")])
+
+
 def test_an_unknown_column_is_refused(spark, target):
     with pytest.raises(AnalysisException):
         target.append(COLORS, literal_rows(spark, [(1, "red")], "color_id int, colour string"))
@@ -114,6 +124,9 @@ def test_another_catalog_finds_the_stored_rows_under_an_awkward_path(spark, tmp_
     second = Namespace(spark, "second_catalog", location)
     second.create(COLORS)
     assert_same_rows(second.read(COLORS), [(1, "red"), (2, "blue")])
+    first.append(COLORS, table_of(spark, COLORS, [(3, "teal")]))
+    second.create(COLORS)
+    assert second.read(COLORS).count() == 3
 
 
 def test_a_table_that_lies_elsewhere_is_not_taken_over(spark, target, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import keeping_result, materialize
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -25,29 +25,35 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component, size) for each node that an edge joins to another node.
-
-    `edges` has two columns of one type, and a component is named by its smallest node. In each
-    step every node merges into its leader, which removes a constant share of the nodes on average,
-    whatever the graph's shape. So a chain of any length takes a logarithmic number of ever smaller
-    steps, and a hub's edges are never gathered in one task.
-    """
-    edges = edges.toDF("a", "b").where("a <> b")
+def _roots(edges: DataFrame) -> DataFrame:
+    """(node, leader), where all nodes of a component have one leader."""
     steps: list[DataFrame] = []
     while True:
-        edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(edges.distinct())
         if steps and edges.isEmpty():
             break
         leaders = materialize(_leaders(edges, len(steps)))
         steps.append(leaders)
-        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
+        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
 
     roots = steps.pop()
     for leaders in reversed(steps):
         roots = _relabel(leaders, "leader", roots)
-    roots = materialize(roots)
-    groups = roots.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(roots, groups, ["leader"], "inner").drop("leader")
+    return roots
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component, size) for each node that an edge joins to another node.
+
+    `edges` has two columns of one type, and a component is named by its smallest node. In each
+    step every node merges into its leader, which removes a constant share of the nodes on average,
+    whatever the graph's shape. So a chain of any length takes a logarithmic number of ever smaller
+    steps, and a hub's edges are never gathered in one task.
+    """
+    with keeping_result(edges.sparkSession) as keep:
+        roots = materialize(_roots(edges.toDF("a", "b")))
+        groups = roots.groupBy("leader").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        return keep(lookup(roots, groups, ["leader"], "inner").drop("leader"))

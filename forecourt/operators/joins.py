@@ -36,7 +36,7 @@ def lookup(
 ) -> DataFrame:
     """Adds the other columns of `dimension` to each of `rows`, matching on the columns `on`.
 
-    The dimension has at most one row for each key. `how` is left, inner, left_semi or left_anti.
+    The dimension has one row for each key, or few. `how` is left, inner, left_semi or left_anti.
     A null key matches nothing, except in the `null_safe` columns, where it matches a null.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, and
@@ -91,13 +91,16 @@ def _salted(
     return rows.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(all_salts))
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrowed(
+    stored: DataFrame, batch: DataFrame, on: Sequence[str], always: bool = False
+) -> DataFrame:
     """All `stored` rows that equal a row of `batch` in the columns `on`, and some of the others.
 
     The batch's keys are broadcast as a Bloom filter, whose size is fixed however many they are, so
-    a large stored table is thinned out where it lies, before any shuffle.
+    a large stored table is thinned out where it lies, before any shuffle. A table from small files
+    is left as it is, unless `always` is set because its rows have been multiplied.
     """
-    if is_small(stored):
+    if is_small(stored) and not always:
         return stored
     key_hash = _key_hash(stored, on)
     word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"

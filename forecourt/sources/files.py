@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,7 +34,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Creates an empty file, and fails if there is one already."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Writes a small file, and fails if there is one already."""
     system, located = locate(spark, path)
-    system.create(located, False).close()
+    with closing(system.create(located, False)) as file:
+        file.write(content)

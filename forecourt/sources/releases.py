@@ -66,7 +66,7 @@ class Releases:
             number = self.last_number() + 1
         folder = f"{self.root}/release-{number:010d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        files.touch(self.spark, f"{folder}/{_MARKER}")
+        files.create_file(self.spark, f"{folder}/{_MARKER}")
 
     def _find(self, pattern: str) -> list[str]:
         return files.find(self.spark, self.root, f"release-*/{pattern}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -29,19 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _unique_folder(spark: SparkSession) -> str:
-    folder = f"{_scope_folder.get() or shared_folder(spark)}/forecourt-{uuid.uuid4().hex}"
+def _unique_folder(spark: SparkSession, parent: str | None) -> str:
+    folder = f"{parent or shared_folder(spark)}/forecourt-{uuid.uuid4().hex}"
     make_folder(spark, folder)
     return folder
 
 
+def application_folder(spark: SparkSession) -> str:
+    """Makes an empty folder that lasts until the application ends."""
+    folder = _unique_folder(spark, None)
+    system, located = locate(spark, folder)
+    system.deleteOnExit(located)
+    return folder
+
+
 def new_folder(spark: SparkSession) -> str:
     """Makes an empty folder that lasts until its `scratch_scope`, or else the application, ends."""
-    folder = _unique_folder(spark)
-    if _scope_folder.get() is None:
-        system, located = locate(spark, folder)
-        system.deleteOnExit(located)
-    return folder
+    scope = _scope_folder.get()
+    return _unique_folder(spark, scope) if scope else application_folder(spark)
 
 
 @contextmanager
@@ -51,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Only the folder made here is removed. A DataFrame that was materialised inside the block
     must not be used after it.
     """
-    folder = _unique_folder(spark)
+    folder = _unique_folder(spark, _scope_folder.get())
     token = _scope_folder.set(folder)
     try:
         yield
@@ -61,13 +66,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(located, True)
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes `rows` once into a scratch table and returns that table.
 
     Like a checkpoint this cuts the lineage and survives lost executors. Being Parquet, it also
     lets later steps prune columns and know the true size when they choose a join.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def keeping_result(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` that yields a function to materialise one result which outlives it."""
+    outside = new_folder(spark)
+    with scratch_scope(spark):
+        yield lambda rows: _stored(rows, outside)

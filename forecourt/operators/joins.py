@@ -91,17 +91,12 @@ def _salted(
     return rows.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(all_salts))
 
 
-def narrowed(
-    stored: DataFrame, batch: DataFrame, on: Sequence[str], always: bool = False
-) -> DataFrame:
-    """All `stored` rows that equal a row of `batch` in the columns `on`, and some of the others.
+def sifted(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `stored` rows that may equal a row of `batch` in the columns `on`, and those that do not.
 
     The batch's keys are broadcast as a Bloom filter, whose size is fixed however many they are, so
-    a large stored table is thinned out where it lies, before any shuffle. A table from small files
-    is left as it is, unless `always` is set because its rows have been multiplied.
+    a large stored table is divided where it lies, before any shuffle.
     """
-    if is_small(stored) and not always:
-        return stored
     key_hash = _key_hash(stored, on)
     word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
     bits = " | ".join(
@@ -109,8 +104,14 @@ def narrowed(
     )
     words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
     probes = stored.selectExpr("*", f"{word} AS _word", f"{bits} AS _bits")
-    found = probes.join(F.broadcast(words), "_word").where("_set & _bits = _bits")
-    return found.select(*stored.columns)
+    probed, passes = probes.join(F.broadcast(words), "_word", "left"), "_set & _bits = _bits"
+    maybe, others = probed.where(passes), probed.where(f"({passes}) IS NOT TRUE")
+    return maybe.select(*stored.columns), others.select(*stored.columns)
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All `stored` rows that equal a row of `batch` in the columns `on`, and some of the others."""
+    return stored if is_small(stored) else sifted(stored, batch, on)[0]
 
 
 def without(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:

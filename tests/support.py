@@ -6,8 +6,10 @@ import io
 import math
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from forecourt.audits import integrity
 from forecourt.operators.sizing import SMALL_TABLE_SETTING
@@ -93,6 +95,19 @@ def plan_of(rows):
     return output.getvalue()
 
 
+def plans_of(job):
+    """The plans of all that a job writes on its way, and lastly that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        result = job()
+    return [*plans, plan_of(result)]
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as database:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup, narrowed
+from forecourt.operators.joins import lookup, sifted
 from forecourt.sources.scratch import keeping_result, materialize
 from forecourt.sources.tables import stack
 
@@ -143,7 +143,7 @@ def find_leaks(
         index = materialize(stack(_item_windows(items, size, min_words) for size in widths))
 
         windows = stack(_windows(texts, size) for size in widths).drop("tokens", "template")
-        suspects = materialize(narrowed(windows, index, ["window"], always=True))
+        suspects = materialize(sifted(windows, index, ["window"])[0])
         alignments = _alignments(lookup(suspects, index, ["window"], "inner"))
         spellings = (
             alignments.where(F.col("consistency") >= min_consistency)

@@ -66,7 +66,7 @@ class PieceCodec:
         return pa.concat_arrays([self._split(words[part]) for part in parts])
 
     def _split(self, words: pa.Array) -> pa.ListArray:
-        """A piece's id stands at the first byte of its last character; unknown bytes stand alone."""
+        """The ids of each word, where a character that no piece has gives one for each byte."""
         data, bounds = text_bytes(words)
         characters = code_points(data.tobytes().decode())
         marks = self._lattice.split(characters, pc.utf8_length(words).to_numpy())
@@ -114,6 +114,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     starts.
     """
     model = _shared_model(docs, model_file)
+    added = {"ids": "array<int>", "n_tokens": "long", "round_trip": "boolean"}
+    passing = docs.drop("text", *added).columns
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,10 +130,11 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
                     .append_column("round_trip", pc.equal(codec.decode(ids), texts))
                 )
 
-    added = {"ids": "array<int>", "n_tokens": "long", "round_trip": "boolean"}
-    docs = docs.drop(*added)
-    shape = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
-    return docs.mapInArrow(encode_batches, shape.drop("text").schema)
+    # The other columns travel under numbers, as not every name survives the way through Python.
+    numbered = (f"`{name.replace('`', '``')}` AS _{at}" for at, name in enumerate(passing))
+    rows = docs.selectExpr(*numbered, "text")
+    shape = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
+    return rows.mapInArrow(encode_batches, shape.drop("text").schema).toDF(*passing, *added)
 
 
 def decode(rows: DataFrame, model_file: str) -> DataFrame:

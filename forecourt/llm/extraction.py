@@ -20,6 +20,7 @@ from forecourt.llm.markup import Block, TagPath, text_blocks
 from forecourt.llm.workers import ship_library
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # The share of a score that counts across the border of an article or main element, and that a
 # container passes on to what surrounds it elsewhere.
@@ -40,7 +41,7 @@ def _fused_score(blocks: Sequence[Block]) -> float:
 
 def _is_menu(path: TagPath, blocks: Sequence[Block]) -> bool:
     linked, length = sum(b.linked for b in blocks), sum(len(b.text) for b in blocks)
-    return path.tag != "h1" and linked > _MAX_LINK_SHARE * length
+    return path.tag not in _HEADINGS and linked > _MAX_LINK_SHARE * length
 
 
 def _smoothed(scores: dict[TagPath, float], paths: Sequence[TagPath]) -> dict[TagPath, float]:

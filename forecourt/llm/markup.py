@@ -67,8 +67,8 @@ class TagPath:
 
     def lies_in(self, landmarks: Collection[TagPath]) -> bool:
         """Whether the nearest landmark, or the one around that, is among `landmarks`."""
-        nearest = self.landmark
-        return nearest is not None and (nearest in landmarks or nearest.parent.landmark in landmarks)
+        inner = self.landmark
+        return inner is not None and (inner in landmarks or inner.parent.landmark in landmarks)
 
 
 class Block(NamedTuple):

@@ -79,7 +79,8 @@ class PieceLattice:
             for cut in range(1, len(piece))
             if piece[:cut] in id_of and piece[cut:] in id_of
         )
-        self._merge_keys, self._merge_priority = np.array([*merges, (self._size**2, _NEVER)]).T.copy()
+        merges.append((self._size**2, _NEVER))
+        self._merge_keys, self._priorities = np.array(merges).T.copy()
 
         # For each piece and each step of building it: the next merge, and its two outer symbols.
         steps = np.zeros((self._size, self._longest, 3), np.int32)
@@ -110,7 +111,7 @@ class PieceLattice:
         while len(open_pairs):
             border = self._last[left].astype(np.int64) * self._size + self._first[right]
             found = np.searchsorted(self._merge_keys, border)
-            across = np.where(self._merge_keys[found] == border, self._merge_priority[found], _NEVER)
+            across = np.where(self._merge_keys[found] == border, self._priorities[found], _NEVER)
             on_left, on_right = self._next[left], self._next[right]
             # Of merges with one score, the leftmost comes first.
             holds = (across >= on_left) | (across > on_right)
@@ -188,7 +189,7 @@ class PieceLattice:
 def _merge_history(
     piece: str, id_of: Mapping[str, int], priority: list[int]
 ) -> list[tuple[int, int, int]]:
-    """(next merge, first symbol, last symbol) at each step; nothing if BPE never gives the piece."""
+    """(next merge, first symbol, last symbol) at each step; none if BPE never gives the piece."""
     parts, history = list(piece), []
     while True:
         joined = (id_of.get(a + b) for a, b in zip(parts, parts[1:]))

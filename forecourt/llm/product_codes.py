@@ -62,7 +62,8 @@ class ProductCode:
         owner, codes = rows, np.zeros(len(vectors), np.int64)
         for loss, word in zip(losses, words):
             # Losses are below 4, so one sorted array serves the searches of all vectors.
-            fitting = np.searchsorted((loss + 4 * rows[:, None]).ravel(), slack + 4 * owner, "right")
+            ascending = (loss + 4 * rows[:, None]).ravel()
+            fitting = np.searchsorted(ascending, slack + 4 * owner, "right")
             prefix, rank = spread(fitting - owner * WORDS)
             owner = owner[prefix]
             codes = codes[prefix] * WORDS + word[owner, rank]

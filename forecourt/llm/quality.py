@@ -139,7 +139,8 @@ def _one_pass(examples: DataFrame, state: np.ndarray, shards: int, settings: Set
         changed = np.flatnonzero(own[0])
         return pa.table({"feature": changed, "z": own[0, changed], "n": own[1, changed]})
 
-    changes = examples.groupBy("shard").applyInArrow(learn_shard, "feature long, z double, n double")
+    by_shard = examples.groupBy("shard")
+    changes = by_shard.applyInArrow(learn_shard, "feature long, z double, n double")
     total = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     shared.destroy()
     state[:, total["feature"].to_numpy()] += np.array([total["z"], total["n"]]) / shards

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -13,6 +14,15 @@ from forecourt.sources.files import create_file, qualified
 from forecourt.sources.scratch import application_folder
 
 _ARCHIVE = "forecourt-workers.zip"
+_shipping = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -20,13 +30,9 @@ def ship_library(spark: SparkSession) -> None:
 
     A library that was itself submitted as an archive is there already.
     """
-    package = Path(forecourt.__file__).parent
-    if not package.is_dir() or any(_ARCHIVE in sent for sent in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = qualified(spark, f"{application_folder(spark)}/{_ARCHIVE}")
-    create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    package, context = Path(forecourt.__file__).parent, spark.sparkContext
+    with _shipping:
+        if package.is_dir() and not any(_ARCHIVE in sent for sent in context.listFiles):
+            path = qualified(spark, f"{application_folder(spark)}/{_ARCHIVE}")
+            create_file(spark, path, _zipped(package))
+            context.addPyFile(path)

@@ -1,185 +1,198 @@
 """Finding the customers that are one person, since the load takes every phone for another buyer.
 
-Records are never compared in pairs. Each states signatures that only the same person would share,
-the holders of a signature are tied to the first of them, and chains of ties form the persons.
+Records with one phone and one name, but for a typo or a missing part, are tied outright. Records
+with different phones, or none, are paired by name and scored after Fellegi and Sunter (1969): the
+odds that they are one person are multiplied by what their names, phones and purchases each say.
+Chains of ties form the persons.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import dial_digits
-from forecourt.matching.repair import with_name_parts
+from forecourt.matching.spellings import PARTS, cleaned, readings
 from forecourt.operators.components import connected_components
-from forecourt.operators.filters import where_computed
 from forecourt.operators.joins import lookup
-from forecourt.operators.similarity import typo_keys
-from forecourt.plans.feed import HAS_BUYER, NAME
+from forecourt.operators.similarity import one_typo_apart, typo_keys
+from forecourt.plans.feed import NAME
 from forecourt.session import run_together
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import keeping_result, materialize
 from forecourt.sources.tables import stack
 from forecourt.warehouse import Warehouse
 
-# The digits of a phone that tell its country or area, which a buyer's new phone tends to keep.
-_AREA_DIGITS = 3
-
-# Tastes run in families and towns, so no brand counts as rarer than this.
-_LEAST_BRAND_SHARE = 0.01
-
-
-def _ties(holdings: DataFrame, signature: Sequence[str], holder: str) -> DataFrame:
-    """Pairs each holder of a shared signature with first_holder, the smallest of its holders."""
-    shared = (
-        holdings.groupBy(*signature)
-        .agg(F.min(holder).alias("first_holder"), F.max(holder).alias("last_holder"))
-        .where("first_holder <> last_holder")
-    )
-    tied = lookup(holdings, materialize(shared.drop("last_holder")), signature, "inner")
-    return tied.select(holder, "first_holder")
+# How much less a name says where it takes a typo to make it agree.
+_TYPO = 0.3
+# What the other bearers of a name part count for where there are none.
+_UNSEEN = 0.1
+# A person hardly has more records than this, so further holders of a name are namesakes.
+_RECORDS_OF_ONE_PERSON = 4
+# A new phone mostly keeps the digits that tell its country or area.
+_AREA_DIGITS, _KEEPS_AREA = 3, 0.8
+# The most that each kind of evidence multiplies the odds by. Towns and families share tastes.
+_MOST_FROM_AREA, _MOST_FROM_PURCHASES, _MISTYPED_PHONE = 20, 100, 1e6
+# The shares of a returning buyer's purchases that repeat a brand, and a very model.
+_LOYALTY = {"brand_id": 0.35, "model_id": 0.15}
 
 
-def link_phones(parsed: DataFrame) -> DataFrame:
-    """Groups the phones that corrections show to be one buyer's, through chains of any length.
+def _same_phone_ties(names: DataFrame) -> DataFrame:
+    """Ties each record to the first that has its phone and is written under one of its names.
 
-    Two phones are linked if rows with the same id and the same full name give them. A group is
-    named by its smallest phone. Phones without a link are left out.
+    Relatives share a phone and a family name. So a record that lacks a name part is tied only if
+    the phone's other such records all have one value for that part.
     """
-    buyers = where_computed(parsed, f"id IS NOT NULL AND {HAS_BUYER}")
-    links = _ties(buyers, ["id", *NAME], "phone")
-    return connected_components(links).toDF("phone", "group_phone", "group_size")
-
-
-def _letters(text: Column) -> Column:
-    """A name in lower case, without spaces and punctuation; null if nothing is left."""
-    return F.nullif(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")), F.lit(""))
+    phones = names.where("own AND digits IS NOT NULL").groupBy("digits").count().where("count > 1")
+    blocks = lookup(names, phones, ["digits"], "left_semi")
+    for part in PARTS:
+        blocks = blocks.withColumn(f"by_{part}", F.explode(F.lit([True, False])))
+    parts = (f"by_{part}, if(by_{part}, as_{part}.name, NULL)" for part in PARTS)
+    key = f"xxhash64({', '.join(parts)})"
+    blocks = materialize(blocks.withColumn("block", F.expr(key)).drop("as_given", "as_family"))
+    sure = " AND ".join(f"(bool_or(by_{part}) OR min({part}) <=> max({part}))" for part in PARTS)
+    firsts = blocks.groupBy("digits", "block").agg(
+        F.expr("min(if(own, customer_id, NULL)) AS other_id"),
+        F.expr(f"count(*) > 1 AND {sure} AS sure"),
+    )
+    tied = lookup(blocks, firsts.where("sure"), ["digits", "block"], "inner")
+    return tied.where("customer_id <> other_id").select("customer_id", "other_id")
 
 
-def _records(customers: DataFrame) -> DataFrame:
-    """Each customer's dial digits, and given and family name without titles, suffixes or notes.
+def _with_name_odds(names: DataFrame, size: int, moving_share: float) -> DataFrame:
+    """The holders of each shared name, with the `odds` that two are one person by the name alone.
 
-    Of a hyphenated given name the first part counts. A business has only a family name.
+    That is the share of buyers who return with another phone, against the number of strangers who
+    are expected to have the name.
     """
-    parts = with_name_parts(
-        customers.select(
-            "customer_id",
-            dial_digits(F.col("phone")).alias("digits"),
-            F.concat_ws(" ", *NAME).alias("person_name"),
-            F.expr("coalesce(trim(first_name), '') = '' AS lacks_given"),
-        )
-    )
-    given = F.expr("if(lacks_given, NULL, substring_index(first_name, '-', 1))")
-    family = F.expr(
-        "coalesce(business_name, if(lacks_given, concat_ws('', first_name, last_name), last_name))"
-    )
-    return parts.select(
-        "customer_id", "digits", _letters(given).alias("given"), _letters(family).alias("family")
+    named = names.withColumn("name", F.expr("concat_ws(' ', as_given.name, '/', as_family.name)"))
+    named = named.where("name <> '/'")
+    others = (f"coalesce(max(as_{part}.bearers) - 1 + {_UNSEEN}D, {size})" for part in PARTS)
+    strangers = f"greatest({' * '.join(others)} / {size}, count(*) - {_RECORDS_OF_ONE_PERSON})"
+    shared = named.groupBy("name").agg(
+        (moving_share / F.expr(strangers)).alias("odds"),
+        F.expr("count(*) > 1 AND bool_or(own) AS shared"),
     )
+    holders = lookup(named, materialize(shared.where("shared")), ["name"], "inner")
+    odds = f"if(own, odds, odds * {_TYPO} / doubt) AS odds"
+    return materialize(holders.selectExpr("name", "customer_id", "digits", "own", odds))
 
 
-def _same_phone_ties(records: DataFrame) -> DataFrame:
-    """Ties records with one phone number whose names agree but for a typo or a missing part.
+def _candidates(holders: DataFrame) -> DataFrame:
+    """(customer_id, other_id, odds, mistyped) for all namesakes whom further evidence could tie.
 
-    Relatives share a phone and a family name. So a record that lacks a name part is tied only if
-    the phone's other records all have one value for that part.
+    A name with more than a few dozen holders cannot get there by area and purchases. Such a block
+    is not dropped but split by the phones' typo keys. Where more than two of a name's phones share
+    a key, they are a run of numbers rather than a slip.
     """
-    spans = (F.expr(f"min({part}) <=> max({part}) AS one_{part}") for part in ("given", "family"))
-    phones = records.dropna(subset="digits").groupBy("digits").agg(F.count("*").alias("n"), *spans)
-    sharing = materialize(lookup(records, phones.where("n > 1"), ["digits"], "inner"))
-    signatures = {
-        "name": typo_keys(F.concat("given", "family")),
-        "family": F.when(F.col("one_given"), typo_keys(F.col("family"))),
-        "given": F.when(F.col("one_family"), typo_keys(F.col("given"))),
-        "phone": F.expr("if(one_given AND one_family, array(''), NULL)"),
-    }
-    holdings = stack(
-        sharing.withColumn("kind", F.lit(kind)).withColumn("key", F.explode(keys))
-        for kind, keys in signatures.items()
+    hopeful = holders.where(F.col("odds") * _MOST_FROM_AREA * _MOST_FROM_PURCHASES >= 1)
+    written = hopeful.where("own").selectExpr("name", "customer_id AS other_id")
+    by_name = hopeful.join(written, "name").where("NOT own OR customer_id < other_id")
+
+    keyed = holders.withColumn("key", F.explode(typo_keys(F.col("digits"))))
+    best = F.max(F.struct("own", "odds", "customer_id", "digits"))
+    phones = keyed.groupBy("name", "key", "digits").agg(best.alias("holder")).groupBy("name", "key")
+    by_phone = (
+        phones.agg(F.min("holder").alias("a"), F.max("holder").alias("b"), F.count("*").alias("n"))
+        .where(F.expr("n = 2 AND b.own") & one_typo_apart(F.col("a.digits"), F.col("b.digits")))
+        .selectExpr("a.customer_id", "b.customer_id AS other_id", "a.odds", "true AS mistyped")
     )
-    return _ties(holdings, ["digits", "kind", "key"], "customer_id")
+    pairs = stack([by_name, by_phone]).groupBy("customer_id", "other_id")
+    return pairs.agg(F.max("odds").alias("odds"), F.bool_or("mistyped").alias("mistyped"))
 
 
-def _with_share(rows: DataFrame, column: str, size: int) -> DataFrame:
-    """Adds <column>_share: the rows with this row's value, as a share of `size` customers."""
-    shares = rows.groupBy(column).agg((F.count("*") / size).alias(f"{column}_share"))
-    return lookup(rows, materialize(shares), [column], "inner")
+def _with_share(rows: DataFrame, column: str) -> DataFrame:
+    """Adds `share`: how many of the rows have this row's value in `column`, if that is not null."""
+    counts = materialize(rows.groupBy(column).count())
+    total = counts.agg(F.sum("count")).first()[0]
+    shares = counts.select(column, (F.col("count") / F.lit(total)).alias("share"))
+    return lookup(rows, shares, [column], "inner")
 
 
-def _family_keys(named: DataFrame) -> DataFrame:
-    """For each family name: its `keys` that can tie records, each with its number of bearers.
+def _profiles(records: DataFrame, warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """For the `wanted` customers: their phone's area, and the brands and models that they bought.
 
-    Those are the name itself, and the typo keys that another spelling has too.
+    Each comes with the share of all customers or purchases that have it.
     """
-    spellings = named.groupBy("family").count()
-    keyed = materialize(spellings.withColumn("key", F.explode(typo_keys(F.col("family")))))
-    keys = keyed.groupBy("key").agg(
-        F.sum("count").alias("bearers"), F.expr("count(*) > 1 OR bool_or(key = family) AS useful")
-    )
-    useful = lookup(keyed, keys.where("useful"), ["key"], "inner")
-    return useful.groupBy("family").agg(F.expr("collect_list((key, bearers)) AS keys"))
-
+    dialled = records.selectExpr("customer_id", "digits", f"left(digits, {_AREA_DIGITS}) AS area")
+    sold = warehouse.sales.select("customer_id", "model_id").dropna().distinct()
+    sold = materialize(lookup(sold, warehouse.models.select("model_id", "brand_id"), ["model_id"]))
 
-def _rare_name_ties(records: DataFrame, warehouse: Warehouse, max_chance: float) -> DataFrame:
-    """Ties records whose shared name, phone area and, if needed, car brand are too rare for chance.
+    def choices(column: str) -> DataFrame:
+        listed = F.collect_set(F.struct(column, "share")).alias(column)
+        return _with_share(sold, column).groupBy("customer_id").agg(listed)
 
-    `chance` is the number of strangers expected to share a signature if its parts were independent.
-    It grows with the table, so that a common name never ties namesakes.
-    """
-    named = records.dropna().withColumn("area", F.left("digits", F.lit(_AREA_DIGITS)))
-    size = max(named.count(), 1)
-    bought = lookup(warehouse.sales, warehouse.models, ["model_id"], "inner")
-    bought = bought.select("customer_id", "brand_id").dropna().distinct()
-    family_keys, weighed, bought = run_together(
+    for trait in run_together(
         records.sparkSession,
-        lambda: _family_keys(named),
-        lambda: _with_share(_with_share(named, "given", size), "area", size),
-        lambda: _with_share(materialize(bought), "brand_id", size),
+        lambda: _with_share(dialled, "area"),
+        lambda: choices("brand_id"),
+        lambda: choices("model_id"),
+    ):
+        wanted = wanted.join(trait, "customer_id", "left")
+    return materialize(wanted.select("customer_id", F.struct("*").alias("profile")))
+
+
+def _phone_evidence() -> Column:
+    return F.expr(
+        f"""CASE WHEN mistyped THEN {_MISTYPED_PHONE}
+                 WHEN a.area = b.area THEN least({_KEEPS_AREA} / a.share, {_MOST_FROM_AREA})
+                 WHEN a.area <> b.area THEN (1 - {_KEEPS_AREA}) / (1 - least(a.share, b.share))
+                 ELSE 1 END"""
+    )
+
+
+def _purchase_evidence() -> Column:
+    """A common choice says the more the rarer it is, and the fewer different cars the two have."""
+    terms = (
+        f"""{loyalty} / size(a.{column}) / size(b.{column}) * aggregate(
+            array_intersect(a.{column}, b.{column}), 0D, (total, both) -> total + 1 / both.share)"""
+        for column, loyalty in _LOYALTY.items()
     )
-    by_name = materialize(
-        lookup(weighed, family_keys, ["family"], "inner", keys_like=named)
-        .selectExpr("*", "given_share * area_share AS share", "inline(keys)")
-        .selectExpr("customer_id", "key", "given", "area", "(bearers - 1) * share AS chance")
-        .where(f"chance > 0 AND chance <= {max_chance / _LEAST_BRAND_SHARE}")
+    evidence = f"least({1 - sum(_LOYALTY.values())} + {' + '.join(terms)}, {_MOST_FROM_PURCHASES})"
+    return F.expr(f"if(a.brand_id IS NULL OR b.brand_id IS NULL, 1, {evidence})")
+
+
+def _other_phone_ties(names: DataFrame, warehouse: Warehouse, moving_share: float) -> DataFrame:
+    """Ties the candidates who are more likely one person than two."""
+    records = names.where("own")
+    pairs = materialize(_candidates(_with_name_odds(names, max(records.count(), 1), moving_share)))
+    wanted = pairs.selectExpr("explode(array(customer_id, other_id)) AS customer_id").distinct()
+    profiles = _profiles(records, warehouse, wanted)
+    return (
+        pairs.join(profiles.toDF("customer_id", "a"), "customer_id")
+        .join(profiles.toDF("other_id", "b"), "other_id")
+        .where("(a.digits = b.digits) IS NOT TRUE")
+        .where(F.col("odds") * _phone_evidence() * _purchase_evidence() >= 1)
+        .select("customer_id", "other_id")
     )
-    brand_share = F.greatest("brand_id_share", F.lit(_LEAST_BRAND_SHARE))
-    by_brand = by_name.join(bought, "customer_id")
-    by_brand = by_brand.withColumn("chance", F.col("chance") * brand_share)
-    holdings = stack([by_name, by_brand]).where(F.col("chance") <= max_chance)
-    signature = F.concat_ws(" ", "key", "given", "area", "brand_id")
-    holdings = holdings.select("customer_id", signature.alias("key"))
-    return _ties(materialize(holdings), ["key"], "customer_id")
 
 
-def match_customers(warehouse: Warehouse, max_chance: float = 0.005) -> DataFrame:
+def match_customers(warehouse: Warehouse, moving_share: float = 0.015) -> DataFrame:
     """Every stored customer with person_id, the lowest customer_id of the same person.
 
-    record_count is the number of that person's records. same_phone and rare_name tell by which
-    evidence this record is tied to another. A name ties records with different phones only if at
-    most `max_chance` strangers are expected to share it. Keep that below the share of customers
-    who register again with a new phone, and most such ties will be right.
+    record_count is the number of that person's records. same_phone and other_phone tell how this
+    record is tied to another. `moving_share` is the share of records whose person also has one with
+    another phone; raising it finds more of those, and ties more namesakes.
     """
-    records = materialize(_records(warehouse.customers))
-    by_phone, by_name = run_together(
-        records.sparkSession,
-        lambda: _same_phone_ties(records),
-        lambda: _rare_name_ties(records, warehouse, max_chance),
-    )
-    by_phone = by_phone.withColumn("same_phone", F.lit(True))
-    by_name = by_name.withColumn("rare_name", F.lit(True))
-    ties = materialize(stack([by_phone, by_name]).distinct())
-    evidence = ties.groupBy("customer_id").agg(
-        F.bool_or("same_phone").alias("same_phone"), F.bool_or("rare_name").alias("rare_name")
-    )
-    persons = connected_components(ties.select("customer_id", "first_holder"))
-    tied = persons.withColumnRenamed("node", "customer_id").join(evidence, "customer_id")
-    return warehouse.customers.join(tied, "customer_id", "left").selectExpr(
+    spark = warehouse.customers.sparkSession
+    with keeping_result(spark) as keep:
+        names = materialize(readings(materialize(cleaned(warehouse.customers))))
+        same, other = run_together(
+            spark,
+            lambda: _same_phone_ties(names),
+            lambda: _other_phone_ties(names, warehouse, moving_share),
+        )
+        ties = same.selectExpr("*", "true AS same").union(other.selectExpr("*", "false"))
+        ties = materialize(ties.distinct())
+        ends = ties.selectExpr("explode(array(customer_id, other_id)) AS node", "same")
+        evidence = ends.groupBy("node").agg(
+            F.expr("bool_or(same) AS same_phone"), F.expr("bool_or(NOT same) AS other_phone")
+        )
+        tied = keep(connected_components(ties.drop("same")).join(evidence, "node"))
+    return warehouse.customers.join(tied, F.expr("customer_id = node"), "left").selectExpr(
         "customer_id",
         *NAME,
         "phone",
         "coalesce(component, customer_id) AS person_id",
         "coalesce(size, 1) AS record_count",
         "same_phone IS TRUE AS same_phone",
-        "rare_name IS TRUE AS rare_name",
+        "other_phone IS TRUE AS other_phone",
     )

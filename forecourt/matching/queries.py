@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.matching import catalog, identities, repair
+from forecourt.matching import catalog, identities, phones, repair
 from forecourt.plans.feed import parse
 from forecourt.schemas import ARRIVALS, STAGING
 from forecourt.sources.tables import read_table, stack
@@ -37,7 +37,7 @@ def repair_packed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_customer_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones that chains of corrections show to belong to one buyer."""
     feed = stack(read_table(spark, data_dir, table) for table in (STAGING, ARRIVALS))
-    return identities.link_phones(parse(feed, "id"))
+    return phones.link_phones(parse(feed, "id"))
 
 
 def match_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,16 +47,39 @@ def near_pairs(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFra
     )
 
 
-def typo_keys(text: Column, longest: int = 200) -> Column:
-    """The text and its forms with one character left out.
+def typo_keys(text: Column, pieces: int = 8) -> Column:
+    """A fixed number of hashes for a text of any length, each of the text without one piece.
 
-    Two texts that differ by one added, lost or changed character, or by two swapped neighbours,
-    share at least one of these keys. Their size grows with the square of the length, so a text of
-    more than `longest` characters has only itself as a key.
+    Texts that differ by one added, lost or changed character, or by one moved up to two places,
+    share a key. For that the pieces overlap, and are cut both for this length and for one less.
     """
 
-    def leave_out(position: Column) -> Column:
-        return F.overlay(text, F.lit(""), position, F.lit(1))
+    def without_piece(number: Column) -> Column:
+        size, piece = F.length(text) - number % 2, F.floor(number / 2)
+        start, end = (F.floor(size * (piece + cut) / pieces).cast("int") for cut in (0, 1))
+        return F.xxhash64(size, F.left(text, start), F.right(text, size - end - 2))
 
-    forms = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), leave_out))
-    return F.when(F.length(text) > longest, F.array(text)).otherwise(forms)
+    keys = F.transform(F.sequence(F.lit(0), F.lit(2 * pieces - 1)), without_piece)
+    return F.when(text.isNotNull(), F.array_distinct(keys))
+
+
+def one_typo_apart(first: Column, second: Column) -> Column:
+    """Whether two different texts differ by just one of the typos that `typo_keys` names.
+
+    It looks only at what follows the first difference, since Spark's edit distance takes quadratic
+    time even with a bound.
+    """
+
+    def letters(text: Column) -> Column:
+        return F.split(text, "")
+
+    def mended_at(at: Column) -> Column:
+        def equal_after(skipped: int, their_skipped: int) -> Column:
+            return F.substr(first, at + skipped) == F.substr(second, at + their_skipped)
+
+        ours, theirs = (F.sort_array(letters(F.substr(t, at, F.lit(3)))) for t in (first, second))
+        moved = equal_after(3, 3) & (ours == theirs)
+        return equal_after(1, 1) | equal_after(1, 0) | equal_after(0, 1) | moved
+
+    agreeing = F.zip_with(letters(first), letters(second), lambda a, b: a.eqNullSafe(b))
+    return F.exists(F.array(F.array_position(agreeing, False).cast("int")), mended_at)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
+from itertools import cycle
+from os.path import dirname
 
 import pytest
 
@@ -11,6 +14,7 @@ from forecourt.matching import queries
 from forecourt.matching.identities import match_customers
 from forecourt.matching.repair import NAME_PARTS, repair, with_name_parts
 from forecourt.schemas import CUSTOMERS, MODELS, SALES
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import literal_rows
 from forecourt.warehouse import Warehouse
 from tests.samples import sale
@@ -87,6 +91,13 @@ def test_names_lose_their_additions(spark):
     ann = {"first_name": "Ann", "last_name": "Lee", "name_repaired": True}
     cases = {
         "Ann de la Lee": {"first_name": "Ann", "last_name": "de la Lee"},
+        "John van der berg": {"first_name": "John", "last_name": "van der berg"},
+        "Maria de los santos": {"first_name": "Maria", "last_name": "de los santos"},
+        "Peter Van Fleet": {"first_name": "Peter", "last_name": "Van Fleet"},
+        "Naosuke Ii": {"first_name": "Naosuke", "last_name": "Ii"},
+        "NAOSUKE II": {"first_name": "NAOSUKE", "last_name": "II"},
+        "Ann Trade": {"first_name": "Ann", "last_name": "Trade"},
+        "MacDonald": {"first_name": "MacDonald", "name_repaired": True},
         "Drew Mrsic": {"first_name": "Drew", "last_name": "Mrsic"},
         "Dr. Ann Lee, Jr.": ann | {"title": "Dr.", "suffix": "Jr."},
         'mrs Ann "Nan" Lee PhD': ann | {"title": "mrs", "nickname": "Nan", "suffix": "PhD"},
@@ -114,13 +125,14 @@ def test_every_row_and_message_is_repaired_once(spark, odd_dir, empty_dir):
 
 def test_very_long_texts_are_read_whole(spark):
     words, shout = " ".join(["word"] * 100_000), "A" * 300_000
-    people = [(n, "Ann", shout, "1") for n in (1, 2)]
+    people = [(1, "Ann", shout, "1"), (2, "Ann", f"{shout[:1000]}B{shout[1001:]}", "1")]
+    people += [(3, "Bob", "c" * 201, "2"), (4, "Bob", "c" * 100 + "d" + "c" * 100, "2")]
     warehouse = warehouse_of(spark, brands=[(1, "North Star", None)], customers=people)
     row = (f"North Star {words}", f"Ann {shout} {words}")
     feed = literal_rows(spark, [row], "auto string, person_name string")
     parts = repair(feed, warehouse).select("brand_name", "model_name", "last_name", "note")
     assert tuples(parts) == [("North Star", words, shout, words)]
-    assert persons(warehouse) == {1: 1, 2: 1}
+    assert persons(warehouse) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
 def persons(warehouse):
@@ -140,6 +152,11 @@ def test_one_phone_ties_spellings_but_not_relatives(spark, either_size):
         (9, None, None, "+1-555-0103"): 8,
         (10, None, None, None): 10,
         (11, None, None, None): 11,
+        (12, "Mario", "Rossi", "+1-555-0104"): 12,
+        (13, "Maria", "Rossi", "+1-555-0104"): 13,
+        (14, "Jean-Paul", "Morel", "+1-555-0105"): 14,
+        (15, "Jean-Luc", "Morel", "+1-555-0105"): 15,
+        (16, "Tobais", "Holloway", "+1-555-0101"): 4,
     }
     expected = {row[0]: person for row, person in people.items()}
     assert persons(warehouse_of(spark, customers=people)) == expected
@@ -174,6 +191,57 @@ def test_customers_registered_again_are_found(spark, dealer_dir):
     assert len({found[row[0]] for row in originals}) >= 198
 
 
+# For each way to register again, the least share of planted copies that must be found among 4,000
+# and among 40,000 customers. The copies have no sales, so that a name is often all there is.
+RECALL_FLOORS = {
+    "new number": (0.8, 0.6),
+    "mistyped prefix": (0.95, 0.95),
+    "no phone": (0.75, 0.55),
+    "misspelt given name, new number": (0.5, 0.35),
+    "misspelt family name, new number": (0.6, 0.4),
+}
+
+
+@pytest.mark.parametrize(("size", "folder"), [(0, "sf0.01"), (1, "sf0.1")])
+def test_changed_phones_are_followed_and_namesakes_kept_apart(spark, dealer_dir, size, folder):
+    stored, chance = Warehouse.in_folder(spark, f"{dirname(dealer_dir)}/{folder}"), random.Random(9)
+    plain = "first_name || ' ' || last_name RLIKE r'^\\p{L}{5,} \\p{L}{5,}$' AND length(phone) > 12"
+    people = sorted(tuples(stored.customers.where(plain)))
+
+    def number(phone):
+        return re.sub(r"\D", "", phone).lstrip("0")[:6] + f"{chance.randrange(10**10):010}"
+
+    def misspelt(name):
+        at = chance.randrange(1, len(name) - 1)
+        return name[:at] + name[at + 1 :]
+
+    # With given names shuffled and phones drawn anew, no two of these are one person.
+    given = chance.sample([row[1] for row in people], len(people))
+    strangers = [(row[0], first, row[2], number(row[3])) for row, first in zip(people, given)]
+    changes = dict(
+        zip(
+            RECALL_FLOORS,
+            [
+                lambda first, last, phone: (first, last, number(phone)),
+                lambda first, last, phone: (first, last, f"{phone[:2]}7{phone[3:]}"),
+                lambda first, last, phone: (first, last, None),
+                lambda first, last, phone: (misspelt(first), last, number(phone)),
+                lambda first, last, phone: (first, misspelt(last), number(phone)),
+            ],
+        )
+    )
+    planted = list(zip(cycle(changes), chance.sample(strangers, max(400, len(people) // 40))))
+    copies = [(-row[0], *changes[kind](*row[1:])) for kind, row in planted]
+    customers = materialize(table_of(spark, CUSTOMERS, strangers + copies))
+    found = persons(Warehouse(lambda table: customers if table is CUSTOMERS else stored[table]))
+
+    right = Counter(kind for kind, row in planted if found[row[0]] == found[-row[0]])
+    recall = {kind: right[kind] * len(changes) / len(planted) for kind in changes}
+    precision = right.total() / (len(found) - len(set(found.values())))
+    assert all(recall[kind] >= floors[size] for kind, floors in RECALL_FLOORS.items()), recall
+    assert precision >= 0.8, (precision, recall)
+
+
 def test_every_customer_is_matched_once(spark, odd_dir, empty_dir):
     rows = tuples(queries.match_customer_identities(spark, odd_dir))
     assert_same_rows([row[:4] for row in rows], sql_rows(odd_dir, "FROM car_customers"))

@@ -10,32 +10,32 @@ from forecourt.functions.text import first_word, trim_to_null
 # Words that stand before a name, words that follow one, and words that mark a business.
 TITLES = ("Dr", "Miss", "Mr", "Mrs", "Ms", "Mx", "Prof", "Rev", "Sir")
 SUFFIXES = ("Jr", "Sr", "II", "III", "IV", "DDS", "DVM", "Esq", "MD", "PhD")
-BUSINESS_WORDS = (
-    "Cabs",
-    "Company",
-    "Fleet",
-    "GmbH",
-    "Group",
-    "Hire",
-    "Inc",
-    "Leasing",
-    "LLC",
-    "Ltd",
-    "Motor",
-    "Motors",
-    "Rentals",
-    "School",
-    "Trade",
-)
+BUSINESS_WORDS = ("Cabs", "GmbH", "Inc", "Leasing", "LLC", "Ltd", "Motors", "Rentals")
+# Words that mark a business but may be a family name too.
+TRADE_WORDS = ("Company", "Fleet", "Group", "Hire", "Motor", "School", "Trade")
+# Words that begin a family name, apart from it or joined to it.
+PARTICLES = """al bin da das de del della den der di dos du el fitz la las le los mac mc ter van
+    von""".split()
 
 _TITLE = rf"(?i)(?<![^ ])((?:{'|'.join(TITLES)})(?:\.|(?= )))"
-_SUFFIX = rf"(?i)[ ,]++((?:{'|'.join(SUFFIXES)})\.?)(?![^ ,])"
+_PARTICLE = rf"(?i:{'|'.join(PARTICLES)})"
+_NOT_AFTER_PARTICLE = rf"(?<! {_PARTICLE})"
+# Only what follows a second word is an addition, so that nobody loses their only last name.
+_TWO_WORDS = rf"\A(?:(?i:{'|'.join(TITLES)})\.? )?+[^ ]++ .*?"
+_SUFFIX = rf"(?i:(?:{'|'.join(SUFFIXES)})\.?)(?![^ ,])"
+_SUFFIXED = rf"({_TWO_WORDS})[ ,]++({_SUFFIX})(?:[ ,]++{_SUFFIX})*+"
 _NICKNAME = r'"([^"]++)"'
-_BUSINESS = rf"(?i) (?:{'|'.join(BUSINESS_WORDS)})\.?(?![^ ,])"
-# Three or more lower-case words that end the text, after a capitalised one.
-_NOTE = r"(?<![^ ])\p{Lu}[^ ]*+ (\p{Ll}++(?: \p{Ll}++){2,}+)\z"
+_BUSINESS = (
+    rf"(?i)(?: (?:{'|'.join(BUSINESS_WORDS)})"
+    rf"|{_TWO_WORDS}{_NOT_AFTER_PARTICLE} (?:{'|'.join(TRADE_WORDS)}))\.?(?![^ ,])"
+)
+# Three or more lower-case words that end the text, after a capitalised one that is not the first.
+_NOTE = rf"(?<= )\p{{Lu}}[^ ]*+ (?!{_PARTICLE} )(\p{{Ll}}++(?: \p{{Ll}}++){{2,}}+)\z"
 # `Last, First`, or `FirstLast` run together.
-_MISJOINED = r"\A(?:([^,]++), ?([^,]++)|(\p{Lu}\p{Ll}{2,}+)(\p{Lu}[^ ]++))\z"
+_MISJOINED = (
+    r"\A(?:([^,]++), ?([^,]++)"
+    rf"|(?!{_PARTICLE}\p{{Lu}})(\p{{Lu}}\p{{Ll}}{{2,}}+)(\p{{Lu}}[^ ]++))\z"
+)
 # Any run of white space but a single plain space.
 _ODD_SPACE = r"[\s\p{Z}](?:[\s\p{Z}]++|(?<! ))"
 
@@ -50,14 +50,14 @@ def tidy_spaces(text: Column) -> Column:
     return trim_to_null(_replace_rare(text, _ODD_SPACE, " "))
 
 
-def _found(text: Column, pattern: str) -> Column:
-    return trim_to_null(F.regexp_extract(text, pattern, 1))
+def _found(text: Column, pattern: str, group: int = 1) -> Column:
+    return trim_to_null(F.regexp_extract(text, pattern, group))
 
 
 def is_plain(name: Column) -> Column:
     """Whether a name is just `First Last`, as most are, so that costlier patterns can skip it."""
     has_addition = first_word(name).isin(*TITLES) | F.substring_index(name, " ", -1).isin(
-        *(word.capitalize() for word in (*TITLES, *SUFFIXES, *BUSINESS_WORDS))
+        *(word.capitalize() for word in (*TITLES, *BUSINESS_WORDS))
     )
     return name.rlike(r"\A\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++\z") & ~has_addition
 
@@ -72,14 +72,15 @@ def additions(name: Column) -> dict[str, Column]:
     return {
         "title": _found(name, _TITLE),
         "nickname": _found(name, _NICKNAME),
-        "suffix": _found(name, _SUFFIX),
+        "suffix": _found(name, _SUFFIXED, 2),
         "is_business": name.rlike(_BUSINESS).eqNullSafe(True),
     }
 
 
 def without_additions(name: Column) -> Column:
     """A tidied name without its titles, nicknames and suffixes."""
-    return trim_to_null(_replace_rare(name, f" ?{_NICKNAME}|{_SUFFIX}|{_TITLE} ?", ""))
+    bare = F.regexp_replace(name, _SUFFIXED, "$1")
+    return trim_to_null(F.regexp_replace(bare, f" ?{_NICKNAME}|{_TITLE} ?", ""))
 
 
 def in_usual_order(name: Column) -> Column:

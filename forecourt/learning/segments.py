@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +14,8 @@ from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
 from forecourt.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 Centres = Sequence[Sequence[float]]
 
 # The axes of a buyer's point. Segments are numbered along the first.
@@ -23,7 +25,7 @@ _AXES = {"paid": "log_price_avg", "bought": "ln(sale_count)", "saved": "discount
 # buyers, so that its iterations do not grow with their number.
 _GRID_STEP = 1 / 16
 
-# Centres that move less than this, in standard deviations, have settled.
+# Segments have settled when no more than this share of buyers is nearer to another one's mean.
 _SETTLED = 0.02
 _MOST_STEPS = 100
 
@@ -53,7 +55,7 @@ def _nearest(centres: Centres) -> Column:
 
 def _means(points: DataFrame, group: Column) -> Centres:
     means = points.groupBy(group).agg(*(F.avg(axis) for axis in _AXES))
-    return sorted(row[1:] for row in means.collect())
+    return [row[1:] for row in sorted(means.collect())]
 
 
 def _grid_centres(points: DataFrame, count: int) -> Centres:
@@ -61,7 +63,7 @@ def _grid_centres(points: DataFrame, count: int) -> Centres:
     # Sorting makes the seeded start the same however the sales were partitioned.
     cells = materialize(points.selectExpr(*snapped).groupBy(*_AXES).count().orderBy(*_AXES))
     examples = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(cells)
-    k_means = KMeans(k=count, weightCol="count", maxIter=_MOST_STEPS, tol=_SETTLED / 2, seed=0)
+    k_means = KMeans(k=count, weightCol="count", maxIter=_MOST_STEPS, tol=_GRID_STEP / 6, seed=0)
     # The block solver fails when there are fewer different points than centres.
     return [centre.tolist() for centre in k_means.setSolver("row").fit(examples).clusterCenters()]
 
@@ -71,8 +73,19 @@ def _price_band_centres(points: DataFrame, count: int) -> Centres:
     return _means(points, sum((F.col("paid") > cut).cast("int") for cut in cuts))
 
 
-def _centres(points: DataFrame, count: int) -> Centres:
-    """The better of two starts, settled by k-means steps on the buyers themselves.
+def _filled_up(points: DataFrame, centres: Centres, count: int) -> Centres:
+    """Adds the buyer who is farthest from all centres as a centre, until there are `count`."""
+    while len(centres) < count:
+        distance = F.array_min(_squared_distances(centres))
+        farthest, *point = points.agg(F.max(F.struct(distance, *_AXES))).first()[0]
+        if farthest == 0:
+            break
+        centres = [*centres, tuple(point)]
+    return centres
+
+
+def _start(points: DataFrame, count: int) -> Centres:
+    """The better of two starts.
 
     k-means can end in a poor local optimum. Offering it equal price bands as another start makes
     sure that it never does worse than that plain segmentation.
@@ -83,12 +96,22 @@ def _centres(points: DataFrame, count: int) -> Centres:
         lambda: _price_band_centres(points, count),
     )
     costs = points.agg(*(F.sum(F.array_min(_squared_distances(start))) for start in starts)).first()
-    centres = sorted(starts[costs.index(min(costs))])
+    return starts[costs.index(min(costs))]
+
+
+def _segment(points: DataFrame, count: int) -> Column:
+    """Settles the start by k-means steps on the buyers themselves, refilling any empty segment."""
+    centres = _filled_up(points, _start(points, count), count)
     for _ in range(_MOST_STEPS):
-        before, centres = centres, _means(points, _nearest(centres))
-        if max(map(math.dist, before, centres)) < _SETTLED:
-            break
-    return centres
+        segment = _nearest(sorted(map(tuple, centres)))
+        means = _means(points, segment)
+        if len(means) == len(centres):
+            astray = points.agg(F.avg((_nearest(means) != segment).cast("int"))).first()[0]
+            if astray <= _SETTLED:
+                return segment
+        centres = _filled_up(points, means, count)
+    log.warning("The segments have not settled after %d steps", _MOST_STEPS)
+    return segment
 
 
 def segment_customers(warehouse: Warehouse, segments: int = 5) -> DataFrame:
@@ -109,4 +132,4 @@ def segment_customers(warehouse: Warehouse, segments: int = 5) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(1))
     points = _standardised(profiles)
-    return points.select(*profiles.columns, _nearest(_centres(points, segments)).alias("segment"))
+    return points.select(*profiles.columns, _segment(points, segments).alias("segment"))

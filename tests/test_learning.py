@@ -205,3 +205,9 @@ def test_segments_when_only_the_price_varies(spark, seed):
 def test_identical_buyers_share_one_segment(spark):
     warehouse = warehouse_of(spark, sales=[sale(n, customer=n) for n in range(3)])
     assert [row.segment for row in segment_customers(warehouse).collect()] == [1, 1, 1]
+
+
+def test_all_segments_are_used_when_one_buyer_is_far_from_the_rest(spark):
+    discounts = [n / 10_000 for n in range(200)] + [100.0]
+    sales = [sale(n, customer=n, discount=discount) for n, discount in enumerate(discounts)]
+    assert_well_segmented(tuples(segment_customers(warehouse_of(spark, sales=sales))))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from posixpath import basename
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.conditions import any_of
 from forecourt.reports.standard import person_name, sale_year
 from forecourt.schemas import DAY, ID, MONEY, MONEY_TOTAL, NUMBER, SALES, TEXT, Table
+from forecourt.sources.files import make_folder
 from forecourt.sources.releases import Releases
 from forecourt.sources.tables import read_folders
 from forecourt.warehouse import Warehouse
@@ -28,6 +33,9 @@ FLAT_SALES = Table(
 
 SALES_BY_YEAR = "sales_by_year"
 
+# What Spark calls the folder of a null.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def flat_sales(warehouse: Warehouse) -> DataFrame:
     """One row for each sale, in the feed's packed form. An unknown id leaves its columns null."""
@@ -41,15 +49,25 @@ def flat_sales(warehouse: Warehouse) -> DataFrame:
     return FLAT_SALES.conform(rows)
 
 
-def write_by_year(sales: DataFrame, target: Releases) -> None:
+def write_by_year(
+    sales: DataFrame, target: Releases, years: Collection[int | None] | None = None
+) -> None:
     """Stores each sale once, in the folder of its year; undated sales get a folder too.
 
-    The years that `sales` holds replace their earlier folders, all at once, and other years stay
-    as they are. Rows are not shuffled by year, so all tasks share in writing a large one.
+    `sales` replaces the whole stored table. With `years`, where None stands for the undated, only
+    those are replaced and the others stay as they are. A replaced year without sales is left empty.
+    Rows are not shuffled by year, so all tasks share in writing a large one.
     """
-    by_year = sales.distinct().select(*SALES.columns, sale_year())
+    by_year = sales.select(*SALES.columns, sale_year())
+    if years is None:
+        replaced = map(basename, target.current(f"{SALES_BY_YEAR}/year=*"))
+    else:
+        by_year = by_year.where(any_of(f"year <=> {year or 'NULL'}" for year in years))
+        replaced = (f"year={year or _UNDATED}" for year in years)
     with target.new() as release:
-        by_year.write.partitionBy("year").parquet(f"{release}/{SALES_BY_YEAR}")
+        by_year.distinct().write.partitionBy("year").parquet(f"{release}/{SALES_BY_YEAR}")
+        for name in replaced:
+            make_folder(target.spark, f"{release}/{SALES_BY_YEAR}/{name}")
 
 
 def read_by_year(target: Releases, year: int | None = None) -> DataFrame:

@@ -39,8 +39,14 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Writes archived (file_name, line_text) rows as text files, one subfolder for each name."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    """Writes archived (file_name, line_text) rows as text files, one subfolder for each name.
+
+    A reader takes U+FEFF at the start of a file for a byte order mark and drops it. An empty line
+    keeps a record that starts with it out of that place, so it reads the same wherever it lands.
+    """
+    line = F.col("line_text")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines.select("file_name", guarded.alias("line")).write.partitionBy("file_name").text(folder)
 
 
 def _unquoted(field: Column) -> Column:

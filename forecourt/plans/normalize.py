@@ -27,6 +27,14 @@ from forecourt.warehouse import Warehouse
 CATALOG_FIELDS = (*MODEL_KEY, "bad_consumption", "color_name", "origin_country")
 SALE_KEYS = ("model_id", "customer_id", "color_id")
 
+# The feed fields that name a dimension's row.
+NATURAL_KEYS = {
+    BRANDS: ["brand_name"],
+    MODELS: ["brand_name", "model_name"],
+    COLORS: ["color_name"],
+    CUSTOMERS: ["phone"],
+}
+
 # The columns that tell a table's rows apart, in the order in which its keys run. Sales run by
 # date, so that the stored files cover short spans and a report on one year skips the others.
 KEY_ORDER = {

@@ -106,3 +106,9 @@ SALES = Table(
 # Parents come before the tables that refer to them.
 DIMENSIONS = (BRANDS, MODELS, COLORS, CUSTOMERS)
 WAREHOUSE_TABLES = (*DIMENSIONS, SALES)
+
+
+def types_of(*columns: str) -> dict[str, T.DataType]:
+    """The types that some columns have in the warehouse, whichever tables they belong to."""
+    declared = {name: kind for table in WAREHOUSE_TABLES for name, kind in table.types.items()}
+    return {column: declared[column] for column in columns}

@@ -28,6 +28,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in system.globStatus(located) or ())
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, located = locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Creates a folder and its parents where they are missing."""
     system, located = locate(spark, path)

@@ -10,17 +10,19 @@ from forecourt.schemas import ARRIVALS
 from forecourt.sources import files
 from forecourt.sources.releases import Releases
 
+# A batch of this size has about as many keys as the Bloom filter of a join can tell apart.
+BATCH_BYTES = 200 << 20
+_ROWS_PER_FILE = 250_000
 
-def read_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The messages under `folder` as a stream. A backlog is taken `files_per_batch` at a time."""
+
+def read_inbox(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The messages under `folder` as a stream. A backlog is taken `batch_bytes` at a time."""
     reader = spark.readStream.schema(ARRIVALS.schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay(arrivals: DataFrame, location: str, batches: int) -> DataFrame:
-    """Delivers a stored table of messages to an inbox, and streams it in about `batches`.
+    """Delivers a stored table of messages to an inbox, and streams it in `batches` or more.
 
     This is how a new stream catches up on history. The inbox under `location` is filled only once,
     so a stream that was stopped finds the same files again.
@@ -28,9 +30,9 @@ def replay(arrivals: DataFrame, location: str, batches: int) -> DataFrame:
     spark = arrivals.sparkSession
     deliveries = Releases(spark, location)
     if not deliveries.published():
-        rows_per_file = math.ceil(arrivals.count() / batches)
+        rows_per_file = min(math.ceil(arrivals.count() / batches), _ROWS_PER_FILE)
         with deliveries.new() as release:
             arrivals.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{release}/inbox")
     [inbox] = deliveries.current("inbox")
-    delivered = len(files.find(spark, inbox, "*.parquet"))
-    return read_inbox(spark, inbox, math.ceil(delivered / batches))
+    share = math.ceil(files.size_of(spark, inbox) / batches)
+    return read_inbox(spark, inbox, min(share, BATCH_BYTES))

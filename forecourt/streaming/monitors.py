@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.clustering import by_hash, by_range, clustered, near
 from forecourt.operators.filters import where_computed
 from forecourt.operators.joins import lookup, narrowed, without
 from forecourt.plans.feed import NAME, parse
@@ -17,13 +18,19 @@ from forecourt.streaming.store import Batch, StreamTable
 _FAULT_COUNTS = {"incomplete_count": COUNT, "malformed_count": COUNT, "late_count": COUNT}
 
 # Each message once, with what it added to its day's fault counts.
-SEEN_MESSAGES = StreamTable("seen_messages", {"arrival_id": ID, "sent_day": DAY, **_FAULT_COUNTS})
+SEEN_MESSAGES = StreamTable(
+    "seen_messages",
+    {"arrival_id": ID, "sent_day": DAY, **_FAULT_COUNTS},
+    place=by_range("arrival_id"),
+)
 DAILY_HEALTH = StreamTable(
     "daily_health",
     {"sent_day": DAY, "message_count": COUNT, "repeat_count": COUNT, **_FAULT_COUNTS},
 )
 PHONE_ALERTS = StreamTable(
-    "phone_alerts", {"phone": TEXT, "first_name": TEXT, "last_name": TEXT, "customer_id": ID}
+    "phone_alerts",
+    {"phone": TEXT, "first_name": TEXT, "last_name": TEXT, "customer_id": ID},
+    place=by_hash("phone"),
 )
 
 
@@ -40,7 +47,7 @@ def update_health(messages: DataFrame, batch: Batch, late_after_days: int = 30)
         "int(malformed) AS malformed_count",
         f"if(datediff(date(sent_at), sale_date) > {late_after_days:d}, 1, 0) AS late_count",
     )
-    unseen = without(deliveries, batch.earlier_rows(SEEN_MESSAGES), ["arrival_id"])
+    unseen = without(deliveries, batch.earlier_rows(SEEN_MESSAGES, messages), ["arrival_id"])
     first_seen = batch.add(SEEN_MESSAGES, unseen)
     # Every delivery is booked as a repeat, and a message's first one is booked back.
     bookings = [
@@ -52,6 +59,11 @@ def update_health(messages: DataFrame, batch: Batch, late_after_days: int = 30)
     batch.replace(DAILY_HEALTH, stack(bookings).groupBy("sent_day").agg(*totals))
 
 
+def by_phone(customers: DataFrame) -> DataFrame:
+    """A scratch copy of the customers, of which a batch need read only its own phones' parts."""
+    return materialize(clustered(customers, PHONE_ALERTS.place))
+
+
 def alert_phone_conflicts(messages: DataFrame, batch: Batch, customers: DataFrame) -> None:
     """Adds to PHONE_ALERTS each stored phone that the batch is the first to show under a new name.
 
@@ -60,7 +72,8 @@ def alert_phone_conflicts(messages: DataFrame, batch: Batch, customers: DataFram
     buyer = ["phone", *NAME]
     buyers = where_computed(parse(messages), "phone IS NOT NULL").select(*buyer).distinct()
     buyers = materialize(buyers)
-    holders = narrowed(customers, buyers, ["phone"])
-    unheard = without(without(buyers, holders, buyer), batch.earlier_rows(PHONE_ALERTS), buyer)
+    holders = materialize(narrowed(near(customers, buyers, PHONE_ALERTS.place), buyers, ["phone"]))
+    raised = batch.earlier_rows(PHONE_ALERTS, buyers)
+    unheard = without(without(buyers, holders, buyer), raised, buyer)
     owners = lowest_ids(holders, ["phone"], "customer_id")
     batch.add(PHONE_ALERTS, lookup(unheard, owners, ["phone"], "inner", keys_like=buyers))

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from forecourt.operators.joins import lookup, narrowed
-from forecourt.operators.keys import highest_id, number_new_rows, number_rows
+from forecourt.operators.clustering import by_day, by_hash
+from forecourt.operators.joins import lookup, narrowed, without
+from forecourt.operators.keys import number_rows
 from forecourt.operators.picking import earliest
 from forecourt.plans.feed import FIELDS
-from forecourt.plans.normalize import KEY_ORDER
+from forecourt.plans.normalize import KEY_ORDER, NATURAL_KEYS
 from forecourt.plans.screening import check_rows, raw_if_rejected, rejected_rows, sound_rows
 from forecourt.rules import warehouse_rules
 from forecourt.schemas import (
@@ -22,6 +23,7 @@ from forecourt.schemas import (
     BRANDS,
     COLORS,
     CUSTOMERS,
+    ID,
     MODELS,
     SALES,
     SENT_ORDER,
@@ -35,19 +37,13 @@ from forecourt.streaming.staging import REJECTED_MESSAGES
 from forecourt.streaming.store import Batch, StreamStore, StreamTable
 from forecourt.warehouse import Warehouse
 
-_NATURAL_KEYS = {
-    BRANDS: ["brand_name"],
-    MODELS: ["brand_name", "model_name"],
-    COLORS: ["color_name"],
-    CUSTOMERS: ["phone"],
-}
-
 
 def _dimension(table: Table, extra: Mapping[str, DataType] | None = None) -> StreamTable:
     """A dimension whose rows tell which message they stem from, so that the earliest can win."""
     types = {**table.types, **(extra or {}), **{name: ARRIVALS.types[name] for name in SENT_ORDER}}
-    merge = partial(earliest, keys=[table.id_column], order=SENT_ORDER)
-    return StreamTable(table.name, types, merge=merge)
+    key, place = [table.id_column], by_hash(NATURAL_KEYS[table][-1])
+    merge = partial(earliest, keys=key, order=SENT_ORDER)
+    return StreamTable(table.name, types, key=key, merge=merge, place=place)
 
 
 _STORED = {
@@ -55,8 +51,9 @@ _STORED = {
     MODELS: _dimension(MODELS, {"brand_name": TEXT}),
     COLORS: _dimension(COLORS),
     CUSTOMERS: _dimension(CUSTOMERS),
-    SALES: StreamTable(SALES.name, SALES.types),
+    SALES: StreamTable(SALES.name, SALES.types, place=by_day("sale_date")),
 }
+_HIGHEST_IDS = StreamTable("highest_ids", {"table_name": TEXT, "id": ID})
 
 
 def read_warehouse(store: StreamStore) -> Warehouse:
@@ -70,10 +67,10 @@ def read_warehouse(store: StreamStore) -> Warehouse:
     )
 
 
-def _grow(batch: Batch, table: Table, accepted: DataFrame) -> DataFrame:
+def _grow(batch: Batch, table: Table, accepted: DataFrame, highest: Mapping[str, int]) -> DataFrame:
     """Adds the earliest row of each key that the batch has to a dimension; returns their ids."""
-    stored, key, id_column = _STORED[table], _NATURAL_KEYS[table], table.id_column
-    earlier = batch.earlier_rows(stored)
+    stored, key, id_column = _STORED[table], NATURAL_KEYS[table], table.id_column
+    earlier = batch.earlier_rows(stored, accepted)
     details = F.struct(*(column for column in stored.columns if column not in (id_column, *key)))
     rows = (
         stack([accepted, narrowed(earlier, accepted, key)])
@@ -87,7 +84,7 @@ def _grow(batch: Batch, table: Table, accepted: DataFrame) -> DataFrame:
         .select(*key, id_column, "details.*")
     )
     is_new = F.isnull(id_column)
-    new = number_rows(rows.where(is_new), key, id_column, highest_id(earlier, id_column))
+    new = number_rows(rows.where(is_new), key, id_column, highest.get(table.name, 0))
     return batch.add(stored, rows.where(~is_new).unionByName(new)).select(*key, id_column)
 
 
@@ -102,21 +99,29 @@ def normalize_feed(messages: DataFrame, batch: Batch, today: date | None = None)
     checked = check_rows(messages, warehouse_rules(today), *SENT_ORDER)
     checked = materialize(checked.select(*SENT_ORDER, *FIELDS, "reason", raw_if_rejected()))
     accepted = sound_rows(checked)
+    highest = dict(batch.earlier_rows(_HIGHEST_IDS).collect())
+    grow = partial(_grow, batch, highest=highest)
 
-    def grow_brands_and_models() -> DataFrame:
-        brands = _grow(batch, BRANDS, accepted)
-        return _grow(batch, MODELS, lookup(accepted, brands, _NATURAL_KEYS[BRANDS]))
+    def grow_brands_and_models() -> tuple[DataFrame, DataFrame]:
+        brands = grow(BRANDS, accepted)
+        return brands, grow(MODELS, lookup(accepted, brands, NATURAL_KEYS[BRANDS]))
 
-    *dimensions, _ = run_together(
+    (brands, models), colors, customers, _ = run_together(
         messages.sparkSession,
         grow_brands_and_models,
-        lambda: _grow(batch, COLORS, accepted),
-        lambda: _grow(batch, CUSTOMERS, accepted),
-        lambda: batch.add(REJECTED_MESSAGES, rejected_rows(checked)),
+        lambda: grow(COLORS, accepted),
+        lambda: grow(CUSTOMERS, accepted),
+        lambda: batch.add(REJECTED_MESSAGES, rejected_rows(checked).distinct()),
     )
 
-    sales = accepted
-    for table, ids in zip((MODELS, COLORS, CUSTOMERS), dimensions):
-        sales = lookup(sales, ids, _NATURAL_KEYS[table], keys_like=accepted)
-    content, earlier = KEY_ORDER[SALES], batch.earlier_rows(_STORED[SALES])
-    batch.add(_STORED[SALES], number_new_rows(sales.select(*content), earlier, content, "sale_id"))
+    sales, added = accepted, {MODELS: models, COLORS: colors, CUSTOMERS: customers}
+    for table, ids in added.items():
+        sales = lookup(sales, ids, NATURAL_KEYS[table], keys_like=accepted)
+    content, earlier = KEY_ORDER[SALES], batch.earlier_rows(_STORED[SALES], accepted)
+    new = without(sales.select(*content), earlier, content)
+    numbered = number_rows(new, content, "sale_id", highest.get(SALES.name, 0))
+    added |= {BRANDS: brands, SALES: batch.add(_STORED[SALES], numbered)}
+
+    ids = (added[t].selectExpr(f"'{t.name}' AS table_name", f"{t.id_column} AS id") for t in added)
+    given = stack([batch.earlier_rows(_HIGHEST_IDS), *ids]).groupBy("table_name")
+    batch.replace(_HIGHEST_IDS, given.agg(F.max("id").alias("id")))

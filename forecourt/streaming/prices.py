@@ -4,44 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from forecourt.functions.money import mean_price
-from forecourt.operators.joins import narrowed
-from forecourt.operators.picking import latest
 from forecourt.plans.feed import PURCHASE, latest_versions, parse
-from forecourt.schemas import (
-    ARRIVALS,
-    COUNT,
-    MONEY,
-    MONEY_TOTAL,
-    SENT_ORDER,
-    TEXT,
-    WAREHOUSE_TABLES,
-    YEAR,
-)
+from forecourt.schemas import COUNT, MONEY, MONEY_TOTAL, SENT_ORDER, TEXT, YEAR
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import stack
+from forecourt.streaming.ledger import Ledger
 from forecourt.streaming.store import Batch, StreamTable
 
-_FIELD_TYPES = {name: kind for table in WAREHOUSE_TABLES for name, kind in table.types.items()}
-_VERSION = ("id", *SENT_ORDER, "purchase")
-
-
-def _standing(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_VERSION).agg(F.sum("weight").alias("weight")).where("weight > 0")
-
-
-# A version of a feed row is entered with weight 1 when it becomes its id's latest, and again with
-# weight -1 when a correction withdraws it. Its purchase is null if it describes none.
-LEDGER = StreamTable(
-    "ledger",
-    {
-        **{name: ARRIVALS.types[name] for name in ("id", *SENT_ORDER)},
-        "purchase": StructType([StructField(name, _FIELD_TYPES[name]) for name in PURCHASE]),
-        "weight": COUNT,
-    },
-    merge=_standing,
-)
+LEDGER = Ledger(PURCHASE)
 BRAND_YEAR_PRICES = StreamTable(
     "brand_year_prices",
     {
@@ -55,40 +27,6 @@ BRAND_YEAR_PRICES = StreamTable(
 )
 
 
-def _entries(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Enters each message that is later than its id's standing version, and withdraws that one."""
-    purchase = F.when(F.col("is_purchase"), F.struct(*PURCHASE)).alias("purchase")
-    parsed = parse(latest_versions(messages), "id", *SENT_ORDER)
-    incoming = parsed.select("id", *SENT_ORDER, purchase)
-    standing = latest(narrowed(ledger, messages, ["id"]).select(*_VERSION), ["id"], SENT_ORDER)
-
-    def entry(rows: DataFrame, weight: int, name: str) -> DataFrame:
-        return rows.select("id", F.struct(*_VERSION, F.lit(weight).alias("weight")).alias(name))
-
-    return (
-        entry(incoming, 1, "new")
-        .join(entry(standing, -1, "old"), "id", "left")
-        .where("old IS NULL OR (new.sent_at, new.arrival_id) > (old.sent_at, old.arrival_id)")
-        .selectExpr("inline(if(old IS NULL, array(new), array(new, old)))")
-    )
-
-
-def _changed_purchases(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The purchases that gain their first describing row (change 1) or lose their last (-1)."""
-    touched, before = (
-        rows.where("purchase IS NOT NULL").select("purchase.*", "weight")
-        for rows in (entries, ledger)
-    )
-    # An untouched purchase that gets through shows no change.
-    before = narrowed(before, touched, PURCHASE).withColumn("earlier", F.col("weight"))
-    return (
-        stack([touched, before])
-        .groupBy(*PURCHASE)
-        .agg(F.expr("int(sum(weight) > 0) - int(coalesce(sum(earlier), 0) > 0) AS change"))
-        .where("change <> 0")
-    )
-
-
 def update_prices(messages: DataFrame, batch: Batch) -> None:
     """Brings BRAND_YEAR_PRICES up to date with a batch.
 
@@ -96,9 +34,10 @@ def update_prices(messages: DataFrame, batch: Batch) -> None:
     withdraws the version before it, even if it describes no purchase itself. Only the ids and
     purchases that the batch touches are regrouped, and the report's sums move by the difference.
     """
-    ledger = batch.earlier_rows(LEDGER)
-    entries = batch.add(LEDGER, _entries(messages, ledger))
-    differences = _changed_purchases(entries, ledger).selectExpr(
+    purchase = F.when(F.col("is_purchase"), F.struct(*PURCHASE)).alias("purchase")
+    parsed = parse(latest_versions(messages), "id", *SENT_ORDER)
+    incoming = materialize(parsed.select("id", *SENT_ORDER, purchase))
+    differences = LEDGER.enter(incoming, batch).selectExpr(
         "brand_name",
         "year(sale_date) AS year",
         "change AS sale_count",

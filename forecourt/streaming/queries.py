@@ -69,5 +69,6 @@ def stream_phone_conflicts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """One alert for each new name under which a stored customer's phone arrives."""
-    job = partial(monitors.alert_phone_conflicts, customers=read_table(spark, data_dir, CUSTOMERS))
+    customers = monitors.by_phone(read_table(spark, data_dir, CUSTOMERS))
+    job = partial(monitors.alert_phone_conflicts, customers=customers)
     return _caught_up(spark, data_dir, target, job).read(monitors.PHONE_ALERTS)

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forecourt.incremental.staging import without_id
+from forecourt.operators.clustering import by_range
 from forecourt.plans.feed import latest_versions
 from forecourt.schemas import ARRIVALS, TEXT
 from forecourt.session import run_together
 from forecourt.streaming.store import Batch, StreamTable
 
-CURRENT_ROWS = StreamTable("staging", ARRIVALS.types, merge=latest_versions)
+CURRENT_ROWS = StreamTable(
+    "staging", ARRIVALS.types, key=["id"], merge=latest_versions, place=by_range("id")
+)
 REJECTED_MESSAGES = StreamTable(
-    "rejected_messages", {**ARRIVALS.types, "reason": TEXT}, merge=lambda rows: rows.distinct()
+    "rejected_messages",
+    {**ARRIVALS.types, "reason": TEXT},
+    key=["arrival_id"],
+    merge=lambda rows: rows.distinct(),
 )
 
 

@@ -2,60 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from posixpath import basename, splitext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.schemas import Table
+from forecourt.operators.clustering import PLACE, clustered, near, placed
+from forecourt.operators.joins import sifted
+from forecourt.operators.sizing import is_small
+from forecourt.schemas import ID, Table
 from forecourt.sources.releases import ANY_OUTPUT, Releases
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import read_folders
 
-# A batch that compacts writes both kinds of folder, and its whole copy has to sort last.
-_CHANGES = "changes"
-_WHOLE = "whole"
+# A folder is named <table>.<level>. One batch's changes have level 0, and a merger of folders has
+# the next higher one. It stands for all lower ones right before it, and a whole copy for all.
+_WHOLE = 99
+
+# Parquet skips rows a page at a time.
+_PAGE_ROWS = 2000
 
 
 @dataclass(frozen=True, eq=False)
 class StreamTable(Table):
-    """A table that batches add to. `merge` reduces all added rows to the table's current ones."""
+    """A table that batches add to.
+
+    `merge` reduces added rows to current ones, and only ever combines rows with one `key`. It must
+    also hold for any part of the history. `place` is what the rows are stored by, if anything.
+    """
 
+    key: Sequence[str] = field(default=(), repr=False)
     merge: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows, repr=False)
+    place: str = field(default="0L", repr=False)
+
+    def open(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with their places."""
+        return read_folders(spark, folders, Table(self.name, {**self.types, PLACE: ID}))
+
+
+def _level(folder: str) -> int:
+    return int(splitext(folder)[1][1:])
 
 
 class StreamStore:
     """One stream's tables and checkpoint, under `location`.
 
-    A batch writes only its own changes, so its writes do not grow with the table, and reading
-    merges them. Once a table is spread over `compact_after` folders, they are merged into one.
+    A batch writes only its own changes, and reading merges them. When more than `compact_after`
+    folders of one level have gathered they become one of the next, so a row is written again only
+    a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, location: str, compact_after: int = 64) -> None:
+    def __init__(self, spark: SparkSession, location: str, compact_after: int = 16) -> None:
         self.spark = spark
         self.releases = Releases(spark, location)
         self.compact_after = compact_after
 
+    def _all_folders(self) -> dict[str, list[str]]:
+        needed: dict[str, list[str]] = defaultdict(list)
+        for folder in self.releases.outputs(ANY_OUTPUT):
+            earlier, level = needed[splitext(basename(folder))[0]], _level(folder)
+            while earlier and (level == _WHOLE or _level(earlier[-1]) < level):
+                earlier.pop()
+            earlier.append(folder)
+        return needed
+
     def folders(self, name: str) -> list[str]:
-        """A table's last whole copy, if it has one, and the changes published since."""
-        folders = self.releases.outputs(f"{name}.*")
-        wholes = [at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)]
-        return folders[max(wholes, default=0) :]
+        """The folders that hold a table, oldest and largest first."""
+        return self._all_folders()[name]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table needs any longer, for their owner to clear away."""
-        names = {splitext(basename(path))[0] for path in self.releases.outputs(ANY_OUTPUT)}
-        return self.releases.unused([folder for name in names for folder in self.folders(name)])
-
-    def unmerged(self, table: StreamTable) -> DataFrame:
-        """The stored rows before `merge`, so that a job can filter them without a shuffle."""
-        return read_folders(self.spark, self.folders(table.name), table)
+        return self.releases.unused(list(chain(*self._all_folders().values())))
 
     def read(self, table: StreamTable) -> DataFrame:
-        """The table as of the last finished batch."""
-        return table.conform(table.merge(self.unmerged(table)))
+        """The table as of the last finished batch. Only keys with later changes are regrouped."""
+        folders = self.folders(table.name)
+        base = table.conform(table.open(self.spark, folders[:1]))
+        changes = table.conform(table.open(self.spark, folders[1:]))
+        if len(folders) < 2 or not table.key:
+            return base.union(changes)
+        if is_small(base):
+            return table.conform(table.merge(base.union(changes)))
+        touched, settled = sifted(base, changes, table.key)
+        return settled.union(table.conform(table.merge(touched.union(changes))))
 
     def apply(self, job: StreamJob, messages: DataFrame, batch_id: int) -> None:
         """Runs `job` on one batch and publishes all that it wrote under the batch's number.
@@ -68,7 +101,7 @@ class StreamStore:
             raise RuntimeError(f"{self.releases.root} is at batch {last}, ahead of its checkpoint")
         if batch_id > last:
             with scratch_scope(self.spark), self.releases.new(batch_id) as release:
-                job(messages, Batch(self, release))
+                job(messages, Batch(self, release, self._all_folders()))
 
     def start(
         self, job: StreamJob, messages: DataFrame, every: str | None = None
@@ -89,26 +122,36 @@ class Batch:
 
     store: StreamStore
     release: str
+    folders: Mapping[str, list[str]]
 
-    def earlier_rows(self, table: StreamTable) -> DataFrame:
-        """What earlier batches added to the table, not merged."""
-        return self.store.unmerged(table)
+    def earlier_rows(self, table: StreamTable, around: DataFrame | None = None) -> DataFrame:
+        """What earlier batches added to the table, not merged.
+
+        With `around`, the parts of the files that hold none of those rows' places are not read.
+        """
+        rows = table.open(self.store.spark, self.folders[table.name])
+        return rows.drop(PLACE) if around is None else near(rows, around, table.place)
 
     def add(self, table: StreamTable, rows: DataFrame) -> DataFrame:
-        """Merges `rows` into the table, and returns them as stored."""
-        changes = self._write(table, rows, _CHANGES)
-        if len(self.store.folders(table.name)) >= self.store.compact_after:
-            self.replace(table, table.merge(self.earlier_rows(table).unionByName(changes)))
-        return changes
+        """Adds `rows`, which are merged among themselves, and returns them as stored."""
+        in_order = placed(table.conform(rows), table.place).sortWithinPartitions(PLACE)
+        merged = [self._write(table, in_order, 0)]
+        level, earlier = 0, self.folders[table.name]
+        while len(peers := [f for f in earlier if _level(f) == level]) >= self.store.compact_after:
+            merged, level = merged + peers, level + 1
+        if level:
+            whole = table.merge(table.conform(table.open(self.store.spark, merged)))
+            self._write(table, clustered(table.conform(whole), table.place), level)
+        return table.conform(table.open(self.store.spark, merged[:1]))
 
     def replace(self, table: StreamTable, rows: DataFrame) -> None:
         """Makes `rows` the whole table."""
-        self._write(table, rows, _WHOLE)
+        self._write(table, placed(table.conform(rows), table.place), _WHOLE)
 
-    def _write(self, table: StreamTable, rows: DataFrame, kind: str) -> DataFrame:
-        folder = f"{self.release}/{table.name}.{kind}"
-        table.conform(rows).write.parquet(folder)
-        return read_folders(self.store.spark, [folder], table)
+    def _write(self, table: StreamTable, rows: DataFrame, level: int) -> str:
+        folder = f"{self.release}/{table.name}.{level:02d}"
+        rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder)
+        return folder
 
 
 # Takes one batch of messages and writes what follows from them.

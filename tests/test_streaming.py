@@ -5,10 +5,12 @@ from __future__ import annotations
 import shutil
 from datetime import date
 from functools import partial
+from itertools import takewhile
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.operators.sizing import SMALL_TABLE_SETTING
 from forecourt.plain_sql import plain_sql
 from forecourt.plans.feed import FIELDS
 from forecourt.schemas import ARRIVALS, CUSTOMERS
@@ -18,7 +20,15 @@ from forecourt.streaming.inbox import read_inbox, replay
 from forecourt.streaming.queries import stream_feed_health, stream_normalize_feed
 from forecourt.streaming.store import StreamStore
 from tests.samples import TODAY, message, write_parquet
-from tests.support import assert_keeps_every_rule, assert_same_rows, sql_rows, table_of, tuples
+from tests.support import (
+    assert_keeps_every_rule,
+    assert_same_rows,
+    plan_of,
+    settings,
+    sql_rows,
+    table_of,
+    tuples,
+)
 
 
 class Stream:
@@ -163,3 +173,63 @@ def test_a_normalised_stream_equals_its_plain_sql(spark, request, fixtures):
         {(row.customer_id, row.phone) for row in rows},
     ):
         assert len(dict(pairs)) == len(set(dict(pairs).values())) == len(pairs)
+
+
+def rows_read(spark, action):
+    """How many rows all stages read from files during an action."""
+    context = spark.sparkContext
+    core, none = context._jsc.sc(), context._gateway.new_array(context._jvm.double, 0)
+
+    def stages():
+        core.listenerBus().waitUntilEmpty()
+        newest_first = core.statusStore().stageList(None, False, False, none, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next(stages()).stageId()
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > last, stages()))
+
+
+@pytest.mark.parametrize("name", ["prices", "normalize", "health", "alerts"])
+def test_a_small_batch_reads_a_small_share_of_a_long_history(spark, tmp_path, name):
+    def messages(start, stop, buyer):
+        return spark.range(start, stop, numPartitions=1).selectExpr(
+            "id AS arrival_id",
+            "TIMESTAMP_NTZ '2025-01-01' AS sent_at",
+            "id",
+            "'Aster City, red' AS auto",
+            "'6.5' AS gasoline_consumption",
+            "100D AS price",
+            "string(date_add(DATE '2015-01-01', int(id / 100))) AS date",
+            f"'{buyer}' AS person_name",
+            "string(id) AS phone",
+            "'0' AS discount",
+            "'Japan' AS brand_origin",
+        )
+
+    def alerts():
+        columns = "id AS customer_id", "'A' AS first_name", "'B' AS last_name", "phone"
+        customers = monitors.by_phone(history.selectExpr(*columns))
+        return partial(monitors.alert_phone_conflicts, customers=customers)
+
+    size = 100_000
+    history, store = messages(0, size, "Zoe Elm"), StreamStore(spark, str(tmp_path), 1)
+    jobs = {"prices": prices.update_prices, "normalize": normalize.normalize_feed}
+    job = alerts() if name == "alerts" else jobs.get(name, monitors.update_health)
+    store.apply(job, history.where("id % 2 = 0"), 0)
+    store.apply(job, history.where("id % 2 = 1"), 1)
+    small_batch = messages(size - 1, size + 1, "Zoe Oak")
+    with settings(spark, {SMALL_TABLE_SETTING: "100000"}):
+        read = rows_read(spark, lambda: store.apply(job, small_batch, 2))
+    assert 0 < read < size / 4
+
+
+def test_reading_regroups_only_the_keys_that_have_changed(spark, stream, as_if_large):
+    old, new = [message(n, 1, id=n) for n in range(50)], message(99, 2, id=0)
+    stream.deliver(staging.upsert_staging, *old)
+    assert "Exchange" not in plan_of(stream.store.read(staging.CURRENT_ROWS))
+    stream.deliver(staging.upsert_staging, new)
+    current = stream.store.read(staging.CURRENT_ROWS)
+    assert "FileScan" in plan_of(current).split("Exchange")[0]
+    assert_same_rows(current, [new, *old[1:]])

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
 from forecourt.operators.keys import number_new_rows
 from forecourt.operators.picking import earliest
 from forecourt.plans.normalize import CATALOG_FIELDS, KEY_ORDER, with_brand_id
@@ -26,29 +25,20 @@ _SOURCES = {
 }
 
 
-def _named(warehouse: Warehouse, table: Table) -> DataFrame:
-    """A dimension's rows with all that names them, which for a model includes its brand's name."""
-    if table is not MODELS:
-        return warehouse[table]
-    return lookup(warehouse.models, warehouse.brands.drop("origin_country"), ["brand_id"])
-
-
-def merge(
-    parsed: DataFrame, warehouse: Warehouse, target: Namespace, referrers: Sequence[DataFrame] = ()
-) -> DataFrame:
+def merge(parsed: DataFrame, warehouse: Warehouse, target: Namespace) -> DataFrame:
     """Stores the three dimensions with the names added that only the feed has; returns those.
 
-    Stored rows and ids stay as they are. New ids run on above them, and above all that models and
-    `referrers`, such as the sales, hold. Where feed rows disagree on a new brand's origin or a new
-    model's consumption, the row with the lowest id decides.
+    Stored rows and ids stay as they are. New ids run on above them, and above all that models
+    hold. Where feed rows disagree on a new brand's origin or a new model's consumption, the row
+    with the lowest id decides.
     """
     with scratch_scope(target.spark), target.replacing() as write:
         entries = materialize(parsed.groupBy(*CATALOG_FIELDS).agg(F.min("id").alias("first_id")))
 
-        def new_rows(table: Table, users: Sequence[DataFrame]) -> DataFrame:
+        def new_rows(table: Table, users: Sequence[DataFrame] = ()) -> DataFrame:
             key, is_usable = _SOURCES[table]
             offers = entries.where(is_usable).select(*KEY_ORDER[table], "first_id")
-            first_offers, stored = earliest(offers, key, ["first_id"]), _named(warehouse, table)
+            first_offers, stored = earliest(offers, key, ["first_id"]), warehouse.named(table)
             return number_new_rows(first_offers, stored, key, table.id_column, users)
 
         def extend(table: Table, rows: DataFrame) -> DataFrame:
@@ -56,17 +46,17 @@ def merge(
 
         def extend_brands_and_models() -> tuple[DataFrame, DataFrame]:
             brands = extend(BRANDS, new_rows(BRANDS, [warehouse.models]))
-            return brands, extend(MODELS, with_brand_id(new_rows(MODELS, referrers), brands))
+            return brands, extend(MODELS, with_brand_id(new_rows(MODELS), brands))
 
         (brands, models), colors = run_together(
             target.spark,
             extend_brands_and_models,
-            lambda: extend(COLORS, new_rows(COLORS, referrers)),
+            lambda: extend(COLORS, new_rows(COLORS)),
         )
 
     merged = Warehouse.of({BRANDS: brands, MODELS: models, COLORS: colors})
     added = stack(
-        _named(merged, table)
+        merged.named(table)
         .join(warehouse[table], table.id_column, "left_anti")
         .withColumns({"table_name": F.lit(table.full_name), "new_id": F.col(table.id_column)})
         for table in _SOURCES

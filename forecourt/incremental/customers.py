@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +33,12 @@ NAME_HISTORY = Table(
 )
 
 
-def upsert(
-    customers: DataFrame,
-    arrivals: DataFrame,
-    target: Namespace,
-    referrers: Sequence[DataFrame] = (),
-) -> DataFrame:
+def upsert(customers: DataFrame, arrivals: DataFrame, target: Namespace) -> DataFrame:
     """Stores `customers` with each arriving phone's latest name that fits the table.
 
-    Stored rows keep their ids. An unknown phone becomes a customer with an id above them, and
-    above all that `referrers`, such as the sales, hold. Returns the stored rows with stored_id,
-    null for a new one, and their `outcome`: inserted, updated or kept.
+    Stored rows keep their ids. An unknown phone becomes a customer with an id above them. Returns
+    the stored rows with stored_id, null for a new one, and their `outcome`: inserted, updated or
+    kept.
     """
     limits = warehouse_rules()[CUSTOMERS].max_lengths
     usable = [HAS_BUYER, *(f"length({column}) <= {most}" for column, most in limits.items())]
@@ -57,7 +50,7 @@ def upsert(
         renamed = lookup(customers, sent_names, ["phone"]).withColumns(
             {part: F.coalesce(f"sent.{part}", part) for part in NAME}
         )
-        added = number_new_rows(buyers, customers, ["phone"], "customer_id", referrers)
+        added = number_new_rows(buyers, customers, ["phone"], "customer_id")
         merged = target.replace(CUSTOMERS, renamed.drop("sent").unionByName(added))
 
     before = customers.selectExpr("customer_id AS stored_id", "(first_name, last_name) AS old_name")

@@ -1,43 +1,110 @@
-"""The whole incremental load: arriving rows into all five stored tables, keeping every id."""
+"""The whole incremental load: arriving rows into all five stored tables, keeping every id.
+
+The outcome depends on which messages have come, and not on how they were split into deliveries or
+in which order. For that the load keeps a log beside the tables. It first enters a delivery there,
+with all that follows from it, and then carries that out. A load that finds this unfinished after a
+stop finishes it before anything else.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.incremental import catalog, customers, sales
-from forecourt.operators.filters import where_computed
-from forecourt.plans.feed import latest_versions, parse
-from forecourt.plans.screening import check_rows
-from forecourt.rules import warehouse_rules
-from forecourt.schemas import WAREHOUSE_TABLES
-from forecourt.sources.namespace import Namespace
+from forecourt.incremental import load_log
+from forecourt.operators.clustering import on_days_of
+from forecourt.operators.joins import join_on, lookup, narrowed, without
+from forecourt.operators.keys import highest_id, number_new_rows, number_rows
+from forecourt.plans.normalize import KEY_ORDER, NATURAL_KEYS, with_brand_id
+from forecourt.schemas import BRANDS, COLORS, CUSTOMERS, MODELS, SALES, WAREHOUSE_TABLES, Table
+from forecourt.session import run_together
+from forecourt.sources.namespace import Namespace, TableWriter
 from forecourt.sources.scratch import materialize, scratch_scope
-from forecourt.sources.tables import literal_rows
+from forecourt.sources.tables import literal_rows, stack
+from forecourt.streaming.store import StreamStore
 from forecourt.warehouse import Warehouse
 
 
+def _settle_dimension(
+    table: Table, log: StreamStore, warehouse: Warehouse, write: TableWriter, brands: DataFrame
+) -> DataFrame:
+    """Writes a dimension with the values that the log has chosen, adding the rows it lacks."""
+    key, chosen = NATURAL_KEYS[table], log.read(load_log.CHOSEN[table])
+    stored = warehouse.named(table)
+    values = [column for column in KEY_ORDER[table] if column not in key]
+    found = lookup(stored, chosen.select(*key, F.struct("*").alias("chosen")), key)
+    updated = found.withColumns({v: F.expr(f"if(chosen IS NULL, {v}, chosen.{v})") for v in values})
+    referrer = warehouse.models if table is BRANDS else warehouse.sales
+    added = number_new_rows(chosen, stored, key, table.id_column, [referrer])
+    if table is MODELS:
+        added = with_brand_id(added, brands)
+    return write(table, stack([updated, added]))
+
+
+def _settle_dimensions(log: StreamStore, target: Namespace) -> None:
+    warehouse = Warehouse(target.read)
+    with target.replacing() as write:
+
+        def settle(table: Table, brands: DataFrame = warehouse.brands) -> DataFrame:
+            return _settle_dimension(table, log, warehouse, write, brands)
+
+        run_together(
+            target.spark,
+            lambda: settle(MODELS, settle(BRANDS)),
+            lambda: settle(COLORS),
+            lambda: settle(CUSTOMERS),
+        )
+
+
+def _settle_sales(log: StreamStore, target: Namespace) -> None:
+    """Appends the sales that the log asks for. Only withdrawing one makes it rewrite the table."""
+    warehouse, content = Warehouse(target.read), KEY_ORDER[SALES]
+    orders = materialize(load_log.with_sale_keys(log.read(load_log.ORDERS), warehouse))
+    wanted, withdrawn = (orders.where(f"change = {sign}").select(*content) for sign in (1, -1))
+    new = without(wanted, on_days_of(warehouse.sales, wanted), content)
+    numbered = number_rows(new, content, "sale_id", highest_id(warehouse.sales, "sale_id"))
+    if withdrawn.isEmpty():
+        target.append(SALES, numbered)
+        return
+    nearby = narrowed(on_days_of(warehouse.sales, withdrawn), withdrawn, content)
+    gone = materialize(join_on(nearby, withdrawn, content, "left_semi", content).select("sale_id"))
+    staying = lookup(warehouse.sales, gone, ["sale_id"], "left_anti")
+    target.replace(SALES, stack([staying, numbered]))
+
+
+def _carry_out(log: StreamStore, target: Namespace) -> None:
+    """A delivery has an even number in the log, and the next one marks it as carried out."""
+    number = log.releases.last_number()
+    if number % 2 == 0:
+        with scratch_scope(target.spark), log.releases.new(number + 1):
+            _settle_dimensions(log, target)
+            _settle_sales(log, target)
+
+
 def _row_counts(target: Namespace) -> list[int]:
-    return [target.read(table).count() for table in WAREHOUSE_TABLES]
+    return run_together(target.spark, *(target.read(table).count for table in WAREHOUSE_TABLES))
 
 
 def load_arrivals(arrivals: DataFrame, target: Namespace, today: date | None = None) -> DataFrame:
-    """Adds the new cars, buyers and sales in `arrivals` to the warehouse in `target`.
+    """Brings the warehouse in `target` up to date with the messages in `arrivals`.
+
+    The sales are those stored by other means, and one for each different purchase that the ids'
+    latest messages describe without a fault. So a correction withdraws the sale before it, and a
+    stale message changes none. Any faultless message can add a car or buyer. A buyer's name comes
+    from the latest one, and an added brand's origin or model's consumption from the earliest.
 
-    Only an id's latest message counts, and only one without a fault may add to a dimension or
-    rename a customer. Dimensions go first and each step skips what it has done before, so after a
-    stop the tables are consistent and a rerun finishes the load. Nothing stored is withdrawn; that
-    takes a full refresh. Returns each table's rows_before and rows_added.
+    Faulty messages go to the log's rejected_messages. Returns each table's rows_before and
+    rows_added, which for sales is net of those withdrawn.
     """
-    warehouse = Warehouse.in_namespace(target)
-    before = _row_counts(target)
-    checked = check_rows(latest_versions(arrivals), warehouse_rules(today))
-    with scratch_scope(target.spark):
-        sound = materialize(where_computed(checked, "reason IS NULL").select("raw.*"))
-        catalog.merge(parse(sound, "id"), warehouse, target, [warehouse.sales])
-        customers.upsert(warehouse.customers, sound, target, [warehouse.sales])
-    sales.append_new(arrivals, Warehouse(target.read), target, today)
+    target.create(*WAREHOUSE_TABLES)
+    log, before = load_log.log_of(target), _row_counts(target)
+    _carry_out(log, target)
+    enter = partial(load_log.enter, warehouse=Warehouse(target.read), today=today)
+    log.apply(enter, arrivals, log.releases.last_number() + 1)
+    _carry_out(log, target)
 
     counts = zip(WAREHOUSE_TABLES, before, _row_counts(target))
     rows = [(table.name, old, new - old) for table, old, new in counts]

@@ -58,6 +58,12 @@ class Warehouse:
     def sales(self) -> DataFrame:
         return self[SALES]
 
+    def named(self, table: Table) -> DataFrame:
+        """A dimension's rows with all that names them, which for a model includes its brand."""
+        if table is not MODELS:
+            return self[table]
+        return lookup(self.models, self.brands.drop("origin_country"), ["brand_id"])
+
     def distinct_sales(self, *columns: str) -> DataFrame:
         """sale_id and the given columns, once for each sale however often it was written.
 

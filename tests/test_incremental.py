@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from forecourt.incremental import catalog, customers, daily, exports, sales, staging
+import pytest
+
+from forecourt.incremental import catalog, customers, daily, exports, queries, sales, staging
 from forecourt.plans.feed import parse
-from forecourt.schemas import ARRIVALS, BRANDS, COLORS, CUSTOMERS, MODELS, SALES, STAGING
+from forecourt.schemas import ARRIVALS, BRANDS, COLORS, CUSTOMERS, LINES, MODELS, SALES, STAGING
 from forecourt.sources.feed_files import HEADER
 from forecourt.sources.releases import Releases
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
-from tests.samples import TODAY, feed_row, message, sale
+from tests.samples import TODAY, feed_row, message, sale, write_folder
 from tests.support import assert_keeps_every_rule, assert_same_rows, table_of, warehouse_of
 
 
@@ -172,6 +174,81 @@ def test_a_new_row_does_not_take_the_id_of_a_lost_one(spark, target):
     assert_same_rows(target.read(SALES).select(SALES.columns[:4]), [(1, 2, 1, 1), (2, 3, 2, 2)])
 
 
+CORRECTIONS = [
+    message(1, 1, id=1, price=100.0, person_name="Zoe Old", brand_origin="Peru"),
+    message(2, 2, id=2, price=100.0, gasoline_consumption="7"),
+    message(3, 3, id=3, price=300.0),
+    message(4, 4, id=4, price=400.0),
+    message(5, 5, id=3, price=-1.0, person_name="Zoe Bad"),
+    message(6, 6, id=4, price=450.0),
+    message(7, 7, id=1, price=200.0, person_name="Zoe New", gasoline_consumption="8"),
+]
+
+
+def load(target, *numbers):
+    arrivals = table_of(target.spark, ARRIVALS, [CORRECTIONS[n - 1] for n in numbers])
+    daily.load_arrivals(arrivals, target, TODAY)
+
+
+def assert_fully_corrected(target):
+    warehouse = Warehouse.in_namespace(target)
+    columns = "price", "last_name", "origin_country", "gasoline_consumption"
+    expected = [(price, "New", "Peru", 6.5) for price in (100, 200, 450)]
+    assert_same_rows(warehouse.with_dimensions(warehouse.sales).select(*columns), expected)
+
+
+@pytest.mark.parametrize(
+    "deliveries",
+    [[range(1, 8)], [[5, 6, 7], [1, 2, 3, 4]], [[2, 3, 4], [6, 1], [7, 5, 4]]],
+    ids=["together", "newer first", "mixed"],
+)
+def test_any_split_and_order_of_messages_gives_the_same_warehouse(target, deliveries):
+    for numbers in deliveries:
+        load(target, *numbers)
+    assert_fully_corrected(target)
+
+
+def test_a_stopped_load_is_finished_by_the_next_one(target, monkeypatch, as_if_large):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(target, "append", stop)
+        load(target, 1, 2, 3, 4)
+    load(target, 5, 6, 7)
+    assert_fully_corrected(target)
+
+
+def test_a_correction_leaves_a_sale_that_was_stored_by_other_means(spark, target):
+    stored = sale(9, price="400", day=date(2022, 9, 9))
+    tables = {
+        BRANDS: [(1, "Aster", None)],
+        MODELS: [(1, "City", 1, 1.0)],
+        COLORS: [(1, "red")],
+        CUSTOMERS: [(1, "Zoe", "Elm", "+33-0199")],
+        SALES: [stored],
+    }
+    target.start_from({table: table_of(spark, table, rows) for table, rows in tables.items()})
+    load(target, 4)
+    load(target, 6)
+    assert_same_rows(target.read(SALES), [stored, sale(10, price="450", day=stored[-1])])
+    assert_same_rows(target.read(BRANDS), tables[BRANDS])
+
+
+def test_a_record_with_a_byte_order_mark_is_rejected_in_any_position(spark, tmp_path):
+    texts = ["\ufeff1,a,,,,,,,", "2,b,,,,,,,", "\ufeff3,c,,,,,,,"]
+    data_dir = write_folder(tmp_path, {LINES: [(n, "a.csv", t) for n, t in enumerate(texts)]})
+    assert_same_rows(queries.import_feed_files(spark, data_dir).select("id"), [(2,)])
+
+
+@pytest.mark.parametrize("years", [None, [None, 2022]])
+def test_a_year_that_has_lost_its_last_sale_is_left_empty(spark, tmp_path, years):
+    target = Releases(spark, str(tmp_path))
+    exports.write_by_year(table_of(spark, SALES, [sale(1), sale(2, day=None)]), target)
+    exports.write_by_year(table_of(spark, SALES, [sale(1), sale(2)]), target, years)
+    assert_same_rows(exports.read_by_year(target), [sale(1), sale(2)])
+
+
 def test_rewriting_one_year_leaves_the_others_untouched(spark, tmp_path):
     target = Releases(spark, str(tmp_path))
     rows = [sale(1, day=date(2021, 5, 5)), sale(2, day=None), sale(3)]
@@ -180,7 +257,7 @@ def test_rewriting_one_year_leaves_the_others_untouched(spark, tmp_path):
     files_of_2021 = exports.read_by_year(target, 2021).inputFiles()
     assert len(files_of_2021) == 1 and "year=2021" in files_of_2021[0]
 
-    exports.write_by_year(table_of(spark, SALES, [sale(4)]), target)
+    exports.write_by_year(table_of(spark, SALES, [sale(4)]), target, years=[2022])
     assert_same_rows(exports.read_by_year(target), [*rows[:2], sale(4)])
     assert exports.read_by_year(target, 2021).inputFiles() == files_of_2021
     assert exports.read_by_year(target, 1999).isEmpty()

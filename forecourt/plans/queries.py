@@ -9,8 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.joins import lookup
 from forecourt.plans import normalize, refresh
-from forecourt.plans.feed import FIELDS, MODEL_KEY, PURCHASE, apply_arrivals, parsed_staging
+from forecourt.plans.feed import FIELDS, PURCHASE, apply_arrivals, parsed_staging
 from forecourt.plans.normalize import with_keys
 from forecourt.rules import REPORTING_DAY
 from forecourt.schemas import ARRIVALS, BRANDS, COLORS, CUSTOMERS, MODELS, SALES, STAGING
@@ -33,7 +34,7 @@ def parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_brands(spark: SparkSession, data_dir: str, require_origin: bool = False) -> DataFrame:
     """The brand dimension of the staging table."""
     brands = normalize.brand_rows(parsed_staging(spark, data_dir), require_origin)
-    return with_keys(BRANDS, brands).select(*BRANDS.columns)
+    return with_keys(BRANDS, materialize(brands)).select(*BRANDS.columns)
 
 
 def load_brands_known_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The color dimension of the staging table, numbered by name."""
     colors = normalize.color_rows(parsed_staging(spark, data_dir))
-    return with_keys(COLORS, colors).select(*COLORS.columns)
+    return with_keys(COLORS, materialize(colors)).select(*COLORS.columns)
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,15 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the staging table, showing the natural keys beside the ids."""
-    draft = normalize.Draft.of(parsed_staging(spark, data_dir))
+    parsed = parsed_staging(spark, data_dir).select(*FIELDS, "bad_consumption", "is_purchase")
+    draft = normalize.Draft.of(materialize(parsed))
     dimensions = Warehouse.of(
         draft.store_dimensions(lambda table, rows: materialize(table.conform(rows)))
     )
-    sales = normalize.sale_rows(draft.parsed, dimensions, *MODEL_KEY, "color_name", "phone")
-    return with_keys(SALES, sales).select("sale_id", *normalize.SALE_KEYS, *PURCHASE)
+    # The catalog's names are added last, so that they take no part in any shuffle.
+    sales = with_keys(SALES, normalize.sale_rows(draft.parsed, dimensions, "phone"))
+    named = dimensions.with_car(lookup(sales, dimensions.colors, ["color_id"]), "left")
+    return named.select("sale_id", *normalize.SALE_KEYS, *PURCHASE)
 
 
 def resolve_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def refresh_guarded(
     spark: SparkSession, data_dir: str, target: Namespace | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Refreshes from staging and arrivals, and gives the rules that refused it, if any."""
-    feed = materialize(_current_feed(spark, data_dir))
+    feed = _current_feed(spark, data_dir)
     return refresh.refresh(feed, target or Namespace.scratch(spark), today).broken_rules(spark)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from forecourt.functions.conditions import any_of
 from forecourt.operators.constraints import ANY_RULE, violation_counts
 from forecourt.plans.feed import parse
-from forecourt.plans.normalize import Draft
+from forecourt.plans.normalize import Draft, customer_rows
 from forecourt.plans.screening import rejected_rows, screen, sound_rows
 from forecourt.rules import Rules, warehouse_rules
 from forecourt.schemas import DIMENSIONS, MODELS, SALES, STAGING, TEXT, WAREHOUSE_TABLES, Table
@@ -107,23 +107,25 @@ def refresh(
     five tables are replaced together, with keys that restart at 1. A refusal, an error or a stop
     leaves the published tables as they were.
 
-    `require_origin` loads only brands with a stated origin, and refuses a blank one. A parsed copy
-    of the feed stays in scratch space until the caller's `scratch_scope` or the application ends.
+    `require_origin` loads only brands with a stated origin, and refuses a blank one. All scratch
+    space is freed before this returns, so the tables of a refusal are computed from `feed` anew.
     """
     rules = warehouse_rules(today, require_origin)
     target.create(*WAREHOUSE_TABLES)
-    # Parsing once also makes sure that the rows which are loaded are those which were checked.
-    draft = Draft.of(materialize(parse(feed)), require_origin)
-    found = _check(draft, rules)
-    violations = {(table, rule): count for table, rule, count in found if rule != ANY_RULE}
-    bad_rows = {table: count for table, rule, count in found if rule == ANY_RULE}
-    if violations:
-        log.warning("The refresh of %s is refused: %s", target.name, violations)
-        return Refresh(violations, bad_rows, Warehouse(draft.rows))
-
-    with scratch_scope(target.spark), target.replacing() as write:
-        stored = draft.store(write)
-    return Refresh(violations, bad_rows, Warehouse.of(stored))
+    with scratch_scope(target.spark):
+        # Parsing once also makes sure that the rows which are loaded are those which were checked.
+        draft = Draft.of(materialize(parse(feed)), require_origin)
+        found = _check(draft, rules)
+        violations = {(table, rule): count for table, rule, count in found if rule != ANY_RULE}
+        bad_rows = {table: count for table, rule, count in found if rule == ANY_RULE}
+        if not violations:
+            with target.replacing() as write:
+                return Refresh(violations, bad_rows, Warehouse.of(draft.store(write)))
+
+    log.warning("The refresh of %s is refused: %s", target.name, violations)
+    parsed = parse(feed)
+    refused = Draft(parsed, parsed, customer_rows(parsed), require_origin)
+    return Refresh(violations, bad_rows, Warehouse(refused.rows))
 
 
 def refresh_with_quarantine(

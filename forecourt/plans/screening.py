@@ -77,4 +77,4 @@ def screen(feed: DataFrame, rules: Rules) -> DataFrame:
         outvoted = F.when(F.struct(*values) != F.col("_winner"), f"{kind}_outvoted")
         rows = lookup(rows, winners, key, keys_like=checked)
         rows = rows.withColumn("reason", F.coalesce("reason", outvoted)).drop("_winner")
-    return materialize(rows.withColumn("raw", raw_if_rejected()))
+    return rows

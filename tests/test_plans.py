@@ -5,10 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from forecourt.queries import all_queries
-from tests.support import plan_of
+from tests.support import plan_of, plans_of, settings
 
 QUERIES = all_queries()
 
@@ -25,18 +24,8 @@ QUERIES = all_queries()
         "recommend_models",
     ],
 )
-def test_no_python_no_all_pairs_and_no_sort_in_one_task(
-    spark, dealer_dir, as_if_large, monkeypatch, name
-):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(plan_of(QUERIES[name](spark, dealer_dir)))
-    for plan in plans:
+def test_no_python_no_all_pairs_and_no_sort_in_one_task(spark, dealer_dir, as_if_large, name):
+    for plan in plans_of(lambda: QUERIES[name](spark, dealer_dir)):
         assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
         # Only the one-row results of partial aggregates may meet in a single task.
         gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
@@ -63,10 +52,30 @@ def test_small_dimensions_are_joined_without_moving_the_feed(spark, dealer_dir):
     ],
 )
 def test_filters_and_column_choices_reach_the_files(spark, dealer_dir, name, expected):
-    assert expected in plan_of(QUERIES[name](spark, dealer_dir))
+    assert expected in plans_of(lambda: QUERIES[name](spark, dealer_dir))[0]
 
 
 def test_a_filter_on_parsed_fields_does_not_parse_them_again(spark, dealer_dir):
     plan = plan_of(QUERIES["feed_avg_price_by_brand_year"](spark, dealer_dir))
     assert plan.count("RLIKE(date#") == 1
     assert "person_name" not in plan
+
+
+def test_the_load_parses_the_feed_once_and_sorts_no_car_names(spark, dealer_dir, as_if_large):
+    plans = plans_of(lambda: QUERIES["load_sales"](spark, dealer_dir))
+    assert sum(len(re.findall(r"FileScan parquet \[auto#", plan)) for plan in plans) == 1
+    [numbering] = (plan for plan in plans if "rangepartitioning(sale_date" in plan)
+    assert "_name" not in numbering.split("Exchange hashpartitioning")[0]
+
+
+def test_the_scorecard_shuffles_only_counts_of_sales(spark, dealer_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(QUERIES["audit_summary"](spark, dealer_dir))
+    assert len(re.findall(r"FileScan parquet \[(?:sale_id|model_id#\w+,customer_id)#", plan)) == 2
+    by_buyer = re.findall(r"Exchange hashpartitioning\(customer_id.*\n(.*)", plan)
+    assert by_buyer and all("Aggregate" in step for step in by_buyer)
+
+
+def test_the_rollup_expands_only_grouped_rows(spark, dealer_dir):
+    below_expansion = plan_of(QUERIES["sales_rollup"](spark, dealer_dir)).split("Expand")[1]
+    assert re.search(r"HashAggregate\(keys=\[model_id#\w+, customer_id", below_expansion)

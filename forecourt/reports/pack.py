@@ -47,18 +47,24 @@ REFUSED = 0
 
 def _section(number: int, rows: DataFrame, **sources: str) -> DataFrame:
     sources["report"] = str(number)
-    return rows.selectExpr(
-        *(
-            f"CAST({sources.get(column, 'NULL')} AS {kind.simpleString()}) AS {column}"
-            for column, kind in REPORT_PACK.types.items()
-        )
+    columns = (
+        f"CAST({sources.get(column, 'NULL')} AS {kind.simpleString()}) AS {column}"
+        for column, kind in REPORT_PACK.types.items()
     )
+    return rows.selectExpr(*columns, *(["customer_id", "part"] if "part" in rows.columns else []))
 
 
-def report_pack(warehouse: Warehouse, discounted: bool = False) -> DataFrame:
-    """The rows of the six standard reports, numbered 1 to 6, with unused columns null."""
-    reports = enumerate(standard.all_reports(warehouse, discounted).items(), 1)
-    return stack(_section(number, rows, **_LAYOUTS[name]) for number, (name, rows) in reports)
+def report_pack(
+    warehouse: Warehouse, discounted: bool = False, cars_per_row: int | None = None
+) -> DataFrame:
+    """The rows of the six standard reports, numbered 1 to 6, with unused columns null.
+
+    With `cars_per_row`, each buyer's cars come in parts, told apart by two further columns:
+    customer_id and part. Choose that where one buyer may have tens of millions of cars.
+    """
+    reports = standard.all_reports(warehouse, discounted, cars_per_row=cars_per_row)
+    numbered = enumerate(reports.items(), 1)
+    return stack(_section(number, rows, **_LAYOUTS[name]) for number, (name, rows) in numbered)
 
 
 def refresh_and_report(
@@ -67,6 +73,7 @@ def refresh_and_report(
     today: date | None = None,
     require_origin: bool = False,
     discounted: bool = False,
+    cars_per_row: int | None = None,
 ) -> DataFrame:
     """Defines the tables in `target`, loads them from `feed` and reports on them by name.
 
@@ -75,4 +82,4 @@ def refresh_and_report(
     """
     if not refresh(feed, target, today, require_origin).published:
         return _section(REFUSED, target.spark.range(1))
-    return report_pack(Warehouse(target.read), discounted)
+    return report_pack(Warehouse(target.read), discounted, cars_per_row)

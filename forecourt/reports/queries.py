@@ -7,29 +7,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.feed import parsed_staging
-from forecourt.reports import buyers, estimates, feed_prices, pack, prices, sales, standard
+from forecourt.reports import buyers, closes, estimates, feed_prices, pack, prices, sales, standard
 from forecourt.rules import REPORTING_DAY
-from forecourt.schemas import STAGING
+from forecourt.schemas import ARRIVALS, STAGING
 from forecourt.sources.namespace import Namespace
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 
 
 def refresh_and_report(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None, today: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    target: Namespace | None = None,
+    today: date = REPORTING_DAY,
+    cars_per_row: int | None = None,
 ) -> DataFrame:
     """The whole job: staging rows to five stored tables to the six standard reports."""
-    feed = read_table(spark, data_dir, STAGING)
-    return pack.refresh_and_report(feed, target or Namespace.scratch(spark), today)
+    feed, target = read_table(spark, data_dir, STAGING), target or Namespace.scratch(spark)
+    return pack.refresh_and_report(feed, target, today, cars_per_row=cars_per_row)
 
 
 def refresh_and_report_known_origin(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None, today: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    target: Namespace | None = None,
+    today: date = REPORTING_DAY,
+    cars_per_row: int | None = None,
 ) -> DataFrame:
     """The whole job for brands with a known origin, with the discount taken off the averages."""
-    feed = read_table(spark, data_dir, STAGING)
+    feed, target = read_table(spark, data_dir, STAGING), target or Namespace.scratch(spark)
+    return pack.refresh_and_report(
+        feed, target, today, require_origin=True, discounted=True, cars_per_row=cars_per_row
+    )
+
+
+def report_restatements(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None
+) -> DataFrame:
+    """How late sales and corrections changed each month's figures from one close to the next."""
+    staging, arrivals = (read_table(spark, data_dir, table) for table in (STAGING, ARRIVALS))
     target = target or Namespace.scratch(spark)
-    return pack.refresh_and_report(feed, target, today, require_origin=True, discounted=True)
+    reports = target.replace(closes.MONTH_END_REPORTS, closes.month_end_reports(staging, arrivals))
+    return closes.restatements(reports)
 
 
 def missing_consumption_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +85,13 @@ def cars_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.cars_by_customer(Warehouse.in_folder(spark, data_dir))
 
 
+def cars_by_customer_in_parts(
+    spark: SparkSession, data_dir: str, cars_per_row: int = 1000
+) -> DataFrame:
+    """The cars that each customer bought, as numbered texts of bounded length."""
+    return standard.cars_by_customer_in_parts(Warehouse.in_folder(spark, data_dir), cars_per_row)
+
+
 def list_price_range_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest price before discount for each brand country."""
     return standard.list_price_range_by_origin(Warehouse.in_folder(spark, data_dir))

@@ -19,15 +19,19 @@ from forecourt.warehouse import Warehouse
 def rollup(warehouse: Warehouse) -> DataFrame:
     """Sales, distinct buyers and revenue at `depth` 0 (all), 1 (country), 2 (brand), 3 (model)."""
     levels = ("origin_country", "brand_name", "model_name")
+    # The rollup copies each row for every level, so it gets one row for each buyer of a model.
+    bought = warehouse.sales.groupBy("model_id", "customer_id").agg(
+        F.count("*").alias("sales"), F.count("price").alias("priced"), F.sum("price").alias("paid")
+    )
     totals = (
-        warehouse.with_car(warehouse.sales)
+        warehouse.with_car(bought)
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("sale_count"),
+            F.sum("sales").alias("sale_count"),
             F.count_distinct("customer_id").alias("buyer_count"),
-            F.sum("price").cast(MONEY_TOTAL).alias("revenue"),
-            mean_price(F.sum("price"), F.count("price")).alias("price_avg"),
+            F.sum("paid").cast(MONEY_TOTAL).alias("revenue"),
+            mean_price(F.sum("paid"), F.sum("priced")).alias("price_avg"),
         )
     )
     return totals.select("depth", *levels, "sale_count", "buyer_count", "revenue", "price_avg")

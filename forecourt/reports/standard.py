@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.casts import to_decimal
 from forecourt.functions.money import apply_discount, mean_price, percentage, undo_discount
+from forecourt.operators.joins import lookup
 from forecourt.schemas import MONEY_TOTAL
 from forecourt.warehouse import Warehouse
 
@@ -87,6 +88,20 @@ def avg_price_by_month(
     return sorted_by(means, "month")
 
 
+def _garages(bought: DataFrame, *keys: str) -> DataFrame:
+    return bought.groupBy(*keys).agg(
+        F.expr("collect_list(struct(car, count)) FILTER (WHERE car IS NOT NULL) AS counts"),
+        F.expr("sum(if(car IS NULL, 0, count)) AS car_count"),
+    )
+
+
+def _spelt_out() -> Column:
+    # A count beyond 32 bits must fail as a text that is too long, not wrap round to a short one.
+    repeats = f"int(least(c.count - 1, {2**31 - 1}))"
+    runs = f"transform(sort_array(counts), c -> repeat(c.car || ', ', {repeats}) || c.car)"
+    return F.expr(f"if(car_count = 0, NULL, array_join({runs}, ', ')) AS cars")
+
+
 def cars_by_customer(warehouse: Warehouse) -> DataFrame:
     """Each buyer's cars as one sorted, comma-separated text with repeats, by the buyer's name.
 
@@ -95,23 +110,32 @@ def cars_by_customer(warehouse: Warehouse) -> DataFrame:
     no more to group and to sort than the catalog is long.
     """
     bought = warehouse.with_car(warehouse.sales.groupBy("customer_id", "model_id").count())
-    garages = (
-        bought.select("customer_id", car_name(), "count")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("collect_list(struct(car, count)) FILTER (WHERE car IS NOT NULL) AS counts"),
-            F.expr("sum(if(car IS NULL, 0, count)) AS car_count"),
-        )
+    garages = _garages(bought.select("customer_id", car_name(), "count"), "customer_id")
+    people = warehouse.customers.select("customer_id", person_name())
+    return sorted_by(garages.join(people, "customer_id"), "person", "customer_id").select(
+        "customer_id", "person", _spelt_out(), "car_count"
     )
+
+
+def cars_by_customer_in_parts(warehouse: Warehouse, cars_per_row: int) -> DataFrame:
+    """Like `cars_by_customer`, but a list is cut into rows of at most `cars_per_row` cars.
+
+    `part` numbers a buyer's rows from 1, and joining them in that order gives the whole list. No
+    row and no task grows with a fleet, whose list would outgrow the 2 GiB that one text can have.
+    """
+    bought = warehouse.with_car(warehouse.sales.groupBy("customer_id", "model_id").count())
+    runs = bought.select("customer_id", "model_id", car_name(), "count")
+    runs = runs.withColumn("count", F.expr("if(car IS NULL, 0, count)"))
+    end = F.sum("count").over(Window.partitionBy("customer_id").orderBy("car", "model_id"))
+    parts = f"sequence((end - count) div {cars_per_row}, greatest(end - 1, 0) div {cars_per_row})"
+    share = f"least(end, (n + 1) * {cars_per_row}) - greatest(end - count, n * {cars_per_row})"
+    pieces = runs.withColumn("end", end).selectExpr("*", f"explode({parts}) AS n")
+    pieces = pieces.selectExpr("customer_id", "n + 1 AS part", "car", f"{share} AS count")
     people = warehouse.customers.select("customer_id", person_name())
-    # A count beyond 32 bits must fail as a text that is too long, not wrap round to a short one.
-    repeats = f"int(least(c.count - 1, {2**31 - 1}))"
-    runs = f"transform(sort_array(counts), c -> repeat(c.car || ', ', {repeats}) || c.car)"
-    return sorted_by(garages.join(people, "customer_id"), "person", "customer_id").selectExpr(
-        "customer_id",
-        "person",
-        f"if(car_count = 0, NULL, array_join({runs}, ', ')) AS cars",
-        "car_count",
+    garages = _garages(pieces, "customer_id", "part")
+    named = lookup(garages, people, ["customer_id"], "inner", keys_like=warehouse.sales)
+    return sorted_by(named, "person", "customer_id", "part").select(
+        "customer_id", "person", "part", _spelt_out(), "car_count"
     )
 
 
@@ -146,13 +170,18 @@ def all_reports(
     discounted: bool = False,
     year: int = REPORT_YEAR,
     prefix: str = USA_PREFIX,
+    cars_per_row: int | None = None,
 ) -> dict[str, DataFrame]:
-    """The six reports by name, in their customary order."""
+    """The six reports by name, in their customary order. `cars_per_row` lists the cars in parts."""
+    if cars_per_row:
+        cars = cars_by_customer_in_parts(warehouse, cars_per_row)
+    else:
+        cars = cars_by_customer(warehouse)
     return {
         "missing_consumption_pct": missing_consumption_pct(warehouse),
         "avg_price_by_brand_year": avg_price_by_brand_year(warehouse, discounted),
         "avg_price_by_month": avg_price_by_month(warehouse, year, discounted),
-        "cars_by_customer": cars_by_customer(warehouse),
+        "cars_by_customer": cars,
         "list_price_range_by_origin": list_price_range_by_origin(warehouse),
         "customers_by_phone_prefix": customers_by_phone_prefix(warehouse, prefix),
     }

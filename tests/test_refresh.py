@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from forecourt.plans.refresh import REJECTED_ROWS, refresh, refresh_with_quarant
 from forecourt.reports import standard
 from forecourt.reports.pack import refresh_and_report
 from forecourt.schemas import ARRIVALS, STAGING, WAREHOUSE_TABLES
+from forecourt.sources.scratch import shared_folder
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 from tests.samples import SMALL_FEED, TODAY, feed_row
@@ -191,3 +193,21 @@ def test_what_quarantine_keeps_would_pass_a_strict_refresh(spark, target, odd_di
     assert bag(kept) + bag(rejected) == bag(feed)
     assert refresh(kept, target, TODAY).published
     assert contents(target) == loaded
+
+
+def test_a_fleets_list_is_rebuilt_from_bounded_parts(spark, target):
+    cars = ["Aster City, red"] * 7 + ["Aster Van, red"] * 2 + ["Volta Mini, red"] * 14
+    fleet = [feed_row(id=n, auto=auto, price=n + 1.0) for n, auto in enumerate(cars)]
+    pack = refresh_and_report(table_of(spark, STAGING, fleet), target, TODAY, cars_per_row=5)
+    parts = pack.where("report = 4").orderBy("part").collect()
+    assert [(row.part, row.amount) for row in parts] == [(1, 5), (2, 5), (3, 5), (4, 5), (5, 3)]
+    [whole] = standard.cars_by_customer(Warehouse.in_namespace(target)).collect()
+    assert ", ".join(row.cars for row in parts) == whole.cars
+
+
+def test_refreshes_leave_no_scratch_space_behind(spark, target):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    for feed in (SMALL_FEED, SMALL_FEED, [feed_row(price=-1.0)]):
+        assert run(target, feed).summary().count() == 5
+    assert set(shared.iterdir()) == before

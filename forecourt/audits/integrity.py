@@ -116,13 +116,15 @@ def summary(warehouse: Warehouse, rules: Rules) -> DataFrame:
     cards = []
     for table, declared in rules.items():
         rows, broken = warehouse[table], declared.broken_row_rules()
-        by_id = constraints.violation_counts(rows, {}, [table.id_column], PRIMARY_KEY)
+        counts = [constraints.violation_counts(rows, {}, [table.id_column], PRIMARY_KEY)]
         if declared.foreign_keys:
             parents = {key: warehouse[parent] for key, parent in declared.foreign_keys.items()}
-            rows = constraints.mark_dangling(rows, parents, "dangling")
-            broken[FOREIGN_KEY] = "dangling"
-        by_rule = constraints.violation_counts(rows, broken, declared.unique)
-        cards.append(by_id.union(by_rule).select(_table_name(table), "*"))
+            groups = constraints.tally_faults(rows, broken, parents)
+            flags, broken = {rule: rule for rule in (*broken, FOREIGN_KEY)}, {}
+            counts.append(constraints.violation_counts(groups, flags, weight="count"))
+        if broken or declared.unique:
+            counts.append(constraints.violation_counts(rows, broken, declared.unique))
+        cards.append(stack(counts).select(_table_name(table), "*"))
     scores = stack(cards).where(F.col("rule_name") != ANY_RULE)
     return scores.selectExpr(
         "table_name", "rule_name", "rows_checked", "violations", "violations = 0 AS passed"

@@ -1,4 +1,7 @@
-"""The audits as ready-made queries over a folder of Parquet tables. The origin rule is in force."""
+"""The audits as ready-made queries over a folder of Parquet tables.
+
+They hold the warehouse to the optional rule against a blank origin too, but the repair does not.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.audits import feed, integrity
+from forecourt.audits import feed, integrity, repair
 from forecourt.plans.feed import parse, parsed_staging
 from forecourt.rules import REPORTING_DAY, Rules, warehouse_rules
 from forecourt.schemas import ARRIVALS, STAGING, WAREHOUSE_TABLES
+from forecourt.sources.namespace import Namespace
 from forecourt.sources.tables import read_table, stack
 from forecourt.warehouse import Warehouse
 
@@ -69,6 +73,15 @@ def audit_summary(spark: SparkSession, data_dir: str, today: date = REPORTING_DA
     return integrity.summary(Warehouse.in_folder(spark, data_dir), _all_rules(today))
 
 
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Writes a copy of the warehouse that keeps every rule, and tells what became of each row."""
+    target = target or Namespace.scratch(spark)
+    repair.repair(Warehouse.in_folder(spark, data_dir), warehouse_rules(today), target)
+    return repair.outcomes(target)
+
+
 def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands, models, colors and customers that no sale refers to."""
     return integrity.unused_dimension_rows(Warehouse.in_folder(spark, data_dir))

@@ -98,30 +98,49 @@ def dangling_references(children: DataFrame, parents: DataFrame, key: str) -> Da
     return referred.join(parents, key, "left_anti").withColumnRenamed(key, "missing_id")
 
 
-def mark_dangling(rows: DataFrame, parents: Mapping[str, DataFrame], flag: str) -> DataFrame:
-    """Adds `flag`: whether any of a row's references, by column name, lacks its parent row."""
-    marked = rows.withColumn(flag, F.lit(False))
-    for key, parent in parents.items():
+def tally_faults(
+    rows: DataFrame, broken: Mapping[str, str], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Groups of rows with their `count`, and a flag for each rule of `broken` and for FOREIGN_KEY.
+
+    `parents` has the parent table for each referring column, the largest last. Rows are counted by
+    that last reference before it is looked up, so only counts are shuffled and no key is hot.
+    """
+    *catalog_keys, last_key = parents
+
+    def known(key: str) -> DataFrame:
         # An audit cannot take for granted that the parent's key is unique.
-        ids = parent.select(key).distinct().withColumn("_found", F.lit(True))
-        dangling = F.expr(f"{flag} OR ({key} IS NOT NULL AND _found IS NULL)")
-        marked = lookup(marked, ids, [key], keys_like=rows)
-        marked = marked.withColumn(flag, dangling).drop("_found")
-    return marked
+        return parents[key].select(key).distinct().withColumn(f"_{key}_found", F.lit(True))
+
+    def dangles(key: str) -> str:
+        return f"{key} IS NOT NULL AND _{key}_found IS NULL"
+
+    marked = rows
+    for key in catalog_keys:
+        marked = lookup(marked, known(key), [key], keys_like=rows)
+    flags = {**broken, FOREIGN_KEY: any_of(map(dangles, catalog_keys))}
+    groups = marked.groupBy(last_key, *(F.expr(flags[rule]).alias(rule) for rule in flags)).count()
+    groups = groups.join(known(last_key), last_key, "left")
+    return groups.withColumn(FOREIGN_KEY, F.expr(any_of([FOREIGN_KEY, dangles(last_key)])))
 
 
 def violation_counts(
-    rows: DataFrame, broken: Mapping[str, str], key: Sequence[str] = (), key_rule: str = UNIQUE
+    rows: DataFrame,
+    broken: Mapping[str, str],
+    key: Sequence[str] = (),
+    key_rule: str = UNIQUE,
+    weight: str = "1",
 ) -> DataFrame:
     """(rows_checked, rule_name, violations) for every rule and for ANY_RULE, in one pass.
 
     `broken` gives for each rule the condition that a row breaks it. If a `key` is given, all rows
-    that share it break `key_rule`; a null in it passes UNIQUE and breaks PRIMARY_KEY.
+    that share it break `key_rule`; a null in it passes UNIQUE and breaks PRIMARY_KEY. Each row
+    stands for `weight` rows.
     """
     broken = {**broken, ANY_RULE: any_of(broken.values())}
     groups = rows.groupBy(*key).agg(
-        F.expr("count(*) AS rows_checked"),
-        *(F.expr(f"count_if({condition}) AS {rule}") for rule, condition in broken.items()),
+        F.expr(f"sum({weight}) AS rows_checked"),
+        *(F.expr(f"sum(if({broken[rule]}, {weight}, 0)) AS {rule}") for rule in broken),
     )
     totals = {rule: rule for rule in broken}
     if key:

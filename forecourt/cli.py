@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.audits import integrity
-from forecourt.incremental import daily, staging
+from forecourt.audits import integrity, repair
+from forecourt.incremental import daily, load_log, staging
 from forecourt.plans.refresh import REJECTED_ROWS, refresh, refresh_with_quarantine
 from forecourt.queries import all_queries
 from forecourt.reports.standard import REPORT_YEAR, USA_PREFIX, all_reports
@@ -22,19 +22,51 @@ from forecourt.sources.namespace import Namespace
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_path
 from forecourt.streaming import monitors, normalize, prices
-from forecourt.streaming.inbox import read_inbox
-from forecourt.streaming.staging import upsert_staging
+from forecourt.streaming.inbox import BATCH_BYTES, read_inbox
+from forecourt.streaming.staging import CURRENT_ROWS, REJECTED_MESSAGES, upsert_staging
 from forecourt.streaming.store import StreamJob, StreamStore
 from forecourt.warehouse import Warehouse
 
 OK, FAILED = 0, 1
 STREAM_JOBS = ("staging", "normalize", "prices", "health", "alerts")
 
+# The other tables that streams keep, by the name that `show` knows them by.
+STREAM_RESULTS = {
+    "staging": ("staging", CURRENT_ROWS),
+    "prices": ("prices", prices.BRAND_YEAR_PRICES),
+    "health": ("health", monitors.DAILY_HEALTH),
+    "alerts": ("alerts", monitors.PHONE_ALERTS),
+    "rejected": ("normalize", REJECTED_MESSAGES),
+}
+
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> Namespace:
     return Namespace(spark, args.namespace, args.location)
 
 
+def _stream_store(spark: SparkSession, args: argparse.Namespace, job: str) -> StreamStore:
+    return StreamStore(spark, f"{args.location}/streams/{job}")
+
+
+def _is_streamed(args: argparse.Namespace, store: StreamStore, loaded: DataFrame) -> bool:
+    """A stream's tables are read on request, or where nothing has been loaded in another way."""
+    return args.streamed or (bool(store.releases.published()) and loaded.isEmpty())
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    loaded = Warehouse.in_namespace(_target(spark, args))
+    store = _stream_store(spark, args, "normalize")
+    return normalize.read_warehouse(store) if _is_streamed(args, store, loaded.sales) else loaded
+
+
+def _staging(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    target, store = _target(spark, args), _stream_store(spark, args, "staging")
+    target.create(STAGING)
+    if _is_streamed(args, store, target.read(STAGING)):
+        return STAGING.conform(store.read(CURRENT_ROWS))
+    return target.read(STAGING)
+
+
 def _emit(rows: DataFrame, args: argparse.Namespace, subfolder: str = "") -> None:
     if args.output:
         rows.write.parquet(f"{args.output}/{subfolder}")
@@ -65,8 +97,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.source:
         feed = read_path(spark, args.source, STAGING, args.format)
     else:
-        target.create(STAGING)
-        feed = target.read(STAGING)
+        feed = _staging(spark, args)
     if args.quarantine:
         refresh_with_quarantine(feed, target, args.today)
         _emit(target.read(REJECTED_ROWS).groupBy("reason").count(), args)
@@ -85,8 +116,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the six standard reports on the five tables."""
-    warehouse = Warehouse.in_namespace(_target(spark, args))
-    for name, rows in all_reports(warehouse, args.discounted, args.year, args.prefix).items():
+    options = args.discounted, args.year, args.prefix, args.cars_per_row
+    for name, rows in all_reports(_warehouse(spark, args), *options).items():
         print(name)
         _emit(rows, args, name)
     return OK
@@ -94,21 +125,25 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the five tables against every rule."""
-    warehouse = Warehouse.in_namespace(_target(spark, args))
     rules = warehouse_rules(args.today, args.require_origin)
-    scores = materialize(integrity.summary(warehouse, rules))
+    scores = materialize(integrity.summary(_warehouse(spark, args), rules))
     _emit(scores.orderBy("passed", "table_name", "rule_name"), args)
     return OK if scores.where("NOT passed").isEmpty() else FAILED
 
 
-def _stream_store(spark: SparkSession, args: argparse.Namespace, job: str) -> StreamStore:
-    return StreamStore(spark, f"{args.location}/streams/{job}")
+def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take over a folder's five tables, merging duplicates and quarantining faulty rows."""
+    target = _target(spark, args)
+    repair.repair(Warehouse.in_folder(spark, args.data_dir), warehouse_rules(args.today), target)
+    _emit(repair.outcomes(target).groupBy("table_name", "outcome").count(), args)
+    return OK
 
 
 def _stream_job(target: Namespace, args: argparse.Namespace) -> StreamJob:
     if args.job == "alerts":
         target.create(CUSTOMERS)
-        return partial(monitors.alert_phone_conflicts, customers=target.read(CUSTOMERS))
+        customers = monitors.by_phone(target.read(CUSTOMERS))
+        return partial(monitors.alert_phone_conflicts, customers=customers)
     return {
         "staging": upsert_staging,
         "normalize": partial(normalize.normalize_feed, today=args.today),
@@ -121,15 +156,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Start or resume a stream over an inbox. Its tables lie in <location>/streams/<job>."""
     job = _stream_job(_target(spark, args), args)
     store = _stream_store(spark, args, args.job)
-    messages = read_inbox(spark, args.inbox, args.files_per_batch)
+    messages = read_inbox(spark, args.inbox, args.batch_bytes)
     store.start(job, messages, args.every).awaitTermination()
     return OK
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Give a table that a stream keeps, as of its last finished batch."""
+    job, table = STREAM_RESULTS[args.table]
+    _emit(_stream_store(spark, args, job).read(table), args)
+    return OK
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the folders that newer ones have replaced. Nothing is deleted."""
-    stores = [_target(spark, args), *(_stream_store(spark, args, job) for job in STREAM_JOBS)]
-    for store in stores:
+    target = _target(spark, args)
+    streams = (_stream_store(spark, args, job) for job in STREAM_JOBS)
+    for store in (target, load_log.log_of(target), *streams):
         for folder in store.superseded_folders():
             print(folder)
     return OK
@@ -150,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--show", type=int, default=50, help="rows to print without --output")
     day = argparse.ArgumentParser(add_help=False)
     day.add_argument("--today", type=date.fromisoformat, help="last day that a sale may have")
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--streamed", action="store_true", help="read what a stream has stored")
 
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,28 +208,31 @@ def _parser() -> argparse.ArgumentParser:
     command(_import, place, output).add_argument("folder")
     command(_upsert, place, output).add_argument("arrivals")
     command(_load, place, output, day).add_argument("arrivals")
+    command(_repair, place, output, day).add_argument("data_dir")
 
-    options = command(_refresh, place, output, day)
+    options = command(_refresh, place, output, day, source)
     options.add_argument("--source", help="file or folder with the nine feed columns")
     options.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
     mode = options.add_mutually_exclusive_group()
     mode.add_argument("--require-origin", action="store_true", help="skip brands without origin")
     mode.add_argument("--quarantine", action="store_true", help="set bad rows aside and go on")
 
-    options = command(_report, place, output)
+    options = command(_report, place, output, source)
+    options.add_argument("--cars-per-row", type=int, help="list a buyer's cars in numbered parts")
     options.add_argument("--year", type=int, default=REPORT_YEAR, help="year of the monthly means")
     options.add_argument("--prefix", default=USA_PREFIX, help="phone prefix to count")
     options.add_argument("--discounted", action="store_true", help="take discounts off the prices")
 
-    options = command(_audit, place, output, day)
+    options = command(_audit, place, output, day, source)
     options.add_argument("--require-origin", action="store_true", help="refuse a blank origin")
 
     options = command(_stream, place, day)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("inbox", help="folder that Parquet files of messages are delivered to")
     options.add_argument("--every", help="interval such as '5 minutes'; else catch up and end")
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
 
+    command(_show, place, output).add_argument("table", choices=STREAM_RESULTS)
     command(_superseded, place)
 
     options = command(_query, output)

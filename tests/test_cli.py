@@ -51,3 +51,22 @@ def test_from_files_to_reports(spark, tmp_path, capsys):
 def test_a_query_writes_its_whole_result(spark, tmp_path, dealer_dir):
     assert main(["query", "avg_price_by_month", dealer_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 12
+
+
+def test_other_commands_read_what_streams_have_stored(spark, tmp_path, capsys):
+    def run(*arguments):
+        place = ["--location", str(tmp_path / "tables"), "--namespace", "from_streams"]
+        assert main([*map(str, arguments), *place]) == 0
+        return capsys.readouterr().out
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_parquet(inbox / "first.parquet", ARRIVALS, [message(1, 1, price=123.45)])
+    run("stream", "normalize", inbox)
+    assert "123.45" in run("report", "--cars-per-row", 10)
+
+    write_parquet(inbox / "second.parquet", ARRIVALS, [message(2, 2, price=678.9)])
+    run("stream", "staging", inbox)
+    assert "678.9" in run("show", "staging") and "123.45" not in run("show", "staging")
+    run("refresh")
+    assert "678.90" in run("report") and "123.45" in run("report", "--streamed")

@@ -12,6 +12,7 @@ import pytest
 
 from forecourt.plain_sql import plain_sql
 from forecourt.queries import PACKAGES, queries_of
+from tests.result_types import RESULT_TYPES
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
 STATED = {
@@ -26,6 +27,7 @@ def compare(spark, data_dir, query, statement):
     columns, expected = run_sql(data_dir, statement)
     result = query(spark, data_dir)
     assert result.columns == columns
+    assert [kind for _, kind in result.dtypes] == RESULT_TYPES[query.__name__].split()
     assert_same_rows(result, expected)
 
 

@@ -27,19 +27,21 @@ UNITS = """mm cm km meter meters metre metres kilometer kilometers kilometre kil
     minutes hour hours day days week weeks month months year years mph kph cent cents dollar
     dollars euro euros yen $ € £ ¥ percent % degree degrees °""".split()
 
-# A word, a number, a unit sign, or one character of a script that is written without spaces.
-_TOKEN = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°\u3040-\u9fff]"
+# A word, a number, a unit sign beside a number, or a character of a script without spaces.
+_TOKEN = (
+    r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]+(?:[.,][0-9]+)*+"
+    r"|[$€£¥%°](?:(?=[0-9])|(?<=[0-9] ?.))|[\u3040-\u9fff]"
+)
 
 
 def _placeholder_or_word(token: Column) -> Column:
     """Any capitalised word may be a name, so that a template does not depend on its context."""
-    word = F.lower(token)
     is_digits = F.ascii(token).between(ord("0"), ord("9"))
     starts_small = F.ascii(token).between(ord("a"), ord("z"))
     return (
         F.when(is_digits, "<number>")
         .when(~starts_small & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), "<name>")
-        .otherwise(word)
+        .otherwise(F.lower(token))
     )
 
 

@@ -43,6 +43,7 @@ def test_copies_and_consistent_rewrites_are_caught(spark, either_size):
         QUESTION: (0, 0),
         f"{prose(1)} {QUESTION} {prose(2)}": (0, 0),
         QUESTION.upper(): (0, 0),
+        QUESTION.replace("s ", "s%%% "): (0, 0),
         QUESTION.lower().replace(" ", " ,\n"): (0, 0),
         " ".join(QUESTION.split()[5:20]): (0, 0),
         QUESTION.replace("so how", "so now how"): (0, 0),

@@ -95,4 +95,4 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), threshold) for html in htmls], pa.string())
 
-    return pages.withColumn("text", extract("html"))
+    return pages.withColumn("text", extract(F.make_valid_utf8("html")))

@@ -48,6 +48,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Class names that describe a layout or a topic, such as has-sidebar or tag-cookies.
 _MODIFIER = re.compile(r"(?:\b(?:has|with|no|tag|category))[-_]\S*")
+# Python refuses to read a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -122,7 +124,7 @@ class _Reader:
         self.in_link = False
 
     def add_text(self, text: str) -> None:
-        self.pieces.append(unescape(text))
+        self.pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
         self.linked += len(self.pieces[-1].strip()) if self.in_link else 0
 
     def end_block(self) -> None:

@@ -117,7 +117,7 @@ def _shard_folder(folder: str) -> tuple[FileSystem, str]:
 
 
 def _with_starts(written: DataFrame) -> DataFrame:
-    """Adds to each shard's start within its task the tokens of all earlier tasks."""
+    """Adds the tokens of all earlier tasks to each start. The window sees one row for each task."""
     tasks = written.groupBy("task").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("task")) - F.col("total")
     placed = lookup(written, tasks.select("task", before.alias("before")), ["task"])

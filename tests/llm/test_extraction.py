@@ -57,6 +57,7 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
 def test_references_white_space_and_inline_tags():
     page = "<p title='a>b'> 1 < 2 &amp;\n\t<b>x</b>y&#33; &lt;p&gt; <a href=z>caf&eacute;</a>"
     assert main_text(f"{page} <br>end") == "1 < 2 & xy! <p> café\nend"
+    assert main_text(f"&#{'9' * 5000}; &#xD800;") == "\ufffd \ufffd"
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<a ", "<!--", "<p a='", "</p>", "<style", "<", "<li>"])

@@ -7,11 +7,14 @@ empty texts, repeated rows and empty tables are treated as each operator's docst
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import decontamination, lines, near_duplicates, sentence_pieces
 from forecourt.llm.queries import MIN_QUALITY, PIECE_MODEL, quality_score, read, tokenizer_file
+from forecourt.session import build_session
 from forecourt.sources.scratch import keeping_result
 
 
@@ -63,3 +66,11 @@ def _after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to `documents`, writing each one's output to the shared folder."""
     return _after(len(STAGES), spark, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)

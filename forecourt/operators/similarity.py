@@ -47,20 +47,28 @@ def near_pairs(texts: DataFrame, known: DataFrame, max_distance: int) -> DataFra
     )
 
 
-def typo_keys(text: Column, pieces: int = 8) -> Column:
-    """A fixed number of hashes for a text of any length, each of the text without one piece.
+def typo_keys(text: Column, pieces: int = 20) -> Column:
+    """A bounded number of hashes for a text of any length, each of the text with a part left out.
 
     Texts that differ by one added, lost or changed character, or by one moved up to two places,
-    share a key. For that the pieces overlap, and are cut both for this length and for one less.
+    share a key. A short text leaves out each character in turn. A long one leaves out each of some
+    overlapping pieces, cut both for its length and for one less.
     """
+    length = F.length(text)
+
+    def without_character(position: Column) -> Column:
+        return F.xxhash64(F.overlay(text, F.lit(""), position, F.lit(1)))
 
     def without_piece(number: Column) -> Column:
-        size, piece = F.length(text) - number % 2, F.floor(number / 2)
+        size, piece = length - number % 2, F.floor(number / 2)
         start, end = (F.floor(size * (piece + cut) / pieces).cast("int") for cut in (0, 1))
         return F.xxhash64(size, F.left(text, start), F.right(text, size - end - 2))
 
-    keys = F.transform(F.sequence(F.lit(0), F.lit(2 * pieces - 1)), without_piece)
-    return F.when(text.isNotNull(), F.array_distinct(keys))
+    short = F.transform(F.sequence(F.lit(1), length + 1), without_character)
+    long = F.transform(F.sequence(F.lit(0), F.lit(2 * pieces - 1)), without_piece)
+    # A text of just that length has both kinds, as its typos may be shorter or longer.
+    kinds = F.array(F.when(length <= pieces, short), F.when(length >= pieces, long))
+    return F.array_distinct(F.flatten(F.array_compact(kinds)))
 
 
 def one_typo_apart(first: Column, second: Column) -> Column:

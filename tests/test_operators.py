@@ -17,7 +17,7 @@ from forecourt.operators.keys import highest_id, number_rows
 from forecourt.operators.medians import lower_median
 from forecourt.operators.picking import earliest, latest, most_frequent
 from forecourt.operators.sequences import Sequences, runs
-from forecourt.operators.similarity import near_pairs, typo_keys
+from forecourt.operators.similarity import near_pairs, one_typo_apart, typo_keys
 from forecourt.operators.sizing import SMALL_TABLE_SETTING, is_small
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import literal_rows
@@ -199,6 +199,21 @@ def test_one_typo_leaves_a_shared_key(spark):
     assert [word for word in keys if not set(keys[word]) & set(keys["marlow"])] == ["mellow"]
 
 
+def test_a_typo_is_found_at_any_place_in_a_text_of_any_length(spark):
+    pairs = []
+    for size in (5, 19, 20, 21, 47, 201):
+        text = "".join(chr(0x100 + n) for n in range(size))
+        for at in range(size - 2):
+            head, (a, b, c), tail = text[:at], text[at : at + 3], text[at + 3 :]
+            typos = [b + c, a + b, f"x{a}{b}{c}", f"{a}{b}{c}x", f"{a}x{c}", b + a + c, b + c + a]
+            pairs += [(text, head + typo + tail, True) for typo in typos]
+            pairs += [(text, head + two + tail, False) for two in (f"x{b}y", c)]
+    a, b = F.col("a"), F.col("b")
+    found = F.arrays_overlap(typo_keys(a), typo_keys(b)) & one_typo_apart(a, b)
+    rows = literal_rows(spark, pairs, "a string, b string, expected boolean")
+    assert tuples(rows.where(found != F.col("expected"))) == []
+
+
 @pytest.mark.parametrize(("rule", "clashing", "any_rule"), [(UNIQUE, 2, 3), (PRIMARY_KEY, 4, 5)])
 def test_a_null_key_breaks_only_a_primary_key(spark, rule, clashing, any_rule):
     rows = [(1, -1), (1, 1), (2, -1), (3, None), (None, 1), (None, 1)]

@@ -19,44 +19,35 @@ from forecourt.operators.clustering import on_days_of
 from forecourt.operators.joins import join_on, lookup, narrowed, without
 from forecourt.operators.keys import highest_id, number_new_rows, number_rows
 from forecourt.plans.normalize import KEY_ORDER, NATURAL_KEYS, with_brand_id
-from forecourt.schemas import BRANDS, COLORS, CUSTOMERS, MODELS, SALES, WAREHOUSE_TABLES, Table
+from forecourt.schemas import BRANDS, DIMENSIONS, MODELS, SALES, WAREHOUSE_TABLES, Table
 from forecourt.session import run_together
-from forecourt.sources.namespace import Namespace, TableWriter
+from forecourt.sources.namespace import Namespace
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import literal_rows, stack
 from forecourt.streaming.store import StreamStore
 from forecourt.warehouse import Warehouse
 
 
-def _settle_dimension(
-    table: Table, log: StreamStore, warehouse: Warehouse, write: TableWriter, brands: DataFrame
-) -> DataFrame:
-    """Writes a dimension with the values that the log has chosen, adding the rows it lacks."""
-    key, chosen = NATURAL_KEYS[table], log.read(load_log.CHOSEN[table])
-    stored = warehouse.named(table)
-    values = [column for column in KEY_ORDER[table] if column not in key]
-    found = lookup(stored, chosen.select(*key, F.struct("*").alias("chosen")), key)
-    updated = found.withColumns({v: F.expr(f"if(chosen IS NULL, {v}, chosen.{v})") for v in values})
+def _settle_dimension(table: Table, log: StreamStore, target: Namespace) -> None:
+    """Appends the rows that the log asks for. Only changing one makes it rewrite the table."""
+    warehouse, key = Warehouse(target.read), NATURAL_KEYS[table]
+    stored, chosen = warehouse.named(table), log.read(load_log.CHOSEN[table])
     referrer = warehouse.models if table is BRANDS else warehouse.sales
     added = number_new_rows(chosen, stored, key, table.id_column, [referrer])
     if table is MODELS:
-        added = with_brand_id(added, brands)
-    return write(table, stack([updated, added]))
-
-
-def _settle_dimensions(log: StreamStore, target: Namespace) -> None:
-    warehouse = Warehouse(target.read)
-    with target.replacing() as write:
-
-        def settle(table: Table, brands: DataFrame = warehouse.brands) -> DataFrame:
-            return _settle_dimension(table, log, warehouse, write, brands)
-
-        run_together(
-            target.spark,
-            lambda: settle(MODELS, settle(BRANDS)),
-            lambda: settle(COLORS),
-            lambda: settle(CUSTOMERS),
-        )
+        added = with_brand_id(added, warehouse.brands)
+
+    values = F.struct(*KEY_ORDER[table])
+    offered = chosen.select(*key, values.alias("new"))
+    met = lookup(narrowed(stored, chosen, key), offered, key, "inner")
+    changes = materialize(met.where(values != F.col("new")).select(table.id_column, "new"))
+    if changes.isEmpty():
+        target.append(table, table.conform(added))
+        return
+    updated = lookup(stored, changes, [table.id_column]).withColumns(
+        {name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in KEY_ORDER[table]}
+    )
+    target.replace(table, stack([updated, added]))
 
 
 def _settle_sales(log: StreamStore, target: Namespace) -> None:
@@ -80,7 +71,8 @@ def _carry_out(log: StreamStore, target: Namespace) -> None:
     number = log.releases.last_number()
     if number % 2 == 0:
         with scratch_scope(target.spark), log.releases.new(number + 1):
-            _settle_dimensions(log, target)
+            for table in DIMENSIONS:
+                _settle_dimension(table, log, target)
             _settle_sales(log, target)
 
 

@@ -41,10 +41,10 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
-    """A score of the `text` column, learnt from the quality labels that are not held out."""
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A model learnt from those quality labels of the documents that are not held out."""
     known = labels.where(~_is_held_out()).selectExpr("doc_id", "quality AS label")
-    return quality.train(quality.labelled_sample(docs, known)).score(docs.sparkSession)
+    return quality.train(quality.labelled_sample(docs, known))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def document_pieces(
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. A quarter of the labels is held out to test it by."""
     docs = read(spark, data_dir, "documents")
-    score = quality_score(docs, read(spark, data_dir, "labels"))
+    score = quality_model(docs, read(spark, data_dir, "labels")).score(spark)
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 

@@ -35,7 +35,7 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, dealer_dir):
     docs = queries.read(spark, dealer_dir, "documents").repartition(5)
     spoilt = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
     labels = queries.read(spark, dealer_dir, "labels").withColumn("quality", spoilt)
-    again = docs.select("doc_id", queries.quality_score(docs, labels)).collect()
+    again = docs.select("doc_id", queries.quality_model(docs, labels).score(spark)).collect()
     assert all(abs(score - rows[doc_id].score) < 1e-9 for doc_id, score in again)
 
 

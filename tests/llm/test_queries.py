@@ -74,6 +74,12 @@ def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [], [], [])).isEmpty()
 
 
+def test_without_labels_no_document_is_rejected(spark, tmp_path):
+    data_dir = corpus_folder(tmp_path, [(1, prose(1))], [], [])
+    docs = queries.read(spark, data_dir, "documents")
+    assert corpus_pipeline.keep_good_quality(spark, docs, data_dir).count() == 1
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_keeps_odd_rows_and_extra_columns(spark, tmp_path, name, stage):
     texts = [(0, None), (1, ""), (None, prose(2)), (3, prose(3, 50_000))]

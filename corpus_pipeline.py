@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import decontamination, lines, near_duplicates, sentence_pieces
-from forecourt.llm.queries import MIN_QUALITY, PIECE_MODEL, quality_score, read, tokenizer_file
+from forecourt.llm.queries import MIN_QUALITY, PIECE_MODEL, quality_model, read, tokenizer_file
 from forecourt.session import build_session
 from forecourt.sources.scratch import keeping_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a classifier, trained on the labelled ones, rejects."""
-    return docs.where(quality_score(docs, read(spark, sf_dir, "labels")) >= MIN_QUALITY)
+    """Drops what a classifier, trained on the folder's labelled documents, rejects.
+
+    Where there is nothing to learn from, nothing is rejected.
+    """
+    model = quality_model(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    return docs.where(model.score(spark) >= MIN_QUALITY) if model.weights.any() else docs
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

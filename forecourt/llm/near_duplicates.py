@@ -218,7 +218,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "first", F.expr("if(first < id, first, id)")
         )
 
-        different = classed.where("id = first AND n > 0").select("id", "n", "registers")
+        different = materialize(classed.where("id = first AND n > 0").drop("digest", "first"))
         members = shared_buckets(_band_entries(different, similarity))
         ids = materialize(members.select("id").distinct())
         sketched = lookup(different, ids, ["id"], "left_semi")

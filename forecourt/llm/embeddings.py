@@ -2,7 +2,7 @@
 
 1. Equal vectors are folded into one point with a weight.
 2. Each point is list-decoded to the filters that it passes, and points are joined on filters.
-3. Points within half the linking angle of one pivot form a ball. They are all linked with each
+3. Points within half the linking angle of one centre form a ball. They are all linked with each
    other by the triangle inequality, so a tight group of any size is counted without its pairs.
 4. Points of different balls that share a filter are compared in bounded tiles.
 """
@@ -95,21 +95,32 @@ def _with_filters(points: DataFrame, caps: CapFilters) -> DataFrame:
     return points.mapInArrow(decode, schema).drop("space")
 
 
+def _centres(spokes: DataFrame) -> DataFrame:
+    """For each pivot, the mean direction of the points that have chosen it."""
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + pow(x, 2))) AS length"
+    axes = spokes.selectExpr("*", length).selectExpr("pivot", "length", "posexplode(vector)")
+    sums = axes.groupBy("pivot", "pos").agg(F.expr("sum(try_divide(col, length)) AS x"))
+    return sums.groupBy("pivot").agg(F.expr("sort_array(collect_list((pos, x))).x AS centre"))
+
+
 def _balls(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """(id, weight, side): each member's ball, named by the first pivot near it or else by itself."""
+    """(id, side, inside): the smallest id and the weight of each point's ball, or else its own."""
 
-    @F.arrow_udf("double")
-    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        both = _unit_matrix(pa.chunked_array([first, second]))
-        return pa.array(np.einsum("ij,ij->i", *np.split(both, 2)))
+    @F.arrow_udf("boolean")
+    def is_near(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        both = _unit_matrix(pa.chunked_array([vectors.cast(centres.type), centres]))
+        cosines = np.einsum("ij,ij->i", *np.split(both, 2))
+        return pa.array(cosines >= math.cos(math.acos(threshold) / 2) + 1e-12)
 
     first = members.groupBy("id").agg(F.expr("min_by(pivot, xxhash64(0, pivot)) AS pivot"))
-    spokes = first.join(points.select("id", "weight", "vector"), "id")
-    centres = points.selectExpr("id AS pivot", "vector AS centre")
-    pairs = lookup(spokes, centres, ["pivot"], "inner", keys_like=members)
-    near = cosine("vector", "centre") >= math.cos(math.acos(threshold) / 2) + 1e-12
-    ball = F.when(near, F.col("pivot")).otherwise(F.col("id"))
-    return pairs.select("id", "weight", ball.alias("side"))
+    spokes = materialize(first.join(points.select("id", "weight", "vector"), "id"))
+    ball = F.when(is_near("vector", "centre"), F.col("pivot")).alias("ball")
+    judged = lookup(spokes, _centres(spokes), ["pivot"], "inner").select("id", "weight", ball)
+    judged = materialize(judged)
+    balls = judged.groupBy("ball").agg(F.min("id").alias("side"), F.sum("weight").alias("inside"))
+    return lookup(judged, materialize(balls), ["ball"]).selectExpr(
+        "id", "coalesce(side, id) AS side", "coalesce(inside, weight) AS inside"
+    )
 
 
 def _share_smaller_filter(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -145,23 +156,22 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _neighbourhoods(points: DataFrame, caps: CapFilters) -> DataFrame:
-    """(id, linked, component) for points that share a filter; `linked` includes their own weight."""
+    """(id, linked, component) for points that share a filter. `linked` counts them too."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, caps.threshold)
 
     members = shared_buckets(points.selectExpr("explode(filters) AS bucket", "id"))
-    balls = materialize(_balls(members, points, caps.threshold))
-    sided = lookup(members.drop("pivot"), balls.drop("weight"), ["id"], "inner")
+    balls = _balls(members, points, caps.threshold)
+    sided = lookup(members.drop("pivot"), balls.drop("inside"), ["id"], "inner")
     tiled = tiles(sided, caps.block_rows).join(points, "id").groupBy(*TILE)
     found = materialize(tiled.applyInArrow(compare, "id long, side long, links long, reaches long"))
 
-    inside = balls.groupBy("side").agg(F.sum("weight").alias("inside"))
     outside = found.groupBy("id").agg(F.sum("links").alias("outside"))
-    counted = lookup(lookup(balls, inside, ["side"]), outside, ["id"], keys_like=balls)
-    edges = balls.select("id", "side").union(found.select("side", "reaches"))
-    alone = counted.selectExpr("id", "inside + coalesce(outside, 0) AS linked", "id AS component")
-    return regrouped(alone, connected_components(edges))
+    counted = balls.join(outside, "id", "left").selectExpr(
+        "id", "inside + coalesce(outside, 0) AS linked", "side AS component"
+    )
+    return regrouped(counted, connected_components(found.select("side", "reaches")))
 
 
 def near_duplicate_vectors(vectors: DataFrame, caps: CapFilters = CapFilters()) -> DataFrame:

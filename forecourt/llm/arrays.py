@@ -12,13 +12,15 @@ import pyarrow.compute as pc
 def slices(texts: pa.Array, limit: int = 1 << 20, row_bytes: int = 1024) -> Iterator[slice]:
     """Consecutive ranges of rows with at most `limit` bytes of text; a longer text stands alone.
 
-    Each row counts for `row_bytes` more, so that a slice of tiny texts is bounded too.
+    Each row counts for `row_bytes` more, so that a slice of tiny texts is bounded too. Workers
+    outlive their tasks, so after each slice Arrow hands its spare memory back to the system.
     """
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,10 @@ from forecourt.sources.scratch import keeping_result, materialize
 _WORD_CLASSES = bytes(byte not in WHITE_SPACE for byte in range(256))
 _ROUNDING = 1e-9
 
+# These bound a task's memory, and have no effect on results.
+_PAIRS_AT_ONCE = 1024
+_REMEMBERED_TEXT_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -118,15 +122,17 @@ def _likely_partners(tile: pa.Table, similarity: Similarity, banded: bool) -> pa
     first, second = left[rows], right[columns]
 
     registers = _registers(tile["registers"].combine_chunks())
-    if banded:
-        width = set_sketch.band_width(similarity.threshold)
-        agree = set_sketch.in_bands(registers[first] == registers[second], width).all(axis=2)
-        here = agree.argmax(axis=1) == set_sketch.band_of(tile["bucket"][0].as_py())
-        first, second = first[here], second[here]
-    _, bound = set_sketch.joint_estimate(
-        registers[first], registers[second], size[first], size[second]
-    )
-    first, second = first[bound >= floor], second[bound >= floor]
+    width = set_sketch.band_width(similarity.threshold)
+    likely = np.zeros(len(first), bool)
+    for pairs in np.array_split(np.arange(len(first)), len(first) // _PAIRS_AT_ONCE + 1):
+        if banded:
+            equal = registers[first[pairs]] == registers[second[pairs]]
+            band = set_sketch.in_bands(equal, width).all(axis=2).argmax(axis=1)
+            pairs = pairs[band == set_sketch.band_of(tile["bucket"][0].as_py())]
+        a, b = first[pairs], second[pairs]
+        _, bound = set_sketch.joint_estimate(registers[a], registers[b], size[a], size[b])
+        likely[pairs] = bound >= floor
+    first, second = first[likely], second[likely]
 
     partners = as_lists(tile["id"].to_numpy()[second], np.bincount(first, minlength=len(tile)))
     listed = tile.select([*TILE, "id", "component"]).append_column("partners", partners)
@@ -138,7 +144,8 @@ def _confirmed_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     threshold = Fraction(str(similarity.threshold))
     row_of = {id_: row for row, id_ in enumerate(tile["id"].to_pylist())}
     components = tile["component"].to_numpy().copy()
-    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py()))
+    remembered = max(2, _REMEMBERED_TEXT_BYTES * len(tile) // tile["text"].nbytes)
+    shingles = lru_cache(remembered)(lambda row: similarity.shingles(tile["text"][row].as_py()))
     links = {"a": [], "b": []}
     for row, partners in enumerate(tile["partners"].to_pylist()):
         for other in map(row_of.get, partners):

@@ -31,8 +31,8 @@ from forecourt.llm.word_cache import WordCache, word_starts
 from forecourt.llm.workers import ship_library
 
 SPACE_MARK = "▁"
-_LATTICE_BYTES = 400_000
-_SLICE_BYTES = 8 << 20
+_LATTICE_BYTES = 120_000
+_SLICE_BYTES = 3 << 20
 _PROBE = "  The ﬁrst   unbelievable\ttests:\n½ Ａ naïve 東京 𓀀 "
 
 

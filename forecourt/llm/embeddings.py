@@ -23,7 +23,7 @@ from forecourt.llm.buckets import TILE, meeting, shared_buckets, tiles
 from forecourt.llm.hashing import mix
 from forecourt.llm.identity import one_row_per_id, regrouped
 from forecourt.llm.product_codes import product_code, unit
-from forecourt.llm.workers import ship_library
+from forecourt.llm.workers import prepare_workers
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import keeping_result, materialize
@@ -186,7 +186,7 @@ def near_duplicate_vectors(vectors: DataFrame, caps: CapFilters = CapFilters())
     with nothing. Rows that share an id are one vector, the least by label and then embedding. A row
     without an id is kept, with no links and a null component.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     with keeping_result(vectors.sparkSession) as keep:
         rows = _keyed(one_row_per_id(vectors, "vec_id", ["label", "embedding"]))
         copies = rows.dropna(subset="digest").groupBy("digest")

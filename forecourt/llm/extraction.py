@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.markup import Block, TagPath, text_blocks
-from forecourt.llm.workers import ship_library
+from forecourt.llm.workers import prepare_workers
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     empty markup, and a page of nothing but menus, give an empty text. Broken markup is read as far
     as it goes, and repeated rows stay repeated.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

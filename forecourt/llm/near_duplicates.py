@@ -28,7 +28,7 @@ from forecourt.llm.arrays import as_lists, bounds_of, slices, text_bytes
 from forecourt.llm.buckets import TILE, meeting, mixed_buckets, shared_buckets, tiles
 from forecourt.llm.hashing import WHITE_SPACE, gram_hashes, token_hashes
 from forecourt.llm.identity import one_row_per_id, regrouped
-from forecourt.llm.workers import ship_library
+from forecourt.llm.workers import prepare_workers
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import keeping_result, materialize
@@ -214,7 +214,7 @@ def _remaining_links(members: DataFrame, suspects: DataFrame, similarity: Simila
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS id", "text")
     with keeping_result(docs.sparkSession) as keep:
         sketches = materialize(_sketches(texts, similarity))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import byte_strings, slices, spread, text_bytes
 from forecourt.llm.hashing import STEP, WHITE_SPACE, gram_hashes, token_hashes
-from forecourt.llm.workers import ship_library
+from forecourt.llm.workers import prepare_workers
 from forecourt.sources.scratch import materialize, scratch_scope
 
 # Runs of ASCII punctuation are tokens of their own and case is kept, since junk shows in both.
@@ -116,7 +116,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A column from 0 to 1 that depends on the text alone. Null and empty get the bias."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -154,7 +154,7 @@ def train(examples: DataFrame, settings: Settings = Settings()) -> QualityModel:
     or partitioning of the rows.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     known = examples.where("label IN (0, 1)").selectExpr("text", "int(label) AS label").distinct()
     order = F.xxhash64("text", "label")
     state = np.zeros((2, (1 << settings.bits) + 1))

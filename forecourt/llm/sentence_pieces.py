@@ -28,7 +28,7 @@ from forecourt.llm.arrays import (
 )
 from forecourt.llm.piece_lattice import PieceLattice, code_points
 from forecourt.llm.word_cache import WordCache, word_starts
-from forecourt.llm.workers import ship_library
+from forecourt.llm.workers import prepare_workers
 
 SPACE_MARK = "▁"
 _LATTICE_BYTES = 120_000
@@ -101,7 +101,7 @@ def _codec(model: bytes) -> PieceCodec:
 
 
 def _shared_model(rows: DataFrame, model_file: str) -> Broadcast[bytes]:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
 

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from forecourt.llm import simple8b
 from forecourt.llm.arrays import as_lists, bounds_of, list_values, slices
 from forecourt.llm.word_cache import WordCache
-from forecourt.llm.workers import ship_library
+from forecourt.llm.workers import prepare_workers
 from forecourt.operators.joins import lookup
 from forecourt.sources.files import make_folder, qualified
 from forecourt.sources.scratch import materialize, scratch_scope
@@ -137,7 +137,7 @@ def write_token_files(
     that share an id are ordered by a hash of their text. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = qualified(spark, folder)
     make_folder(spark, f"{folder}/shards")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -167,7 +167,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     `start` counts the ids of all earlier documents, and `ids_crc32` is the CRC-32 of the ids as
     little-endian 32-bit integers. Without `with_ids` the ids are still decoded, but not returned.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Makes this library importable in the executors' Python workers."""
+"""Readies a session for operators that run in the executors' Python workers."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ import forecourt
 from forecourt.sources.files import create_file, qualified
 from forecourt.sources.scratch import application_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Buffers grow by doubling, so this leaves room below 8 MiB for the row that ends a batch.
+BATCH_BYTES = 6 << 20
+
 _ARCHIVE = "forecourt-workers.zip"
 _shipping = threading.Lock()
 
@@ -25,7 +29,7 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Sends the library's source to the executors through the shared folder, once per application.
 
     A library that was itself submitted as an archive is there already.
@@ -36,3 +40,15 @@ def ship_library(spark: SparkSession) -> None:
             path = qualified(spark, f"{application_folder(spark)}/{_ARCHIVE}")
             create_file(spark, path, _zipped(package))
             context.addPyFile(path)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes the library importable in the workers, and bounds the batches that they are sent.
+
+    A task holds each batch twice outside the JVM's heap and once more in Python, which with
+    Spark's default size takes much of a small executor's overhead memory. The bound stays set for
+    the session, as plans run later. One that the session has set itself is left alone.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))

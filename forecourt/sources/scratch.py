@@ -82,7 +82,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def keeping_result(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `scratch_scope` that yields a function to materialise one result which outlives it."""
+    """A `scratch_scope` that yields a function to materialise the results which outlive it."""
     outside = new_folder(spark)
     with scratch_scope(spark):
-        yield lambda rows: _stored(rows, outside)
+        yield lambda rows: _stored(rows, _unique_folder(spark, outside))

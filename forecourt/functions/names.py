@@ -25,17 +25,15 @@ _TWO_WORDS = rf"\A(?:(?i:{'|'.join(TITLES)})\.? )?+[^ ]++ .*?"
 _SUFFIX = rf"(?i:(?:{'|'.join(SUFFIXES)})\.?)(?![^ ,])"
 _SUFFIXED = rf"({_TWO_WORDS})[ ,]++({_SUFFIX})(?:[ ,]++{_SUFFIX})*+"
 _NICKNAME = r'"([^"]++)"'
-_BUSINESS = (
-    rf"(?i)(?: (?:{'|'.join(BUSINESS_WORDS)})"
-    rf"|{_TWO_WORDS}{_NOT_AFTER_PARTICLE} (?:{'|'.join(TRADE_WORDS)}))\.?(?![^ ,])"
-)
+_WORD_END = r"\.?(?![^ ,])"
+_BUSINESS = rf"(?i) (?:{'|'.join(BUSINESS_WORDS)}){_WORD_END}"
+_TRADE = rf"(?i){_TWO_WORDS}{_NOT_AFTER_PARTICLE} (?:{'|'.join(TRADE_WORDS)}){_WORD_END}"
 # Three or more lower-case words that end the text, after a capitalised one that is not the first.
 _NOTE = rf"(?<= )\p{{Lu}}[^ ]*+ (?!{_PARTICLE} )(\p{{Ll}}++(?: \p{{Ll}}++){{2,}}+)\z"
-# `Last, First`, or `FirstLast` run together.
-_MISJOINED = (
-    r"\A(?:([^,]++), ?([^,]++)"
-    rf"|(?!{_PARTICLE}\p{{Lu}})(\p{{Lu}}\p{{Ll}}{{2,}}+)(\p{{Lu}}[^ ]++))\z"
-)
+_LAST_THEN_FIRST = r"\A([^,]++), ?([^,]++)\z"
+_RUN_TOGETHER = rf"(?!{_PARTICLE}\p{{Lu}})(\p{{Lu}}\p{{Ll}}{{2,}}+)(\p{{Lu}}[^ ]++)"
+# A word that reads as a suffix, a trade or two names run together, and yet may be one name.
+_DOUBTFUL = rf"(?<![^ ])(?:(?i:{'|'.join((*SUFFIXES, *TRADE_WORDS))})|{_RUN_TOGETHER})(?![^ ])"
 # Any run of white space but a single plain space.
 _ODD_SPACE = r"[\s\p{Z}](?:[\s\p{Z}]++|(?<! ))"
 
@@ -67,22 +65,38 @@ def note(name: Column) -> Column:
     return _found(name, _NOTE)
 
 
-def additions(name: Column) -> dict[str, Column]:
-    """The title, quoted nickname and suffix in a tidied name, and whether it is a business's."""
+def doubtful_words(name: Column) -> Column:
+    """The words of a tidied name that read as a suffix, a trade or two names, but may be one."""
+    return F.regexp_extract_all(name, F.lit(_DOUBTFUL), 0)
+
+
+def is_two_names(name: Column) -> Column:
+    """Whether a tidied name is two words that can only be a person's first and last name."""
+    return name.rlike(r"\A[^ ,]++ [^ ,]++\z") & ~name.rlike(_TITLE) & ~name.rlike(_BUSINESS)
+
+
+def additions(name: Column, ends_in_name: Column) -> dict[str, Column]:
+    """The title, quoted nickname and suffix in a tidied name, and whether it is a business's.
+
+    Where `ends_in_name` holds, the last word is known to be a name, whatever it looks like.
+    """
+    is_trade = ~ends_in_name & name.rlike(_TRADE)
     return {
         "title": _found(name, _TITLE),
         "nickname": _found(name, _NICKNAME),
-        "suffix": _found(name, _SUFFIXED, 2),
-        "is_business": name.rlike(_BUSINESS).eqNullSafe(True),
+        "suffix": F.when(~ends_in_name, _found(name, _SUFFIXED, 2)),
+        "is_business": (name.rlike(_BUSINESS) | is_trade).eqNullSafe(True),
     }
 
 
-def without_additions(name: Column) -> Column:
-    """A tidied name without its titles, nicknames and suffixes."""
-    bare = F.regexp_replace(name, _SUFFIXED, "$1")
+def without_additions(name: Column, ends_in_name: Column) -> Column:
+    """A tidied name without the titles, nicknames and suffixes that `additions` finds."""
+    bare = F.when(ends_in_name, name).otherwise(F.regexp_replace(name, _SUFFIXED, "$1"))
     return trim_to_null(F.regexp_replace(bare, f" ?{_NICKNAME}|{_TITLE} ?", ""))
 
 
-def in_usual_order(name: Column) -> Column:
-    """A name as `First Last`, also if it was written `Last, First` or `FirstLast`."""
-    return _replace_rare(name, _MISJOINED, "$2$3 $1$4")
+def in_usual_order(name: Column, ends_in_name: Column) -> Column:
+    """A name as `First Last`, also from `Last, First` or, unless it is one name, `FirstLast`."""
+    reordered = _replace_rare(name, _LAST_THEN_FIRST, "$2 $1")
+    parted = _replace_rare(name, rf"\A{_RUN_TOGETHER}\z", "$1 $2")
+    return F.when(ends_in_name | name.contains(","), reordered).otherwise(parted)

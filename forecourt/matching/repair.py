@@ -109,18 +109,38 @@ def repair_cars(autos: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows.withColumns(parts).withColumn("car_repaired", repaired).select("auto", *CAR_PARTS)
 
 
-def with_name_parts(rows: DataFrame) -> DataFrame:
-    """Adds the NAME_PARTS of person_name. A business has a business_name and no personal names."""
-    written, name = F.col("person_name"), F.col("_name")
+def words_used_as_names(feed: DataFrame) -> DataFrame:
+    """(word) for each doubtful word that the feed uses as a plain name more often than otherwise.
+
+    Each different person_name counts once, so that a fleet's many rows do not outvote other buyers.
+    """
+    name = F.col("name")
+    tidied = feed.select(_tidy("person_name").alias("name"))
+    uses = tidied.withColumn("word", F.explode(names.doubtful_words(name))).distinct()
+    votes = uses.groupBy("word").agg(F.avg(names.is_two_names(name).cast("int")).alias("share"))
+    return materialize(votes.where("share > 0.5").select("word"))
+
+
+def with_name_parts(rows: DataFrame, name_words: DataFrame | None = None) -> DataFrame:
+    """Adds the NAME_PARTS of person_name. A business has a business_name and no personal names.
+
+    A last word that is among `name_words`, by default the `words_used_as_names` of these rows, is
+    not taken for a suffix, a trade or two names run together.
+    """
+    name_words = words_used_as_names(rows) if name_words is None else name_words
+    written, name, ends_in_name = F.col("person_name"), F.col("_name"), F.isnotnull("_known")
+    ends = rows.withColumn("_end", F.substring_index(_tidy("person_name"), " ", -1))
     parsed = (
-        rows.withColumn("_plain", F.when(names.is_plain(written), written))
+        lookup(ends, name_words.selectExpr("word AS _end", "true AS _known"), ["_end"])
+        .withColumn("_plain", F.when(names.is_plain(written), written))
         .withColumn("_name", F.when(F.isnull("_plain"), _tidy("person_name")))
         .withColumn("note", names.note(name))
         .withColumn("_name", F.expr("rtrim(left(_name, length(_name) - zeroifnull(length(note))))"))
-        .withColumns(names.additions(name))
+        .withColumns(names.additions(name, ends_in_name))
         .withColumn("business_name", F.expr("if(is_business, _name, NULL)"))
-        .withColumn("_name", F.when(~F.col("is_business"), names.without_additions(name)))
-        .withColumn("_name", F.coalesce("_plain", names.in_usual_order(name)))
+        .withColumn("_name", F.when(~F.col("is_business"), name))
+        .withColumn("_name", names.without_additions(name, ends_in_name))
+        .withColumn("_name", F.coalesce("_plain", names.in_usual_order(name, ends_in_name)))
         .withColumns(split_name(name))
         .withColumn("last_name", trim_to_null(F.col("last_name")))
         .withColumn("name_repaired", _differs_from(split_name(written)))
@@ -140,4 +160,5 @@ def repair(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     autos = materialize(feed.select("auto").distinct())
     cars = materialize(repair_cars(autos, warehouse))
-    return with_name_parts(lookup(feed, cars, ["auto"], null_safe=["auto"]))
+    with_cars = lookup(feed, cars, ["auto"], null_safe=["auto"])
+    return with_name_parts(with_cars, words_used_as_names(feed))

@@ -115,6 +115,25 @@ def test_names_lose_their_additions(spark):
     assert found == cases
 
 
+def test_words_that_the_feed_uses_as_names_are_left_alone(spark, either_size):
+    sound = {
+        "Dr. Ken Ichi Ii": ("Ken", "Ichi Ii", None, None),
+        "Mary Ann Fleet": ("Mary", "Ann Fleet", None, None),
+        "MaryAnn": ("MaryAnn", None, None, None),
+    }
+    damaged = {
+        "Ann Lee II": ("Ann", "Lee", "II", None),
+        "Lee Car Hire": (None, None, None, "Lee Car Hire"),
+        "AnnLee": ("Ann", "Lee", None, None),
+    }
+    others = ["Naosuke Ii", "Aiko Ii", "Tom Fleet", "Sue Fleet", "MaryAnn Lee", "MaryAnn Roy"]
+    feed = [(name,) for name in [*sound, *damaged, *others, *["Quick Hire"] * 50]]
+    rows = with_name_parts(literal_rows(spark, feed, "person_name string"))
+    parts = rows.select("person_name", "first_name", "last_name", "suffix", "business_name")
+    found = {row[0]: row[1:] for row in tuples(parts)}
+    assert {name: found[name] for name in sound | damaged} == sound | damaged
+
+
 def test_every_row_and_message_is_repaired_once(spark, odd_dir, empty_dir):
     statement = """SELECT 'feed_staging', id, auto, person_name FROM feed_staging
                    UNION SELECT 'feed_arrivals', arrival_id, auto, person_name FROM feed_arrivals"""

@@ -8,7 +8,9 @@ here is built from DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup, sifted
@@ -33,6 +35,20 @@ _TOKEN = (
     r"|[$€£¥%°](?:(?=[0-9])|(?<=[0-9] ?.))|[\u3040-\u9fff]"
 )
 
+_DOCUMENT = ["doc_id", "version"]
+
+
+class Leaks(NamedTuple):
+    """Which documents hold which items, by way of excerpts instead of as pairs.
+
+    A document's excerpt is all that it has in common with the benchmark. `holders` has (doc_id,
+    version, excerpt) for each contaminated document, where `version` is the xxhash64 of its text.
+    `items` has (excerpt, item_id, tokens_matched, coverage, slots_changed) for each leaked item.
+    """
+
+    holders: DataFrame
+    items: DataFrame
+
 
 def _placeholder_or_word(token: Column) -> Column:
     """Any capitalised word may be a name, so that a template does not depend on its context."""
@@ -91,6 +107,18 @@ def _item_windows(items: DataFrame, width: int, min_words: int) -> DataFrame:
     return windows.where(F.size("item_words") - F.size("slots") >= min_words)
 
 
+def _with_excerpts(hits: DataFrame) -> DataFrame:
+    """Counts `start` from each document's first hit, and adds `excerpt`, a digest of all its hits.
+
+    Copies, and pages that merely quote one passage, get one excerpt. So an instruction that heads
+    every item and stands on countless pages is aligned once with each item, not once for each page.
+    """
+    document = Window.partitionBy(*_DOCUMENT)
+    placed = hits.distinct().withColumn("start", F.col("start") - F.min("start").over(document))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "start", "words")) for seed in range(2))
+    return placed.withColumn("excerpt", F.concat_ws(":", *(half.over(document) for half in halves)))
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Matching windows that lie at one offset from the item, and how consistent their slots are.
 
@@ -99,7 +127,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """
     fillings = "transform(slots, n -> (lower(item_words[n]) AS was, lower(words[n]) AS now))"
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    aligned = matches.groupBy("doc_id", "version", "item_id", "spelling", "item_tokens", offset)
+    aligned = matches.groupBy("excerpt", "item_id", "spelling", "item_tokens", offset)
     gathered = aligned.agg(
         _union("sequence(item_start, item_start + size(words) - 1)").alias("covered"),
         _union(fillings).alias("fillings"),
@@ -125,13 +153,12 @@ def find_leaks(
     min_coverage: float = 0.7,
     min_consistency: float = 0.8,
     min_words: int = 4,
-) -> DataFrame:
-    """(doc_id, version, item_id, tokens_matched, coverage, slots_changed) for each leaked item.
+) -> Leaks:
+    """The items of `benchmark` (item_id, text) that have leaked into `docs` (doc_id, text).
 
-    `docs` has doc_id and text, `benchmark` item_id and text; `version` is the xxhash64 of the
-    document's text. An item has leaked if windows of `width` tokens with `min_consistency` cover
-    `min_tokens` of its tokens or `min_coverage` of them. An item shorter than `width` must match
-    whole. Case, punctuation and spacing do not matter.
+    An item has leaked if windows of `width` tokens with `min_consistency` cover `min_tokens` of its
+    tokens or `min_coverage` of them. An item shorter than `width` must match whole. Case,
+    punctuation and spacing do not matter.
 
     A window needs `min_words` words besides its placeholders, or any list of names or table of
     numbers would match. So null and empty texts match nothing. Items with one text count as the one
@@ -146,10 +173,13 @@ def find_leaks(
 
         windows = stack(_windows(texts, size) for size in widths).drop("tokens", "template")
         suspects = materialize(sifted(windows, index, ["window"])[0])
-        alignments = _alignments(lookup(suspects, index, ["window"], "inner"))
+        known = index.select("window").distinct()
+        hits = materialize(_with_excerpts(lookup(suspects, known, ["window"], "left_semi")))
+        excerpts = hits.drop(*_DOCUMENT).distinct()
+        alignments = _alignments(lookup(excerpts, index, ["window"], "inner", keys_like=hits))
         spellings = (
             alignments.where(F.col("consistency") >= min_consistency)
-            .groupBy("doc_id", "version", "item_id", "spelling", "item_tokens")
+            .groupBy("excerpt", "item_id", "spelling", "item_tokens")
             .agg(
                 F.size(_union("covered")).alias("tokens_matched"),
                 F.max("slots_changed").alias("slots_changed"),
@@ -158,15 +188,18 @@ def find_leaks(
             .where((F.col("tokens_matched") >= min_tokens) | (F.col("coverage") >= min_coverage))
         )
         best = F.max(F.struct("tokens_matched", "coverage", "slots_changed")).alias("best")
-        leaks = spellings.groupBy("doc_id", "version", "item_id").agg(best)
-        return keep(leaks.select("doc_id", "version", "item_id", "best.*"))
+        leaked = spellings.groupBy("excerpt", "item_id").agg(best)
+        leaked = keep(leaked.select("excerpt", "item_id", "best.*"))
+        holders = hits.select(*_DOCUMENT, "excerpt").distinct()
+        leaking = leaked.select("excerpt").distinct()
+        return Leaks(keep(lookup(holders, leaking, ["excerpt"], "left_semi")), leaked)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("version"))
 
 
-def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+def contamination_report(docs: DataFrame, leaks: Leaks) -> DataFrame:
     """For each row of `docs`: whether it is contaminated, by how many items, and the fullest leak.
 
     Among equally covered items the smallest id is named. A clean row has a null item.
@@ -174,8 +207,9 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     fullest = F.min_by(
         F.struct("item_id", "coverage", "slots_changed"), F.struct(-F.col("coverage"), "item_id")
     )
-    found = leaks.groupBy("doc_id", "version").agg(F.count("*").alias("n"), fullest.alias("leak"))
-    return lookup(_keyed(docs), found, ["doc_id", "version"], null_safe=["doc_id"]).selectExpr(
+    verdicts = leaks.items.groupBy("excerpt").agg(F.count("*").alias("n"), fullest.alias("leak"))
+    found = lookup(leaks.holders, verdicts, ["excerpt"], "inner")
+    return lookup(_keyed(docs), found, _DOCUMENT, null_safe=["doc_id"]).selectExpr(
         "doc_id",
         "n IS NOT NULL AS contaminated",
         "coalesce(n, 0) AS n_items",
@@ -185,7 +219,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, leaks: Leaks) -> DataFrame:
     """The rows of `docs` without a leak, with all their columns."""
-    clean = lookup(_keyed(docs), leaks, ["doc_id", "version"], "left_anti", ["doc_id"])
+    clean = lookup(_keyed(docs), leaks.holders, _DOCUMENT, "left_anti", ["doc_id"])
     return clean.select("doc.*")

@@ -71,8 +71,26 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 
 
 def test_empty_tables_have_no_leaks(spark):
-    assert find_leaks(documents(spark, []), benchmark(spark, QUESTION)).isEmpty()
-    assert find_leaks(documents(spark, [QUESTION]), benchmark(spark)).isEmpty()
+    without_documents = find_leaks(documents(spark, []), benchmark(spark, QUESTION))
+    without_items = find_leaks(documents(spark, [QUESTION]), benchmark(spark))
+    assert all(table.isEmpty() for table in (*without_documents, *without_items))
+
+
+def test_a_passage_of_many_items_and_many_pages_is_not_expanded_into_pairs(spark):
+    instruction = prose("instruction", 15)
+    items = [f"{instruction} {prose(f'item {n}', 15)}" for n in range(200)]
+    pages = [f"{prose(n, n % 30)} {instruction} {prose(f'end {n}', 5)}" for n in range(300)]
+    docs = documents(spark, [*pages, items[7]])
+    leaks = find_leaks(docs, benchmark(spark, *items))
+    assert (leaks.holders.count(), leaks.items.count()) == (301, 2 * 200)
+    expected = [(n, True, 200, 0, 0.5, 0) for n in range(300)] + [(300, True, 200, 7, 1.0, 0)]
+    assert_same_rows(contamination_report(docs, leaks), expected)
+
+
+def test_items_that_start_at_one_word_give_one_row(spark):
+    docs = documents(spark, [prose(6, 20)])
+    leaks = find_leaks(docs, benchmark(spark, prose(6, 20), prose(6, 5)))
+    assert_same_rows(contamination_report(docs, leaks), [(0, True, 2, 0, 1.0, 0)])
 
 
 def test_a_corpus_is_flagged_as_a_plain_search_flags_it(spark, dealer_dir):

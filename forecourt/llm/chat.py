@@ -55,14 +55,21 @@ def _in_topological_order(calls: Column) -> Column:
             return F.coalesce(F.arrays_overlap(call.needs, state.ids), F.lit(False))
 
         waiting = F.filter(state.waiting, waits)
-        return F.struct(
+        advanced = F.struct(
             F.concat(state.done, F.filter(state.waiting, lambda call: ~waits(call))).alias("done"),
             waiting.alias("waiting"),
             waiting["id"].alias("ids"),
+            F.size(state.done).alias("done_before"),
         )
+        # A fold cannot stop early, so once a level has freed no call the rest pass the state on.
+        return F.when(F.size(state.done) > state.done_before, advanced).otherwise(state)
 
-    none = F.slice(calls, 1, 0)
-    start = F.struct(none.alias("done"), calls.alias("waiting"), calls["id"].alias("ids"))
+    start = F.struct(
+        F.slice(calls, 1, 0).alias("done"),
+        calls.alias("waiting"),
+        calls["id"].alias("ids"),
+        F.lit(-1).alias("done_before"),
+    )
     return F.aggregate(calls, start, next_level)
 
 

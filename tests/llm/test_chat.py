@@ -99,6 +99,14 @@ def test_any_graph_of_calls_is_put_in_order(spark):
     assert all(place[str(other)] < place[n] for n in needs for other in needs[n])
 
 
+def test_thousands_of_calls_in_one_message_are_put_in_order(spark):
+    free = [f"free-{n}" for n in range(5000)]
+    written = call("loop", q="${loop}") + call("last", q="${free-4999}")
+    written += "".join(call(call_id, q="") for call_id in free)
+    [message] = messages_of(formatted(spark, numbered([[("assistant", written)]])))
+    assert [each["id"] for each in message["tool_calls"]] == [*free, "last", "loop"]
+
+
 def test_long_and_tied_conversations_come_in_bounded_parts(spark):
     rows = [(1, turn, "user", f"turn {turn}") for turn in range(100)]
     rows += [(1, 55, "user", f"tie {n}") for n in range(400)]

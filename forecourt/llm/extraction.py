@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,7 +47,7 @@ def _is_menu(path: TagPath, blocks: Sequence[Block]) -> bool:
 def _smoothed(scores: dict[TagPath, float], paths: Sequence[TagPath]) -> dict[TagPath, float]:
     """Lifts each path to the best score of the containers above it. Parents precede children."""
     held: dict[TagPath, float] = defaultdict(float)
-    titled = {path.parent for path in scores if path.tag == "h1" and path.parent.parent}
+    titled = {path.headed for path in scores if path.tag == "h1"} - {paths[0]}
     for path in reversed(paths):
         own = scores.get(path, 0.0)
         if path is path.landmark or not path.parent:
@@ -64,6 +64,22 @@ def _smoothed(scores: dict[TagPath, float], paths: Sequence[TagPath]) -> dict[Ta
     return {path: held[path] for path in scores}
 
 
+def _titled_landmarks(paths: Collection[TagPath]) -> set[TagPath]:
+    """The article or main elements that hold the page's title.
+
+    A top heading over no text is the site's name. The title is then a second-level heading, if just
+    one landmark has any, since teasers come several at a time.
+    """
+    if titles := [path for path in paths if path.tag == "h1" and _heads_text(path)]:
+        return {path.landmark for path in titles} - {None}
+    landmarks = {path.landmark for path in paths if path.tag == "h2"} - {None}
+    return landmarks if len(landmarks) == 1 else set()
+
+
+def _heads_text(heading: TagPath) -> bool:
+    return heading.landmark is not None or heading.headed.length > heading.length
+
+
 def main_text(html: str | None, threshold: float = 0.5) -> str:
     """The blocks whose path reaches `threshold` times the best score, one on each line."""
     blocks, paths = text_blocks(html or "")
@@ -75,7 +91,7 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
     scores = {path: _fused_score(found) for path, found in prose.items()}
 
     # Where the author has marked the part that holds the title, paths outside it do not compete.
-    if marked := {path.landmark for path in scores if path.tag == "h1"} - {None}:
+    if marked := _titled_landmarks(scores):
         scores = {path: score for path, score in scores.items() if path.lies_in(marked)}
     smoothed = _smoothed(scores, paths)
     cut = threshold * max(smoothed.values(), default=0)

@@ -35,10 +35,16 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     signup social sponsor sponsored subscribe widget""".split()
 )
+# Inline elements that can hide text or carry an advert, and the words that mark an advert.
+_INLINE_HOLDERS = frozenset({"a", "font", "ins", "small", "span"})
+_ADVERT_WORDS = frozenset({"ad", "ads", "adsbygoogle", "advert", "advertisement", "sponsored"})
+# Words that mark content, within which a header is the article's own and not the site's.
+_CONTENT_WORDS = frozenset({"article", "entry", "post", "story"})
+_LANDMARKS = ("article", "main")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)(?![\w-])
+    | <(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|audio|video|canvas)(?![\w-])
         (?: [^>]*+(?<=/)> | .*?(?:</(?P=raw)\s*>|\Z) )
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
@@ -51,21 +57,32 @@ _MODIFIER = re.compile(r"(?:\b(?:has|with|no|tag|category))[-_]\S*")
 # Python refuses to read a number of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_MAY_MUTE = re.compile(r"class|id|style", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A chain of block elements from the root. `landmark` is the nearest article or main in it."""
+    """A chain of block elements from the root. `landmark` is the nearest article or main in it.
+
+    `role` is article, main or header for an element that is one by its tag, role or name. `headed`
+    is what a heading here would stand over: the nearest container that is no header. `length`
+    counts the characters at and below the path, without furniture.
+    """
 
     parent: TagPath | None = None
     tag: str = ""
+    role: str = ""
     hint: str = ""
+    in_content: bool = False
     landmark: TagPath | None = None
+    headed: TagPath | None = None
     furniture: bool = False
+    length: int = 0
 
     @property
     def in_article(self) -> bool:
-        return self.landmark is not None and self.landmark.tag == "article"
+        return self.landmark is not None and self.landmark.role == "article"
 
     def lies_in(self, landmarks: Collection[TagPath]) -> bool:
         """Whether the nearest landmark, or the one around that, is among `landmarks`."""
@@ -82,31 +99,56 @@ class Block(NamedTuple):
     linked: int
 
 
-def _describe(tag: str, attributes: str, parent: TagPath) -> tuple[str, str]:
-    """An element's first class, and whether it is `surely` furniture or only `named` like it."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+class _Element(NamedTuple):
+    """What a start tag says: its first name, all words of its names, and if it can be seen."""
+
+    label: str
+    words: set[str]
+    role: str
+    hidden: bool
+    decorative: bool
+
+
+def _element(tag: str, attributes: str) -> _Element:
+    spaced = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(spaced)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {tag, *re.findall("[a-z]+", _MODIFIER.sub("", names))}
-    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    page_header = "header" in words and parent.landmark is None
-    label = "" if tag == "p" else re.sub(r"\d+", "", "".join(names.split()[:1]))
-    if tag in _FURNITURE_TAGS or hidden or (page_header and tag == "header"):
-        return label, "surely"
-    return label, "named" if tag == "form" or page_header or words & _FURNITURE_WORDS else ""
+    roles = [role for role in _LANDMARKS if role in (tag, values.get("role"))]
+    return _Element(
+        label="" if tag == "p" else re.sub(r"\d+", "", "".join(names.split()[:1])),
+        words=words,
+        role=roles[0] if roles else "header" if words & {"header", "hgroup"} else "",
+        hidden="hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
+        decorative=values.get("aria-hidden") == "true",
+    )
+
+
+def _hint(tag: str, element: _Element, parent: TagPath, in_content: bool) -> str:
+    """Whether a block element is `surely` furniture, or only `named` like it.
+
+    HTML marks up readers' comments as articles within the article.
+    """
+    page_header = "header" in element.words and not in_content
+    if tag in _FURNITURE_TAGS or element.hidden or (page_header and tag == "header"):
+        return "surely"
+    comment = element.role == "article" and parent.in_article
+    named = tag == "form" or element.decorative or element.words & _FURNITURE_WORDS
+    return "named" if named or page_header or comment else ""
 
 
 def _mark_furniture(blocks: list[Block], paths: list[TagPath]) -> None:
     """A name does not condemn a wrapper that holds the title or main part and most of the text."""
-    length: Counter[TagPath] = Counter()
     for block in blocks:
-        length[block.path] += len(block.text)
-    leading = {path for path in paths if path.tag in ("h1", "main")}
+        block.path.length += len(block.text)
+    leading = {path for path in paths if path.tag == "h1" or path.role == "main"}
     for path in reversed(paths[1:]):
-        length[path.parent] += length[path] if path.hint != "surely" else 0
         if path in leading:
             leading.add(path.parent)
+        if not path.hint or (path.hint == "named" and path in leading):
+            path.parent.length += path.length
     for path in paths[1:]:
-        wrapper = path.hint == "named" and path in leading and 2 * length[path] > length[paths[0]]
+        wrapper = path.hint == "named" and path in leading and 2 * path.length > paths[0].length
         path.furniture = path.parent.furniture or (bool(path.hint) and not wrapper)
 
 
@@ -122,11 +164,27 @@ class _Reader:
         self.pieces: list[str] = []
         self.linked = 0
         self.in_link = False
+        self.muting: list[str] = []
 
     def add_text(self, text: str) -> None:
+        if self.muting:
+            return
         self.pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
         self.linked += len(self.pieces[-1].strip()) if self.in_link else 0
 
+    def inline(self, tag: str, attributes: str, ends: bool) -> None:
+        """Follows links, and mutes the text of an inline element that is hidden or an advert."""
+        if tag == "a":
+            self.in_link = not ends and "href" in attributes.lower()
+        if self.muting:
+            if tag == self.muting[-1] and ends:
+                self.muting.pop()
+            elif tag == self.muting[-1]:
+                self.muting.append(tag)
+        elif not ends and not attributes.endswith("/") and _MAY_MUTE.search(attributes):
+            element = _element(tag, attributes)
+            self.muting = [tag] if element.hidden or element.words & _ADVERT_WORDS else []
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             (_, container), (path, _) = self.open[-2:]
@@ -138,10 +196,16 @@ class _Reader:
         while (inner := self.open[-1][0].tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
             self.end(inner)
         parent = self.open[-1][0]
-        label, hint = _describe(tag, attributes, parent)
-        if (key := (parent, tag, label, hint)) not in self.paths:
-            path = self.paths[key] = TagPath(parent, tag, hint)
-            path.landmark = path if tag in ("article", "main") else parent.landmark
+        element = _element(tag, attributes)
+        is_landmark = element.role in _LANDMARKS
+        in_content = parent.in_content or is_landmark or bool(element.words & _CONTENT_WORDS)
+        traits = (parent, tag, element.role, _hint(tag, element, parent, in_content), in_content)
+        # An article stands on its own, so it shares no path with the teasers beside it.
+        key = (*traits, position if element.role == "article" else element.label)
+        if key not in self.paths:
+            path = self.paths[key] = TagPath(*traits)
+            path.landmark = path if is_landmark else parent.landmark
+            path.headed = parent.headed if parent.role == "header" else parent
         self.open.append((self.paths[key], position))
         self.open_tags[tag] += 1
 
@@ -150,8 +214,8 @@ class _Reader:
         wanted = self.open_tags[tag] - 1
         while self.open_tags[tag] > wanted >= 0:
             self.open_tags[self.open.pop()[0].tag] -= 1
-        # A link that was left open ends with its block.
-        self.in_link = False
+        # An inline element that was left open ends with its block.
+        self.in_link, self.muting = False, []
 
 
 def text_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
@@ -161,8 +225,8 @@ def text_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag == "a":
-            reader.in_link = not markup["end"] and "href" in markup["attributes"].lower()
+        if tag in _INLINE_HOLDERS:
+            reader.inline(tag, markup["attributes"], bool(markup["end"]))
         elif tag in _BREAK_TAGS:
             reader.end_block()
         elif tag in _BLOCK_TAGS and markup["end"]:

@@ -46,6 +46,26 @@ LAYOUTS = {
         <ARTICLE><H1>Harbour</H1>
         <script>a = "</p><p>no, no."</script><!-- <p>no</p> --><p hidden>no</p><svg/>
         <div style="display: none">{REMARK}</div><svg><text>no</text></svg>{BODY}""",
+    "title in a named header": f"""<div class="x"><div class="post-header"><h1>Harbour</h1></div>
+        <div class="post-body">{BODY}</div></div><div class="footer">{REMARK}</div>""",
+    "header element in a post": f"""<header><h1>Site</h1></header>
+        <div class="post"><header><hgroup><h1>Harbour</h1></hgroup></header>{BODY}</div>""",
+    "main by its role": f"<div>{REMARK * 6}</div><div role='main'><h1>Harbour</h1>{BODY}</div>",
+    "title of the second level": f"""<div><h1>Site</h1></div>
+        <article><h2>Harbour</h2>{BODY}</article><section><h3>Views</h3>{REMARK * 9}</section>""",
+    "remarks as inner articles": f"""<article><h1>Harbour</h1>{BODY}
+        <section>{f"<article>{REMARK}</article>" * 3}</section></article>""",
+    "teasers around the article": f"""<main><article><h2>Before</h2>{REMARK}</article>
+        <article><h1>Harbour</h1>{BODY}</article><article><h2>Next</h2>{REMARK}</article></main>""",
+    "inline adverts and hidden text": f"""<article><span class="ad"/>
+        <h1>Har<span style="display:none">no <span>no</span> no</span>bour</h1>
+        <a class="sponsored" href=x>Buy.</a><ins class="adsbygoogle">Buy.</ins><img class="ad">
+        <p><span hidden>left open</p>{BODY}<video>This cannot be played.</video></article>""",
+    "camel-case names": f"""<article><h1>Harbour</h1>{BODY}<div class="commentList">{REMARK}</div>
+        <div id="cookieBanner">{REMARK}</div><div aria-hidden="true">{REMARK}</div></article>""",
+    "an article named like furniture": f"""<div class="layout-sidebar" aria-hidden="true">
+        <article class="post comments-open"><h1>Harbour</h1>{BODY}</article>
+        <div class="comments">{REMARK * 9}</div></div>""",
 }
 
 
@@ -60,7 +80,15 @@ def test_references_white_space_and_inline_tags():
     assert main_text(f"&#{'9' * 5000}; &#xD800;") == "\ufffd \ufffd"
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "<!--", "<p a='", "</p>", "<style", "<", "<li>"])
+def test_a_comment_in_highlighted_code_is_content():
+    assert main_text("<pre>x = 1 <span class='comment'># one</span></pre>") == "x = 1 # one"
+
+
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>", "<a ", "<!--", "<p a='", "</p>", "<style", "<", "<li>", "<article>", "<span hidden>"]
+    + ["<header><h1>x</h1>"],
+)
 def test_hostile_markup_takes_linear_time(piece):
     assert main_text(f"<article><p>{FIRST}</p>" + piece * 50_000).startswith(FIRST)
 

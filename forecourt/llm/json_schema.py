@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -27,13 +27,19 @@ _TYPE_PATTERNS = {
 _BOUNDS = {
     "minimum": ("number", operator.lt),
     "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
     "minLength": ("string", operator.lt),
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
 }
-_CHECKED = {"type", "enum", "pattern", "required", "properties", "additionalProperties", "items"}
+_CHECKED = frozenset(
+    """type enum const pattern required properties additionalProperties items uniqueItems allOf
+    anyOf oneOf not $ref""".split()
+)
 _REMARKS = {"$schema", "title", "description", "default", "examples", "format"}
+_DEFINITIONS = ("$defs", "definitions")
 
 
 def _is(kind: str, value: Column) -> Column:
@@ -44,6 +50,10 @@ def _as(kind: str, value: Column) -> Column:
     return F.try_variant_get(value, "$", kind)
 
 
+def _is_among(value: Column, options: Iterable[Any]) -> Column:
+    return F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(o)))) for o in options])
+
+
 def _broken_rules(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each rule on the value itself, with the condition under which it is broken."""
     keys = F.map_keys(_as("map<string,variant>", value))
@@ -51,8 +61,12 @@ def _broken_rules(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~F.to_json(value).rlike("|".join(_TYPE_PATTERNS[kind] for kind in kinds))
     if "enum" in schema:
-        options = (F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"])
-        yield "enum", ~F.to_json(value).isin(*options)
+        yield "enum", ~_is_among(value, schema["enum"])
+    if "const" in schema:
+        yield "const", ~_is_among(value, [schema["const"]])
+    if schema.get("uniqueItems"):
+        items = F.transform(_as("array<variant>", value), lambda item: F.to_json(item))
+        yield "uniqueItems", F.array_size(F.array_distinct(items)) < F.array_size(items)
     if "pattern" in schema:
         yield "pattern", _is("string", value) & ~_as("string", value).rlike(schema["pattern"])
     for name in schema.get("required", ()):
@@ -70,22 +84,65 @@ def _broken_rules(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]
             yield keyword, _is(kind, value) & breaks(measures[kind], schema[keyword])
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
-    """An array of texts such as `$.days: maximum`, one for each rule that `value` breaks.
+def _broken_choices(
+    value: Column, schema: Schema, check: Callable[[Column, Schema], Column]
+) -> Iterator[tuple[str, Column]]:
+    """Each rule on how many of some other schemas the value fits, and when it is broken."""
 
-    An absent value, which is a SQL null, breaks none. A keyword that is not supported raises
-    ValueError rather than letting everything pass.
-    """
-    unknown = set(schema) - _CHECKED - set(_BOUNDS) - _REMARKS
-    if unknown or isinstance(schema.get("additionalProperties"), Mapping):
-        raise ValueError(f"Unsupported at {path}: {sorted(unknown) or 'additionalProperties'}")
-    rules = (F.when(broken, f"{path}: {rule}") for rule, broken in _broken_rules(value, schema))
-    found = [F.array_compact(F.array(F.lit(None).cast("string"), *rules))]
-    for name, inner in schema.get("properties", {}).items():
-        field = F.try_element_at(_as("map<string,variant>", value), F.lit(name))
-        found.append(violations(field, inner, f"{path}.{name}"))
+    def fitting(options: Sequence[Schema]) -> Column:
+        if not options:
+            raise ValueError("anyOf and oneOf need at least one schema")
+        fits = ((F.size(check(value, option)) == 0).cast("int") for option in options)
+        return F.when(value.isNotNull(), sum(fits))
+
+    if "anyOf" in schema:
+        yield "anyOf", fitting(schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        yield "oneOf", fitting(schema["oneOf"]) != 1
+    if "not" in schema:
+        yield "not", fitting([schema["not"]]) == 1
+
+
+def _violations(value: Column, schema: Schema, path: str, named: Mapping[str, Schema]) -> Column:
+    def check(part: Column, inner: Schema, step: str = "") -> Column:
+        return _violations(part, inner, path + step, named)
+
+    def check_each(parts: Column, inner: Schema, step: str) -> Column:
+        each = F.transform(parts, lambda part: check(part, inner, step))
+        return F.coalesce(F.array_distinct(F.flatten(each)), F.array())
+
+    if unknown := set(schema).difference(_CHECKED, _BOUNDS, _REMARKS, _DEFINITIONS):
+        raise ValueError(f"Unsupported at {path}: {sorted(unknown)}")
+    rules = (*_broken_rules(value, schema), *_broken_choices(value, schema, check))
+    texts = (F.when(broken, f"{path}: {rule}") for rule, broken in rules)
+    found = [F.array_compact(F.array(F.lit(None).cast("string"), *texts))]
+    found += [check(value, inner) for inner in schema.get("allOf", ())]
+
+    fields, properties = _as("map<string,variant>", value), schema.get("properties", {})
+    for name, inner in properties.items():
+        found.append(check(F.try_element_at(fields, F.lit(name)), inner, f".{name}"))
+    if isinstance(schema.get("additionalProperties"), Mapping):
+        others = F.map_filter(fields, lambda key, _: ~key.isin(list(properties)))
+        found.append(check_each(F.map_values(others), schema["additionalProperties"], ".*"))
     if "items" in schema:
-        items = _as("array<variant>", value)
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
+        found.append(check_each(_as("array<variant>", value), schema["items"], "[]"))
+    if reference := schema.get("$ref"):
+        if reference not in named:
+            raise ValueError(f"Unknown or recursive reference at {path}: {reference}")
+        rest = {name: inner for name, inner in named.items() if name != reference}
+        found.append(_violations(value, named[reference], path, rest))
     return F.concat(*found)
+
+
+def violations(value: Column, schema: Schema) -> Column:
+    """An array of texts such as `$.days: maximum`, one for each rule that `value` breaks.
+
+    An absent value, which is a SQL null, breaks none. `$ref` may name the schema's own definitions.
+    A recursive reference or an unsupported keyword raises ValueError rather than letting all pass.
+    """
+    named = {
+        f"#/{section}/{name}": inner
+        for section in _DEFINITIONS
+        for name, inner in schema.get(section, {}).items()
+    }
+    return _violations(value, schema, "$", named)

@@ -152,3 +152,33 @@ def test_schemas_are_checked_at_every_depth(spark):
     assert dict(rows.select("text", violations(F.parse_json("text"), schema)).collect()) == cases
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("text"), {"oneOf": []})
+    with pytest.raises(ValueError, match="patternProperties"):
+        violations(F.col("text"), {"patternProperties": {}})
+
+
+def test_schemas_may_offer_choices_and_name_definitions(spark):
+    schema = {
+        "$defs": {"size": {"type": "number", "exclusiveMinimum": 0, "exclusiveMaximum": 9}},
+        "properties": {
+            "maybe": {"anyOf": [{"$ref": "#/$defs/size"}, {"type": "null"}]},
+            "either": {"oneOf": [{"type": "integer"}, {"$ref": "#/$defs/size"}]},
+            "word": {"allOf": [{"type": "string"}, {"not": {"const": "no"}}]},
+            "tags": {"uniqueItems": True},
+        },
+        "additionalProperties": {"$ref": "#/$defs/size"},
+    }
+    cases = {
+        "{}": [],
+        '{"maybe": null, "either": 20, "word": "yes", "tags": [1, "1"], "other": 8.5}': [],
+        '{"maybe": 3, "either": 0.5, "tags": "aa"}': [],
+        '{"maybe": 0, "either": 3}': ["$.maybe: anyOf", "$.either: oneOf"],
+        '{"either": "3", "word": "no"}': ["$.either: oneOf", "$.word: not"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2, "a": 1}]}': ["$.tags: uniqueItems"],
+        '{"word": 1, "other": 9}': ["$.word: type", "$.*: exclusiveMaximum"],
+    }
+    rows = literal_rows(spark, [(text,) for text in cases], "text string")
+    assert dict(rows.select("text", violations(F.parse_json("text"), schema)).collect()) == cases
+
+    tree = {"$ref": "#/$defs/tree"}
+    with pytest.raises(ValueError, match="recursive"):
+        violations(F.parse_json("text"), tree | {"$defs": {"tree": {"items": tree}}})

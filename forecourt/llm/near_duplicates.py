@@ -215,7 +215,7 @@ def _remaining_links(members: DataFrame, suspects: DataFrame, similarity: Simila
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     prepare_workers(docs.sparkSession)
-    texts = docs.selectExpr("bigint(doc_id) AS id", "text")
+    texts = docs.selectExpr("bigint(doc_id) AS id", "make_valid_utf8(text) AS text")
     with keeping_result(docs.sparkSession) as keep:
         sketches = materialize(_sketches(texts, similarity))
         sets = sketches.where("n > 0").groupBy("digest")
@@ -256,6 +256,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null text, or one without words, is linked with nothing. Rows that share an id are one
     document with the least of their texts. A row without an id is kept, with a null component.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
     return _groups(one_row_per_id(docs, "doc_id", ["text"]), similarity)
 

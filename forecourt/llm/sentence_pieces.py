@@ -110,8 +110,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     Columns of those names are replaced, and all others pass through. Null and empty texts have no
     ids. `round_trip` tells whether the ids decode to the text, which fails only where it holds
-    U+2581, the mark that SentencePiece reads as a space. `model_file` is needed only where the job
-    starts.
+    U+2581, the mark that SentencePiece reads as a space. Bytes that are not UTF-8 read as U+FFFD.
+    `model_file` is needed only where the job starts.
     """
     model = _shared_model(docs, model_file)
     added = {"ids": "array<int>", "n_tokens": "long", "round_trip": "boolean"}
@@ -132,7 +132,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     # The other columns travel under numbers, as not every name survives the way through Python.
     numbered = (f"`{name.replace('`', '``')}` AS _{at}" for at, name in enumerate(passing))
-    rows = docs.selectExpr(*numbered, "text")
+    rows = docs.selectExpr(*numbered, "make_valid_utf8(text) AS text")
     shape = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     return rows.mapInArrow(encode_batches, shape.drop("text").schema).toDF(*passing, *added)
 

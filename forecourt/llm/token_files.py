@@ -135,6 +135,7 @@ def write_token_files(
 
     A null or empty text gives the end id alone. Every row is written: null ids come first, and rows
     that share an id are ordered by a hash of their text. An empty table gives an empty manifest.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -155,7 +156,8 @@ def write_token_files(
 
     # The input partition comes last in the order, so that even equal rows can be divided.
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "spark_partition_id() AS origin")
-    ordered = rows.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
+    ordered = rows.orderBy("doc_id", F.xxhash64("text"), "origin")
+    ordered = ordered.selectExpr("doc_id", "make_valid_utf8(text) AS text")
     with scratch_scope(spark):
         written = materialize(ordered.mapInArrow(write, f"{_MANIFEST}, task long"))
         _with_starts(written).write.parquet(f"{folder}/manifest")

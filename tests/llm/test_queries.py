@@ -70,6 +70,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert found == [(n, len(text), library.encode(text), True) for n, text in clean.items()]
 
 
+@pytest.mark.parametrize(
+    "query", [queries.packed_token_ids, queries.document_pieces, queries.document_groups]
+)
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, tmp_path, query):
+    def result(name, word):
+        texts = [prose(1, words).encode() + b" " + word for words in (200, 201)]
+        table = pa.table({"doc_id": [1, 2], "text": pa.array(texts).view(pa.string())})
+        (tmp_path / name).mkdir()
+        pq.write_table(table, tmp_path / name / "documents.parquet")
+        return query(spark, str(tmp_path / name)).orderBy("doc_id").collect()
+
+    # The corrupted word is made up.
+    assert result("corrupted", b"caf\xff") == result("replaced", "caf\ufffd".encode())
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [], [], [])).isEmpty()
 

@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from forecourt.llm.arrays import spread
+from forecourt.llm.arrays import bounds_of, spread
 
 BLOCKS = 4
 WORDS = 256
@@ -28,22 +28,22 @@ class ProductCode:
         words = unit(random.standard_normal((BLOCKS, WORDS, width))) / np.sqrt(BLOCKS)
         self.codebooks = words @ rotation.reshape(BLOCKS, width, dimension)
         self.filters = filters
-        scores, _ = self._ranked(unit(random.standard_normal((256, dimension))))
-        self.height = float(np.quantile(self._reach(scores), 0.85))
+        _, leading = self._products(unit(random.standard_normal((256, dimension))))
+        self.height = float(np.quantile(self._reach(leading), 0.85))
 
-    def _ranked(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's products with each vector from the best down, and the words they are of."""
+    def _products(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each block's products with each vector by word, and its `filters` best from the top."""
         scores = vectors @ self.codebooks.transpose(0, 2, 1)
-        words = np.argsort(scores, axis=2)[:, :, ::-1]
-        return np.take_along_axis(scores, words, axis=2), words
+        best = [np.partition(block, -self.filters)[:, -self.filters :] for block in scores]
+        return scores, np.sort(best)[:, :, ::-1]
 
-    def _reach(self, scores: np.ndarray) -> np.ndarray:
+    def _reach(self, leading: np.ndarray) -> np.ndarray:
         """For each vector, the greatest height at which it passes `filters` directions."""
         ranks = np.arange(1, self.filters + 1)
         # A sum of the i-th and j-th best is beaten or met by i * j sums.
         first, second = np.nonzero(ranks[:, None] * ranks <= self.filters)
-        best = scores[0]
-        for block in scores[1:]:
+        best = leading[0]
+        for block in leading[1:]:
             best = -np.sort(-(best[:, first] + block[:, second]), axis=1)
         return best[:, self.filters - 1]
 
@@ -54,20 +54,20 @@ class ProductCode:
         the sphere is covered thinly. A prefix of words is extended only by the words with which the
         best possible rest still reaches the height.
         """
-        scores, words = self._ranked(vectors)
-        losses = scores[:, :, :1] - scores
-        heights = np.minimum(self.height, self._reach(scores))
-        slack = scores[:, :, 0].sum(axis=0) - heights + 1e-12
-        rows = np.arange(len(vectors))
-        owner, codes = rows, np.zeros(len(vectors), np.int64)
-        for loss, word in zip(losses, words):
-            # Losses are below 4, so one sorted array serves the searches of all vectors.
-            ascending = (loss + 4 * rows[:, None]).ravel()
-            fitting = np.searchsorted(ascending, slack + 4 * owner, "right")
-            prefix, rank = spread(fitting - owner * WORDS)
+        scores, leading = self._products(vectors)
+        heights = np.minimum(self.height, self._reach(leading))
+        allowance = leading[:, :, 0].sum(axis=0) - heights + 1e-12
+        owner, codes, slack = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), allowance
+        for block, best in zip(scores, leading[:, :, 0]):
+            rows, words = np.divmod(np.flatnonzero(block >= (best - allowance)[:, None]), WORDS)
+            losses, counts = best[rows] - block[rows, words], np.bincount(rows)
+            prefix, nth = spread(counts[owner])
+            choice = bounds_of(counts)[owner[prefix]] + nth
+            fits = losses[choice] <= slack[prefix]
+            prefix, choice = prefix[fits], choice[fits]
             owner = owner[prefix]
-            codes = codes[prefix] * WORDS + word[owner, rank]
-            slack = slack[prefix] - loss[owner, rank]
+            codes = codes[prefix] * WORDS + words[choice]
+            slack = slack[prefix] - losses[choice]
         return codes, np.bincount(owner, minlength=len(vectors))
 
 

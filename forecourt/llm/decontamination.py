@@ -2,8 +2,9 @@
 
 Both sides are reduced to templates, in which those three kinds of token are typed placeholders:
 "Ann walks 3 km" and "Bob walks 12 miles" both read "<name> walks <number> <unit>". Windows of the
-templates are joined by hash, and a match counts if its slots are filled consistently. Everything
-here is built from DataFrame functions.
+templates are joined by hash, and a match counts if its slots are filled consistently. Windows that
+are mostly placeholders are also joined by their literal tokens. Everything here is built from
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ _TOKEN = (
 )
 
 _DOCUMENT = ["doc_id", "version"]
+_ITEM = ["item_id", "spelling", "item_tokens"]
 
 
 class Leaks(NamedTuple):
@@ -76,12 +78,25 @@ def templates(rows: DataFrame) -> DataFrame:
 
 
 def _windows(rows: DataFrame, width: int) -> DataFrame:
-    """One row for each run of `width` tokens: its `start`, its hash and its `words` as written."""
+    """Each run of `width` tokens: its `start`, its `words` as written and a hash, `window`.
+
+    That is the hash of its template. A run with placeholders has a second, `literal` row with the
+    hash of its tokens in lower case.
+    """
+    rows = rows.withColumn("lowered", F.explode(F.array(F.transform("tokens", F.lower))))
     last = F.size("template") - width
     starts = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    window = F.xxhash64(*(F.col("template")[F.col("start") + step] for step in range(width)))
-    return starts.withColumns(
-        {"window": window, "words": F.slice("tokens", F.col("start") + 1, width)}
+    typed, literal = (
+        F.xxhash64(*(F.col(form)[F.col("start") + step] for step in range(width)))
+        for form in ("template", "lowered")
+    )
+    both = F.posexplode(F.array("typed", literal)).alias("literal", "window")
+    hashed = starts.withColumn("typed", typed).select("*", both)
+    words = F.slice("tokens", F.col("start") + 1, width)
+    return (
+        hashed.where("literal = 0 OR window <> typed")
+        .withColumns({"literal": F.col("literal") == 1, "words": words})
+        .drop("lowered", "typed")
     )
 
 
@@ -95,16 +110,20 @@ def _item_templates(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, width: int, min_words: int) -> DataFrame:
+    """Every window by its template, and the `sparse` ones, short of plain words, literally too."""
     windows = _windows(items.where(F.col("width") == width), width).selectExpr(
         "window",
+        "literal",
         "item_id",
         "spelling",
         "size(tokens) AS item_tokens",
         "start AS item_start",
         "words AS item_words",
         "filter(sequence(0, width - 1), n -> startswith(template[start + n], '<')) AS slots",
+        "filter(sequence(0, width - 1), n -> template[start + n] <> '<number>') AS wording",
     )
-    return windows.where(F.size("item_words") - F.size("slots") >= min_words)
+    sparse = F.size("item_words") - F.size("slots") < min_words
+    return windows.withColumn("sparse", sparse).where("sparse OR NOT literal")
 
 
 def _with_excerpts(hits: DataFrame) -> DataFrame:
@@ -115,22 +134,43 @@ def _with_excerpts(hits: DataFrame) -> DataFrame:
     """
     document = Window.partitionBy(*_DOCUMENT)
     placed = hits.distinct().withColumn("start", F.col("start") - F.min("start").over(document))
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "start", "words")) for seed in range(2))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "start", "window", "words")) for seed in range(2))
     return placed.withColumn("excerpt", F.concat_ws(":", *(half.over(document) for half in halves)))
 
 
+def _offset() -> Column:
+    return (F.col("start") - F.col("item_start")).alias("offset")
+
+
+def _extended(matches: DataFrame, excerpts: DataFrame, index: DataFrame) -> DataFrame:
+    """For the items that have sparse windows: all windows that agree at the offset of a match.
+
+    They are looked up by position, so a table of numbers is not paired with every list of numbers.
+    """
+    sparse = materialize(index.where("sparse").select(*_ITEM).distinct())
+    windows = materialize(lookup(index, sparse, _ITEM, "left_semi", ["item_id"]))
+    places = lookup(matches, sparse, _ITEM, "left_semi", ["item_id"])
+    places = materialize(places.select("excerpt", *_ITEM, _offset()).distinct())
+    expected = lookup(places, windows, _ITEM, "inner", ["item_id"]).withColumns(
+        {"start": F.col("offset") + F.col("item_start"), "literal": F.lit(False)}
+    )
+    return expected.drop("offset").join(excerpts, ["excerpt", "start", "window"])
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Matching windows that lie at one offset from the item, and how consistent their slots are.
 
     Consistency is 1 where each value of the item is always replaced by the same value, and falls
-    with each further replacement. What is gathered here is bounded by the item's length.
+    with each further replacement. `words_kept` counts the different words, names and units that
+    stand unchanged. What is gathered here is bounded by the item's length.
     """
     fillings = "transform(slots, n -> (lower(item_words[n]) AS was, lower(words[n]) AS now))"
-    offset = (F.col("start") - F.col("item_start")).alias("offset")
-    aligned = matches.groupBy("excerpt", "item_id", "spelling", "item_tokens", offset)
+    kept = "filter(wording, n -> lower(item_words[n]) = lower(words[n]))"
+    aligned = matches.groupBy("excerpt", *_ITEM, "literal", _offset())
     gathered = aligned.agg(
         _union("sequence(item_start, item_start + size(words) - 1)").alias("covered"),
         _union(fillings).alias("fillings"),
+        F.size(_union(f"transform({kept}, n -> lower(words[n]))")).alias("words_kept"),
     )
     values = "size(array_distinct(fillings.was))"
     return gathered.withColumns(
@@ -160,26 +200,35 @@ def find_leaks(
     tokens or `min_coverage` of them. An item shorter than `width` must match whole. Case,
     punctuation and spacing do not matter.
 
-    A window needs `min_words` words besides its placeholders, or any list of names or table of
-    numbers would match. So null and empty texts match nothing. Items with one text count as the one
-    with the smallest id, and repeated documents once.
+    The template of a window with under `min_words` plain words fits any list of names or table of
+    numbers. Such a window counts where it stands literally. With other values it counts as part of
+    a passage that keeps `min_words` different words, names or units of the item, among them a plain
+    word or a whole window.
+
+    Texts without a token match nothing. Items with one text count as the one with the smallest id,
+    and repeated documents once.
     """
     texts = templates(docs.select("doc_id", F.xxhash64("text").alias("version"), "text"))
     with keeping_result(docs.sparkSession) as keep:
         items = materialize(_item_templates(benchmark, width))
-        shorter = items.where(F.col("width") >= min_words).select("width").distinct().collect()
+        shorter = items.where(F.col("width") > 0).select("width").distinct().collect()
         widths = sorted({width, *(row.width for row in shorter)})
         index = materialize(stack(_item_windows(items, size, min_words) for size in widths))
 
-        windows = stack(_windows(texts, size) for size in widths).drop("tokens", "template")
+        windows = stack(_windows(texts, size) for size in widths)
+        windows = windows.select(*_DOCUMENT, "start", "window", "words")
         suspects = materialize(sifted(windows, index, ["window"])[0])
         known = index.select("window").distinct()
         hits = materialize(_with_excerpts(lookup(suspects, known, ["window"], "left_semi")))
-        excerpts = hits.drop(*_DOCUMENT).distinct()
-        alignments = _alignments(lookup(excerpts, index, ["window"], "inner", keys_like=hits))
+        excerpts = materialize(hits.drop(*_DOCUMENT).distinct())
+        anchors = index.where("literal OR NOT sparse OR size(slots) < size(item_words)")
+        matches = lookup(excerpts, anchors, ["window"], "inner")
+        direct = _alignments(matches.where("literal OR NOT sparse"))
+        extended = _alignments(_extended(matches, excerpts, index))
+        alignments = direct.union(extended.where(F.col("words_kept") >= min_words))
         spellings = (
             alignments.where(F.col("consistency") >= min_consistency)
-            .groupBy("excerpt", "item_id", "spelling", "item_tokens")
+            .groupBy("excerpt", *_ITEM)
             .agg(
                 F.size(_union("covered")).alias("tokens_matched"),
                 F.max("slots_changed").alias("slots_changed"),

@@ -61,6 +61,34 @@ def test_copies_and_consistent_rewrites_are_caught(spark, either_size):
     assert all(row.contaminated == (row.item_id is not None) == row.n_items for row in report)
 
 
+def test_questions_of_mostly_numbers_units_or_names_are_caught(spark, either_size):
+    items = [
+        "Convert 3 hours 25 minutes and 40 seconds to seconds.",
+        "Find the median of 12, 15, 18, 21, 24, 27, 30, 33, 36 and 39.",
+        "Who wrote The Old Man and the Sea?",
+        "What is the mean of 52, 55, 58, 61, 64, 67, 70, 73, 76, 79, 82, 85?",
+        "Define osmotic pressure.",
+        "17 * 23",
+    ]
+    cases = {text: (n, 1.0, 0) for n, text in enumerate(items)}
+    cases |= {f"{prose(n)} {text} {prose(-n)}": (n, 1.0, 0) for n, text in enumerate(items)}
+    cases |= {
+        "Who Wrote the old Man And The SEA": (2, 1.0, 0),
+        "Convert 7 hours 10 minutes and 5 seconds to seconds.": (0, 1.0, 3),
+        "Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10.": (1, 1.0, 10),
+        "Who wrote The Big Cat and the Hat?": (2, 1.0, 3),
+        "What is the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12?": (3, 1.0, 12),
+        "Walk 2 km 30 meters and 5 feet to miles": (None, 0.0, 0),
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 and 19": (None, 0.0, 0),
+        "Ann Bob Kim Lou Max Ned and the Others": (None, 0.0, 0),
+        "Measure osmotic pressure.": (None, 0.0, 0),
+    }
+    docs = documents(spark, cases)
+    report = contamination_report(docs, find_leaks(docs, benchmark(spark, *items)))
+    found = report.orderBy("doc_id").select("item_id", "coverage", "slots_changed").collect()
+    assert dict(zip(cases, map(tuple, found))) == cases
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     clean = [(1, text, None) for text in ODD_TEXTS]
     leaked = [(1, QUESTION, None)] * 2 + [(None, f"{prose(5, 100_000)} {QUESTION}", None)]

@@ -8,7 +8,7 @@ Chains of ties form the persons.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.matching.spellings import PARTS, cleaned, readings
@@ -29,8 +29,10 @@ _UNSEEN = 0.1
 _RECORDS_OF_ONE_PERSON = 4
 # A new phone mostly keeps the digits that tell its country or area.
 _AREA_DIGITS, _KEEPS_AREA = 3, 0.8
-# The most that each kind of evidence multiplies the odds by. Towns and families share tastes.
-_MOST_FROM_AREA, _MOST_FROM_PURCHASES, _MISTYPED_PHONE = 20, 100, 1e6
+# What phones that are one typo apart multiply the odds by.
+_MISTYPED_PHONE = 1e6
+# The lines of one switchboard differ only in this many last digits.
+_LINE_DIGITS = 3
 # The shares of a returning buyer's purchases that repeat a brand, and a very model.
 _LOYALTY = {"brand_id": 0.35, "model_id": 0.15}
 
@@ -76,26 +78,64 @@ def _with_name_odds(names: DataFrame, size: int, moving_share: float) -> DataFra
     return materialize(holders.selectExpr("name", "customer_id", "digits", "own", odds))
 
 
-def _candidates(holders: DataFrame) -> DataFrame:
-    """(customer_id, other_id, odds, mistyped) for all namesakes whom further evidence could tie.
+def _pairs_by_traits(holders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(customer_id, other_id, odds) for all namesakes whom area and purchases could tie.
 
-    A name with more than a few dozen holders cannot get there by area and purchases. Such a block
-    is not dropped but split by the phones' typo keys. Where more than two of a name's phones share
-    a key, they are a run of numbers rather than a slip.
+    A name's holders are split by area, by each brand and model bought, by both, and not at all. A
+    holder enters each part whose traits could at most lift the odds to 1. Purchases never say more
+    than the most telling common choice allows, so every pair that would be tied meets in a part,
+    and the commoner the name, the rarer the traits of its parts.
     """
-    hopeful = holders.where(F.col("odds") * _MOST_FROM_AREA * _MOST_FROM_PURCHASES >= 1)
-    written = hopeful.where("own").selectExpr("name", "customer_id AS other_id")
-    by_name = hopeful.join(written, "name").where("NOT own OR customer_id < other_id")
+    loyal = sum(_LOYALTY.values())
+    anything = "array((0L AS trait, 1D AS most))"
+    area = f"array((xxhash64(profile.area) AS trait, {_KEEPS_AREA} / profile.share AS most))"
+    choices = (
+        f"""transform(profile.{column}, choice -> (xxhash64('{column}', choice.{column}) AS trait,
+            {1 - loyal} + {loyal} / size(profile.{column}) / choice.share AS most))"""
+        for column in _LOYALTY
+    )
+    bought = f"flatten(array_compact(array({anything}, {', '.join(choices)})))"
+    parts = materialize(
+        holders.join(profiles, "customer_id")
+        .withColumn("area", F.expr(f"explode(concat({anything}, {area}))"))
+        .withColumn("bought", F.expr(f"explode({bought})"))
+        .where("odds * area.most * bought.most >= 1")
+        .selectExpr("xxhash64(name, area.trait, bought.trait) AS part", *holders.columns)
+    )
+    written = parts.where("own").selectExpr("part", "name", "customer_id AS other_id")
+    pairs = parts.join(written, ["part", "name"]).where("NOT own OR customer_id < other_id")
+    return pairs.select("customer_id", "other_id", "odds")
+
 
-    keyed = holders.withColumn("key", F.explode(typo_keys(F.col("digits"))))
+def _pairs_by_phone(holders: DataFrame) -> DataFrame:
+    """(customer_id, other_id, odds, mistyped) for namesakes whose phones are one typo apart.
+
+    More than two of a name's phones that differ only in their last digits are a run of numbers.
+    One of those is taken for a slip only where it shares a typo key with just one other phone.
+    """
     best = F.max(F.struct("own", "odds", "customer_id", "digits"))
-    phones = keyed.groupBy("name", "key", "digits").agg(best.alias("holder")).groupBy("name", "key")
-    by_phone = (
-        phones.agg(F.min("holder").alias("a"), F.max("holder").alias("b"), F.count("*").alias("n"))
-        .where(F.expr("n = 2 AND b.own") & one_typo_apart(F.col("a.digits"), F.col("b.digits")))
+    stem = Window.partitionBy("name", F.expr(f"left(digits, length(digits) - {_LINE_DIGITS})"))
+    keyed = materialize(
+        holders.groupBy("name", "digits")
+        .agg(best.alias("holder"))
+        .withColumn("in_run", F.count("*").over(stem) > 2)
+        .withColumn("key", F.explode(typo_keys(F.col("digits"))))
+        .withColumn("n", F.count("*").over(Window.partitionBy("name", "key")))
+        .where("n = 2 OR (n > 2 AND NOT in_run)")
+        .select("name", "key", "holder")
+    )
+    return (
+        keyed.toDF("name", "key", "a")
+        .join(keyed.toDF("name", "key", "b"), ["name", "key"])
+        .where(F.expr("a < b AND b.own") & one_typo_apart(F.col("a.digits"), F.col("b.digits")))
         .selectExpr("a.customer_id", "b.customer_id AS other_id", "a.odds", "true AS mistyped")
     )
-    pairs = stack([by_name, by_phone]).groupBy("customer_id", "other_id")
+
+
+def _candidates(holders: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(customer_id, other_id, odds, mistyped) for all namesakes whom further evidence could tie."""
+    found = stack([_pairs_by_traits(holders, profiles), _pairs_by_phone(holders)])
+    pairs = found.groupBy("customer_id", "other_id")
     return pairs.agg(F.max("odds").alias("odds"), F.bool_or("mistyped").alias("mistyped"))
 
 
@@ -133,7 +173,7 @@ def _profiles(records: DataFrame, warehouse: Warehouse, wanted: DataFrame) -> Da
 def _phone_evidence() -> Column:
     return F.expr(
         f"""CASE WHEN mistyped THEN {_MISTYPED_PHONE}
-                 WHEN a.area = b.area THEN least({_KEEPS_AREA} / a.share, {_MOST_FROM_AREA})
+                 WHEN a.area = b.area THEN {_KEEPS_AREA} / a.share
                  WHEN a.area <> b.area THEN (1 - {_KEEPS_AREA}) / (1 - least(a.share, b.share))
                  ELSE 1 END"""
     )
@@ -146,16 +186,16 @@ def _purchase_evidence() -> Column:
             array_intersect(a.{column}, b.{column}), 0D, (total, both) -> total + 1 / both.share)"""
         for column, loyalty in _LOYALTY.items()
     )
-    evidence = f"least({1 - sum(_LOYALTY.values())} + {' + '.join(terms)}, {_MOST_FROM_PURCHASES})"
+    evidence = f"{1 - sum(_LOYALTY.values())} + {' + '.join(terms)}"
     return F.expr(f"if(a.brand_id IS NULL OR b.brand_id IS NULL, 1, {evidence})")
 
 
 def _other_phone_ties(names: DataFrame, warehouse: Warehouse, moving_share: float) -> DataFrame:
     """Ties the candidates who are more likely one person than two."""
     records = names.where("own")
-    pairs = materialize(_candidates(_with_name_odds(names, max(records.count(), 1), moving_share)))
-    wanted = pairs.selectExpr("explode(array(customer_id, other_id)) AS customer_id").distinct()
-    profiles = _profiles(records, warehouse, wanted)
+    holders = _with_name_odds(names, max(records.count(), 1), moving_share)
+    profiles = _profiles(records, warehouse, holders.select("customer_id").distinct())
+    pairs = materialize(_candidates(holders, profiles))
     return (
         pairs.join(profiles.toDF("customer_id", "a"), "customer_id")
         .join(profiles.toDF("other_id", "b"), "other_id")

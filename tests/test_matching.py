@@ -195,6 +195,21 @@ def test_a_new_phone_needs_a_rare_name_or_a_rare_brand(spark, dealer_dir):
     assert merged == {-1: -2, -43: -44}
 
 
+def test_a_common_name_is_tied_by_a_rare_model_or_by_several_slips(spark, dealer_dir):
+    background, chance = Warehouse.in_folder(spark, dealer_dir), random.Random(10)
+    # Made-up phones of one area: sixty unrelated ones, and three that differ in one middle digit.
+    phones = [f"+999-{chance.randrange(10**9):09}" for _ in range(60)]
+    phones += [f"+999-4{digit}7-90210" for digit in "158"]
+    people = [(-n, "Sam", "Lee", phone) for n, phone in enumerate(phones, 1)]
+    sales = [sale(-n, model=-1, customer=-n) for n in (1, 2)]
+    additions = {CUSTOMERS: people, SALES: sales, MODELS: [(-1, "Rare", -1, None)]}
+    found = persons(
+        Warehouse.of({t: background[t].union(table_of(spark, t, r)) for t, r in additions.items()})
+    )
+    merged = {record: person for record, person in found.items() if record != person < 0}
+    assert merged == {-1: -2, -61: -63, -62: -63}
+
+
 def test_customers_registered_again_are_found(spark, dealer_dir):
     warehouse, chance = Warehouse.in_folder(spark, dealer_dir), random.Random(8)
     plain = warehouse.customers.where("first_name || last_name RLIKE '^[A-Za-z]{12,}$'").dropna()

@@ -66,6 +66,7 @@ def _matches(rank: int, detector: Detector) -> Column:
             F.lit(rank).alias("rank"),
             number.alias("number"),
             (F.length(match["gap"]) + F.length(match["found"])).alias("advance"),
+            F.length(match["found"]).alias("match_length"),
             value.alias("value"),
             (F.length(value) >= detector.min_length).alias("passes"),
         )
@@ -113,9 +114,11 @@ def find_secrets(
     """One row for each candidate secret in the `text` of `docs`, without the secret itself.
 
     Columns: doc_id, version (the xxhash64 of the text), kind, start and end (code points from 0,
-    end exclusive), digest (SHA-256), n_repositories, n_owners and verdict. The verdict is `example`
-    for a value that `example_owners` hold, or that lies in `example_repositories` of more than one
-    owner. Otherwise it is `live` if the value looks random, and `placeholder` if not.
+    end exclusive), match_start, digest (SHA-256), n_repositories, n_owners and verdict. `start` is
+    where the value begins and `match_start` where the whole match does, which for an assignment is
+    at its keyword. The verdict is `example` for a value that `example_owners` hold, or that lies in
+    `example_repositories` of more than one owner. Otherwise it is `live` if the value looks random,
+    and `placeholder` if not.
 
     A null text has no candidates, a null owner or repository counts as one more, and repeated rows
     count once.
@@ -137,6 +140,7 @@ def find_secrets(
                 F.lit([detector.kind for detector in DETECTORS])[F.col("rank")].alias("kind"),
                 (F.col("end") - F.col("length")).alias("start"),
                 "end",
+                (F.col("end") - F.col("match_length")).alias("match_start"),
                 "digest",
                 "n_repositories",
                 "n_owners",
@@ -148,15 +152,16 @@ def find_secrets(
 def secret_report(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """For each row of `docs`, the counts and spans of its `find_secrets`.
 
-    `base_spans` lists the candidates of the base detectors as kind:start:end, by start and then in
-    the detectors' order, joined by commas. `spans` also has one span of kind `owned` for each live
-    secret. A row without candidates has counts of 0 and empty lists.
+    `base_spans` lists the whole matches of the base detectors as kind:start:end, by start and then
+    in the detectors' order, joined by commas. `spans` also has one span of kind `owned` for the
+    value of each live secret. A row without candidates has counts of 0 and empty lists.
     """
     base = [detector.kind for detector in BASE_DETECTORS]
     kinds = F.lit([*base, "owned"])
 
-    def spans_where(condition: Column, kind: Column) -> Column:
-        span = F.struct("start", F.array_position(kinds, kind).alias("rank"), "end", kind)
+    def spans_where(condition: Column, kind: Column, start: str = "start") -> Column:
+        rank = F.array_position(kinds, kind).alias("rank")
+        span = F.struct(F.col(start).alias("start"), rank, "end", kind)
         return F.collect_set(F.when(condition, span))
 
     def listed(spans: Column) -> Column:
@@ -166,7 +171,7 @@ def secret_report(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     counts = {f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in base}
     found = secrets.groupBy(*_DOCUMENT).agg(
         *(count.alias(name) for name, count in counts.items()),
-        spans_where(F.col("kind").isin(base), F.col("kind")).alias("base"),
+        spans_where(F.col("kind").isin(base), F.col("kind"), "match_start").alias("base"),
         spans_where(F.col("verdict") == "live", F.lit("owned").alias("kind")).alias("owned"),
         F.collect_set(F.when(F.col("verdict") == "example", F.col("start"))).alias("examples"),
     )

@@ -20,7 +20,7 @@ HEX = "9f8e7d6c5b4a3f2e1d0c9b8a7f6e5d4c"
 def base_scan(text):
     """The count of each kind, and all spans as text."""
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -43,6 +43,14 @@ def test_base_spans_equal_a_plain_scan(spark):
         assert ",".join(others) == row.base_spans
 
 
+def test_an_assignment_spans_its_whole_match_and_the_secret_its_value(spark):
+    docs = documents(spark, ['𓀀 "API_KEY" : "k7Qp2xv9", token=k7Qp2xv'])
+    secrets = find_secrets(docs)
+    assert_same_rows(secrets.select("kind", "match_start", "start", "end"), [("assign", 3, 15, 23)])
+    report = secret_report(docs, secrets).select("base_spans", "spans")
+    assert_same_rows(report, [("assign:3:23", "assign:3:23,owned:15:23")])
+
+
 def test_ownership_separates_examples_from_live_secrets(spark, either_size):
     copied, own = "Zq8vN2xKp4Lm7Rt1Wy5Bc9Df3Gh", "Hj6Kl0Pq2Rs8Tu4Vw1Xy7Za5Bc"
     rows = [(n, f"token={HEX} {copied}", f"owner {n}") for n in range(3)]
@@ -59,8 +67,8 @@ def test_ownership_separates_examples_from_live_secrets(spark, either_size):
             ("assign", 1, 1, "live"),
         ],
     )
-    spans = ["assign:6:38,hex:6:38"] * 3 + ["owned:4:30"] * 30
-    spans += ["assign:9:18", *["assign:8:16,owned:8:16"] * 2]
+    spans = ["assign:0:38,hex:6:38"] * 3 + ["owned:4:30"] * 30
+    spans += ["assign:0:18", *["assign:0:16,owned:8:16"] * 2]
     expected = [(row[0], listed) for row, listed in zip(rows, spans)]
     assert_same_rows(secret_report(docs, secrets).select("doc_id", "spans"), expected)
 

@@ -8,13 +8,16 @@ Chains of ties form the persons.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.matching.spellings import PARTS, cleaned, readings
 from forecourt.operators.components import connected_components
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrowed
 from forecourt.operators.similarity import one_typo_apart, typo_keys
+from forecourt.operators.sizing import is_small
 from forecourt.plans.feed import NAME
 from forecourt.session import run_together
 from forecourt.sources.scratch import keeping_result, materialize
@@ -35,6 +38,9 @@ _MISTYPED_PHONE = 1e6
 _LINE_DIGITS = 3
 # The shares of a returning buyer's purchases that repeat a brand, and a very model.
 _LOYALTY = {"brand_id": 0.35, "model_id": 0.15}
+# The phones of a name with up to this many holders are compared within one row. Those of a more
+# crowded name are spread over all tasks, with the same result.
+_HOLDERS_IN_ONE_ROW = 2000
 
 
 def _same_phone_ties(names: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def _same_phone_ties(names: DataFrame) -> DataFrame:
     the phone's other such records all have one value for that part.
     """
     phones = names.where("own AND digits IS NOT NULL").groupBy("digits").count().where("count > 1")
-    blocks = lookup(names, phones, ["digits"], "left_semi")
+    blocks = lookup(names, materialize(phones), ["digits"], "left_semi")
     for part in PARTS:
         blocks = blocks.withColumn(f"by_{part}", F.explode(F.lit([True, False])))
     parts = (f"by_{part}, if(by_{part}, as_{part}.name, NULL)" for part in PARTS)
@@ -63,7 +69,7 @@ def _with_name_odds(names: DataFrame, size: int, moving_share: float) -> DataFra
     """The holders of each shared name, with the `odds` that two are one person by the name alone.
 
     That is the share of buyers who return with another phone, against the number of strangers who
-    are expected to have the name.
+    are expected to have the name. `name` is a number, which is cheaper to shuffle than its text.
     """
     named = names.withColumn("name", F.expr("concat_ws(' ', as_given.name, '/', as_family.name)"))
     named = named.where("name <> '/'")
@@ -72,13 +78,18 @@ def _with_name_odds(names: DataFrame, size: int, moving_share: float) -> DataFra
     shared = named.groupBy("name").agg(
         (moving_share / F.expr(strangers)).alias("odds"),
         F.expr("count(*) > 1 AND bool_or(own) AS shared"),
+        (F.count("*") > _HOLDERS_IN_ONE_ROW).alias("crowded"),
     )
-    holders = lookup(named, materialize(shared.where("shared")), ["name"], "inner")
+    shared = materialize(shared.where("shared").withColumn("id", F.monotonically_increasing_id()))
+    if not is_small(shared):
+        named = narrowed(named, shared, ["name"])
+    holders = lookup(named, shared, ["name"], "inner")
     odds = f"if(own, odds, odds * {_TYPO} / doubt) AS odds"
-    return materialize(holders.selectExpr("name", "customer_id", "digits", "own", odds))
+    columns = ("id AS name", "crowded", "customer_id", "digits", "own", odds)
+    return materialize(holders.selectExpr(*columns))
 
 
-def _pairs_by_traits(holders: DataFrame, profiles: DataFrame) -> DataFrame:
+def _pairs_by_traits(profiles: DataFrame) -> DataFrame:
     """(customer_id, other_id, odds) for all namesakes whom area and purchases could tie.
 
     A name's holders are split by area, by each brand and model bought, by both, and not at all. A
@@ -95,16 +106,54 @@ def _pairs_by_traits(holders: DataFrame, profiles: DataFrame) -> DataFrame:
         for column in _LOYALTY
     )
     bought = f"flatten(array_compact(array({anything}, {', '.join(choices)})))"
-    parts = materialize(
-        holders.join(profiles, "customer_id")
+    written = F.collect_list(F.expr("if(own, customer_id, NULL)"))
+    return (
+        profiles.select("customer_id", "profile", F.inline("names"))
         .withColumn("area", F.expr(f"explode(concat({anything}, {area}))"))
         .withColumn("bought", F.expr(f"explode({bought})"))
         .where("odds * area.most * bought.most >= 1")
-        .selectExpr("xxhash64(name, area.trait, bought.trait) AS part", *holders.columns)
+        .withColumn("part", F.xxhash64("area.trait", "bought.trait"))
+        .withColumn("written", written.over(Window.partitionBy("name", "part")))
+        .withColumn("other_id", F.explode("written"))
+        .where("NOT own OR customer_id < other_id")
+        .select("customer_id", "other_id", "odds")
+    )
+
+
+def _phone_keys(holders: DataFrame) -> DataFrame:
+    """(name, key, holder, in_run) for each typo key that a phone may share with a namesake's.
+
+    A name's phones are gathered in one row, so that keys which occur once, as nearly all do, are
+    never shuffled. A crowded name has a row for each stem instead, and keeps all its keys.
+    """
+    phones = holders.where("digits IS NOT NULL").select(
+        "name", "crowded", "digits", F.expr("(own, odds, customer_id, digits) AS holder")
+    )
+    best, batch = F.max("holder").alias("holder"), ["name", "batch"]
+    # Only under a crowded name can a phone have so many records that they must be folded first.
+    folded = phones.where("crowded").groupBy("name", "crowded", "digits").agg(best)
+    gathered = (
+        stack([phones.where("NOT crowded"), folded])
+        .withColumn("stem", F.expr(f"left(digits, length(digits) - {_LINE_DIGITS})"))
+        .withColumn("batch", F.expr("if(crowded, stem, NULL)"))
+        .repartition(*batch)
+        .groupBy(*batch, "stem", "digits")
+        .agg(best)
+        .withColumn("in_run", F.count("*").over(Window.partitionBy(*batch, "stem")) > 2)
+        .groupBy(*batch)
+        .agg(F.collect_list(F.struct("holder", "in_run")).alias("phone"))
+    )
+    return (
+        gathered.withColumn("keys", F.transform("phone", lambda one: typo_keys(one.holder.digits)))
+        .withColumn("every", F.sort_array(F.flatten("keys")))
+        .withColumn("repeated", F.expr("filter(every, (key, at) -> key = get(every, at + 1))"))
+        .select(*batch, "repeated", F.inline(F.arrays_zip("phone", "keys")))
+        .selectExpr(
+            "name",
+            "explode(if(batch IS NULL, array_intersect(keys, repeated), keys)) AS key",
+            "phone.*",
+        )
     )
-    written = parts.where("own").selectExpr("part", "name", "customer_id AS other_id")
-    pairs = parts.join(written, ["part", "name"]).where("NOT own OR customer_id < other_id")
-    return pairs.select("customer_id", "other_id", "odds")
 
 
 def _pairs_by_phone(holders: DataFrame) -> DataFrame:
@@ -113,13 +162,8 @@ def _pairs_by_phone(holders: DataFrame) -> DataFrame:
     More than two of a name's phones that differ only in their last digits are a run of numbers.
     One of those is taken for a slip only where it shares a typo key with just one other phone.
     """
-    best = F.max(F.struct("own", "odds", "customer_id", "digits"))
-    stem = Window.partitionBy("name", F.expr(f"left(digits, length(digits) - {_LINE_DIGITS})"))
     keyed = materialize(
-        holders.groupBy("name", "digits")
-        .agg(best.alias("holder"))
-        .withColumn("in_run", F.count("*").over(stem) > 2)
-        .withColumn("key", F.explode(typo_keys(F.col("digits"))))
+        _phone_keys(holders)
         .withColumn("n", F.count("*").over(Window.partitionBy("name", "key")))
         .where("n = 2 OR (n > 2 AND NOT in_run)")
         .select("name", "key", "holder")
@@ -134,40 +178,50 @@ def _pairs_by_phone(holders: DataFrame) -> DataFrame:
 
 def _candidates(holders: DataFrame, profiles: DataFrame) -> DataFrame:
     """(customer_id, other_id, odds, mistyped) for all namesakes whom further evidence could tie."""
-    found = stack([_pairs_by_traits(holders, profiles), _pairs_by_phone(holders)])
+    found = stack([_pairs_by_traits(profiles), _pairs_by_phone(holders)])
     pairs = found.groupBy("customer_id", "other_id")
     return pairs.agg(F.max("odds").alias("odds"), F.bool_or("mistyped").alias("mistyped"))
 
 
-def _with_share(rows: DataFrame, column: str) -> DataFrame:
-    """Adds `share`: how many of the rows have this row's value in `column`, if that is not null."""
+def _shares(rows: DataFrame, column: str) -> DataFrame:
+    """Each value of `column`, with the `share` of the rows that have it."""
     counts = materialize(rows.groupBy(column).count())
     total = counts.agg(F.sum("count")).first()[0]
-    shares = counts.select(column, (F.col("count") / F.lit(total)).alias("share"))
-    return lookup(rows, shares, [column], "inner")
+    return counts.select(column, (F.col("count") / F.lit(total)).alias("share"))
 
 
-def _profiles(records: DataFrame, warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
-    """For the `wanted` customers: their phone's area, and the brands and models that they bought.
+def _profiles(records: DataFrame, warehouse: Warehouse, holders: DataFrame) -> DataFrame:
+    """For each customer among `holders`, the `names` that they hold and their `profile`.
 
-    Each comes with the share of all customers or purchases that have it.
+    That is their phone's area, and the brands and models that they bought. Each comes with the
+    share of all customers or purchases that have it.
     """
     dialled = records.selectExpr("customer_id", "digits", f"left(digits, {_AREA_DIGITS}) AS area")
     sold = warehouse.sales.select("customer_id", "model_id").dropna().distinct()
     sold = materialize(lookup(sold, warehouse.models.select("model_id", "brand_id"), ["model_id"]))
 
-    def choices(column: str) -> DataFrame:
-        listed = F.collect_set(F.struct(column, "share")).alias(column)
-        return _with_share(sold, column).groupBy("customer_id").agg(listed)
-
-    for trait in run_together(
+    areas, *choices = run_together(
         records.sparkSession,
-        lambda: _with_share(dialled, "area"),
-        lambda: choices("brand_id"),
-        lambda: choices("model_id"),
+        partial(_shares, dialled, "area"),
+        *(partial(_shares, sold, column) for column in _LOYALTY),
+    )
+    # A customer has one row for each model at most, and bare ids are cheaper to shuffle than lists.
+    bought = sold.repartition("customer_id")
+    for column, shares in zip(_LOYALTY, choices):
+        choice = F.when(F.isnotnull(column), F.struct(column, "share"))
+        bought = lookup(bought, shares, [column], keys_like=sold)
+        bought = bought.withColumn(column, choice).drop("share")
+    lists = (F.when(F.count(c) > 0, F.collect_set(c)).alias(c) for c in _LOYALTY)
+
+    names = F.collect_list(F.struct("name", "own", "odds")).alias("names")
+    wanted = holders.repartition("customer_id").groupBy("customer_id").agg(names)
+    for trait in (
+        lookup(dialled, areas, ["area"], "inner"),
+        bought.groupBy("customer_id").agg(*lists),
     ):
         wanted = wanted.join(trait, "customer_id", "left")
-    return materialize(wanted.select("customer_id", F.struct("*").alias("profile")))
+    profile = F.struct("digits", "area", "share", *_LOYALTY)
+    return materialize(wanted.select("customer_id", "names", profile.alias("profile")))
 
 
 def _phone_evidence() -> Column:
@@ -194,8 +248,10 @@ def _other_phone_ties(names: DataFrame, warehouse: Warehouse, moving_share: floa
     """Ties the candidates who are more likely one person than two."""
     records = names.where("own")
     holders = _with_name_odds(names, max(records.count(), 1), moving_share)
-    profiles = _profiles(records, warehouse, holders.select("customer_id").distinct())
+    profiles = _profiles(records, warehouse, holders)
     pairs = materialize(_candidates(holders, profiles))
+    paired = pairs.selectExpr("explode(array(customer_id, other_id)) AS customer_id")
+    profiles = narrowed(profiles.drop("names"), paired, ["customer_id"])
     return (
         pairs.join(profiles.toDF("customer_id", "a"), "customer_id")
         .join(profiles.toDF("other_id", "b"), "other_id")

@@ -108,6 +108,30 @@ def plans_of(job):
     return [*plans, plan_of(result)]
 
 
+def bytes_shuffled(spark, job):
+    """The uncompressed bytes that are shuffled for all that a job writes, and for its result."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def shuffled_in(step):
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        children = step.children()
+        return own + sum(shuffled_in(children.apply(n)) for n in range(children.size()))
+
+    def measure(rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        sizes.append(shuffled_in(plan))
+
+    def measure_and_write(writer, path):
+        measure(writer._df)
+        write(writer, path)
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with patch.object(DataFrameWriter, "parquet", measure_and_write):
+            measure(job())
+    return sum(sizes)
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as database:

@@ -10,7 +10,7 @@ from os.path import dirname
 
 import pytest
 
-from forecourt.matching import queries
+from forecourt.matching import identities, queries
 from forecourt.matching.identities import match_customers
 from forecourt.matching.repair import NAME_PARTS, repair, with_name_parts
 from forecourt.schemas import CUSTOMERS, MODELS, SALES
@@ -18,7 +18,15 @@ from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import literal_rows
 from forecourt.warehouse import Warehouse
 from tests.samples import sale
-from tests.support import assert_same_rows, edit_distance, sql_rows, table_of, tuples, warehouse_of
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled,
+    edit_distance,
+    sql_rows,
+    table_of,
+    tuples,
+    warehouse_of,
+)
 
 
 @pytest.mark.parametrize("tables", ["dealer_dir", "odd_dir", "empty_dir"])
@@ -210,6 +218,29 @@ def test_a_common_name_is_tied_by_a_rare_model_or_by_several_slips(spark, dealer
     assert merged == {-1: -2, -61: -63, -62: -63}
 
 
+def test_namesakes_add_little_to_what_is_shuffled(spark):
+    chance = random.Random(11)
+    words = ["".join(chance.choices("bcdfghklmnprst", k=8)).title() for _ in range(50)]
+    phones = [str(chance.randrange(10**14, 10**15)) for _ in range(50 * 50)]
+
+    def shuffled(family):
+        people = [(n, words[n % 50], words[family(n)], phone) for n, phone in enumerate(phones)]
+        return bytes_shuffled(spark, lambda: match_customers(warehouse_of(spark, customers=people)))
+
+    all_namesakes, no_namesakes = shuffled(lambda n: n % 50), shuffled(lambda n: n // 50)
+    assert all_namesakes < 2 * no_namesakes
+
+
+@pytest.mark.parametrize("holders_in_one_row", [1, 100])
+def test_slips_are_found_however_crowded_the_name(spark, monkeypatch, holders_in_one_row):
+    monkeypatch.setattr(identities, "_HOLDERS_IN_ONE_ROW", holders_in_one_row)
+    slips = ["555-417-90210", "555-417-90210", "555-457-90210", "555-83-62951", "555-83-62915"]
+    run = ["555-200-7001", "555-200-7002", "555-200-7003"]
+    people = [(n, "Sam", "Lee", phone) for n, phone in enumerate([*slips, *run, None])]
+    expected = dict(enumerate([0, 0, 0, 3, 3, 5, 6, 7, 8]))
+    assert persons(warehouse_of(spark, customers=people)) == expected
+
+
 def test_customers_registered_again_are_found(spark, dealer_dir):
     warehouse, chance = Warehouse.in_folder(spark, dealer_dir), random.Random(8)
     plain = warehouse.customers.where("first_name || last_name RLIKE '^[A-Za-z]{12,}$'").dropna()

@@ -11,7 +11,9 @@ from forecourt.functions import text
 from forecourt.functions.casts import to_day, to_decimal, to_number
 from forecourt.functions.conditions import any_of
 from forecourt.operators.filters import where_computed
+from forecourt.operators.joins import sifted
 from forecourt.operators.picking import latest
+from forecourt.operators.sizing import is_small
 from forecourt.schemas import MONEY, SENT_ORDER, STAGING
 from forecourt.sources.tables import read_table
 
@@ -114,11 +116,34 @@ def latest_versions(arrivals: DataFrame) -> DataFrame:
     return latest(arrivals.where("id IS NOT NULL"), ["id"], SENT_ORDER)
 
 
+def latest_stored_versions(arrivals: DataFrame) -> DataFrame:
+    """`latest_versions` of a table that is cheap to read again: lone messages are not shuffled."""
+    if is_small(arrivals):
+        return latest_versions(arrivals)
+    sent = arrivals.where("id IS NOT NULL")
+    maybe_repeated, lone = sifted(sent, sent.groupBy("id").count().where("count > 1"), ["id"])
+    return latest_versions(maybe_repeated).unionByName(lone)
+
+
 def untouched_rows(staging: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The staging rows that no message corrects."""
-    return staging.join(arrivals.select("id").distinct(), "id", "left_anti")
+    """The staging rows that no message corrects.
+
+    Where both tables are large, their ids meet first, so that only the rows which may be corrected
+    are shuffled whole.
+    """
+    sent = arrivals.select("id").distinct()
+    if is_small(staging):
+        return staging.join(sent, "id", "left_anti")
+    if is_small(arrivals):
+        return staging.join(F.broadcast(sent), "id", "left_anti")
+    corrected = sent.join(staging, "id", "left_semi")
+    maybe_corrected, others = sifted(staging, corrected, ["id"])
+    # Spark would push an anti join below the sifting, and so shuffle every row after all.
+    marked = maybe_corrected.join(sent.withColumn("_sent", F.lit(True)), "id", "left")
+    return marked.where("_sent IS NULL").drop("_sent").unionByName(others)
 
 
 def apply_arrivals(staging: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The staging rows once each id's latest message has replaced or added that id's row."""
-    return untouched_rows(staging, arrivals).unionByName(STAGING.conform(latest_versions(arrivals)))
+    sent = STAGING.conform(latest_stored_versions(arrivals))
+    return untouched_rows(staging, arrivals).unionByName(sent)

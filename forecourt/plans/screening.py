@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.conditions import first_label
-from forecourt.operators.joins import lookup
+from forecourt.operators.filters import where_computed
+from forecourt.operators.joins import lookup, sifted
 from forecourt.operators.picking import most_frequent
+from forecourt.operators.sizing import is_small
 from forecourt.plans.feed import MALFORMED_FLAGS, MISSING_FIELDS, NAME, parse
 from forecourt.rules import Rules
+from forecourt.schemas import STAGING
 from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import stack
 
 # For each kind of dimension row: its natural key, and the fields that this key must determine.
 DEPENDENT_FIELDS = {
@@ -24,6 +27,17 @@ DEPENDENT_FIELDS = {
     "customer": (("phone",), NAME),
 }
 
+# How a feed column usually spells the fields that are read from it. Each is null if the column is.
+_USUAL_SPELLINGS = {
+    "auto": "concat(brand_name, ' ', model_name, ', ', color_name)",
+    # A decimal zero has lost its sign.
+    "price": "double(nullif(price, 0))",
+    "date": "string(sale_date)",
+    "person_name": "concat(first_name, ' ', last_name)",
+    "phone": "phone",
+    "brand_origin": "origin_country",
+}
+
 
 def check_rows(feed: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     """The parsed feed with the `raw` row and `reason`: the first fault that it has on its own.
@@ -55,26 +69,62 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("raw.*", "reason")
 
 
-def _winners(voters: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _stored(checked: DataFrame) -> DataFrame:
+    """Materialises checked rows, storing a raw value only where their fields do not spell it."""
+    lean, whole = [], []
+    for column in checked.schema["raw"].dataType:
+        stored = restored = F.col("raw")[column.name]
+        if column.name in _USUAL_SPELLINGS and column.dataType == STAGING.types[column.name]:
+            usual = F.expr(_USUAL_SPELLINGS[column.name])
+            stored = F.when(~stored.eqNullSafe(usual), stored)
+            restored = F.coalesce(restored, usual)
+        lean.append(stored.alias(column.name))
+        whole.append(restored.alias(column.name))
+    # Fused with the parsing, this step would make a method too long for the JVM to compile.
+    rows = materialize(where_computed(checked, "true").withColumn("raw", F.struct(*lean)))
+    return rows.withColumn("raw", F.struct(*whole))
+
+
+def _winners(voters: DataFrame, kind: str, weight: str | None = None) -> DataFrame:
     """The winning values of those keys whose rows disagree, which usually are few."""
-    disputed = most_frequent(voters, key, values).where("candidates > 1")
+    key, values = DEPENDENT_FIELDS[kind]
+    disputed = most_frequent(voters, key, values, weight).where("candidates > 1")
     return materialize(disputed.select(*key, F.struct(*values).alias("_winner")))
 
 
-def screen(feed: DataFrame, rules: Rules) -> DataFrame:
+def _outvote(rows: DataFrame, kind: str, winners: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Gives a reason to those rows without one that differ from their key's winner."""
+    key, values = DEPENDENT_FIELDS[kind]
+    disputed, *others = [rows] if is_small(winners) else sifted(rows, winners, key)
+    outvoted = F.when(F.struct(*values) != F.col("_winner"), f"{kind}_outvoted")
+    judged = lookup(disputed, winners, key, keys_like=keys_like)
+    judged = judged.withColumn("reason", F.coalesce("reason", outvoted)).drop("_winner")
+    return stack([judged, *others])
+
+
+def screen(feed: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """Like `check_rows`, but also gives a reason to rows that contradict the others.
 
     Rows with a fault of their own go first. The rest vote, all at once, on each brand's origin,
     each model's consumption and each phone's name, and a row that loses a vote goes too. What
     remains keeps every rule, the unique keys included.
+
+    Returns the rows, and each phone and name that remains, as counting the votes has found those.
     """
-    rows = checked = materialize(check_rows(feed, rules))
-    voters = sound_rows(checked)
-    votes = (partial(_winners, voters, *fields) for fields in DEPENDENT_FIELDS.values())
-    results = run_together(feed.sparkSession, *votes)
-
-    for (kind, (key, values)), winners in zip(DEPENDENT_FIELDS.items(), results):
-        outvoted = F.when(F.struct(*values) != F.col("_winner"), f"{kind}_outvoted")
-        rows = lookup(rows, winners, key, keys_like=checked)
-        rows = rows.withColumn("reason", F.coalesce("reason", outvoted)).drop("_winner")
-    return rows
+    checked = _stored(check_rows(feed, rules))
+    rows = checked.withColumn("_votes", F.isnull("reason"))
+    catalog = ("brand", "model")
+    votes = (partial(_winners, sound_rows(checked), kind) for kind in catalog)
+    for kind, winners in zip(catalog, run_together(feed.sparkSession, *votes)):
+        rows = _outvote(rows, kind, winners, checked)
+
+    # A row that lost on its car still votes on the name, but cannot make a customer.
+    names = rows.where("_votes").groupBy("phone", *NAME)
+    names = materialize(
+        names.agg(F.count("*").alias("votes"), F.bool_or(F.isnull("reason")).alias("buys"))
+    )
+    disputed = materialize(names.groupBy("phone").count().where("count > 1"))
+    winners = _winners(lookup(names, disputed, ["phone"], "left_semi"), "customer", "votes")
+    buyers = names.where("buys").selectExpr("phone", *NAME, "string(NULL) AS reason")
+    customers = sound_rows(_outvote(buyers, "customer", winners, names)).drop("reason")
+    return _outvote(rows.drop("_votes"), "customer", winners, checked), customers

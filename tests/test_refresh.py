@@ -16,8 +16,15 @@ from forecourt.schemas import ARRIVALS, STAGING, WAREHOUSE_TABLES
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
-from tests.samples import SMALL_FEED, TODAY, feed_row
-from tests.support import assert_keeps_every_rule, assert_same_rows, bag, table_of, tuples
+from tests.samples import SMALL_FEED, TODAY, feed_row, message
+from tests.support import (
+    assert_keeps_every_rule,
+    assert_same_rows,
+    bag,
+    bytes_shuffled,
+    table_of,
+    tuples,
+)
 
 
 def run(target, rows, **options):
@@ -182,6 +189,32 @@ def test_quarantine_names_the_reason_and_keeps_the_raw_row(spark, target, either
     assert [warehouse[table].count() for table in WAREHOUSE_TABLES] == [1] * 5
 
 
+def test_outvoted_rows_keep_their_spelling_and_their_vote_on_the_name(spark, target):
+    lost = {"brand_origin": "Atlantis", "person_name": " Abe  Elm", "phone": "77 "}
+    outvoted = [
+        (*feed_row(id=1, price=100.004, date="2020-1-2", **lost), "brand_outvoted"),
+        (*feed_row(id=2, price=None, date=None, **lost), "brand_outvoted"),
+        (*feed_row(id=3, phone="77"), "customer_outvoted"),
+    ]
+    rows = [*(feed_row(id=n) for n in (4, 5, 6)), *(row[:-1] for row in outvoted)]
+    warehouse = refresh_with_quarantine(table_of(spark, STAGING, rows), target, TODAY)
+    assert_same_rows(target.read(REJECTED_ROWS), outvoted)
+    assert [warehouse[table].count() for table in WAREHOUSE_TABLES] == [1] * 5
+
+
+def test_merging_arrivals_shuffles_only_rows_that_share_an_id(spark, as_if_large):
+    def row(number, letter):
+        return feed_row(id=number, auto=letter * 1000)
+
+    sent = [message(n, 1, id=n, auto="b" * 1000) for n in range(990, 2000)]
+    sent += [message(-n, 2, id=n, auto="c" * 1000) for n in range(995, 1005)]
+    staging = table_of(spark, STAGING, [row(n, "a") for n in range(1000)])
+    arrivals = table_of(spark, ARRIVALS, sent)
+    letters = "a" * 990 + "b" * 5 + "c" * 10 + "b" * 995
+    assert_same_rows(apply_arrivals(staging, arrivals), [row(*each) for each in enumerate(letters)])
+    assert bytes_shuffled(spark, lambda: apply_arrivals(staging, arrivals)) < 2000 * 1000 / 10
+
+
 def test_what_quarantine_keeps_would_pass_a_strict_refresh(spark, target, odd_dir):
     feed = apply_arrivals(read_table(spark, odd_dir, STAGING), read_table(spark, odd_dir, ARRIVALS))
     refresh_with_quarantine(table_of(spark, STAGING, SMALL_FEED), target, TODAY)

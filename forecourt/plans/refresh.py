@@ -13,7 +13,7 @@ from forecourt.functions.conditions import any_of
 from forecourt.operators.constraints import ANY_RULE, violation_counts
 from forecourt.plans.feed import parse
 from forecourt.plans.normalize import Draft, catalog_entries, customer_rows
-from forecourt.plans.screening import rejected_rows, screen, sound_rows
+from forecourt.plans.screening import rejected_rows, screen
 from forecourt.rules import Rules, warehouse_rules
 from forecourt.schemas import DIMENSIONS, MODELS, SALES, STAGING, TEXT, WAREHOUSE_TABLES, Table
 from forecourt.session import run_together
@@ -137,12 +137,12 @@ def refresh_with_quarantine(
     the rejected rows are replaced together, and between them account for the whole feed.
     """
     with scratch_scope(target.spark), target.replacing() as write:
-        rows, customers = screen(feed, warehouse_rules(today))
-        sound = sound_rows(rows)
-        draft = Draft(sound, catalog_entries(sound), customers, require_origin=False)
+        screened = screen(feed, warehouse_rules(today))
+        entries = catalog_entries(screened.cars)
+        draft = Draft(screened.sound, entries, screened.customers, require_origin=False)
         stored, _ = run_together(
             target.spark,
             lambda: draft.store(write),
-            lambda: write(REJECTED_ROWS, rejected_rows(rows)),
+            lambda: write(REJECTED_ROWS, rejected_rows(screened.set_aside)),
         )
     return Warehouse.of(stored)

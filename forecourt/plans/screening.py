@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from forecourt.operators.joins import lookup, sifted
 from forecourt.operators.picking import most_frequent
 from forecourt.operators.sizing import is_small
 from forecourt.plans.feed import MALFORMED_FLAGS, MISSING_FIELDS, NAME, parse
+from forecourt.plans.normalize import CATALOG_FIELDS
 from forecourt.rules import Rules
 from forecourt.schemas import STAGING
 from forecourt.session import run_together
@@ -102,19 +103,38 @@ def _outvote(rows: DataFrame, kind: str, winners: DataFrame, keys_like: DataFram
     return stack([judged, *others])
 
 
-def screen(feed: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+def _remaining_cars(cars: DataFrame, outvoted: DataFrame) -> DataFrame:
+    """The cars that still have a vote once those of the `outvoted` rows are taken off."""
+    votes = stack([cars, outvoted.select(*CATALOG_FIELDS, F.lit(-1).alias("votes"))])
+    return votes.groupBy(*CATALOG_FIELDS).agg(F.sum("votes").alias("votes")).where("votes > 0")
+
+
+@dataclass(frozen=True)
+class Screened:
+    """A feed's sound rows with their different cars and customers, and the rows set aside."""
+
+    sound: DataFrame
+    cars: DataFrame
+    customers: DataFrame
+    set_aside: DataFrame
+
+
+def screen(feed: DataFrame, rules: Rules) -> Screened:
     """Like `check_rows`, but also gives a reason to rows that contradict the others.
 
     Rows with a fault of their own go first. The rest vote, all at once, on each brand's origin,
     each model's consumption and each phone's name, and a row that loses a vote goes too. What
     remains keeps every rule, the unique keys included.
 
-    Returns the rows, and each phone and name that remains, as counting the votes has found those.
+    The cars and customers that remain follow from the counts of votes, so the feed is not read
+    again to find them.
     """
     checked = _stored(check_rows(feed, rules))
+    cars = sound_rows(checked).groupBy(*CATALOG_FIELDS)
+    cars = materialize(cars.agg(F.count("*").alias("votes")))
     rows = checked.withColumn("_votes", F.isnull("reason"))
     catalog = ("brand", "model")
-    votes = (partial(_winners, sound_rows(checked), kind) for kind in catalog)
+    votes = (partial(_winners, cars, kind, "votes") for kind in catalog)
     for kind, winners in zip(catalog, run_together(feed.sparkSession, *votes)):
         rows = _outvote(rows, kind, winners, checked)
 
@@ -127,4 +147,9 @@ def screen(feed: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     winners = _winners(lookup(names, disputed, ["phone"], "left_semi"), "customer", "votes")
     buyers = names.where("buys").selectExpr("phone", *NAME, "string(NULL) AS reason")
     customers = sound_rows(_outvote(buyers, "customer", winners, names)).drop("reason")
-    return _outvote(rows.drop("_votes"), "customer", winners, checked), customers
+    rows = _outvote(rows, "customer", winners, checked)
+
+    set_aside = rows.where("reason IS NOT NULL")
+    set_aside = materialize(set_aside.select("raw", "reason", "_votes", *CATALOG_FIELDS))
+    remaining = _remaining_cars(cars, set_aside.where("_votes"))
+    return Screened(sound_rows(rows).drop("_votes"), remaining, customers, set_aside.drop("_votes"))

@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     bag,
     bytes_shuffled,
+    rows_read,
     table_of,
     tuples,
 )
@@ -202,6 +203,33 @@ def test_outvoted_rows_keep_their_spelling_and_their_vote_on_the_name(spark, tar
     assert [warehouse[table].count() for table in WAREHOUSE_TABLES] == [1] * 5
 
 
+def test_a_car_is_loaded_only_if_one_of_its_rows_is_kept(spark, target, either_size):
+    electric = {"auto": "Volta Mini, white", "gasoline_consumption": None, "brand_origin": None}
+    rival = {"person_name": "Abe Elm"}
+    kept = [*[feed_row(id=1)] * 4, feed_row(id=None, **electric)]
+    rejected = [
+        *[(*feed_row(id=2, auto="Nomad GT, green", **rival), "customer_outvoted")] * 2,
+        (*feed_row(id=3, **electric, **rival), "customer_outvoted"),
+        (*feed_row(id=4, **electric, price=-1.0), "sales.chk_price_positive"),
+        (*[None] * 9, "no_brand"),
+    ]
+    feed = table_of(spark, STAGING, [*kept, *(row[:-1] for row in rejected)])
+    warehouse = refresh_with_quarantine(feed, target, TODAY)
+    assert_same_rows(target.read(REJECTED_ROWS), rejected)
+    assert_same_rows(warehouse.brands, [(1, "Aster", "Japan"), (2, "Volta", None)])
+    assert_same_rows(warehouse.models, [(1, "City", 1, 6.5), (2, "Mini", 2, None)])
+    assert_same_rows(warehouse.colors, [(1, "red"), (2, "white")])
+    assert warehouse.sales.count() == 2
+
+
+def test_quarantine_reads_the_feed_once_for_all_that_concerns_its_cars(spark, target):
+    size = 2000
+    feed = table_of(spark, STAGING, [feed_row(id=n) for n in range(size)])
+    read = rows_read(spark, lambda: refresh_with_quarantine(feed, target, TODAY))
+    # One pass each for the cars, the names, the rejected rows and the sales.
+    assert size < read < 4.5 * size
+
+
 def test_merging_arrivals_shuffles_only_rows_that_share_an_id(spark, as_if_large):
     def row(number, letter):
         return feed_row(id=number, auto=letter * 1000)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import shutil
 from datetime import date
 from functools import partial
-from itertools import takewhile
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,6 +23,7 @@ from tests.support import (
     assert_keeps_every_rule,
     assert_same_rows,
     plan_of,
+    rows_read,
     settings,
     sql_rows,
     table_of,
@@ -175,22 +175,6 @@ def test_a_normalised_stream_equals_its_plain_sql(spark, request, fixtures):
         assert len(dict(pairs)) == len(set(dict(pairs).values())) == len(pairs)
 
 
-def rows_read(spark, action):
-    """How many rows all stages read from files during an action."""
-    context = spark.sparkContext
-    core, none = context._jsc.sc(), context._gateway.new_array(context._jvm.double, 0)
-
-    def stages():
-        core.listenerBus().waitUntilEmpty()
-        newest_first = core.statusStore().stageList(None, False, False, none, None).iterator()
-        while newest_first.hasNext():
-            yield newest_first.next()
-
-    last = next(stages()).stageId()
-    action()
-    return sum(stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > last, stages()))
-
-
 @pytest.mark.parametrize("name", ["prices", "normalize", "health", "alerts"])
 def test_a_small_batch_reads_a_small_share_of_a_long_history(spark, tmp_path, name):
     def messages(start, stop, buyer):

stream_normalize_feed: spend less of each batch on the history

Symptom: A batch cost more the more was stored already, so a short last batch took almost as much CPU as a full one.
Evidence: Each dimension's history was grouped twice a batch, for new keys and for known ones. Once large it was also scanned twice, and every stored row was tested against 64 ranges that skipped next to nothing.
Fix: Number new and known keys in one pass, known ones keeping their ids, and part the ranges only at gaps worth skipping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 862 s, shuffle 1.66 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 7804 -> 3015 s, shuffle 10.53 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 14.51 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 302 -> 287 MB; with hot keys, at 1 GB of input CPU 1154 -> 818 s, shuffle 1.65 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 147 -> 143 MB.

@@ -44,13 +44,21 @@ def clustered(rows: DataFrame, place: str) -> DataFrame:
 
 
 def _covering_ranges(batch: DataFrame, place: str, shift: int = 0) -> list[tuple[int, int]]:
-    """A few ranges that hold all places of the batch, parted at the widest gaps between them."""
+    """A few ranges that hold all places of the batch, parted at the widest gaps between them.
+
+    Every range is one more test on each row that is read, so a gap that would skip little is not
+    worth one. Closing all such gaps at most doubles the places that are read.
+    """
     cells = batch.selectExpr(f"shiftright({place}, {shift})").dropna().distinct()
     found = sorted(cell for (cell,) in cells.take(_MOST_PLACES + 1))
     if len(found) > _MOST_PLACES:
         return _covering_ranges(batch, place, shift + 8)
-    widest = sorted(range(1, len(found)), key=lambda at: found[at - 1] - found[at])
-    cuts = [0, *sorted(widest[: _MOST_RANGES - 1]), len(found)] if found else []
+    if not found:
+        return []
+    gaps = {at: found[at] - found[at - 1] - 1 for at in range(1, len(found))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: _MOST_RANGES - 1]
+    covered = found[-1] - found[0] + 1 - sum(gaps[at] for at in widest)
+    cuts = [0, *sorted(at for at in widest if gaps[at] * _MOST_RANGES > covered), len(found)]
     return [(found[a] << shift, ((found[b - 1] + 1) << shift) - 1) for a, b in zip(cuts, cuts[1:])]
 
 

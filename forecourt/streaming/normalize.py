@@ -81,11 +81,12 @@ def _grow(batch: Batch, table: Table, accepted: DataFrame, highest: Mapping[str,
             F.bool_or(F.isnull(id_column)).alias("in_batch"),
         )
         .where("in_batch")
-        .select(*key, id_column, "details.*")
+        .select(*key, id_column, "details.*", F.isnotnull(id_column).alias("known"))
     )
-    is_new = F.isnull(id_column)
-    new = number_rows(rows.where(is_new), key, id_column, highest.get(table.name, 0))
-    return batch.add(stored, rows.where(~is_new).unionByName(new)).select(*key, id_column)
+    # Known keys sort last and keep their ids. Splitting them off would read the history twice.
+    numbered = number_rows(rows, ["known", *key], "number", highest.get(table.name, 0))
+    keyed = numbered.withColumn(id_column, F.coalesce(id_column, "number"))
+    return batch.add(stored, keyed).select(*key, id_column)
 
 
 def normalize_feed(messages: DataFrame, batch: Batch, today: date | None = None) -> None:

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from itertools import takewhile
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -98,10 +99,12 @@ def plan_of(rows):
 
 def plans_of(job):
     """The plans of all that a job writes on its way, and lastly that of its result."""
-    plans, write = [], DataFrameWriter.parquet
+    plans, write, one_at_a_time = [], DataFrameWriter.parquet, Lock()
 
     def record_and_write(writer, path):
-        plans.append(plan_of(writer._df))
+        # Jobs write from several threads, which share the standard output that a plan is read from.
+        with one_at_a_time:
+            plans.append(plan_of(writer._df))
         write(writer, path)
 
     with patch.object(DataFrameWriter, "parquet", record_and_write):

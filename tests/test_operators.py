@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.clustering import near, placed
 from forecourt.operators.components import connected_components
 from forecourt.operators.constraints import PRIMARY_KEY, UNIQUE, violation_counts
 from forecourt.operators.joins import lookup, narrowed, without
@@ -220,3 +221,21 @@ def test_a_null_key_breaks_only_a_primary_key(spark, rule, clashing, any_rule):
     frame = literal_rows(spark, rows, "key int, v int")
     counts = violation_counts(frame, {"negative": "v < 0"}, ["key"], rule)
     assert_same_rows(counts, [(6, "negative", 2), (6, rule, clashing), (6, "any_rule", any_rule)])
+
+
+@pytest.mark.parametrize(
+    ("keys", "ranges"),
+    [
+        (range(100, 300), [(100, 299)]),
+        (range(0, 900, 3), [(0, 897)]),
+        ([*range(0, 200, 2), 900, 901], [(0, 198), (900, 901)]),
+        ([5, 5, None, 7, 900], [(5, 5), (7, 7), (900, 900)]),
+        ([None], []),
+        ([], []),
+    ],
+)
+def test_places_are_parted_only_at_gaps_worth_skipping(spark, as_if_large, keys, ranges):
+    stored = placed(spark.range(1000), "id")
+    found = near(stored, literal_rows(spark, [(key,) for key in keys], "id bigint"), "id")
+    assert plan_of(found).count(">=") == len(ranges)
+    assert_same_rows(found, [(n,) for low, high in ranges for n in range(low, high + 1)])

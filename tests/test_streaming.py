@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from functools import partial
@@ -23,6 +24,7 @@ from tests.support import (
     assert_keeps_every_rule,
     assert_same_rows,
     plan_of,
+    plans_of,
     rows_read,
     settings,
     sql_rows,
@@ -158,6 +160,25 @@ def test_a_late_message_changes_attributes_but_no_id(stream):
     assert tuples(rejected) == [(*faulty, "sales.chk_price_positive")]
 
 
+def test_a_batch_reads_the_stored_customers_once_and_leaves_no_gap_in_ids(spark, stream):
+    def apply(number, *messages):
+        job = partial(normalize.normalize_feed, today=TODAY)
+        stream.store.apply(job, table_of(spark, ARRIVALS, messages), number)
+        return normalize.read_warehouse(stream.store).sales
+
+    undated = message(1, 5, id=None, phone="2", price=None, date=None)
+    apply(0, undated, undated)
+    later = [message(n, 6, phone=phone) for n, phone in enumerate(["3", "1", "1", None], 2)]
+    with settings(spark, {SMALL_TABLE_SETTING: "-1"}):
+        plans = "".join(plans_of(lambda: apply(1, undated, *later)))
+    assert len(re.findall(r"FileScan parquet \[customer_id#\w+,first_name#", plans)) == 1
+
+    warehouse = normalize.read_warehouse(stream.store)
+    ids = warehouse.customers.select("customer_id", "phone")
+    assert_same_rows(ids, [(1, "2"), (2, "1"), (3, "3")])
+    assert_same_rows(warehouse.sales.select("sale_id", "customer_id"), [(1, 1), (2, 2), (3, 3)])
+
+
 @pytest.mark.parametrize(
     "fixtures", [["dealer_dir"], ["odd_dir", "as_if_large"], ["empty_dir"]], ids="-".join
 )

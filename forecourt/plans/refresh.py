@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.functions.conditions import any_of
 from forecourt.operators.constraints import ANY_RULE, violation_counts
@@ -74,6 +75,15 @@ def _findings(table: Table, counts: DataFrame) -> DataFrame:
     return counts.selectExpr(f"'{table.name}' AS table_name", "rule_name", "violations")
 
 
+def _mark_suspects(parsed: DataFrame, rules: Rules) -> DataFrame:
+    """Adds `suspect`: the row's sale would break a rule, or a value of it cannot be typed.
+
+    Once it is stored, Parquet skips the parts without such a row, which is all of a sound feed.
+    """
+    faulty_sale = f"is_purchase AND {any_of(rules[SALES].broken_row_rules().values())}"
+    return parsed.withColumn("suspect", F.expr(any_of([faulty_sale, *_UNTYPABLE.values()])))
+
+
 def _check(draft: Draft, rules: Rules) -> list[Row]:
     """(table_name, rule_name, violations) for each broken rule, and for ANY_RULE, in one job."""
     findings = []
@@ -86,14 +96,16 @@ def _check(draft: Draft, rules: Rules) -> list[Row]:
         findings.append(_findings(table, counts))
 
     # Sales have no unique key, so only those with a fault need to be shuffled to be counted.
+    suspects = replace(draft, parsed=draft.parsed.where("suspect"))
     broken = rules[SALES].broken_row_rules()
-    faulty = draft.rows(SALES).where(any_of(broken.values()))
+    faulty = suspects.rows(SALES).where(any_of(broken.values()))
     findings.append(_findings(SALES, violation_counts(faulty, broken)))
 
-    for table, is_untypable in _UNTYPABLE.items():
-        rows = draft.of_loaded_brands(draft.parsed.where(is_untypable))
-        counts = rows.selectExpr(f"'{CAST}' AS rule_name", "count(*) AS violations")
-        findings.append(_findings(table, counts))
+    untypable = draft.of_loaded_brands(suspects.parsed).selectExpr(
+        f"'{CAST}' AS rule_name",
+        *(f"count_if({condition}) AS {table.name}" for table, condition in _UNTYPABLE.items()),
+    )
+    findings.append(untypable.unpivot("rule_name", None, "table_name", "violations"))
     return stack(findings).where("violations > 0").collect()
 
 
@@ -114,7 +126,7 @@ def refresh(
     target.create(*WAREHOUSE_TABLES)
     with scratch_scope(target.spark):
         # Parsing once also makes sure that the rows which are loaded are those which were checked.
-        draft = Draft.of(materialize(parse(feed)), require_origin)
+        draft = Draft.of(materialize(_mark_suspects(parse(feed), rules)), require_origin)
         found = _check(draft, rules)
         violations = {(table, rule): count for table, rule, count in found if rule != ANY_RULE}
         bad_rows = {table: count for table, rule, count in found if rule == ANY_RULE}

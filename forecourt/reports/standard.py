@@ -15,6 +15,7 @@ from forecourt.functions.casts import to_decimal
 from forecourt.functions.money import apply_discount, mean_price, percentage, undo_discount
 from forecourt.operators.joins import lookup
 from forecourt.schemas import MONEY_TOTAL
+from forecourt.sources.scratch import materialize
 from forecourt.warehouse import Warehouse
 
 REPORT_YEAR = 2022
@@ -51,22 +52,34 @@ def _amount(discounted: bool) -> Column:
     return apply_discount(price, F.col("discount")) if discounted else price
 
 
+def _prices_by_model(warehouse: Warehouse, *periods: Column, discounted: bool = False) -> DataFrame:
+    """For each model and period, the sum and number of prices and the extremes of list prices."""
+    amount, list_price = _amount(discounted), undo_discount(F.col("price"), F.col("discount"))
+    return warehouse.sales.groupBy("model_id", *periods).agg(
+        F.sum(amount).alias("total"),
+        F.count(amount).alias("priced"),
+        F.max(list_price).alias("highest"),
+        F.min(list_price).alias("lowest"),
+    )
+
+
 def missing_consumption_pct(warehouse: Warehouse) -> DataFrame:
     """The percentage of models, sold or not, without a fuel consumption; null without models."""
     share = percentage(F.count_if(F.isnull("gasoline_consumption")), F.count("*"))
     return warehouse.models.agg(share.alias("nulls_percentage_gasoline_consumption"))
 
 
-def avg_price_by_brand_year(warehouse: Warehouse, discounted: bool = False) -> DataFrame:
+def avg_price_by_brand_year(
+    warehouse: Warehouse, discounted: bool = False, by_model: DataFrame | None = None
+) -> DataFrame:
     """The mean price for each brand name and year.
 
     Stored prices are net of discount already. `discounted` takes the discount off them all the
-    same, which is right for a feed that carries list prices.
+    same, which is right for a feed that carries list prices. `by_model` is those prices totalled
+    by model and year, where the caller has that already.
     """
-    amount = _amount(discounted)
-    by_model = warehouse.sales.groupBy("model_id", sale_year()).agg(
-        F.sum(amount).alias("total"), F.count(amount).alias("priced")
-    )
+    if by_model is None:
+        by_model = _prices_by_model(warehouse, sale_year(), discounted=discounted)
     means = (
         warehouse.with_car(by_model)
         .groupBy("brand_name", "year")
@@ -139,15 +152,16 @@ def cars_by_customer_in_parts(warehouse: Warehouse, cars_per_row: int) -> DataFr
     )
 
 
-def list_price_range_by_origin(warehouse: Warehouse) -> DataFrame:
+def list_price_range_by_origin(
+    warehouse: Warehouse, by_model: DataFrame | None = None
+) -> DataFrame:
     """The highest and lowest price before discount for each brand country.
 
-    A sale with a discount of 100% tells nothing of its list price, and is passed over.
+    A sale with a discount of 100% tells nothing of its list price, and is passed over. `by_model`
+    is as for the mean prices.
     """
-    list_price = undo_discount(F.col("price"), F.col("discount"))
-    by_model = warehouse.sales.groupBy("model_id").agg(
-        F.max(list_price).alias("highest"), F.min(list_price).alias("lowest")
-    )
+    if by_model is None:
+        by_model = _prices_by_model(warehouse)
     ranges = (
         warehouse.with_car(by_model)
         .groupBy(F.col("origin_country").alias("brand_origin"))
@@ -172,16 +186,20 @@ def all_reports(
     prefix: str = USA_PREFIX,
     cars_per_row: int | None = None,
 ) -> dict[str, DataFrame]:
-    """The six reports by name, in their customary order. `cars_per_row` lists the cars in parts."""
+    """The six reports by name, in their customary order. `cars_per_row` lists the cars in parts.
+
+    The reports by brand and by origin share one pass over the sales, which is made at once.
+    """
+    by_model = materialize(_prices_by_model(warehouse, sale_year(), discounted=discounted))
     if cars_per_row:
         cars = cars_by_customer_in_parts(warehouse, cars_per_row)
     else:
         cars = cars_by_customer(warehouse)
     return {
         "missing_consumption_pct": missing_consumption_pct(warehouse),
-        "avg_price_by_brand_year": avg_price_by_brand_year(warehouse, discounted),
+        "avg_price_by_brand_year": avg_price_by_brand_year(warehouse, discounted, by_model),
         "avg_price_by_month": avg_price_by_month(warehouse, year, discounted),
         "cars_by_customer": cars,
-        "list_price_range_by_origin": list_price_range_by_origin(warehouse),
+        "list_price_range_by_origin": list_price_range_by_origin(warehouse, by_model),
         "customers_by_phone_prefix": customers_by_phone_prefix(warehouse, prefix),
     }

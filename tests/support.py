@@ -147,7 +147,7 @@ def rows_read(spark, action):
         while newest_first.hasNext():
             yield newest_first.next()
 
-    last = next(stages()).stageId()
+    last = next((stage.stageId() for stage in stages()), -1)
     action()
     return sum(stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > last, stages()))
 

@@ -11,7 +11,7 @@ from forecourt.plans import normalize
 from forecourt.plans.feed import apply_arrivals
 from forecourt.plans.refresh import REJECTED_ROWS, refresh, refresh_with_quarantine
 from forecourt.reports import standard
-from forecourt.reports.pack import refresh_and_report
+from forecourt.reports.pack import refresh_and_report, report_pack
 from forecourt.schemas import ARRIVALS, STAGING, WAREHOUSE_TABLES
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.tables import read_table
@@ -256,6 +256,36 @@ def test_what_quarantine_keeps_would_pass_a_strict_refresh(spark, target, odd_di
     assert contents(target) == loaded
 
 
+def test_neither_the_check_nor_the_price_reports_read_rows_again(spark, target):
+    size = 2000
+    feed = table_of(spark, STAGING, [feed_row(price=n + 1.0) for n in range(size)])
+    # The parsed feed is read for its cars, its customers and its sales.
+    assert size < rows_read(spark, lambda: refresh(feed, target, TODAY)) < 3.5 * size
+    # The sales are read by model, by month and by buyer.
+    warehouse = Warehouse.in_namespace(target)
+    assert size < rows_read(spark, lambda: report_pack(warehouse).collect()) < 3.5 * size
+
+
+def test_a_faulty_sale_counts_once_and_an_untypable_row_each_time(target):
+    faulty = [feed_row(price=-1.0, date=None), feed_row(gasoline_consumption="?", date="soon")]
+    harmless = [(None,) * 9, feed_row(price=None), feed_row(price=-2.0, phone=None)]
+    assert run(target, (faulty + harmless) * 2).violations == {
+        ("sales", "chk_price_positive"): 1,
+        ("sales", "cast"): 2,
+        ("models", "cast"): 2,
+    }
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_reports_that_share_their_totals_equal_those_run_alone(spark, request, folder):
+    warehouse = Warehouse.in_folder(spark, request.getfixturevalue(folder))
+    shared = standard.all_reports(warehouse, discounted=True)
+    means = standard.avg_price_by_brand_year(warehouse, discounted=True)
+    assert tuples(shared["avg_price_by_brand_year"]) == tuples(means)
+    ranges = standard.list_price_range_by_origin(warehouse)
+    assert tuples(shared["list_price_range_by_origin"]) == tuples(ranges)
+
+
 def test_a_fleets_list_is_rebuilt_from_bounded_parts(spark, target):
     cars = ["Aster City, red"] * 7 + ["Aster Van, red"] * 2 + ["Volta Mini, red"] * 14
     fleet = [feed_row(id=n, auto=auto, price=n + 1.0) for n, auto in enumerate(cars)]
